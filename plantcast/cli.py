@@ -35,7 +35,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
     model = parser.add_argument_group("models")
     model.add_argument("--horizon", type=int, default=HORIZON, help="weeks to forecast (%(default)s)")
-    model.add_argument("--features", choices=FEATURE_SETS, default="standard", help="features to train on (%(default)s)")
+    model.add_argument("--features", choices=FEATURE_SETS, default="standard", help="what to train on (%(default)s)")
     model.add_argument("--trees", type=int, default=BoostingSettings.trees, help="trees per model (%(default)s)")
     model.add_argument("--train-window", type=int, help="train on this many of the latest weeks only")
 

@@ -24,6 +24,17 @@ def scan_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1)
 
 
+def first_record(content: Column) -> Column:
+    """The text of the first record; empty if there is none."""
+    return F.regexp_extract(content, _NEXT_RECORD, 1)
+
+
+def ends_inside_quotes(lines: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open after some whole lines, given whether one was open before them."""
+    text = F.concat(F.lit('"'), lines) if starts_inside else lines
+    return ~text.rlike(rf"\A(?:{_FIELD}(?:,|\r?\n))*+\z")
+
+
 def count_fields(record: Column) -> Column:
     """The number of fields in a record."""
     return F.size(F.when(record.contains('"'), _raw_fields(record)).otherwise(F.split(record, ",")))

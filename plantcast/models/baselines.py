@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.dates import whole_weeks
-from plantcast.operators.cleaning import clean_records
-from plantcast.operators.eligibility import apply_rule, latest_time, lookback_counts
+from plantcast.operators.cleaning import series_records
+from plantcast.operators.eligibility import apply_rule, latest_time, lookback_counts, summed_counts
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import HORIZON, EligibilityRule
 from plantcast.storage.scratch import spread
@@ -51,15 +51,14 @@ def fallback_forecast(
     as_of = latest_time(records)
     week = -whole_weeks(F.col("collection_date"), as_of)
     series = (
-        clean_records(records)
-        .where(F.col("org").isNotNull())
+        series_records(records)
         .groupBy(*SERIES_KEY, week.alias("week"))
         .agg(F.sum(QUANTITY).alias("size"), *lookback_counts(as_of, rule))
         .groupBy(*SERIES_KEY)
         .agg(
             F.sort_array(F.collect_list(F.struct("week", "size"))).alias("weeks"),
             F.count("*").alias("demand_weeks"),
-            *(F.sum(count).alias(count) for count in ("recent_records", "order_frequency")),
+            *summed_counts(),
         )
     )
     gaps = F.expr("transform(slice(weeks, 2, size(weeks)), (later, i) -> double(later.week - weeks[i].week))")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantcast.functions.numbers import denoise
 from plantcast.models.scaling import plant_scalers, standardized
 from plantcast.operators.features import training_rows
 from plantcast.operators.ordering import GroupOrder
@@ -55,7 +54,7 @@ def scaled_training_matrix(histories: DataFrame, settings: FeatureSettings = STA
             *SERIES_KEY,
             "week_number",
             QUANTITY,
-            *(denoise(value).alias(name) for name, value in standardized(settings.numeric).items()),
+            *(value.alias(name) for name, value in standardized(settings.numeric).items()),
             *(f"code_{feature}" for feature in CATEGORICAL_FEATURES),
         )
     )
@@ -82,7 +81,7 @@ def leading_categories(rows: DataFrame, keys: Sequence[str], categorical: Sequen
 
 def encoded(categorical: Sequence[str]) -> dict[str, Column]:
     """Columns `code_<feature>` for rows that carry `categories`: the index in the list; its length for other values."""
-    code = "pmod(array_position(categories['{0}'], string({0})) - 1, size(categories['{0}']) + 1)"
+    code = "double(pmod(array_position(categories['{0}'], string({0})) - 1, size(categories['{0}']) + 1))"
     return {f"code_{name}": F.expr(code.format(name)) for name in categorical}
 
 

@@ -34,7 +34,8 @@ def target_correlation(histories: DataFrame, feature_sets: Mapping[str, FeatureS
         )
 
     rows = reduce(DataFrame.unionByName, (of_set(name, settings) for name, settings in feature_sets.items()))
-    return rows.select("org", "feature_set", "feature", "train_rows", denoise(F.col("correlation")).alias("correlation"))
+    correlation = denoise(F.col("correlation")).alias("correlation")
+    return rows.select("org", "feature_set", "feature", "train_rows", correlation)
 
 
 def feature_drift(rows: DataFrame, bundle: ModelBundle, threshold: float = DRIFT_THRESHOLD) -> DataFrame:

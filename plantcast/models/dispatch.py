@@ -27,12 +27,7 @@ ModelTask = Callable[[dict, pa.Table], pa.Array]
 
 
 def apply_models(
-    rows: DataFrame,
-    bundle: ModelBundle,
-    task: ModelTask,
-    keep: list[str],
-    result: StructField,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, bundle: ModelBundle, task: ModelTask, keep: list[str], result: StructField
 ) -> DataFrame:
     """The `keep` columns of every row that has a model, and the value that `task(model, rows)` gives the row.
 
@@ -47,11 +42,11 @@ def apply_models(
         return batch.select(keep).append_column(result.name, task(model.to_pylist()[0], batch))
 
     (size,) = models.agg(F.sum(F.expr(_MODEL_BYTES))).first()
-    strategy = _with_broadcast if (size or 0) <= max_broadcast_bytes else _with_shuffle
+    strategy = _by_broadcast if (size or 0) <= MAX_BROADCAST_BYTES else _by_shuffle
     return strategy(rows, models, keys, run, schema)
 
 
-def _with_broadcast(rows: DataFrame, models: DataFrame, keys: list[str], run: Callable, schema: StructType) -> DataFrame:
+def _by_broadcast(rows: DataFrame, models: DataFrame, keys: list[str], run: Callable, schema: StructType) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(models.toArrow())
 
     def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,13 +61,14 @@ def _with_broadcast(rows: DataFrame, models: DataFrame, keys: list[str], run: Ca
     return rows.mapInArrow(run_partition, schema)
 
 
-def _with_shuffle(rows: DataFrame, models: DataFrame, keys: list[str], run: Callable, schema: StructType) -> DataFrame:
+def _by_shuffle(rows: DataFrame, models: DataFrame, keys: list[str], run: Callable, schema: StructType) -> DataFrame:
     rows = materialize(rows)
     sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_CALL).alias("_shards"))
     sizes = lookup_table(sizes.join(models, keys, "left_semi"))
     shards = rows.join(sizes, keys).withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), "_shards"))
     copies = models.join(sizes, keys).withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-    return copies.groupBy(*keys, "_shard").cogroup(shards.groupBy(*keys, "_shard")).applyInArrow(run, schema)
+    copies, shards = (side.drop("_shards").groupBy(*keys, "_shard") for side in (copies, shards))
+    return copies.cogroup(shards).applyInArrow(run, schema)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

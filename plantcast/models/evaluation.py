@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantcast.functions.numbers import error_measures, root_mean_square
@@ -33,7 +33,8 @@ def rewind(histories: DataFrame, weeks_back: Sequence[int], min_weeks: int = 1)
         histories.withColumn("weeks_back", F.explode(F.lit(list(weeks_back))))
         .withColumn("last_week", F.col("last_week") - back)
         .where(F.col("last_week") >= min_weeks)
-        .withColumns({"actual": F.slice("demand", -back, back), "demand": F.slice("demand", 1, F.size("demand") - back)})
+        .withColumn("actual", F.slice("demand", -back, back))
+        .withColumn("demand", F.slice("demand", 1, F.size("demand") - back))
         .drop("weeks_back")
     )
 
@@ -95,10 +96,10 @@ def tune(
     earlier = rewind(histories, [HORIZON], MIN_TRAINING_WEEKS)
     training_set = TrainingSet.build(training_rows(earlier, features), work, features)
     numbered = dict(enumerate(candidates, start=1))
-    tables = [training_set.fit(setting).table.withColumn("setting", F.lit(number)) for number, setting in numbered.items()]
+    tables = [training_set.fit(setting).table.withColumn("setting", F.lit(no)) for no, setting in numbered.items()]
     bundle = ModelBundle(reduce(DataFrame.unionByName, tables), features, ("org", "setting"))
 
-    def value_of(name: str):
+    def value_of(name: str) -> Column:
         return F.lit([getattr(candidate, name) for candidate in candidates])[F.col("setting") - 1].alias(name)
 
     errors = (

@@ -89,10 +89,11 @@ def _with_chains(histories: DataFrame, bundle: ModelBundle, horizon: int) -> Dat
     warmup_weeks = F.least(max(settings.windows) - 1 - F.col("last_week"), F.lit(horizon))
     items = GroupOrder(list(dict.fromkeys([*PANEL_ITEMS.keys, *bundle.keys])), PANEL_ITEMS.order)
     young = items.number(items.split(histories.where(warmup_weeks > 0)), "place").drop(BLOCK)
+    own_row = F.max_by(F.struct(*young.columns), "place")
     chained = (
         young.withColumn("follower", F.explode(F.sequence("place", F.col("place") + warmup_weeks)))
         .groupBy(*items.keys, "follower")
-        .agg(F.sort_array(F.collect_list(link)).alias("chain"), F.max_by(F.struct(*young.columns), "place").alias("own"))
+        .agg(F.sort_array(F.collect_list(link)).alias("chain"), own_row.alias("own"))
         .where(F.col("own.place") == F.col("follower"))
         .select("own.*", "chain")
         .drop("place")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.functions.numbers import NOISE
+from plantcast.functions.numbers import NOISE, denoise
 
 
 def fit_scaler(numeric: list[str]) -> Column:
@@ -21,7 +21,7 @@ def fit_scaler(numeric: list[str]) -> Column:
 def standardized(numeric: list[str]) -> dict[str, Column]:
     """Columns `z_<feature>`, for rows that carry the `scaler` that was fitted on the same list of features."""
     return {
-        f"z_{name}": F.expr(f"({name} - scaler[{index}].mean) / scaler[{index}].scale")
+        f"z_{name}": denoise(F.expr(f"({name} - scaler[{index}].mean) / scaler[{index}].scale"))
         for index, name in enumerate(numeric)
     }
 

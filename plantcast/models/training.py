@@ -31,7 +31,7 @@ from plantcast.storage.versions import VersionedFolder
 # code, which keeps histograms and saved trees the same size however large the catalogue grows. No row is left out.
 MAX_CATEGORIES = 255
 MIN_BINS = 64
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 50_000
 CONCURRENT_FITS = 16
 
 # Where MLlib keeps the nodes of a saved ensemble.
@@ -111,13 +111,14 @@ class TrainingSet:
 
     def vectors(self, model: Row) -> DataFrame:
         """The rows of one model as MLlib takes them, with the categorical inputs marked as unordered."""
-        numeric = list(standardized(self.features.numeric))
+        numeric = [f"z_{name}" for name in self.features.numeric]
         inputs = [*numeric, *(f"code_{name}" for name in self.categorical)]
+        nominal = enumerate(self.categorical, start=len(numeric))
         attributes = {
             "numeric": [{"idx": index} for index in range(len(numeric))],
-            "nominal": [{"idx": i, "num_vals": model.arity[name]} for i, name in enumerate(self.categorical, len(numeric))],
+            "nominal": [{"idx": index, "num_vals": model.arity[name]} for index, name in nominal],
         }
-        schema = ", ".join(f"{name} {'bigint' if name.startswith('code_') else 'double'}" for name in [*inputs, QUANTITY])
+        schema = ", ".join(f"{name} double" for name in [*inputs, QUANTITY])
         rows = self.work.spark.read.schema(schema).parquet((self.matrix / f"model_id={model.model_id}").path)
         vector = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(inputs)}}
@@ -143,17 +144,19 @@ class TrainingSet:
         return saved.write(estimator.fit(rows).save)
 
     def _read_trees(self, fits: list[Folder], boosting: BoostingSettings) -> DataFrame:
-        """Per `model_id`: its `trees` in the bundle's form, and `gains`, the squared error that each feature removed."""
+        """Per `model_id`: its `trees` in the bundle's form, and `gains`, the squared error removed by feature."""
         names = [*self.features.numeric, *self.categorical]
         step, rate = _step_size(boosting), boosting.learning_rate
         saved = self.work.spark.read.schema(_SAVED_NODES).parquet(*((fit / "data").path for fit in fits))
+        model_id = F.element_at(F.split("_metadata.file_path", "/"), -4)
+        shared_code = F.size(F.col("categories")[F.col("feature")])
         nodes = (
-            saved.select(F.element_at(F.split("_metadata.file_path", "/"), -4).alias("model_id"), "treeID", "nodeData.*")
+            saved.select(model_id.alias("model_id"), "treeID", "nodeData.*")
             .join(self.profiles.select("model_id", "target_mean", "categories"), "model_id")
             .withColumn("feature", F.get(F.lit(names), "split.featureIndex"))
             .withColumn("goes_left", F.col("split.leftCategoriesOrThreshold"))
             # Unlisted categories take the no branch, so the branches swap where their shared code goes left.
-            .withColumn("swapped", F.expr("split.numCategories > 0 AND array_contains(goes_left, size(categories[feature]))"))
+            .withColumn("swapped", (F.col("split.numCategories") > 0) & F.array_contains("goes_left", shared_code))
         )
         # MLlib goes left at or below a threshold and the bundle only below it, so thresholds move up by a last digit.
         # The first tree is fitted on the target itself and is not shrunk; the mean moves from it to the base score.

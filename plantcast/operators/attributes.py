@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from plantcast.functions.dates import latest_first
 from plantcast.functions.numbers import is_positive
 from plantcast.functions.text import normalize_code, or_missing, path_levels
-from plantcast.operators.cleaning import clean_records, demand_records
-from plantcast.operators.eligibility import apply_rule, latest_time, lookback_counts
+from plantcast.operators.cleaning import demand_records, series_records
+from plantcast.operators.eligibility import apply_rule, latest_time, lookback_counts, summed_counts
 from plantcast.operators.ordering import GroupOrder
 from plantcast.operators.skew import join_series
 from plantcast.schema import QUANTITY, SERIES_KEY, conform_records
@@ -37,8 +37,9 @@ def reconciled_records(records: DataFrame, rule: EligibilityRule = EligibilityRu
     All three attributes are taken over together, in every plant, even if the latest description is null.
     """
     kept = ["org", "item_code", "collection_date", QUANTITY, *ATTRIBUTES, "uom", "run_period", "run_no"]
-    clean = materialize(clean_records(records).where(F.col("org").isNotNull()).select(kept))
-    series = clean.groupBy(*SERIES_KEY).agg(*lookback_counts(latest_time(records), rule), *_attribute_ranges())
+    clean = materialize(series_records(records).select(kept))
+    variants = _variants(clean, latest_time(records), rule)
+    series = variants.groupBy(*SERIES_KEY).agg(*summed_counts(), *_attribute_ranges())
 
     # An item has one row per plant here, however many records it has.
     item = Window.partitionBy("item_code")
@@ -63,15 +64,8 @@ def reconciled_records(records: DataFrame, rule: EligibilityRule = EligibilityRu
 
 def attribute_conflicts(records: DataFrame, rule: EligibilityRule = EligibilityRule()) -> DataFrame:
     """The items that reconciliation changes: how many values each attribute has, and the values that win."""
-    variants = materialize(
-        clean_records(records)
-        .where(F.col("org").isNotNull())
-        .groupBy(*SERIES_KEY, *ATTRIBUTES)
-        .agg(*lookback_counts(latest_time(records), rule), F.max("collection_date").alias("collection_date"))
-    )
-    series = variants.groupBy(*SERIES_KEY).agg(
-        F.count("*").alias("records"), *(F.sum(count).alias(count) for count in ("recent_records", "order_frequency"))
-    )
+    variants = materialize(_variants(series_records(records), latest_time(records), rule))
+    series = variants.groupBy(*SERIES_KEY).agg(*summed_counts())
     eligible = materialize(apply_rule(series, rule).where("is_eligible").select(*SERIES_KEY, "records"))
     value_counts = [f"{name}_values" for name in ATTRIBUTES]
     return (
@@ -105,7 +99,8 @@ def attribute_history(records: DataFrame) -> DataFrame:
 
 def first_attributes(records: DataFrame, input_order: list[str]) -> DataFrame:
     """Each series' category and unit from its first record of demand by `input_order`, whatever the dates say."""
-    codes = {"item_code": or_missing("item_code"), "uom": or_missing("uom"), "cn_2": path_levels("category_name")["cn_2"]}
+    category = path_levels("category_name")["cn_2"]
+    codes = {"item_code": or_missing("item_code"), "uom": or_missing("uom"), "cn_2": category}
     return (
         records.where(F.col("org").isNotNull() & is_positive(QUANTITY))
         .withColumns({name: normalize_code(code) for name, code in codes.items()})
@@ -115,8 +110,15 @@ def first_attributes(records: DataFrame, input_order: list[str]) -> DataFrame:
     )
 
 
+def _variants(clean: DataFrame, as_of: Column, rule: EligibilityRule) -> DataFrame:
+    """Each combination of attributes in each series, with the counts and the latest date of its records."""
+    latest_date = F.max("collection_date").alias("collection_date")
+    return clean.groupBy(*SERIES_KEY, *ATTRIBUTES).agg(*lookback_counts(as_of, rule), latest_date)
+
+
 def _latest_state() -> Column:
-    return F.min(F.struct(latest_first("collection_date").alias("age"), attribute_state().alias("state"))).alias("latest")
+    dated_state = F.struct(latest_first("collection_date").alias("age"), attribute_state().alias("state"))
+    return F.min(dated_state).alias("latest")
 
 
 def _latest_values() -> list[str]:

@@ -26,6 +26,11 @@ def clean_records(records: DataFrame) -> DataFrame:
     return _fill_codes(conform_records(records).where(is_demand()).distinct())
 
 
+def series_records(records: DataFrame) -> DataFrame:
+    """The clean records that belong to a series: those that name a plant."""
+    return clean_records(records).where(F.col("org").isNotNull())
+
+
 def unusable_records(records: DataFrame) -> DataFrame:
     """The records that need a correction at their source, each with its `problem`."""
     problem = F.when(F.col("collection_date").isNull(), "no_date").when(_has_long_path(), "long_path")

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.functions.dates import latest_first, months_before, timestamp_literal
-from plantcast.functions.text import normalize_code
-from plantcast.operators.cleaning import clean_records
+from plantcast.functions.dates import months_before, timestamp_literal
+from plantcast.operators.cleaning import series_records
 from plantcast.schema import SERIES_KEY, conform_records
 from plantcast.settings import EligibilityRule
 
@@ -37,55 +36,21 @@ def lookback_counts(as_of: Column, rule: EligibilityRule) -> list[Column]:
     ]
 
 
-def record_summaries(clean: DataFrame, as_of: Column, rule: EligibilityRule) -> DataFrame:
-    """Each clean record of a known plant, in the form of a summary of a series that has only this record."""
-    return clean.where(F.col("org").isNotNull()).select(
-        *SERIES_KEY,
-        F.lit(1).cast("bigint").alias("records"),
-        in_lookback(as_of, rule.active_months).cast("bigint").alias("recent_records"),
-        in_lookback(as_of, rule.frequency_months).cast("bigint").alias("order_frequency"),
-        F.col("collection_date").alias("last_ordered"),
-        earliest_record().alias("earliest"),
-        F.struct(latest_first("collection_date").alias("age"), "cn_4", "cn_2").alias("latest"),
-    )
+def summed_counts() -> list[Column]:
+    """Aggregates that add up `lookback_counts` of finer groups."""
+    return [F.sum(count).alias(count) for count in ("records", "recent_records", "order_frequency")]
 
 
-def earliest_record() -> Column:
-    """The time and unit of a record, such that the minimum over a series picks the unit of its first order."""
-    return F.struct("collection_date", normalize_code("uom").alias("uom"))
-
-
-def combine_summaries(summaries: DataFrame) -> DataFrame:
-    """Fold partial summaries into one per series. They may be combined in any order and in any number of steps."""
-    return summaries.groupBy(*SERIES_KEY).agg(
-        *(F.sum(count).alias(count) for count in ("records", "recent_records", "order_frequency")),
-        F.max("last_ordered").alias("last_ordered"),
-        F.min("earliest").alias("earliest"),
-        F.min("latest").alias("latest"),
-    )
-
-
-def apply_rule(summaries: DataFrame, rule: EligibilityRule) -> DataFrame:
+def apply_rule(series: DataFrame, rule: EligibilityRule) -> DataFrame:
     """Add `is_active` and `is_eligible`, from a series' `recent_records` and `order_frequency`."""
     active = F.col("recent_records") >= 1
     frequent = F.col("order_frequency") >= rule.min_orders
-    return summaries.withColumns({"is_active": active, "is_eligible": active & frequent})
-
-
-def judge_series(clean: DataFrame, as_of: Column, rule: EligibilityRule = EligibilityRule()) -> DataFrame:
-    """One row per series of the clean records: its summary and the rule's decision."""
-    return apply_rule(combine_summaries(record_summaries(clean, as_of, rule)), rule)
+    return series.withColumns({"is_active": active, "is_eligible": active & frequent})
 
 
-def series_eligibility(records: DataFrame, rule: EligibilityRule = EligibilityRule()) -> DataFrame:
+def judge_series(records: DataFrame, rule: EligibilityRule = EligibilityRule()) -> DataFrame:
     """The decision on every series of the raw records, with the counts behind it."""
     as_of = latest_time(records)
-    return judge_series(clean_records(records), as_of, rule).select(
-        *SERIES_KEY,
-        as_of.alias("as_of"),
-        "last_ordered",
-        "recent_records",
-        "order_frequency",
-        "is_active",
-        "is_eligible",
-    )
+    series = series_records(records).groupBy(*SERIES_KEY)
+    last_ordered = F.max("collection_date").alias("last_ordered")
+    return apply_rule(series.agg(as_of.alias("as_of"), last_ordered, *lookback_counts(as_of, rule)), rule)

@@ -11,7 +11,7 @@ from plantcast.functions.numbers import denoise
 from plantcast.operators.ordering import GroupOrder
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import HORIZON, STANDARD_FEATURES, FeatureSettings
-from plantcast.storage.scratch import spread
+from plantcast.storage.scratch import materialize, spread
 
 PANEL_COLUMNS = [*SERIES_KEY, "week_number", QUANTITY, "uom", "cn_2"]
 
@@ -57,13 +57,13 @@ def training_rows(
 
 
 def _features(histories: DataFrame, settings: FeatureSettings, horizon: int, first: Column, last: Column) -> DataFrame:
-    series = spread(histories)
     if settings.carry_warmup:
-        series = series.join(_carried_means(histories, settings, horizon), [*SERIES_KEY, "last_week"])
+        carried = _carried_means(histories, settings, horizon)
+        histories = materialize(histories.join(carried, [*SERIES_KEY, "last_week"]))
     numeric = {name: F.expr(formula) for name, formula in _formulas(settings).items()}
     live = F.expr(f"int(week_number - {settings.delay} >= first_week)")
     return (
-        _unfold(series, first, last)
+        _unfold(spread(histories), first, last)
         .withColumns({QUANTITY: F.expr(_quantity(0)), **numeric, "is_live": live})
         .withColumns({name: denoise(F.col(name)) for name in numeric})
         .drop("demand", "position", "first_week", "carried")

@@ -11,7 +11,7 @@ MAX_PIECES = 100_000
 
 
 def join_series(records: DataFrame, series: DataFrame, piece_records: int = PIECE_RECORDS) -> DataFrame:
-    """Inner join of records with a stored table of one row per series, salting the series that are large.
+    """Inner join of stored records with a stored table of one row per series, salting the series that are large.
 
     The `records` column of `series` says how many rows each has, and is left out of the result.
     """
@@ -23,7 +23,8 @@ def join_series(records: DataFrame, series: DataFrame, piece_records: int = PIEC
     sized = series.withColumn("_pieces", F.ceil(F.col("records") / piece)).drop("records")
     # Each of these holds more than 1 / MAX_PIECES of all records, which bounds their number.
     large = F.broadcast(sized.where(F.col("_pieces") > 1).select(*SERIES_KEY, "_pieces"))
-    salt = F.pmod(F.xxhash64(*records.columns), F.coalesce("_pieces", F.lit(1)))
+    # A stored row's position is the same when its task is retried, and it spreads even rows that are all alike.
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce("_pieces", F.lit(1)))
     salted = records.join(large, SERIES_KEY, "left").withColumn("_salt", salt).drop("_pieces")
     copies = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))).drop("_pieces")
     return salted.join(copies, [*SERIES_KEY, "_salt"]).drop("_salt")

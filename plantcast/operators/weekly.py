@@ -9,13 +9,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.dates import week_number, week_start_date
-from plantcast.functions.text import normalize_code, normalized
-from plantcast.operators.cleaning import clean_records
-from plantcast.operators.eligibility import earliest_record, judge_series, latest_time
+from plantcast.functions.text import normalized
+from plantcast.operators.cleaning import series_records
+from plantcast.operators.eligibility import latest_time
+from plantcast.operators.roster import build_roster, combine_summaries, partial_summaries, time_span
 from plantcast.operators.skew import join_series
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import HORIZON, EligibilityRule
@@ -60,10 +61,11 @@ class PreparedDemand:
         """The same series with weeks counted from given anchors. Earlier records and other plants are left out."""
         anchors = lookup_table(anchors.select("org", "anchor_ts"))
         clean = self.clean.join(anchors, "org").where(F.col("collection_date") >= F.col("anchor_ts")).drop("anchor_ts")
-        remaining = clean.groupBy(*SERIES_KEY).agg(
-            F.count("*").alias("records"),
-            F.min(earliest_record()).alias("earliest"),
-            F.max("collection_date").alias("last_ordered"),
+        by_unit = clean.groupBy(*SERIES_KEY, "uom").agg(F.count("*").alias("records"), *time_span())
+        remaining = by_unit.groupBy(*SERIES_KEY).agg(
+            F.sum("records").alias("records"),
+            F.min("earliest").alias("earliest"),
+            F.max("last_ordered").alias("last_ordered"),
         )
         roster = remaining.join(self.roster.select(*SERIES_KEY, "cn_2"), SERIES_KEY)
         return PreparedDemand(clean, materialize(roster), anchors)
@@ -81,7 +83,7 @@ class PreparedDemand:
         return totals.join(self.roster, SERIES_KEY, "left_semi").withColumns(normalized("item_code"))
 
     def series(self) -> DataFrame:
-        """One row per series, its spellings merged: when it was ordered first and last, and its first category and unit."""
+        """One row per series, its spellings merged: its first and last order, and its first category and unit."""
         first = F.struct(F.col("earliest.collection_date").alias("first_ordered"), "cn_2", "earliest.uom")
         return (
             self.roster.withColumns(normalized("item_code"))
@@ -134,31 +136,15 @@ class PreparedDemand:
         dated = self.clean.join(self.plants, "org").withColumn("week_number", week_number("collection_date"))
         if recent_weeks is not None:
             dated = dated.where(F.col("week_number") > F.col("last_week") - recent_weeks)
-        sums = dated.groupBy(*SERIES_KEY, "week_number").agg(F.sum(QUANTITY).alias(QUANTITY), F.count("*").alias("records"))
-        return (
-            self.of_eligible(sums)
-            .repartition(*SERIES_KEY)
-            .groupBy(*SERIES_KEY, "week_number")
-            .agg(F.sum(QUANTITY).alias(QUANTITY), F.sum("records").alias("records"))
-        )
-
-
-def build_roster(judged_series: DataFrame) -> DataFrame:
-    """Store the eligible series, each with the category of its item's latest record in any plant.
-
-    An item whose records agree has that category anyway, so no search for conflicts is needed to reconcile it.
-    """
-    # An item has one row per plant here, however many records it has.
-    latest = F.min("latest").over(Window.partitionBy("item_code"))
-    return materialize(
-        judged_series.where("is_eligible").select(
-            *SERIES_KEY, "records", "earliest", "last_ordered", normalize_code(latest["cn_2"]).alias("cn_2")
-        )
-    )
+        week, total = [*SERIES_KEY, "week_number"], F.sum(QUANTITY).alias(QUANTITY)
+        by_spelling = self.of_eligible(dated.groupBy(week).agg(total, F.count("*").alias("records")))
+        # One shuffle by series serves both the merging of spellings and whatever is done per series afterwards.
+        return by_spelling.repartition(*SERIES_KEY).groupBy(week).agg(total, F.sum("records").alias("records"))
 
 
 def prepare_demand(records: DataFrame, rule: EligibilityRule = EligibilityRule()) -> PreparedDemand:
     """Clean raw purchase records, select the series worth forecasting and reconcile their attributes."""
     needed = [*SERIES_KEY, "collection_date", QUANTITY, "cn_2", "cn_4", "uom"]
-    clean = materialize(clean_records(records).where(F.col("org").isNotNull()).select(needed))
-    return PreparedDemand(clean, build_roster(judge_series(clean, latest_time(records), rule)))
+    clean = materialize(series_records(records).select(needed))
+    summaries = combine_summaries(partial_summaries(clean, latest_time(records), rule))
+    return PreparedDemand(clean, build_roster(summaries, rule))

@@ -54,10 +54,10 @@ def boosting(spark: SparkSession) -> BoostingSettings:
     return BoostingSettings(trees=int(_setting(spark, "spark.plantcast.trees")))
 
 
-def forecast_table(folder: Folder) -> ForecastTable:
+def forecast_table(folder: Folder, prefer_jdbc: bool = False) -> ForecastTable:
     """The forecast table in the session's warehouse."""
     name = _setting(folder.spark, "spark.plantcast.warehouse.table")
-    return ForecastTable(session_warehouse(folder), folder / "set_aside", name)
+    return ForecastTable(session_warehouse(folder, prefer_jdbc), folder / "set_aside", name)
 
 
 def forecast_run(folder: Folder, source: RecordSource, models: Folder | None = None) -> ForecastRun:

@@ -21,7 +21,7 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which series are recent and frequent enough to forecast, with the counts behind each decision."""
-    return eligibility.series_eligibility(inputs.purchase_records(spark, data_dir))
+    return eligibility.judge_series(inputs.purchase_records(spark, data_dir)).drop("records")
 
 
 def reconciled_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,13 @@ def long_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.drop("uom", "cn_2", "week_sin", "week_cos", "is_live")
 
 
+def expanding_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select all of each plant's observed weeks of features, the training set that models get by default."""
+    histories = inputs.prepared_demand(spark, data_dir).histories()
+    return features.training_rows(histories).select(features.feature_columns())
+
+
 def sliding_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select each plant's latest half year of features as its training set."""
-    rows = features.training_rows(inputs.prepared_demand(spark, data_dir).histories(), train_window=SLIDING_WINDOW_WEEKS)
-    return rows.select(features.feature_columns())
+    histories = inputs.prepared_demand(spark, data_dir).histories()
+    return features.training_rows(histories, train_window=SLIDING_WINDOW_WEEKS).select(features.feature_columns())

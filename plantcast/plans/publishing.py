@@ -18,7 +18,7 @@ def publish_forecast_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_forecast_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier runs, then the latest run and a rerun of it, and read the table back: loads only add rows."""
-    table = inputs.forecast_table(job_folder(spark, "publish_forecast_append"))
+    table = inputs.forecast_table(job_folder(spark, "publish_forecast_append"), prefer_jdbc=True)
     earlier, latest = _split_off_latest_run(inputs.published_forecasts(spark, data_dir))
     for rows in (earlier, latest, latest):
         table.load(rows)
@@ -27,7 +27,7 @@ def publish_forecast_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_forecast_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier runs, then the latest with the drop option, and read the table back: only that run is left."""
-    table = inputs.forecast_table(job_folder(spark, "publish_forecast_replace"))
+    table = inputs.forecast_table(job_folder(spark, "publish_forecast_replace"), prefer_jdbc=True)
     earlier, latest = _split_off_latest_run(inputs.published_forecasts(spark, data_dir))
     table.load(earlier)
     table.load(latest, drop=True)

@@ -14,6 +14,11 @@ FROM (
             AS run_period,
         if(json_type(doc, '$.run_no') LIKE '%BIGINT', try_cast(doc ->> '$.run_no' AS BIGINT), NULL)
             AS run_no
-    FROM (SELECT received_at, try_cast(payload AS JSON) AS doc FROM purchase_feed)
+    FROM (
+        -- Merging lets the last of two equal keys win. DuckDB accepts a trailing comma, which JSON does not.
+        SELECT received_at, json_merge_patch('{}', try_cast(payload AS JSON)) AS doc
+        FROM purchase_feed
+        WHERE NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[\]}]')
+    )
 )
 WHERE org IS NOT NULL AND item_code IS NOT NULL AND collection_date IS NOT NULL AND isfinite(recommended_total_qty)

@@ -21,7 +21,7 @@ def forecast_days(forecasts: DataFrame) -> DataFrame:
 
 
 def in_forecast_weeks(records: DataFrame, days: DataFrame) -> DataFrame:
-    """Each record once per forecast week that holds it, keyed like the forecasts. Matching by day avoids a range join."""
+    """Each record once per forecast week that holds it. Matching by day avoids a range join."""
     keyed = records.withColumns({**normalized("item_code"), "day": F.to_date("collection_date")})
     return keyed.join(days, ["org", "day"]).select(*FORECAST_KEY, "collection_date", QUANTITY)
 
@@ -34,7 +34,8 @@ def forecast_versus_actual(published: DataFrame, records: DataFrame) -> DataFram
     # Most of the history lies before the first forecast. A constant bound skips it in the scan, before any shuffle.
     (earliest,) = first_weeks.agg(F.min("first_week").cast("string")).first()
     demand = clean_records(records).where(F.col("collection_date") >= timestamp_literal(earliest))
-    actuals = in_forecast_weeks(demand, forecast_days(forecasts)).groupBy(FORECAST_KEY).agg(F.sum(QUANTITY).alias("actual"))
+    demand = in_forecast_weeks(demand, forecast_days(forecasts))
+    actuals = demand.groupBy(FORECAST_KEY).agg(F.sum(QUANTITY).alias("actual"))
     return (
         forecasts.where(F.date_add("start_week_date", 7) <= F.to_date(latest_time(records)))
         .join(first_weeks, ["run_date", "org"])

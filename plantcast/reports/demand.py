@@ -14,7 +14,8 @@ def category_rollup(clean: DataFrame) -> DataFrame:
     """Monthly demand at every depth of the category path, with units kept apart."""
     month = ["month_start", "uom"]
     items = (
-        clean.withColumns({**normalized(*CATEGORY_LEVELS, "uom", "item_code"), "month_start": month_start("collection_date")})
+        clean.withColumns(normalized(*CATEGORY_LEVELS, "uom", "item_code"))
+        .withColumn("month_start", month_start("collection_date"))
         .groupBy(*month, *CATEGORY_LEVELS, "item_code")
         .agg(F.count("*").alias("records"), F.sum(QUANTITY).alias("total_qty"))
     )

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from plantcast.functions.numbers import is_finite, is_positive, sum_where
 from plantcast.functions.text import normalized, path_depth
 from plantcast.operators.weekly import PreparedDemand
-from plantcast.schema import CATEGORY_LEVELS, MISSING, QUANTITY, RECORD_COLUMNS, SERIES_KEY, all_columns, conform_records
+from plantcast.schema import (
+    CATEGORY_LEVELS,
+    MISSING,
+    QUANTITY,
+    RECORD_COLUMNS,
+    SERIES_KEY,
+    all_columns,
+    conform_records,
+)
 from plantcast.storage.scratch import materialize
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from plantcast.functions.dates import months_before
 from plantcast.functions.numbers import sum_where
 from plantcast.functions.text import normalized, or_missing
-from plantcast.operators.cleaning import clean_records, is_demand
-from plantcast.operators.eligibility import apply_rule, in_lookback, judge_series, latest_time
+from plantcast.operators.cleaning import is_demand, series_records
+from plantcast.operators.eligibility import apply_rule, in_lookback, judge_series, latest_time, summed_counts
 from plantcast.reports.quality import count_copies
 from plantcast.schema import SERIES_KEY
 from plantcast.settings import EligibilityRule
@@ -52,12 +52,12 @@ def eligibility_sweep(records: DataFrame, rules: Sequence[EligibilityRule] = SWE
     as_of = latest_time(records)
     lookbacks = sorted({months for rule in rules for months in (rule.active_months, rule.frequency_months)})
     counts = F.map_from_arrays(F.lit(lookbacks), F.array(*(F.count_if(in_lookback(as_of, n)) for n in lookbacks)))
-    series = _series_records(records).agg(F.count("*").alias("records"), counts.alias("orders_within"))
+    series = series_records(records).groupBy(*SERIES_KEY).agg(F.count("*").alias("records"), counts.alias("orders"))
 
     setting = ["active_months", "frequency_months", "min_orders"]
     values = ", ".join(f"struct({r.active_months}, {r.frequency_months}, {r.min_orders})" for r in dict.fromkeys(rules))
     settings = F.inline(F.expr(f"array({values})")).alias(*setting)
-    passes = F.expr("orders_within[active_months] >= 1 AND orders_within[frequency_months] >= min_orders")
+    passes = F.expr("orders[active_months] >= 1 AND orders[frequency_months] >= min_orders")
     outcomes = (
         series.select("*", settings)
         .groupBy(setting)
@@ -73,7 +73,7 @@ def eligibility_sweep(records: DataFrame, rules: Sequence[EligibilityRule] = SWE
 
 
 def eligibility_history(records: DataFrame, rule: EligibilityRule = EligibilityRule(), months: int = 12) -> DataFrame:
-    """The rule replayed at monthly cutoffs: per plant, how many series were eligible, had entered or had dropped out."""
+    """The rule replayed at monthly cutoffs: per plant, how many series were eligible, entered or dropped out."""
     as_of = latest_time(records)
     cutoffs = [months_before(as_of, back) for back in range(months + 1)]
     verdicts = [
@@ -84,7 +84,8 @@ def eligibility_history(records: DataFrame, rule: EligibilityRule = EligibilityR
     back = F.col("months_back")
     now, before = F.col("verdicts")[back], F.col("verdicts")[back + 1]
     return (
-        _series_records(records)
+        series_records(records)
+        .groupBy(*SERIES_KEY)
         .agg(F.array(*verdicts).alias("verdicts"))
         .withColumn("months_back", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .groupBy("org", "months_back")
@@ -100,20 +101,16 @@ def eligibility_history(records: DataFrame, rule: EligibilityRule = EligibilityR
 def item_code_spellings(records: DataFrame, rule: EligibilityRule = EligibilityRule()) -> DataFrame:
     """Series that are split over several spellings, and the records lost because each spelling is judged alone."""
     merged = (
-        judge_series(clean_records(records), latest_time(records), rule)
+        judge_series(records, rule)
         .withColumns(normalized("item_code"))
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("spellings"),
             F.count_if("is_eligible").alias("eligible_spellings"),
             sum_where(~F.col("is_eligible"), "records").alias("dropped_records"),
-            *(F.sum(count).alias(count) for count in ("records", "recent_records", "order_frequency")),
+            *summed_counts(),
         )
         .where(F.col("spellings") > 1)
     )
     counts = ["spellings", "eligible_spellings", "records", "dropped_records"]
     return apply_rule(merged, rule).select(*SERIES_KEY, *counts, F.col("is_eligible").alias("eligible_if_merged"))
-
-
-def _series_records(records: DataFrame):
-    return clean_records(records).where(F.col("org").isNotNull()).groupBy(*SERIES_KEY)

@@ -52,12 +52,14 @@ def frequent_items(records: DataFrame) -> DataFrame:
 
     The cut lies at 0.75%, so within the sketch's error no item above 1% is missed and none below 0.5% is listed.
     """
+    # No more than 200 items can each hold 0.5%.
+    leaders = F.expr(f"approx_top_k(item_code, 200, {_TRACKED_ITEMS})")
     return (
         conform_records(records)
         .dropna(subset=SERIES_KEY)
         .withColumns(normalized("item_code"))
         .groupBy("org")
-        .agg(F.count("*").alias("plant_records"), F.expr(f"approx_top_k(item_code, 200, {_TRACKED_ITEMS})").alias("top"))
+        .agg(F.count("*").alias("plant_records"), leaders.alias("top"))
         .select("org", "plant_records", F.inline("top").alias("item_code", "record_estimate"))
         .where(F.col("record_estimate") >= 0.0075 * F.col("plant_records"))
         .select(*SERIES_KEY, "plant_records", "record_estimate")

@@ -14,9 +14,10 @@ from plantcast.models.training import train_models
 from plantcast.operators.weekly import prepare_demand
 from plantcast.schema import FORECAST_COLUMNS, conform_records
 from plantcast.settings import HORIZON, STANDARD_FEATURES, BoostingSettings, EligibilityRule, FeatureSettings
-from plantcast.sinks.csv_export import export_runs
+from plantcast.sinks.csv_export import export_run
 from plantcast.sinks.forecast_table import ForecastTable
-from plantcast.sources.extracts import EXPORT_PREFIX, RECORD_ID, ingest_bucket, store_validated
+from plantcast.sources.bucket import ingest_bucket
+from plantcast.sources.extracts import EXPORT_PREFIX, RECORD_ID, store_validated
 from plantcast.sources.sql_table import ingest_table
 from plantcast.storage.folders import Folder
 from plantcast.storage.versions import VersionedFolder
@@ -109,7 +110,7 @@ class ForecastRun:
     def execute(self, mode: int = 0) -> DataFrame:
         """Forecast and publish, after retraining if `mode` is `RETRAIN`, and return the published rows."""
         rows = VersionedFolder(self.work / "forecast").resume(lambda: self._forecast(mode))
-        export_runs(rows, self.output)
+        export_run(rows, self.run_date, self.output)
         if self.table is not None:
             self.table.load_once(rows, self.run_date, self.drop)
         logger.info("published the run of %s", self.run_date)

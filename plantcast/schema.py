@@ -49,10 +49,15 @@ def all_columns(table: DataFrame) -> list[str]:
 
 
 def conform_records(records: DataFrame) -> DataFrame:
-    """Lower-case the column names and check that the nine record columns are there. Other columns stay."""
+    """Lower-case the column names, check that the nine record columns are there and give them their types.
+
+    Other columns stay as they are.
+    """
     names = [name.lower() for name in records.columns]
     clashing = [name for name, times in Counter(names).items() if times > 1]
     if clashing:
         raise SchemaError(f"columns that differ only in letter case: {', '.join(clashing)}")
     require_columns(names, RECORD_COLUMNS)
-    return records.toDF(*names)
+    records = records.toDF(*names)
+    mistyped = [name for name, kind in records.dtypes if RECORD_TYPES.get(name, kind) != kind]
+    return records.withColumns({name: records[name].cast(RECORD_TYPES[name]) for name in mistyped})

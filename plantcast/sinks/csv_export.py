@@ -1,6 +1,8 @@
 """Forecast runs as CSV outputs, each a folder of ordered parts that is named after the time of its run."""
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.schema import PUBLISHED_COLUMNS, SERIES_KEY
@@ -18,28 +20,35 @@ _FORMAT = {
 _PREFIX = "forecast_"
 
 
-def export_runs(forecasts: DataFrame, target: Folder) -> list[str]:
-    """Write each run to `target/forecast_<yyyy-MM-dd_HH-mm-ss>.csv` and return the names.
+def output_name(run_date: str) -> str:
+    """`forecast_<yyyy-MM-dd_HH-mm-ss>.csv`, for a run time written as yyyy-MM-dd HH:mm:ss."""
+    return f"{_PREFIX}{run_date.replace(' ', '_').replace(':', '-')}.csv"
+
+
+def export_run(run: DataFrame, run_date: str, target: Folder) -> None:
+    """Write the output of one run, unless it exists. It appears only when complete, and has a header even if empty."""
+    output = target / output_name(run_date)
+    if not output.exists():
+        draft = target.new_temporary_child("_draft") / "run"
+        run.select(PUBLISHED_COLUMNS).orderBy(*_row_order()).write.options(**_FORMAT).csv(draft.path)
+        draft.move_to(output)
 
-    All runs are sorted and written by one job, and an output appears only when it is complete. One that exists
-    already is left as it is. Rows whose `run_date` is not a time belong to no run.
-    """
-    name = F.concat(F.lit(_PREFIX), F.translate("run_date", " :", "_-"), F.lit(".csv"))
-    order = ["file_name", *SERIES_KEY, F.col("week_number").try_cast("double")]
+
+def export_runs(forecasts: DataFrame, target: Folder) -> None:
+    """Write the outputs of many runs with one sort and one job. Rows whose `run_date` is not a time are left out."""
     draft = target.new_temporary_child("_draft") / "runs"
     (
-        forecasts.where(run_time().isNotNull())
-        .select(name.alias("file_name"), *PUBLISHED_COLUMNS)
-        .orderBy(*order)
-        .write.partitionBy("file_name")
+        forecasts.select(*PUBLISHED_COLUMNS, run_time().alias("run"))
+        .where(F.col("run").isNotNull())
+        .orderBy("run", *_row_order())
+        .write.partitionBy("run")
         .options(**_FORMAT)
         .csv(draft.path)
     )
-    written = {entry.removeprefix("file_name="): draft / entry for entry in draft.names() if "=" in entry}
-    for output, folder in written.items():
-        if not (target / output).exists():
-            folder.move_to(target / output)
-    return list(written)
+    for written in (name for name in draft.names() if name.startswith("run=")):
+        output = target / output_name(unquote(written.removeprefix("run=")))
+        if not output.exists():
+            (draft / written).move_to(output)
 
 
 def read_runs(target: Folder) -> DataFrame:
@@ -48,3 +57,7 @@ def read_runs(target: Folder) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in PUBLISHED_COLUMNS)
     rows = target.spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(paths)
     return rows.select(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("file_name"), *PUBLISHED_COLUMNS)
+
+
+def _row_order() -> list[Column | str]:
+    return [*SERIES_KEY, F.col("week_number").try_cast("double")]

@@ -39,7 +39,7 @@ class WeeklyDemandTable:
         return clean.join(self._anchors, "org").where(F.col("collection_date") >= F.col("anchor_ts"))
 
     def add(self, delivery: str, clean: DataFrame, is_base: bool = False) -> None:
-        """Count clean records that no earlier delivery held, rewriting only their months. A known name is passed over."""
+        """Count clean records that are new, rewriting only their months. A known delivery is passed over."""
         records = (
             self.counted(clean)
             .withColumns({**normalized("item_code"), "week_number": week_number("collection_date")})

@@ -1,54 +1,97 @@
-"""The objects of a bucket or folder tree, as a table of one row per file."""
+"""CSV exports in a bucket or folder tree.
 
-from urllib.parse import urlparse
+As everywhere in Spark, files and folders whose names start with an underscore or a dot count as hidden.
+"""
+
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.sources.extracts import EXPORT_PREFIX, EXPORT_SUFFIX, Extracts, inspect_files
+from plantcast.sources.large_files import inspect_lines
 from plantcast.storage.folders import Folder, empty_table
 from plantcast.storage.scratch import materialize
+from plantcast.storage.versions import VersionedFolder
 
 OBJECT_SCHEMA = "object_name string, modified_at timestamp_ntz, content string"
 
+# A larger file is never held whole, but read and inspected by many tasks.
+MAX_WHOLE_FILE_BYTES = 32 << 20
+
+_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": f"*{EXPORT_SUFFIX}"}
+_BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
+
+
+def ingest_bucket(bucket: Folder, target: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
+    """Store the text records of all exports under `target/text_records`, and a report under `target/skipped_files`."""
+    extracts = read_bucket(bucket, prefix)
+    VersionedFolder(target / "skipped_files").replace(extracts.skipped())
+    extracts.check()
+    return VersionedFolder(target / "text_records").replace(extracts.records())
 
-def read_objects(bucket: Folder, prefix: str = "", suffix: str = "") -> DataFrame:
-    """Fetch every file whose path within the bucket has the prefix and the suffix.
 
-    `content` is null for a file that cannot be read or is not UTF-8. As everywhere in Spark, files and folders whose
-    names start with an underscore or a dot count as hidden.
-    """
-    spark = bucket.spark
-    start = bucket / prefix.rpartition("/")[0]
+def read_bucket(bucket: Folder, prefix: str = EXPORT_PREFIX, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> Extracts:
+    """Fetch and inspect the exports under a prefix. A file that cannot be fetched or is not UTF-8 is 'unreadable'."""
+    spark, start = bucket.spark, _start_of(bucket, prefix)
     if not start.exists():
-        return empty_table(spark, OBJECT_SCHEMA)
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        .load(start.path)
-    )
-    name = _name_within(bucket, F.col("path")).alias("object_name")
-    wanted = F.col("object_name").startswith(prefix)
-    fetched = materialize(
-        files.select(
-            name,
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-        ).where(wanted)
-    )
+        return Extracts.of(empty_table(spark, OBJECT_SCHEMA))
+
+    def named(scan: DataFrame, *columns: Column, uri: str = "_metadata.file_path") -> DataFrame:
+        return scan.select(_object_name(bucket, uri), *columns).where(F.col("object_name").startswith(prefix))
+
+    scan = spark.read.load(start.path, "binaryFile", **_LISTING, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    is_small = F.col("length") <= max_whole_bytes
+    small_bytes, large_files = scan.agg(F.sum(F.when(is_small, F.col("length"))), F.count_if(~is_small)).first()
+    # Spark charges megabytes for opening a file, which would leave a task with only a few dozen tiny exports.
+    tasks = max(spark.sparkContext.defaultParallelism, (small_bytes or 0) // MAX_WHOLE_FILE_BYTES)
+    files = materialize(inspect_files(named(scan.where(is_small), *_object_columns()).coalesce(tasks), prefix))
+    if large_files:
+        lines = spark.read.text(start.path, lineSep="\n", **_LISTING)
+        lines = named(lines.where(F.col("_metadata.file_size") > max_whole_bytes), *_line_columns())
+        files = files.unionByName(inspect_lines(lines, prefix), allowMissingColumns=True)
 
-    # A scan passes over empty files and failed reads without a word; only the listing still knows of them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    # A scan passes over empty files and failed fetches without a word; only the listing still knows of them.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     passed_over = (
-        listed.select(name)
-        .where(wanted)
-        .join(fetched, "object_name", "left_anti")
-        .join(files.select(name, "length"), "object_name", "left")
-        .select("object_name", F.when(F.coalesce("length", F.lit(0)) == 0, "").alias("content"))
+        named(listing, uri="uri")
+        .join(files, "object_name", "left_anti")
+        .join(named(scan, F.col("length")), "object_name", "left")
+        .select("object_name", F.when(F.col("length") > 0, "unreadable").otherwise("empty").alias("status"))
     )
-    return fetched.unionByName(passed_over, allowMissingColumns=True)
+    return Extracts(files.unionByName(materialize(passed_over), allowMissingColumns=True))
+
+
+def stream_bucket(bucket: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
+    """The exports as a stream of whole objects, each delivered once when it lands."""
+    reader = bucket.spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA).options(**_LISTING)
+    arrivals = reader.load(_start_of(bucket, prefix).path)
+    return arrivals.select(_object_name(bucket, "_metadata.file_path"), *_object_columns())
+
+
+def _start_of(bucket: Folder, prefix: str) -> Folder:
+    """The deepest folder that holds everything with the prefix, so that the rest of the bucket is not listed."""
+    return bucket / prefix.rpartition("/")[0]
+
+
+def _object_name(bucket: Folder, uri: str) -> Column:
+    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    root = re.sub(_SCHEME_AND_HOST, "", bucket.uri).rstrip("/") + "/"
+    return F.substr(path, F.lit(len(root) + 1)).alias("object_name")
+
+
+def _object_columns() -> list[Column]:
+    return [
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    ]
 
 
-def _name_within(bucket: Folder, uri: Column) -> Column:
-    path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(urlparse(bucket.uri).path.rstrip("/")) + 2))
+def _line_columns() -> list[Column]:
+    return [
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    ]

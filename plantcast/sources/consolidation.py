@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.numbers import finite_or_null
-from plantcast.schema import QUANTITY, RECORD_COLUMNS, RECORD_TYPES, conform_records
+from plantcast.schema import QUANTITY, RECORD_COLUMNS, conform_records
 
 
 def consolidate(**sources: DataFrame) -> DataFrame:
@@ -14,9 +14,8 @@ def consolidate(**sources: DataFrame) -> DataFrame:
 
     Sources differ in how they carry NaN and infinite quantities, so these count as null.
     """
-    typed = [F.col(name).cast(kind) for name, kind in RECORD_TYPES.items()]
     tagged = [
-        conform_records(records).select(*typed, F.lit(number).alias("source"))
+        conform_records(records).select(*RECORD_COLUMNS, F.lit(number).alias("source"))
         for number, records in enumerate(sources.values())
     ]
     return (

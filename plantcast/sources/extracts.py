@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from plantcast.functions.csv_text import count_fields, scan_records, split_fields
 from plantcast.functions.parsing import DATE, TIME, parse_as, parse_digits, parse_number
 from plantcast.schema import QUANTITY, RECORD_COLUMNS, require_columns
-from plantcast.sources.bucket import read_objects
 from plantcast.storage.folders import Folder
 from plantcast.storage.scratch import materialize, spread
 from plantcast.storage.versions import VersionedFolder
@@ -29,7 +28,10 @@ class NoUsableFilesError(RuntimeError):
 
 
 def inspect_files(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """Give every object its `status`, and the loadable ones their lower-cased `header`, counts and record `lines`."""
+    """Give every object its `status` in place of its `content`.
+
+    A loadable one also gets its counts, its lower-cased `header` and its record `lines`, numbered from `first_no`.
+    """
     is_export = F.col("object_name").startswith(prefix) & F.col("object_name").endswith(EXPORT_SUFFIX)
     header_fields = F.get("widths", 0)
     status = (
@@ -46,15 +48,15 @@ def inspect_files(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
         "short_records": F.size(F.array_remove("widths", header_fields)).cast("bigint"),
         "header": F.transform(split_fields(F.get("lines", 0)), lambda name: F.lower(name)),
         "lines": F.slice("lines", 2, F.size("lines")),
+        "first_no": F.lit(1).cast("bigint"),
     }
     return (
-        objects.select("object_name", "modified_at", F.when(is_export, scan_records(F.col("content"))).alias("scan"))
+        objects.withColumn("scan", F.when(is_export, scan_records(F.col("content"))))
         .withColumn("lines", F.array_remove("scan", ""))
         .withColumn("widths", F.transform("lines", count_fields))
         .withColumn("status", status)
         .select(
-            "object_name",
-            "modified_at",
+            *objects.drop("content").columns,
             "status",
             *(F.when(F.col("status") == "ok", value).alias(name) for name, value in details.items()),
         )
@@ -63,7 +65,7 @@ def inspect_files(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
 
 def audit_files(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """Every object with whether it is loaded, why not, and how many records it holds."""
-    return inspect_files(spread(objects), prefix).drop("modified_at", "header", "lines")
+    return inspect_files(spread(objects), prefix).drop("modified_at", "header", "lines", "first_no")
 
 
 def header_layouts(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
@@ -91,7 +93,10 @@ def header_layouts(objects: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame
 
 @dataclass(frozen=True)
 class Extracts:
-    """A set of exports that has been inspected once. `files` is the stored result of `inspect_files`."""
+    """A set of exports that has been inspected once.
+
+    `files` is the stored result of `inspect_files`, except that a very large loadable file may take several rows.
+    """
 
     files: DataFrame
 
@@ -102,36 +107,40 @@ class Extracts:
 
     def skipped(self) -> DataFrame:
         """The exports that are not loaded, with the reason."""
-        return self.files.where(~F.col("status").isin("ok", "ignored")).select("object_name", "status")
+        return self.files.where(_is_skipped()).select("object_name", "status")
 
     def check(self) -> None:
         """Fail if no file is loadable, or if a required column is in none of them."""
         summary = self.files.agg(
             F.count_if(F.col("status") == "ok").alias("loaded"),
-            F.count_if(F.col("status") != "ignored").alias("exports"),
+            F.count_if(_is_skipped()).alias("skipped"),
             *(F.bool_or(F.array_contains("header", name)).alias(name) for name in RECORD_COLUMNS),
         ).first()
         if summary.loaded == 0:
-            raise NoUsableFilesError(f"none of the {summary.exports} exports is usable")
-        if summary.loaded < summary.exports:
-            logger.warning("skipped %d of %d exports", summary.exports - summary.loaded, summary.exports)
+            raise NoUsableFilesError(f"none of the {summary.skipped} exports is usable")
+        if summary.skipped:
+            logger.warning("skipped %d unreadable, empty or malformed exports", summary.skipped)
         require_columns((name for name in RECORD_COLUMNS if summary[name]), RECORD_COLUMNS)
 
     def fields(self, chunk_records: int = CHUNK_RECORDS, **per_file: Column) -> DataFrame:
         """One row per data record, with its list of `fields` and columns that are worked out once per file."""
-        files = self.files.select("object_name", "records", "lines", *(c.alias(name) for name, c in per_file.items()))
-        small = files.where(F.col("records") <= chunk_records).withColumn("first_no", F.lit(1))
+        files = self.files.withColumns(per_file).select("object_name", "records", "first_no", "lines", *per_file)
+        starts = F.explode(F.sequence(F.lit(0), F.size("lines") - 1, F.lit(chunk_records)))
         chunks = (
             files.where(F.col("records") > chunk_records)
-            .withColumn("first_no", F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(chunk_records))))
-            .withColumn("lines", F.slice("lines", F.col("first_no"), chunk_records))
+            .withColumn("start", starts)
+            .withColumn("lines", F.slice("lines", F.col("start") + 1, chunk_records))
+            .withColumn("first_no", F.col("first_no") + F.col("start"))
+            .drop("start")
             .repartition("object_name", "first_no")
         )
+        # Splitting before the explode keeps later filters from being pushed into the split and repeating it.
+        records = F.posexplode(F.transform("lines", split_fields)).alias("offset", "fields")
         return (
-            small.unionByName(chunks)
-            .select("object_name", "first_no", *per_file, F.posexplode("lines").alias("offset", "line"))
-            .withColumn("record_no", (F.col("first_no") + F.col("offset")).cast("bigint"))
-            .select(*RECORD_ID, split_fields(F.col("line")).alias("fields"), *per_file)
+            files.where(F.col("records") <= chunk_records)
+            .unionByName(chunks)
+            .select("object_name", "first_no", records, *per_file)
+            .select("object_name", (F.col("first_no") + F.col("offset")).alias("record_no"), "fields", *per_file)
         )
 
     def records(self) -> DataFrame:
@@ -141,10 +150,8 @@ class Extracts:
             return (F.array_position("header", name) - 1).cast("int")
 
         other_names = F.sort_array(F.array_except("header", F.lit(RECORD_COLUMNS)))
-        rows = self.fields(
-            positions=F.transform(F.lit(RECORD_COLUMNS), position),
-            others=F.transform(other_names, lambda name: F.struct(name.alias("name"), position(name).alias("position"))),
-        )
+        others = F.transform(other_names, lambda name: F.struct(name.alias("name"), position(name).alias("position")))
+        rows = self.fields(positions=F.transform(F.lit(RECORD_COLUMNS), position), others=others)
         extras = F.transform("others", lambda other: F.concat(other["name"], F.lit("="), field_at(other["position"])))
         return rows.select(
             *RECORD_ID,
@@ -173,20 +180,16 @@ def invalid_records(text_records: DataFrame) -> DataFrame:
     return text_records.withColumn("problem", _problem()).where(F.col("problem").isNotNull())
 
 
-def ingest_bucket(bucket: Folder, target: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """Store the text records of all exports under `target/text_records`, and a report under `target/skipped_files`."""
-    extracts = Extracts.of(read_objects(bucket, prefix, EXPORT_SUFFIX), prefix)
-    VersionedFolder(target / "skipped_files").replace(extracts.skipped())
-    extracts.check()
-    return VersionedFolder(target / "text_records").replace(extracts.records())
-
-
 def store_validated(text_records: DataFrame, target: Folder) -> DataFrame:
     """Store the valid records under `target/records` and the others under `target/invalid_records`."""
     VersionedFolder(target / "invalid_records").replace(invalid_records(text_records))
     return VersionedFolder(target / "records").replace(valid_records(text_records))
 
 
+def _is_skipped() -> Column:
+    return ~F.col("status").isin("ok", "ignored")
+
+
 def _typed_columns() -> dict[str, Column]:
     return {
         "collection_date": parse_as(F.col("collection_date"), f"{DATE}(?:[ T]{TIME})?", "timestamp_ntz"),

@@ -11,8 +11,9 @@ MESSAGE_SCHEMA = "message_id bigint, received_at timestamp_ntz, payload string"
 
 _REQUIRED = ["org", "item_code", "collection_date", QUANTITY]
 # Fields are read as variants, since Spark would otherwise turn the number 17 into the plant code '17'.
-_PAYLOAD_TYPE = f"array<struct<{', '.join(f'{name}: variant' for name in RECORD_COLUMNS)}, seal: string>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FIELDS = ", ".join(f"{name}: variant" for name in RECORD_COLUMNS)
+_ENVELOPE = f"entries array<struct<{_FIELDS}, seal: string>>, damaged string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -24,12 +25,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # The JSON reader ignores whatever follows the first value. Reading the payload as the first of two list entries
     # exposes such a tail, because the second entry then does not come out as it was put in.
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    is_whole = (F.size("entries") == 2) & (F.get("entries", 1)["seal"] == seal)
-    fields = [_typed(F.get("entries", 0)[name], kind).alias(name) for name, kind in RECORD_TYPES.items()]
+    sealed = F.concat(F.lit('{"entries":['), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    entries = F.col("envelope.entries")
+    is_whole = F.isnull("envelope.damaged") & (F.size(entries) == 2) & (F.get(entries, 1)["seal"] == seal)
+    fields = [_typed(F.get(entries, 0)[name], kind).alias(name) for name, kind in RECORD_TYPES.items()]
     # Generators keep later filters from being pushed below the parse, which would repeat it for every field.
     return (
-        messages.withColumn("entries", F.explode(F.array(F.from_json(sealed, _PAYLOAD_TYPE, _STRICT_JSON))))
+        messages.withColumn("envelope", F.explode(F.array(F.from_json(sealed, _ENVELOPE, _STRICT_JSON))))
         .select(*messages.columns, F.inline_outer(F.when(is_whole, F.array(F.struct(*fields)))))
         .withColumn("is_valid", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)))
     )

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantcast.schema import all_columns
 from plantcast.storage.folders import Folder
 from plantcast.storage.scratch import is_single_process, materialize
 
@@ -90,7 +91,7 @@ class JdbcWarehouse:
         table, staging = _checked_name(table), f"STAGING_{uuid.uuid4().hex[:20].upper()}"
         numbered = materialize(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
         try:
-            self.write(numbered, staging, createTableColumnTypes=_text_columns([f"`{name}`" for name in rows.columns]))
+            self.write(numbered, staging, createTableColumnTypes=_text_columns(all_columns(rows)))
             # A task that is lost after its commit runs again. Row ids tell its copies from rows that are truly equal.
             (staged,) = self._scan(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()
             source = staging if staged == numbered.count() else f"(SELECT DISTINCT * FROM {staging}) staged"
@@ -133,48 +134,59 @@ class JdbcWarehouse:
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Parquet tables in the session's catalog, with their files under `root`. A load is one Spark write job."""
+    """A database of Parquet tables in the session's catalog, with their files under `root`."""
 
     root: Folder
+    database: str
+
+    def __post_init__(self) -> None:
+        create = f"CREATE DATABASE IF NOT EXISTS {_checked_name(self.database)} LOCATION {{location}}"
+        self.root.spark.sql(create, location=self.root.uri)
 
     def exists(self, table: str) -> bool:
-        return self.root.spark.catalog.tableExists(table)
+        return self.root.spark.catalog.tableExists(self._qualified(table))
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        return self.root.spark.table(table)
+        return self.root.spark.table(self._qualified(table))
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Create a table from rows."""
-        rows.write.saveAsTable(_checked_name(table), format="parquet", path=self.root.new_child(table).uri)
+        rows.write.saveAsTable(self._qualified(table), format="parquet", path=self.root.new_child(table).uri)
 
     def load_text(self, rows: DataFrame, table: str, drop: bool = False) -> None:
-        spark, table = self.root.spark, _checked_name(table)
+        """A load is one write job, whose files appear only when all of its tasks have succeeded."""
+        spark, qualified = self.root.spark, self._qualified(table)
         if self.exists(table) and not drop:
-            rows.select(self.read(table).columns).write.insertInto(table)
+            rows.select(self.read(table).columns).write.insertInto(qualified)
             return
         # The rows are written first, so that a failed load leaves the old table as it was.
         location = self.root.new_child(table).uri
         rows.write.parquet(location)
-        columns = _text_columns([f"`{name}`" for name in rows.columns])
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {{location}}", location=location)
+        columns = _text_columns(all_columns(rows))
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION {{location}}", location=location)
+
+    def _qualified(self, table: str) -> str:
+        return _checked_name(f"{self.database}.{table}")
 
 
 def embedded_warehouse(spark: SparkSession, name: str) -> JdbcWarehouse:
-    """An in-memory Derby database for trials in local mode. No other process can see it."""
+    """An in-memory Derby database, for trying the JDBC route in local mode. No other process can see it."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return JdbcWarehouse(spark, f"jdbc:derby:memory:{name};create=true")
 
 
-def session_warehouse(folder: Folder) -> JdbcWarehouse | CatalogWarehouse:
-    """The database that `spark.plantcast.warehouse.url` names.
+def session_warehouse(folder: Folder, prefer_jdbc: bool = False) -> JdbcWarehouse | CatalogWarehouse:
+    """The database that `spark.plantcast.warehouse.url` names, or else a catalog database of the folder's own.
 
-    Without that setting a local session gets an embedded database, and a cluster gets catalog tables in `folder`.
+    With `prefer_jdbc`, a local session that names no database gets an embedded one instead.
     """
     spark = folder.spark
     if url := spark.conf.get(URL_SETTING, None):
         return JdbcWarehouse(spark, url)
-    return embedded_warehouse(spark, folder.name) if is_single_process(spark) else CatalogWarehouse(folder / "tables")
+    if prefer_jdbc and is_single_process(spark):
+        return embedded_warehouse(spark, folder.name)
+    return CatalogWarehouse(folder / "warehouse", "plantcast_" + re.sub(r"\W", "_", folder.name, flags=re.ASCII))
 
 
 def _checked_name(table: str) -> str:

@@ -46,6 +46,8 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
+            # Stream state is saved only if the batch is computed, even when every table has taken it already.
+            batch.count()
             self.apply(batch, f"batch-{number}")
         finally:
             batch.unpersist()

@@ -2,21 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.dates import timestamp_literal
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.forecasting import forecast
 from plantcast.operators.cleaning import demand_records, is_demand
-from plantcast.operators.eligibility import (
-    apply_rule,
-    combine_summaries,
-    in_lookback,
-    latest_time_text,
-    record_summaries,
-)
-from plantcast.operators.weekly import PreparedDemand, build_roster
+from plantcast.operators.eligibility import apply_rule, in_lookback, latest_time_text
+from plantcast.operators.roster import build_roster, combine_summaries, partial_summaries
+from plantcast.operators.weekly import PreparedDemand
 from plantcast.schema import FORECAST_COLUMNS, QUANTITY, RECORD_SCHEMA, SERIES_KEY, conform_records
 from plantcast.settings import HORIZON, EligibilityRule
 from plantcast.sources.feed import feed_records
@@ -58,11 +53,11 @@ class SeriesTracker:
         months_back = self._rule.active_months + math.ceil(recent_weeks / 4)
         as_of = self.summaries.notes.get("as_of")
         months = {month_index(as_of) - back for back in range(months_back + 1)} if as_of else set()
-        roster = build_roster(apply_rule(self.summaries.read(), self._rule))
+        roster = build_roster(self.summaries.read(), self._rule)
         return PreparedDemand(demand_records(self._records.read(months)), roster).histories(recent_weeks)
 
     def _summarize(self, records: DataFrame, as_of: str | None) -> DataFrame:
-        return record_summaries(demand_records(records), timestamp_literal(as_of), self._rule)
+        return partial_summaries(demand_records(records), timestamp_literal(as_of), self._rule)
 
     def _recount(self, change: str, before: str, now: str) -> DataFrame:
         """What the earlier records add to or take from the counts when the latest date moves."""
@@ -70,11 +65,12 @@ class SeriesTracker:
         passed = range(month_index(before), month_index(now) + 1)
         crossed = self._records.read({month - back for month in passed for back in lookbacks.values()}, without=change)
 
-        def counts(as_of: str, months: int):
+        def counts(as_of: str, months: int) -> Column:
             return in_lookback(timestamp_literal(as_of), months).cast("bigint")
 
         differences = [(counts(now, months) - counts(before, months)).alias(name) for name, months in lookbacks.items()]
-        return demand_records(crossed).select(*SERIES_KEY, *differences).where(" OR ".join(f"{n} != 0" for n in lookbacks))
+        moved = " OR ".join(f"{name} != 0" for name in lookbacks)
+        return demand_records(crossed).select(*SERIES_KEY, *differences).where(moved)
 
 
 class EligibilityUpdates(StreamJob):
