@@ -9,8 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from plantcast.run import RETRAIN, ForecastRun, ModelSettings, csv_source, sql_source, table_source
-from plantcast.settings import FEATURE_SETS, HORIZON, BoostingSettings
+from plantcast.run import RETRAIN, ForecastRun, csv_source, inferred_csv_source, sql_source, table_source, train
+from plantcast.settings import FEATURE_SETS, HORIZON, BoostingSettings, ModelSettings
 from plantcast.sinks.forecast_table import DEFAULT_TABLE, ForecastTable
 from plantcast.sources.extracts import EXPORT_PREFIX
 from plantcast.storage.folders import Folder
@@ -32,12 +32,14 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     source.add_argument("--records", help="read this Parquet table")
     source.add_argument("--source-table", help="read this warehouse table")
     parser.add_argument("--prefix", default=EXPORT_PREFIX, help="where the exports lie in the bucket (%(default)s)")
+    parser.add_argument("--infer-types", action="store_true", help="guess each export's types and date format")
 
     model = parser.add_argument_group("models")
     model.add_argument("--horizon", type=int, default=HORIZON, help="weeks to forecast (%(default)s)")
     model.add_argument("--features", choices=FEATURE_SETS, default="standard", help="what to train on (%(default)s)")
     model.add_argument("--trees", type=int, default=BoostingSettings.trees, help="trees per model (%(default)s)")
     model.add_argument("--train-window", type=int, help="train on this many of the latest weeks only")
+    model.add_argument("--train-only", action="store_true", help="retrain and save the models, but do not forecast")
 
     warehouse = parser.add_argument_group("warehouse")
     warehouse.add_argument("--jdbc-url", help="without it, the forecast is published as CSV only")
@@ -48,6 +50,15 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     options = parser.parse_args(argv)
     if (options.source_table or options.drop) and not options.jdbc_url:
         parser.error("--source-table and --drop need --jdbc-url")
+    try:
+        options.settings = ModelSettings(
+            features=FEATURE_SETS[options.features],
+            boosting=BoostingSettings(trees=options.trees),
+            horizon=options.horizon,
+            train_window=options.train_window,
+        )
+    except ValueError as error:
+        parser.error(str(error))
     return options
 
 
@@ -62,17 +73,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
     warehouse = JdbcWarehouse(spark, options.jdbc_url, properties) if options.jdbc_url else None
     if options.bucket:
-        source = csv_source(Folder(spark, options.bucket), options.prefix)
+        read_exports = inferred_csv_source if options.infer_types else csv_source
+        source = read_exports(Folder(spark, options.bucket), options.prefix)
     elif options.records:
         source = table_source(spark.read.parquet(options.records))
     else:
         source = sql_source(warehouse, options.source_table)
-    settings = ModelSettings(
-        features=FEATURE_SETS[options.features],
-        boosting=BoostingSettings(trees=options.trees),
-        horizon=options.horizon,
-        train_window=options.train_window,
-    )
+    settings = options.settings
     table = ForecastTable(warehouse, output / "set_aside", options.table) if warehouse else None
-    models = Folder(spark, options.models)
-    ForecastRun(source, models, output, table, options.run_time, settings, options.drop).execute(options.mode)
+    run = ForecastRun(source, Folder(spark, options.models), output, table, options.run_time, settings, options.drop)
+    if options.train_only:
+        train(source, run.models, run.work, settings)
+    else:
+        run.execute(options.mode)

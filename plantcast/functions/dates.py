@@ -19,6 +19,17 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
+def month_number(moment: Column | str) -> Column:
+    """The month as a number that rises by one each month."""
+    return F.year(moment) * 12 + F.month(moment)
+
+
+def month_number_of(iso_text: str) -> int:
+    """The `month_number` of a date or time in ISO text."""
+    year, month, _ = iso_text.rsplit("-", 2)
+    return int(year) * 12 + int(month)
+
+
 def whole_weeks(start: Column, end: Column) -> Column:
     """Number of complete 168-hour periods from `start` to a later `end`."""
     return F.call_function("div", end - start, F.expr("INTERVAL '7' DAY"))

@@ -26,7 +26,7 @@ def finite_or_null(number: Column) -> Column:
 
 def denoise(number: Column) -> Column:
     """The number, or exactly 0 where it differs from 0 only by noise."""
-    return F.when(F.abs(number) < NOISE, 0.0).otherwise(number)
+    return F.call_function("if", F.abs(number) < NOISE, F.lit(0.0), number)
 
 
 def root_mean_square(number: Column) -> Column:

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantcast.models.scaling import plant_scalers, standardized
-from plantcast.operators.features import training_rows
+from plantcast.models.scaling import plant_scalers, standardize, standardized_names
+from plantcast.operators.features import FeatureWeeks, training_weeks
 from plantcast.operators.ordering import GroupOrder
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import CATEGORICAL_FEATURES, HORIZON, STANDARD_FEATURES, FeatureSettings
 from plantcast.storage.scratch import lookup_table, materialize
 
+# The categorical feature that changes from week to week. All others belong to a series as a whole.
+_WEEKLY = "is_live"
+
 
 def category_codes(
     histories: DataFrame, settings: FeatureSettings = STANDARD_FEATURES, horizon: int = HORIZON
@@ -46,17 +49,11 @@ def scaled_training_matrix(histories: DataFrame, settings: FeatureSettings = STA
     series = histories.join(codes_of("item_code"), SERIES_KEY)
     for feature in ("cn_2", "uom"):
         series = series.join(lookup_table(codes_of(feature)), ["org", feature])
-    rows = training_rows(materialize(series), settings)
-    return (
-        rows.join(lookup_table(codes_of("is_live").withColumn("is_live", F.expr("int(is_live)"))), ["org", "is_live"])
-        .join(lookup_table(plant_scalers(rows, settings.numeric)), "org")
-        .select(
-            *SERIES_KEY,
-            "week_number",
-            QUANTITY,
-            *(value.alias(name) for name, value in standardized(settings.numeric).items()),
-            *(f"code_{feature}" for feature in CATEGORICAL_FEATURES),
-        )
+    rows = training_weeks(materialize(series), settings).rows()
+    live_codes = codes_of(_WEEKLY).withColumn(_WEEKLY, F.col(_WEEKLY).cast("int"))
+    per_plant = lookup_table(plant_scalers(rows, settings.numeric).join(live_codes, "org"))
+    return standardize(rows.join(per_plant, ["org", _WEEKLY]), settings.numeric).select(
+        *SERIES_KEY, "week_number", QUANTITY, *standardized_names(settings.numeric), *code_names(CATEGORICAL_FEATURES)
     )
 
 
@@ -79,10 +76,22 @@ def leading_categories(rows: DataFrame, keys: Sequence[str], categorical: Sequen
     )
 
 
-def encoded(categorical: Sequence[str]) -> dict[str, Column]:
-    """Columns `code_<feature>` for rows that carry `categories`: the index in the list; its length for other values."""
-    code = "double(pmod(array_position(categories['{0}'], string({0})) - 1, size(categories['{0}']) + 1))"
-    return {f"code_{name}": F.expr(code.format(name)) for name in categorical}
+def code_names(categorical: Sequence[str]) -> list[str]:
+    """The names of the features' encoded columns."""
+    return [f"code_{name}" for name in categorical]
+
+
+def encoded_rows(weeks: FeatureWeeks, categorical: Sequence[str]) -> DataFrame:
+    """The rows of series that carry `categories`, encoded: a value's index in its list, or else the list's length."""
+    formula = "double(pmod(array_position({listed}, string({name})) - 1, size({listed}) + 1))"
+    per_series = {
+        f"code_{name}": F.expr(formula.format(name=name, listed=f"categories['{name}']"))
+        for name in categorical
+        if name != _WEEKLY
+    }
+    series = weeks.series.withColumns(per_series).withColumn("categories", F.col("categories")[_WEEKLY])
+    weekly_code = F.expr(formula.format(name=_WEEKLY, listed="categories"))
+    return weeks.for_series(series).rows().withColumn(f"code_{_WEEKLY}", weekly_code).drop("categories")
 
 
 def _by_feature(name: str) -> Column:

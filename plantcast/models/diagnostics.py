@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plantcast.functions.numbers import NOISE, denoise
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.scaling import scaler_statistics
-from plantcast.operators.features import training_rows
+from plantcast.operators.features import training_weeks
 from plantcast.schema import QUANTITY
 from plantcast.settings import FEATURE_SETS, FeatureSettings
 
@@ -27,7 +27,8 @@ def target_correlation(histories: DataFrame, feature_sets: Mapping[str, FeatureS
             for feature in settings.numeric
         )
         return (
-            training_rows(histories, settings)
+            training_weeks(histories, settings)
+            .rows()
             .groupBy("org")
             .agg(F.count("*").alias("train_rows"), F.expr(f"map({correlations})").alias("correlations"))
             .select("*", F.lit(name).alias("feature_set"), F.explode("correlations").alias("feature", "correlation"))

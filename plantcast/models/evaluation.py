@@ -11,7 +11,7 @@ from plantcast.functions.numbers import error_measures, root_mean_square
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.forecasting import forecast
 from plantcast.models.training import TrainingSet, train_models
-from plantcast.operators.features import training_rows
+from plantcast.operators.features import training_weeks
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import FEATURE_SETS, HORIZON, LEAK_FREE_FEATURES, BoostingSettings, FeatureSettings
 from plantcast.storage.folders import Folder
@@ -94,7 +94,7 @@ def tune(
     The candidates share one stored training set. Each plant's choice is stored under `work/chosen_settings`.
     """
     earlier = rewind(histories, [HORIZON], MIN_TRAINING_WEEKS)
-    training_set = TrainingSet.build(training_rows(earlier, features), work, features)
+    training_set = TrainingSet.build(training_weeks(earlier, features), work)
     numbered = dict(enumerate(candidates, start=1))
     tables = [training_set.fit(setting).table.withColumn("setting", F.lit(no)) for no, setting in numbered.items()]
     bundle = ModelBundle(reduce(DataFrame.unionByName, tables), features, ("org", "setting"))

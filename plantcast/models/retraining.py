@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.diagnostics import feature_drift
 from plantcast.models.training import TrainingSet
-from plantcast.operators.features import training_rows
+from plantcast.operators.features import training_weeks
 from plantcast.settings import BoostingSettings
 from plantcast.storage.folders import Folder
 from plantcast.storage.scratch import broadcast_if_small
@@ -20,13 +20,13 @@ def retrain_drifted(
 
     Returns the updated bundle, and each plant's `action`: 'new', 'retrained' or 'kept'.
     """
-    rows = training_rows(histories, saved.features)
+    weeks = training_weeks(histories, saved.features)
 
     def decide() -> DataFrame:
-        drift = feature_drift(rows, saved).groupBy("org").agg(F.bool_or("drifted").alias("drifted"))
+        drift = feature_drift(weeks.rows(), saved).groupBy("org").agg(F.bool_or("drifted").alias("drifted"))
         action = F.when(F.isnull("drifted"), "new").when(F.col("drifted"), "retrained").otherwise("kept")
         return histories.select("org").distinct().join(drift, "org", "left").select("org", action.alias("action"))
 
     actions = broadcast_if_small(VersionedFolder(work / "actions").resume(decide))
-    stale_rows = rows.join(actions.where(F.col("action") != "kept"), "org", "left_semi")
-    return saved.updated_with(TrainingSet.build(stale_rows, work, saved.features).fit(boosting)), actions
+    stale = weeks.for_series(weeks.series.join(actions.where(F.col("action") != "kept"), "org", "left_semi"))
+    return saved.updated_with(TrainingSet.build(stale, work).fit(boosting)), actions

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.functions.numbers import NOISE, denoise
+from plantcast.functions.numbers import NOISE
 
 
 def fit_scaler(numeric: list[str]) -> Column:
@@ -18,12 +18,19 @@ def fit_scaler(numeric: list[str]) -> Column:
     return F.expr(f"array({', '.join(entries)})")
 
 
-def standardized(numeric: list[str]) -> dict[str, Column]:
-    """Columns `z_<feature>`, for rows that carry the `scaler` that was fitted on the same list of features."""
-    return {
-        f"z_{name}": denoise(F.expr(f"({name} - scaler[{index}].mean) / scaler[{index}].scale"))
-        for index, name in enumerate(numeric)
-    }
+def standardized_names(numeric: list[str]) -> list[str]:
+    """The names of the features' standardized columns."""
+    return [f"z_{name}" for name in numeric]
+
+
+def standardize(rows: DataFrame, numeric: list[str]) -> DataFrame:
+    """Add the standardized columns to rows that carry the `scaler` fitted on the same list of features."""
+    scaled = f"if(abs(x - s.mean) < {NOISE} * s.scale, 0D, (x - s.mean) / s.scale)"
+    return (
+        rows.withColumn("z", F.expr(f"zip_with(array({', '.join(numeric)}), scaler, (x, s) -> {scaled})"))
+        .withColumns({name: F.expr(f"z[{index}]") for index, name in enumerate(standardized_names(numeric))})
+        .drop("z")
+    )
 
 
 def plant_scalers(rows: DataFrame, numeric: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ distributed MLlib fit that reads only its own folder, so a large plant spreads o
 beside it. Every step leaves its result in a work folder, and a restart on the same folder skips what is finished.
 """
 
+import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from plantcast.functions.numbers import denoise, error_measures
 from plantcast.models.bundle import PER_PLANT, ModelBundle, with_model_keys
-from plantcast.models.categories import encoded, leading_categories
-from plantcast.models.scaling import fit_scaler, standardized
+from plantcast.models.categories import code_names, encoded_rows, leading_categories
+from plantcast.models.scaling import fit_scaler, standardize, standardized_names
 from plantcast.models.scoring import score
-from plantcast.operators.features import training_rows
+from plantcast.operators.features import FeatureWeeks, training_weeks
 from plantcast.schema import QUANTITY
 from plantcast.settings import CATEGORICAL_FEATURES, HORIZON, STANDARD_FEATURES, BoostingSettings, FeatureSettings
 from plantcast.storage.folders import Folder
@@ -60,18 +61,14 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls,
-        rows: DataFrame,
-        work: Folder,
-        features: FeatureSettings = STANDARD_FEATURES,
-        keys: tuple[str, ...] = PER_PLANT,
-        max_categories: int = MAX_CATEGORIES,
+        cls, weeks: FeatureWeeks, work: Folder, keys: tuple[str, ...] = PER_PLANT, max_categories: int = MAX_CATEGORIES
     ) -> "TrainingSet":
         """Prepare one model per value of `keys`. A model that spans plants gets `org` as a further input."""
         categorical = CATEGORICAL_FEATURES if "org" in keys else (*CATEGORICAL_FEATURES, "org")
-        rows = with_model_keys(rows, keys)
+        weeks, features = weeks.for_series(with_model_keys(weeks.series, keys)), weeks.settings
 
         def describe() -> DataFrame:
+            rows = weeks.rows()
             described = rows.groupBy(*keys).agg(
                 F.min("anchor_ts").alias("anchor_ts"),
                 fit_scaler(features.numeric).alias("scaler"),
@@ -87,8 +84,10 @@ class TrainingSet:
         profiles = broadcast_if_small(VersionedFolder(work / "profiles").resume(describe))
 
         def write_matrix(path: str) -> None:
-            inputs = standardized(features.numeric) | encoded(categorical)
-            numbers = rows.join(profiles, list(keys)).withColumns(inputs).select("model_id", QUANTITY, *inputs)
+            series = weeks.series.join(profiles.select(*keys, "model_id", "categories"), list(keys))
+            rows = encoded_rows(weeks.for_series(series), categorical)
+            rows = standardize(rows.join(profiles.select(*keys, "scaler"), list(keys)), features.numeric)
+            numbers = rows.select("model_id", QUANTITY, *standardized_names(features.numeric), *code_names(categorical))
             numbers.write.partitionBy("model_id").parquet(path)
 
         matrices = VersionedFolder(work / "matrix")
@@ -111,8 +110,8 @@ class TrainingSet:
 
     def vectors(self, model: Row) -> DataFrame:
         """The rows of one model as MLlib takes them, with the categorical inputs marked as unordered."""
-        numeric = [f"z_{name}" for name in self.features.numeric]
-        inputs = [*numeric, *(f"code_{name}" for name in self.categorical)]
+        numeric = standardized_names(self.features.numeric)
+        inputs = [*numeric, *code_names(self.categorical)]
         nominal = enumerate(self.categorical, start=len(numeric))
         attributes = {
             "numeric": [{"idx": index} for index in range(len(numeric))],
@@ -189,10 +188,11 @@ def train_models(
 ) -> ModelBundle:
     """Fit a scaler and a model for each plant, or each value of other `keys`, on its observed weeks.
 
-    `work` belongs to one training: pass it again only to resume that training.
+    `work` belongs to these histories: pass it again only to resume. Other settings get a subfolder of their own.
     """
-    rows = training_rows(histories, features, horizon, train_window)
-    return TrainingSet.build(rows, work, features, keys).fit(boosting)
+    recipe = hashlib.sha256(repr((features, keys, horizon, train_window)).encode()).hexdigest()[:12]
+    weeks = training_weeks(histories, features, horizon, train_window)
+    return TrainingSet.build(weeks, work / recipe, keys).fit(boosting)
 
 
 def training_report(rows: DataFrame, bundle: ModelBundle) -> DataFrame:

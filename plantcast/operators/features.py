@@ -1,9 +1,10 @@
 """The gap-free weekly panel and its features, unfolded from one history row per series.
 
-A lag or a rolling mean is a lookup in the series' `demand` list, so the feature table needs no sort or window.
-Columns of the histories that are not used here, such as a model key, are passed on to every week.
+A lag or a rolling mean is a lookup in the series' `demand` list, so the weekly rows need no sort, window or shuffle.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,18 +12,62 @@ from plantcast.functions.numbers import denoise
 from plantcast.operators.ordering import GroupOrder
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import HORIZON, STANDARD_FEATURES, FeatureSettings
-from plantcast.storage.scratch import materialize, spread
+from plantcast.storage.scratch import materialize
 
 PANEL_COLUMNS = [*SERIES_KEY, "week_number", QUANTITY, "uom", "cn_2"]
 
 # The items of one panel. A backtest holds several panels of a plant, each ending in another week.
 PANEL_ITEMS = GroupOrder(["org", "last_week"], "item_code")
 
+SERIES_PER_TASK = 50_000
+
+# Spark generates one method for all features, and the JVM does not compile a method that is very long. To keep it
+# short, each quantity is looked up only once, and a window of more weeks than this is summed in a loop.
+_MAX_SPELLED_OUT_WEEKS = 16
+
+
+@dataclass(frozen=True)
+class FeatureWeeks:
+    """A range of weeks of a feature table, still folded into one row per series.
+
+    A join or filter that concerns whole series is far cheaper on `series` than on the rows that it unfolds into.
+    """
+
+    series: DataFrame
+    settings: FeatureSettings
+    first: Column
+    last: Column
+
+    @classmethod
+    def of(cls, histories: DataFrame, settings: FeatureSettings, horizon: int) -> "FeatureWeeks":
+        """All weeks from 1 to the end of the horizon."""
+        if settings.carry_warmup:
+            carried = _carried_means(histories, settings, horizon)
+            histories = materialize(histories.join(carried, [*SERIES_KEY, "last_week"]))
+        return cls(_spread(histories), settings, F.lit(1), F.col("last_week") + horizon)
+
+    def for_series(self, series: DataFrame) -> "FeatureWeeks":
+        """The same weeks for a table that was derived from `series`."""
+        return replace(self, series=series)
+
+    def rows(self) -> DataFrame:
+        """One row per series and week with its features. Further columns of the series are passed on."""
+        quantities = {f"y{back}": _quantity(back) for back in range(self.settings.lookback + 1)}
+        numeric = {name: F.expr(formula) for name, formula in _formulas(self.settings).items()}
+        live = F.expr(f"int(week_number - {self.settings.delay} >= first_week)")
+        return (
+            _unfold(self.series, self.first, self.last)
+            .withColumns(quantities)
+            .withColumns({QUANTITY: F.col("y0"), **numeric, "is_live": live})
+            .withColumns({name: denoise(F.col(name)) for name in numeric})
+            .drop("demand", "position", "first_week", "carried", *quantities)
+        )
+
 
 def weekly_panel(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Every series in every week from 1 to the end of the horizon, with 0 for quiet and future weeks."""
-    weeks = _unfold(spread(histories), F.lit(1), F.col("last_week") + horizon)
-    return weeks.withColumn(QUANTITY, F.expr(_quantity(0))).select(PANEL_COLUMNS)
+    weeks = _unfold(_spread(histories), F.lit(1), F.col("last_week") + horizon)
+    return weeks.withColumn(QUANTITY, _quantity(0)).select(PANEL_COLUMNS)
 
 
 def feature_columns(settings: FeatureSettings = STANDARD_FEATURES) -> list[str]:
@@ -34,18 +79,17 @@ def feature_table(
     histories: DataFrame, settings: FeatureSettings = STANDARD_FEATURES, horizon: int = HORIZON
 ) -> DataFrame:
     """The weekly panel, future weeks included, with lags, rolling means, changes, seasons and the live flag."""
-    rows = _features(histories, settings, horizon, F.lit(1), F.col("last_week") + horizon)
-    return rows.select(feature_columns(settings))
+    return FeatureWeeks.of(histories, settings, horizon).rows().select(feature_columns(settings))
 
 
-def training_rows(
+def training_weeks(
     histories: DataFrame,
     settings: FeatureSettings = STANDARD_FEATURES,
     horizon: int = HORIZON,
     train_window: int | None = None,
     test_weeks: int | None = None,
-) -> DataFrame:
-    """The rows of the feature table that a model learns from. Weeks outside that range are never generated.
+) -> FeatureWeeks:
+    """The part of the feature table that a model learns from. Weeks outside it are never generated.
 
     Args:
         train_window: How many of the latest weeks to keep; all of them if it is 0 or None.
@@ -53,21 +97,13 @@ def training_rows(
     """
     last = F.col("last_week") + (0 if test_weeks is None else horizon - test_weeks)
     first = F.greatest(last - train_window + 1, F.lit(1)) if train_window else F.lit(1)
-    return _features(histories, settings, horizon, first, last)
+    return replace(FeatureWeeks.of(histories, settings, horizon), first=first, last=last)
 
 
-def _features(histories: DataFrame, settings: FeatureSettings, horizon: int, first: Column, last: Column) -> DataFrame:
-    if settings.carry_warmup:
-        carried = _carried_means(histories, settings, horizon)
-        histories = materialize(histories.join(carried, [*SERIES_KEY, "last_week"]))
-    numeric = {name: F.expr(formula) for name, formula in _formulas(settings).items()}
-    live = F.expr(f"int(week_number - {settings.delay} >= first_week)")
-    return (
-        _unfold(spread(histories), first, last)
-        .withColumns({QUANTITY: F.expr(_quantity(0)), **numeric, "is_live": live})
-        .withColumns({name: denoise(F.col(name)) for name in numeric})
-        .drop("demand", "position", "first_week", "carried")
-    )
+def _spread(histories: DataFrame) -> DataFrame:
+    """Size the tasks by what the series unfold into, which is a hundred times what Spark sees in their files."""
+    tasks = max(histories.sparkSession.sparkContext.defaultParallelism, histories.count() // SERIES_PER_TASK)
+    return histories.repartition(tasks, *SERIES_KEY)
 
 
 def _unfold(series: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -79,35 +115,38 @@ def _unfold(series: DataFrame, first: Column, last: Column) -> DataFrame:
     )
 
 
-def _quantity(weeks_back: int) -> str:
-    """SQL for the quantity some weeks before the row's own; 0 outside the observed weeks."""
-    return f"coalesce(get(demand, position - {weeks_back}), 0D)"
+def _quantity(weeks_back: int) -> Column:
+    """The quantity some weeks before the row's own; 0 outside the observed weeks."""
+    return F.expr(f"coalesce(get(demand, position - {weeks_back}), 0D)")
 
 
 def _formulas(settings: FeatureSettings) -> dict[str, str]:
+    """SQL for the numeric features, in which `y0` is the row's own quantity, `y1` that of the week before and so on."""
     delay = settings.delay
     angle = f"2 * pi() * week_number / {settings.season_weeks}"
-    formulas = {f"lag_{lag}": _quantity(lag) for lag in settings.lags}
+    formulas = {f"lag_{lag}": f"y{lag}" for lag in settings.lags}
     for window in settings.windows:
-        total = " + ".join(_quantity(delay + back) for back in reversed(range(window)))
+        if window <= _MAX_SPELLED_OUT_WEEKS:
+            total = " + ".join(f"y{delay + back}" for back in reversed(range(window)))
+        else:
+            total = _window_sum(f"week_number - {delay}", window)
         warmup = f"coalesce(carried.mean_{window}, 0D)" if settings.carry_warmup else "0D"
-        new, old = _quantity(delay), _quantity(delay + window)
+        new, old = f"y{delay}", f"y{delay + window}"
         formulas[f"rolling_avg_{window}"] = f"if(week_number < {delay + window}, {warmup}, ({total}) / {window})"
         formulas[f"rolling_pct_change_{window}"] = (
-            f"CASE WHEN week_number <= {delay + window} THEN 0D"
-            f" WHEN {old} = 0 THEN double({new} != 0) ELSE {new} / {old} - 1 END"
+            f"if(week_number <= {delay + window}, 0D, if({old} = 0, double({new} != 0), {new} / {old} - 1))"
         )
     return formulas | {"week_sin": f"sin({angle})", "week_cos": f"cos({angle})"}
 
 
-def _carried_means(histories: DataFrame, settings: FeatureSettings, horizon: int) -> DataFrame:
-    """For each series, the rolling means that the plant's preceding item has in the last week of the panel."""
+def _window_sum(final_week: str, window: int) -> str:
+    """SQL for the demand in a full window. Future weeks lie beyond the end of the list, and so add nothing."""
+    return f"aggregate(slice(demand, int({final_week} - {window - 1}), {window}), 0D, (total, y) -> total + y)"
 
-    def closing_mean(window: int) -> Column:
-        observed = f"slice(demand, int(last_week) + {horizon - window + 1}, {max(window - horizon, 0)})"
-        mean = f"aggregate({observed}, 0D, (total, quantity) -> total + quantity) / {window}"
-        return F.expr(f"if(last_week + {horizon} < {window}, 0D, {mean})").alias(f"mean_{window}")
 
-    closing = F.struct(*(closing_mean(window) for window in settings.windows))
-    blocks = PANEL_ITEMS.split(histories.select(*SERIES_KEY, "last_week", closing.alias("closing")))
+def _carried_means(histories: DataFrame, settings: FeatureSettings, horizon: int) -> DataFrame:
+    """For each series, the rolling means that the plant's preceding item has in the last week of the panel."""
+    end = f"last_week + {horizon}"
+    means = (f"if({end} < {size}, 0D, {_window_sum(end, size)} / {size}) AS mean_{size}" for size in settings.windows)
+    blocks = PANEL_ITEMS.split(histories.selectExpr(*SERIES_KEY, "last_week", f"struct({', '.join(means)}) AS closing"))
     return PANEL_ITEMS.previous(blocks, "carried", F.col("closing")).select(*SERIES_KEY, "last_week", "carried")

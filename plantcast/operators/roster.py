@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantcast.functions.dates import latest_first
-from plantcast.functions.text import normalize_code
+from plantcast.functions.text import normalize_code, path_levels
 from plantcast.operators.eligibility import apply_rule, lookback_counts, summed_counts
-from plantcast.schema import SERIES_KEY
+from plantcast.schema import CATEGORY_LEVELS, SERIES_KEY
 from plantcast.settings import EligibilityRule
 from plantcast.storage.scratch import materialize
 
@@ -24,10 +24,11 @@ def partial_summaries(clean: DataFrame, as_of: Column, rule: EligibilityRule) ->
     texts instead would make Spark sort all records.
     """
     return (
-        clean.groupBy(*SERIES_KEY, "cn_2", "cn_4", "uom")
+        clean.groupBy(*SERIES_KEY, "category_name", "uom")
         .agg(*lookback_counts(as_of, rule), *time_span())
+        .withColumns(path_levels("category_name"))
         .withColumn("latest", F.struct(latest_first("last_ordered").alias("age"), "cn_4", "cn_2"))
-        .drop("cn_2", "cn_4", "uom")
+        .drop("category_name", "uom", *CATEGORY_LEVELS)
     )
 
 

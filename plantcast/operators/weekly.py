@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.functions.dates import week_number, week_start_date
+from plantcast.functions.dates import timestamp_literal, week_number, week_start_date
 from plantcast.functions.text import normalized
 from plantcast.operators.cleaning import series_records
 from plantcast.operators.eligibility import latest_time
@@ -37,7 +37,7 @@ class PreparedDemand:
     """The demand of the eligible series, which can be viewed by record, by week or by series.
 
     Attributes:
-        clean: Stored clean records of all series, eligible or not.
+        clean: The clean records of all series, eligible or not.
         roster: One stored row per eligible series as spelled, with its `records`, `earliest` record,
             `last_ordered` time and reconciled `cn_2`.
         anchors: Where week 1 starts in each plant. By default that is the plant's earliest eligible record.
@@ -73,7 +73,7 @@ class PreparedDemand:
     def records(self) -> DataFrame:
         """The records of the eligible series, with reconciled categories and normalized codes."""
         return (
-            join_series(self.clean.drop("cn_2", "cn_4"), self.roster.select(*SERIES_KEY, "records", "cn_2"))
+            join_series(self.clean.drop("cn_2"), self.roster.select(*SERIES_KEY, "records", "cn_2"))
             .withColumns(normalized("item_code", "uom"))
             .select(*SERIES_KEY, "collection_date", QUANTITY, "cn_2", "uom")
         )
@@ -135,16 +135,27 @@ class PreparedDemand:
     def _weekly_sums(self, recent_weeks: int | None = None) -> DataFrame:
         dated = self.clean.join(self.plants, "org").withColumn("week_number", week_number("collection_date"))
         if recent_weeks is not None:
-            dated = dated.where(F.col("week_number") > F.col("last_week") - recent_weeks)
+            first_week = F.col("last_week") - recent_weeks + 1
+            # A constant bound for all plants reaches the scan, so that older records are skipped unread.
+            starts = self.plants.withColumn("week_number", first_week)
+            start = timestamp_literal(starts.agg(F.min(week_start_date()).cast("string")).first()[0])
+            dated = dated.where((F.col("collection_date") >= start) & (F.col("week_number") >= first_week))
         week, total = [*SERIES_KEY, "week_number"], F.sum(QUANTITY).alias(QUANTITY)
         by_spelling = self.of_eligible(dated.groupBy(week).agg(total, F.count("*").alias("records")))
         # One shuffle by series serves both the merging of spellings and whatever is done per series afterwards.
         return by_spelling.repartition(*SERIES_KEY).groupBy(week).agg(total, F.sum("records").alias("records"))
 
 
-def prepare_demand(records: DataFrame, rule: EligibilityRule = EligibilityRule()) -> PreparedDemand:
-    """Clean raw purchase records, select the series worth forecasting and reconcile their attributes."""
-    needed = [*SERIES_KEY, "collection_date", QUANTITY, "cn_2", "cn_4", "uom"]
-    clean = materialize(series_records(records).select(needed))
+def prepare_demand(
+    records: DataFrame, rule: EligibilityRule = EligibilityRule(), whole_history: bool = True
+) -> PreparedDemand:
+    """Clean raw purchase records, select the series worth forecasting and reconcile their attributes.
+
+    `whole_history` changes only the cost. With it the clean records are stored, so that repeats are removed once.
+    Turn it off if no records or only the latest weeks will be read again: cleaning those anew is cheaper.
+    """
+    clean = series_records(records).select(*SERIES_KEY, "collection_date", QUANTITY, "category_name", "uom")
+    if whole_history:
+        clean = materialize(clean)
     summaries = combine_summaries(partial_summaries(clean, latest_time(records), rule))
     return PreparedDemand(clean, build_roster(summaries, rule))

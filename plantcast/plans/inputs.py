@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantcast.models.bundle import ModelBundle
 from plantcast.operators.weekly import PreparedDemand, prepare_demand
-from plantcast.run import ForecastRun, ModelSettings, RecordSource
-from plantcast.settings import BoostingSettings
+from plantcast.run import ForecastRun, RecordSource
+from plantcast.settings import BoostingSettings, ModelSettings
 from plantcast.sinks.forecast_table import DEFAULT_TABLE, ForecastTable
 from plantcast.sources.extracts import Extracts
 from plantcast.sources.tables import read_table
@@ -39,9 +39,9 @@ def extracts(spark: SparkSession, data_dir: str) -> Extracts:
     return Extracts.of(spread(read_table(spark, data_dir, "extract_files")))
 
 
-def prepared_demand(spark: SparkSession, data_dir: str) -> PreparedDemand:
+def prepared_demand(spark: SparkSession, data_dir: str, whole_history: bool = True) -> PreparedDemand:
     """The demand of the series that the default rule selects."""
-    return prepare_demand(purchase_records(spark, data_dir))
+    return prepare_demand(purchase_records(spark, data_dir), whole_history=whole_history)
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> ModelBundle:

@@ -56,7 +56,7 @@ def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each plant's week numbers to dates, up to the end of the horizon."""
-    return inputs.prepared_demand(spark, data_dir).calendar()
+    return inputs.prepared_demand(spark, data_dir, whole_history=False).calendar()
 
 
 def late_record_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +88,11 @@ def long_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def expanding_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select all of each plant's observed weeks of features, the training set that models get by default."""
     histories = inputs.prepared_demand(spark, data_dir).histories()
-    return features.training_rows(histories).select(features.feature_columns())
+    return features.training_weeks(histories).rows().select(features.feature_columns())
 
 
 def sliding_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select each plant's latest half year of features as its training set."""
     histories = inputs.prepared_demand(spark, data_dir).histories()
-    return features.training_rows(histories, train_window=SLIDING_WINDOW_WEEKS).select(features.feature_columns())
+    weeks = features.training_weeks(histories, train_window=SLIDING_WINDOW_WEEKS)
+    return weeks.rows().select(features.feature_columns())

@@ -82,7 +82,8 @@ def forecast_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find eligible series that the latest run misses, and forecast series that are no longer eligible."""
-    return runs.forecast_coverage(inputs.published_forecasts(spark, data_dir), inputs.prepared_demand(spark, data_dir))
+    prepared = inputs.prepared_demand(spark, data_dir, whole_history=False)
+    return runs.forecast_coverage(inputs.published_forecasts(spark, data_dir), prepared)
 
 
 def approx_active_items(spark: SparkSession, data_dir: str) -> DataFrame:

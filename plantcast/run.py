@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.forecasting import forecast
 from plantcast.models.training import train_models
+from plantcast.operators.cleaning import unusable_records
 from plantcast.operators.weekly import prepare_demand
 from plantcast.schema import FORECAST_COLUMNS, conform_records
-from plantcast.settings import HORIZON, STANDARD_FEATURES, BoostingSettings, EligibilityRule, FeatureSettings
+from plantcast.settings import EligibilityRule, ModelSettings
 from plantcast.sinks.csv_export import export_run
 from plantcast.sinks.forecast_table import ForecastTable
-from plantcast.sources.bucket import ingest_bucket
+from plantcast.sources.bucket import ingest_bucket, ingest_bucket_inferring_types
 from plantcast.sources.extracts import EXPORT_PREFIX, RECORD_ID, store_validated
 from plantcast.sources.sql_table import ingest_table
 from plantcast.storage.folders import Folder
@@ -37,6 +38,11 @@ def csv_source(bucket: Folder, prefix: str = EXPORT_PREFIX) -> RecordSource:
     return lambda work: store_validated(ingest_bucket(bucket, work, prefix), work).drop(*RECORD_ID)
 
 
+def inferred_csv_source(bucket: Folder, prefix: str = EXPORT_PREFIX) -> RecordSource:
+    """Like `csv_source`, for exports whose dates come in a format that has to be guessed for each file."""
+    return lambda work: ingest_bucket_inferring_types(bucket, work, prefix).drop(*RECORD_ID)
+
+
 def sql_source(warehouse: Warehouse, table: str) -> RecordSource:
     """The records of a warehouse table."""
     return lambda work: ingest_table(warehouse, table, work)
@@ -47,17 +53,6 @@ def table_source(records: DataFrame) -> RecordSource:
     return lambda work: conform_records(records)
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """Everything that shapes the models and their forecasts."""
-
-    rule: EligibilityRule = EligibilityRule()
-    features: FeatureSettings = STANDARD_FEATURES
-    boosting: BoostingSettings = BoostingSettings()
-    horizon: int = HORIZON
-    train_window: int | None = None
-
-
 def train(
     source: RecordSource, models: Folder, work: Folder, settings: ModelSettings = ModelSettings()
 ) -> tuple[DataFrame, ModelBundle]:
@@ -109,6 +104,7 @@ class ForecastRun:
 
     def execute(self, mode: int = 0) -> DataFrame:
         """Forecast and publish, after retraining if `mode` is `RETRAIN`, and return the published rows."""
+        logger.info("starting the run of %s in %s", self.run_date, self.work.path)
         rows = VersionedFolder(self.work / "forecast").resume(lambda: self._forecast(mode))
         export_run(rows, self.run_date, self.output)
         if self.table is not None:
@@ -131,4 +127,6 @@ def _histories(source: RecordSource, work: Folder, rule: EligibilityRule, recent
     stored = VersionedFolder(work / (f"last_{recent_weeks}_weeks" if recent_weeks else "histories"))
     if stored.current():
         return stored.read()
-    return prepare_demand(source(work), rule).histories(recent_weeks, stored.replace)
+    records = source(work)
+    VersionedFolder(work / "unusable_records").replace(unusable_records(records))
+    return prepare_demand(records, rule, whole_history=recent_weeks is None).histories(recent_weeks, stored.replace)

@@ -92,3 +92,17 @@ class BoostingSettings:
 
     def __post_init__(self) -> None:
         _require_positive(trees=self.trees, max_depth=self.max_depth, learning_rate=self.learning_rate)
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """Everything that shapes the models and their forecasts. A `train_window` of 0 or None means all weeks."""
+
+    rule: EligibilityRule = EligibilityRule()
+    features: FeatureSettings = STANDARD_FEATURES
+    boosting: BoostingSettings = BoostingSettings()
+    horizon: int = HORIZON
+    train_window: int | None = None
+
+    def __post_init__(self) -> None:
+        _require_positive(horizon=self.horizon, train_window=self.train_window or 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.functions.dates import month_start
+from plantcast.functions.dates import month_number
 from plantcast.schema import PUBLISHED_COLUMNS, QUANTITY
 from plantcast.sources.published import is_usable, newest_forecasts, usable_forecasts
 from plantcast.storage.folders import Folder
@@ -23,7 +23,7 @@ def merge_runs(published: DataFrame, target: Folder) -> DataFrame:
     before is passed over, so a stopped job carries on where it was. Unreadable rows go to `target/unusable_rows`.
     """
     VersionedFolder(target / "unusable_rows").replace(published.where(~is_usable()))
-    month = month_start("start_week_date").cast("string")
+    month = month_number("start_week_date")
     table = IncrementalTable(target / "current", _SCHEMA, month)
 
     usable = usable_forecasts(published).withColumn("run", F.translate(F.col("run_date").cast("string"), " :", "_-"))

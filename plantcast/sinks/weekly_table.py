@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.functions.dates import month_start, week_number, week_start_date
+from plantcast.functions.dates import month_number, week_number, week_start_date
 from plantcast.functions.text import normalized
 from plantcast.operators.cleaning import clean_records, demand_records
 from plantcast.schema import QUANTITY, SERIES_KEY, conform_records
@@ -27,7 +27,7 @@ class WeeklyDemandTable:
     """
 
     def __init__(self, root: Folder, anchors: DataFrame) -> None:
-        self._table = IncrementalTable(root, _SCHEMA, month_start("start_week_date"))
+        self._table = IncrementalTable(root, _SCHEMA, month_number("start_week_date"))
         self._anchors = lookup_table(anchors.select("org", "anchor_ts"))
 
     def read(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.sources.extracts import EXPORT_PREFIX, EXPORT_SUFFIX, Extracts, inspect_files
+from plantcast.sources.inference import read_with_inferred_types
 from plantcast.sources.large_files import inspect_lines
 from plantcast.storage.folders import Folder, empty_table
 from plantcast.storage.scratch import materialize
@@ -27,10 +28,13 @@ _SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 
 def ingest_bucket(bucket: Folder, target: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """Store the text records of all exports under `target/text_records`, and a report under `target/skipped_files`."""
-    extracts = read_bucket(bucket, prefix)
-    VersionedFolder(target / "skipped_files").replace(extracts.skipped())
-    extracts.check()
-    return VersionedFolder(target / "text_records").replace(extracts.records())
+    return VersionedFolder(target / "text_records").replace(_checked_exports(bucket, target, prefix).records())
+
+
+def ingest_bucket_inferring_types(bucket: Folder, target: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
+    """Store the records with guessed types under `target/records`, and a report under `target/skipped_files`."""
+    records = read_with_inferred_types(_checked_exports(bucket, target, prefix))
+    return VersionedFolder(target / "records").replace(records)
 
 
 def read_bucket(bucket: Folder, prefix: str = EXPORT_PREFIX, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> Extracts:
@@ -71,6 +75,13 @@ def stream_bucket(bucket: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
     return arrivals.select(_object_name(bucket, "_metadata.file_path"), *_object_columns())
 
 
+def _checked_exports(bucket: Folder, target: Folder, prefix: str) -> Extracts:
+    extracts = read_bucket(bucket, prefix)
+    VersionedFolder(target / "skipped_files").replace(extracts.skipped())
+    extracts.check()
+    return extracts
+
+
 def _start_of(bucket: Folder, prefix: str) -> Folder:
     """The deepest folder that holds everything with the prefix, so that the rest of the bucket is not listed."""
     return bucket / prefix.rpartition("/")[0]

@@ -135,7 +135,7 @@ class Extracts:
             .repartition("object_name", "first_no")
         )
         # Splitting before the explode keeps later filters from being pushed into the split and repeating it.
-        records = F.posexplode(F.transform("lines", split_fields)).alias("offset", "fields")
+        records = F.posexplode(F.transform("lines", _field_values)).alias("offset", "fields")
         return (
             files.where(F.col("records") <= chunk_records)
             .unionByName(chunks)
@@ -155,14 +155,14 @@ class Extracts:
         extras = F.transform("others", lambda other: F.concat(other["name"], F.lit("="), field_at(other["position"])))
         return rows.select(
             *RECORD_ID,
-            *(field_at(F.col("positions")[index]).alias(name) for index, name in enumerate(RECORD_COLUMNS)),
+            *(field_at(F.get("positions", index)).alias(name) for index, name in enumerate(RECORD_COLUMNS)),
             F.nullif(F.array_join(extras, ";"), F.lit("")).alias("extras"),
         )
 
 
 def field_at(position: Column) -> Column:
     """A record's field by position; null if it is empty or the record has none there."""
-    return F.nullif(F.get("fields", position), F.lit(""))
+    return F.get("fields", position)
 
 
 def validate_records(text_records: DataFrame) -> DataFrame:
@@ -186,6 +186,10 @@ def store_validated(text_records: DataFrame, target: Folder) -> DataFrame:
     return VersionedFolder(target / "records").replace(valid_records(text_records))
 
 
+def _field_values(line: Column) -> Column:
+    return F.transform(split_fields(line), lambda field: F.when(field != "", field))
+
+
 def _is_skipped() -> Column:
     return ~F.col("status").isin("ok", "ignored")
 

@@ -19,6 +19,8 @@ DATE_FORMATS = {
     "d.M.yyyy": r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}",
     "d-MMM-yyyy": "[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}",
 }
+# A quick test that spares most values the trial of every format.
+_DATE_LIKE = r"\A[0-9]{1,4}[-/.]\w{1,3}[-/.]"
 _TIME_OF_DAY = r"[ T]([0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)"
 
 # A combined column gets a type if this share of its values has it. Junk in the rest is set aside.
@@ -48,10 +50,11 @@ def guess_file_types(extracts: Extracts) -> DataFrame:
         .select("object_name", "header", "fields", F.explode("names").alias("column_name"))
         .withColumn("position", F.array_position("header", F.col("column_name")).cast("int"))
         .withColumn("text", field_at(F.col("position") - 1))
+        .withColumn("date_like", F.when(F.col("text").rlike(_DATE_LIKE), F.col("text")))
     )
-    text = F.col("text")
+    text, date_like = F.col("text"), F.col("date_like")
     readings = [(kind, None, _read_scalar(text, kind)) for kind in ("boolean", "bigint", "double")]
-    readings += [("date", pattern, _read_time(text, pattern)) for pattern in DATE_FORMATS]
+    readings += [("date", pattern, _read_time(date_like, pattern)) for pattern in DATE_FORMATS]
     candidates = [
         F.struct(
             F.count(value).alias("fitting"),
@@ -63,8 +66,8 @@ def guess_file_types(extracts: Extracts) -> DataFrame:
     ]
     evidence = cells.groupBy("object_name", "column_name", "position").agg(
         F.count(text).alias("value_count"),
-        F.count_if(has_shape(text, "0[0-9]+")).alias("leading_zeros"),
-        F.count_if(text.contains(":")).alias("times"),
+        F.count_if(text.startswith("0") & has_shape(text, "0[0-9]+")).alias("leading_zeros"),
+        F.count_if(date_like.contains(":")).alias("times"),
         F.greatest(*candidates).alias("best"),
     )
     is_text = (F.col("leading_zeros") > 0) | (F.col("best.fitting") * 2 <= F.col("value_count"))
@@ -134,14 +137,19 @@ def read_with_inferred_types(extracts: Extracts) -> DataFrame:
         positions=F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int")),
         formats=F.col("formats"),
     )
-    texts = [field_at(F.col("positions")[index]) for index in range(len(columns))]
+    texts = [F.get("texts", index) for index in range(len(columns))]
     values = {f"value_{index}": _read_column(texts[index], column) for index, column in enumerate(columns)}
     unparsed = [
         F.when(F.isnull(value), F.concat(F.lit(f"{column.name}="), text))
         for column, text, value in zip(columns, texts, values)
+        if column.data_type != "string"
     ]
-    typed = rows.withColumns(values).select(*RECORD_ID, *values, F.nullif(F.concat_ws(";", *unparsed), F.lit("")))
-    return typed.toDF(*RECORD_ID, *_output_names(columns), "unparsed")
+    return (
+        rows.withColumn("texts", F.transform("positions", field_at))
+        .withColumns(values)
+        .select(*RECORD_ID, *values, F.nullif(F.array_join(F.array(*unparsed), ";"), F.lit("")))
+        .toDF(*RECORD_ID, *_output_names(columns), "unparsed")
+    )
 
 
 def _read_column(text: Column, column: CombinedColumn) -> Column:
@@ -149,9 +157,12 @@ def _read_column(text: Column, column: CombinedColumn) -> Column:
         return text
     if column.data_type not in ("date", "timestamp_ntz"):
         return _read_scalar(text, column.data_type)
-    chosen = F.coalesce(F.col("formats")[column.name], F.lit(column.date_format))
-    moment = F.coalesce(*(F.when(chosen == pattern, _read_time(text, pattern)) for pattern in DATE_FORMATS))
-    return moment.cast(column.data_type)
+    # Inside a lambda the formats are tried one by one instead of being spelled out in a very long generated method.
+    chosen = F.array(F.coalesce(F.col("formats")[column.name], F.lit(column.date_format)))
+    moments = F.transform(
+        chosen, lambda own: F.coalesce(*(F.when(own == pattern, _read_time(text, pattern)) for pattern in DATE_FORMATS))
+    )
+    return moments[0].cast(column.data_type)
 
 
 def _read_scalar(text: Column, data_type: str) -> Column:

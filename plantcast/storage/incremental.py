@@ -1,7 +1,7 @@
 """Parquet tables that take appends and upserts, each exactly once."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,19 @@ def hash_bucket(buckets: int, *key: str) -> Column:
 
 
 class IncrementalTable:
-    """A partitioned table with one writer, changed by named changes such as a delivery or a micro-batch.
+    """A table with numbered partitions and one writer, which takes named changes such as a delivery or a batch.
 
     Spark's own partition overwrite loses rows if it is stopped between deleting and renaming. Here a change writes
     the partitions it touches to a new folder, and takes effect when a small manifest lists them. The manifest also
     names the changes applied so far, so offering one again does nothing.
     """
 
-    def __init__(self, root: Folder, schema: StructType | str, partition_by: Column | None = None) -> None:
-        self._root = root
+    def __init__(
+        self, root: Folder, schema: StructType | str, partition_by: Column | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
+        self._root, self._sort_by = root, sort_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = F.lit("all") if partition_by is None else partition_by.cast("string")
+        self._partition = F.lit(0) if partition_by is None else partition_by
         self._manifests = root / "manifests"
         names = [name for name in self._manifests.names() if name.endswith(".json")]
         empty = {"changes": [], "files": [], "notes": {}}
@@ -44,16 +46,12 @@ class IncrementalTable:
         """Whether a change has been applied."""
         return change in self._state["changes"]
 
-    def partitions(self, written_by: str | None = None) -> set[str]:
+    def partitions(self, written_by: str | None = None) -> set[int]:
         """The partitions that hold rows, or only those that hold rows written by one change."""
         return {file["partition"] for file in self._state["files"] if written_by in (None, file["change"])}
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions to which some rows belong."""
-        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
-
     def read(
-        self, partitions: Collection[str] | None = None, written_by: str | None = None, without: str | None = None
+        self, partitions: Collection[int] | None = None, written_by: str | None = None, without: str | None = None
     ) -> DataFrame:
         """The current rows, or only those of some partitions, those that one change wrote, or all but those."""
         paths = [
@@ -78,7 +76,7 @@ class IncrementalTable:
             self.replace(change, rows, **notes)
         elif not self.has(change):
             rows = materialize(rows)
-            touched = self.partitions_of(rows)
+            touched = {partition for (partition,) in rows.select(self._partition).distinct().collect()}
             self.replace(change, combine(self.read(touched), rows), touched, **notes)
 
     def upsert(self, change: str, rows: DataFrame, key: list[str]) -> None:
@@ -86,7 +84,7 @@ class IncrementalTable:
         self.merge(change, rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
 
     def replace(
-        self, change: str, rows: DataFrame, partitions: Collection[str] | None = None, **notes: str | None
+        self, change: str, rows: DataFrame, partitions: Collection[int] | None = None, **notes: str | None
     ) -> None:
         """Put rows in the place of some partitions, or of the whole table."""
         if self.has(change):
@@ -103,9 +101,10 @@ class IncrementalTable:
     def _write(self, change: str, rows: DataFrame) -> list[dict[str, str]]:
         folder = self._root.new_child("rows")
         placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.path)
+        placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._sort_by)
+        placed.write.partitionBy(_PARTITION).parquet(folder.path)
         return [
-            {"change": change, "partition": name.partition("=")[2], "path": f"{folder.name}/{name}"}
+            {"change": change, "partition": int(name.partition("=")[2]), "path": f"{folder.name}/{name}"}
             for name in folder.names()
             if name.startswith(f"{_PARTITION}=")
         ]

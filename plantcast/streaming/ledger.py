@@ -1,45 +1,36 @@
 """Telling new records from repeats, however late either arrives."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plantcast.functions.dates import month_start
+from plantcast.functions.dates import month_number
 from plantcast.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from plantcast.storage.folders import Folder
 from plantcast.storage.incremental import IncrementalTable
 
 
-def month_index(iso_text: str) -> int:
-    """The month of a date or time as a number that rises by one each month."""
-    year, month, _ = iso_text.rsplit("-", 2)
-    return int(year) * 12 + int(month)
-
-
-class RecordLedger:
-    """Every distinct record seen so far, stored by the month of its `collection_date`.
+class RecordLedger(IncrementalTable):
+    """Every distinct record seen so far, partitioned by the `month_number` of its date and sorted by its run.
 
     Repeats come months late, so a watermark would let them through, and stream state without one would keep all
-    records on the executors for ever. A repeat has the date of its original, so a batch is compared only with the
-    stored months that it touches.
+    records on the executors for ever. A repeat has the date and the run of its original, so a batch is compared only
+    with the months that it touches, and within them only with the row groups of its own runs.
     """
 
     def __init__(self, root: Folder) -> None:
-        self._table = IncrementalTable(root, RECORD_SCHEMA, month_start("collection_date"))
+        super().__init__(root, RECORD_SCHEMA, month_number("collection_date"), sort_by=["run_no"])
 
     def admit(self, change: str, records: DataFrame) -> DataFrame:
         """Store the records that are not known yet and return them. The same change always returns the same ones."""
-        if not self._table.has(change):
+        if not self.has(change):
             new = records.select(RECORD_COLUMNS).distinct()
-            if self._table.partitions():
-                known = self._table.read(self._table.partitions_of(records))
+            if self.partitions():
+                known = self._possible_originals(records)
                 new = new.join(known, [new[name].eqNullSafe(known[name]) for name in RECORD_COLUMNS], "left_anti")
-            self._table.append(change, new)
-        return self._table.read(written_by=change)
-
-    def months(self, change: str) -> set[int]:
-        """The months to which a change added records."""
-        return {month_index(partition) for partition in self._table.partitions(written_by=change)}
+            self.append(change, new)
+        return self.read(written_by=change)
 
-    def read(self, months: set[int] | None = None, without: str | None = None) -> DataFrame:
-        """All records, or those of some months, optionally without those that one change added."""
-        partitions = [name for name in self._table.partitions() if months is None or month_index(name) in months]
-        return self._table.read(partitions, without=without)
+    def _possible_originals(self, records: DataFrame) -> DataFrame:
+        run = F.col("run_no")
+        months, first, last = records.agg(F.collect_set(self._partition), F.min(run), F.max(run)).first()
+        return self.read(months).where(run.isNull() | run.between(first, last))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.functions.dates import month_start
+from plantcast.functions.dates import month_number
 from plantcast.functions.numbers import is_positive
 from plantcast.operators.ordering import GroupOrder
 from plantcast.reports.accuracy import forecast_days, in_forecast_weeks
@@ -34,7 +34,7 @@ class OverrunAlerts(StreamJob):
         self._forecasts = materialize(newest.select(*FORECAST_KEY, F.col(QUANTITY).alias("forecast_qty")))
         self._days = forecast_days(self._forecasts)
         self._records = RecordLedger(folder / "records")
-        self._alerts = IncrementalTable(folder / "alerts", _ALERT_SCHEMA, month_start("start_week_date"))
+        self._alerts = IncrementalTable(folder / "alerts", _ALERT_SCHEMA, month_number("start_week_date"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed_records(stream).where(is_positive(QUANTITY))
@@ -43,7 +43,7 @@ class OverrunAlerts(StreamJob):
         new = self._records.admit(change, batch)
         touched = in_forecast_weeks(new, self._days).select(FORECAST_KEY).distinct()
         # A week can reach into the month before or after.
-        months = {month + step for month in self._records.months(change) for step in (-1, 0, 1)}
+        months = {month + step for month in self._records.partitions(written_by=change) for step in (-1, 0, 1)}
         demand = in_forecast_weeks(self._records.read(months), self._days)
         limits = materialize(self._forecasts.join(touched, FORECAST_KEY))
         self._alerts.upsert(change, find_overruns(demand.join(limits, FORECAST_KEY)), FORECAST_KEY)

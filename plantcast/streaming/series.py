@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.functions.dates import timestamp_literal
+from plantcast.functions.dates import month_number_of, timestamp_literal
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.forecasting import forecast
 from plantcast.operators.cleaning import demand_records, is_demand
@@ -18,7 +18,7 @@ from plantcast.sources.feed import feed_records
 from plantcast.storage.folders import Folder, empty_table
 from plantcast.storage.incremental import IncrementalTable, hash_bucket
 from plantcast.streaming.job import StreamJob
-from plantcast.streaming.ledger import RecordLedger, month_index
+from plantcast.streaming.ledger import RecordLedger
 
 
 class SeriesTracker:
@@ -52,7 +52,7 @@ class SeriesTracker:
         # An eligible series was ordered within the active lookback, so its plant's last week cannot be any older.
         months_back = self._rule.active_months + math.ceil(recent_weeks / 4)
         as_of = self.summaries.notes.get("as_of")
-        months = {month_index(as_of) - back for back in range(months_back + 1)} if as_of else set()
+        months = {month_number_of(as_of) - back for back in range(months_back + 1)} if as_of else set()
         roster = build_roster(self.summaries.read(), self._rule)
         return PreparedDemand(demand_records(self._records.read(months)), roster).histories(recent_weeks)
 
@@ -62,7 +62,7 @@ class SeriesTracker:
     def _recount(self, change: str, before: str, now: str) -> DataFrame:
         """What the earlier records add to or take from the counts when the latest date moves."""
         lookbacks = {"recent_records": self._rule.active_months, "order_frequency": self._rule.frequency_months}
-        passed = range(month_index(before), month_index(now) + 1)
+        passed = range(month_number_of(before), month_number_of(now) + 1)
         crossed = self._records.read({month - back for month in passed for back in lookbacks.values()}, without=change)
 
         def counts(as_of: str, months: int) -> Column:

@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
         .config("spark.driver.memory", "3g")
         .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

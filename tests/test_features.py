@@ -3,7 +3,7 @@
 import pytest
 
 from plantcast.models.scaling import scaler_statistics
-from plantcast.operators.features import feature_table, training_rows
+from plantcast.operators.features import feature_table, training_weeks
 from plantcast.schema import QUANTITY
 from plantcast.settings import LEAK_FREE_FEATURES, FeatureSettings
 from tests import brute_force
@@ -66,12 +66,12 @@ def test_leak_free_features_do_not_see_their_own_week_or_another_series(spark, h
     ],
 )
 def test_training_range(histories, options, weeks):
-    rows = training_rows(histories, LEAK_FREE_FEATURES, **options)
+    rows = training_weeks(histories, LEAK_FREE_FEATURES, **options).rows()
     assert column(rows.where("item_code = 'A'"), "week_number") == list(weeks)
 
 
 def test_scaler_uses_the_population_deviation_and_leaves_constants_unscaled(histories):
-    statistics = scaler_statistics(training_rows(histories, LEAK_FREE_FEATURES), ["week_number", "lag_8"])
+    statistics = scaler_statistics(training_weeks(histories, LEAK_FREE_FEATURES).rows(), ["week_number", "lag_8"])
     fitted = {row["feature"]: (row["mean"], row["scale"]) for row in rows_of(statistics)}
     assert fitted == {"week_number": (4.5, pytest.approx(2.291288)), "lag_8": (0.0, 1.0)}
 

@@ -1,16 +1,18 @@
 """Whole runs, from CSV exports to the published forecast."""
 
+import re
 import uuid
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from plantcast.cli import main
-from plantcast.run import RETRAIN, ForecastRun, ModelSettings, csv_source, table_source
+from plantcast.run import RETRAIN, ForecastRun, csv_source, table_source
 from plantcast.schema import PUBLISHED_COLUMNS, QUANTITY
-from plantcast.settings import BoostingSettings
+from plantcast.settings import BoostingSettings, ModelSettings
 from plantcast.sinks.csv_export import read_runs
 from plantcast.sinks.forecast_table import ForecastTable
 from plantcast.storage.folders import Folder
@@ -79,6 +81,21 @@ def test_command_line(first_run, folder):
     assert table.read().groupBy("run_date").count().collect() == [("2024-06-11 05:00:00", 36)]
 
 
+def test_exports_with_other_date_formats_give_the_same_forecast(first_run, folder, tmp_path):
+    (tmp_path / "demand").mkdir()
+    for export in Path(first_run.output.path, "bucket", "demand").iterdir():
+        (tmp_path / "demand" / export.name).write_text(re.sub(r"(\d+)-(\d+)-(\d+)", r"\3/\2/\1", export.read_text()))
+    places = ["--bucket", folder.path, "--models", first_run.models.path, "--output", folder.path]
+    main([*places, "--infer-types", "--run-time", first_run.run_date])
+    assert_same_rows(read_runs(folder), read_runs(first_run.output))
+
+
+@pytest.mark.parametrize("option", ["--horizon=0", "--train-window=-3", "--trees=0", "--drop"])
+def test_bad_options_are_refused_before_any_work(option):
+    with pytest.raises(SystemExit, match="2"):
+        main(["--records", "in", "--models", "models", "--output", "out", option])
+
+
 def test_without_an_eligible_series_the_run_is_empty(spark, folder, tmp_path):
     source = table_source(records_table(spark, [record()]))
     run = ForecastRun(source, folder / "models", folder, new_table(folder), RUN_TIME, QUICK)

@@ -76,9 +76,10 @@ def test_cleaning_filters_in_the_scan(spark, data_dir, capsys):
     assert "GreaterThan(recommended_total_qty,0.0)" in plan
 
 
-def test_features_unfold_without_a_window_a_keyed_shuffle_or_python(spark, data_dir, capsys):
+def test_features_need_no_window_or_python_and_are_not_shuffled_once_unfolded(spark, data_dir, capsys):
     plan = plan_of(feature_table(inputs.prepared_demand(spark, data_dir).histories(), LEAK_FREE_FEATURES), capsys)
-    assert not any(step in plan for step in ("Window", "hashpartitioning", "Python", "Arrow"))
+    assert not any(step in plan for step in ("Window", "Sort", "Python", "Arrow"))
+    assert "Exchange" not in plan[: plan.index("Generate")]
 
 
 def test_the_worst_series_are_cut_down_before_the_shuffle(spark, data_dir, capsys):

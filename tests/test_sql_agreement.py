@@ -2,15 +2,11 @@
 
 import pytest
 
-from plantcast.plans import forecasting, preparation, publishing, reporting, sql, streams, training
+from plantcast.plans import sql
+from plantcast.plans.__main__ import jobs
 from tests.helpers import assert_same_rows, stated
 
-JOBS = {
-    name: getattr(module, name)
-    for module in (preparation, training, forecasting, publishing, reporting, streams)
-    for name in sql.names()
-    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
-}
+JOBS = {name: job for name, job in jobs().items() if name in sql.names()}
 
 
 @pytest.mark.parametrize("name", JOBS)

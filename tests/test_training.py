@@ -14,7 +14,7 @@ from plantcast.models.forecasting import forecast
 from plantcast.models.retraining import retrain_drifted
 from plantcast.models.scoring import score
 from plantcast.models.training import TrainingSet, train_models, training_report
-from plantcast.operators.features import training_rows
+from plantcast.operators.features import training_weeks
 from plantcast.schema import QUANTITY
 from plantcast.settings import LEAK_FREE_FEATURES, BoostingSettings
 from plantcast.storage.folders import Folder
@@ -43,13 +43,18 @@ def histories(spark):
 
 
 @pytest.fixture(scope="module")
-def rows(histories):
-    return training_rows(histories)
+def weeks(histories):
+    return training_weeks(histories)
 
 
 @pytest.fixture(scope="module")
-def bundle(spark, rows, tmp_path_factory):
-    return TrainingSet.build(rows, Folder(spark, str(tmp_path_factory.mktemp("training")))).fit(FEW_TREES)
+def rows(weeks):
+    return weeks.rows()
+
+
+@pytest.fixture(scope="module")
+def bundle(spark, weeks, tmp_path_factory):
+    return TrainingSet.build(weeks, Folder(spark, str(tmp_path_factory.mktemp("training")))).fit(FEW_TREES)
 
 
 def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(rows, bundle):
@@ -66,9 +71,8 @@ def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(rows,
         assert row["train_mae"] <= row["train_rmse"] <= row["target_std"] / 2
 
 
-def test_saved_trees_predict_what_mllib_does_even_where_categories_share_a_code(rows, folder, tmp_path):
-    rows = rows.where("org = 'P1'")
-    training_set = TrainingSet.build(rows, folder, max_categories=7)
+def test_saved_trees_predict_what_mllib_does_even_where_categories_share_a_code(weeks, rows, folder, tmp_path):
+    training_set = TrainingSet.build(weeks.for_series(weeks.series.where("org = 'P1'")), folder, max_categories=7)
     bundle = training_set.fit(BoostingSettings(trees=4))
     (model,) = rows_of(bundle.table)
     assert any(node["feature"] == "item_code" for tree in model["trees"] for node in tree["nodes"])
