@@ -28,6 +28,14 @@ def with_model_keys(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return rows.withColumn("pool", F.when(F.col("org").isNotNull(), "all"))
 
 
+def with_item_labels(series: DataFrame, item_bands: DataFrame | None) -> DataFrame:
+    """Add `item_label`, the value that trees test as `item_code`: the item's band if it has one, or else its code."""
+    if item_bands is None:
+        return series.withColumn("item_label", F.col("item_code"))
+    banded = series.join(item_bands, item_bands.drop("band").columns, "left")
+    return banded.withColumn("item_label", F.coalesce("band", "item_code")).drop("band")
+
+
 @dataclass(frozen=True)
 class ModelBundle:
     """Boosted-tree models with their scalers.
@@ -38,44 +46,60 @@ class ModelBundle:
             `threshold` in standardized units or a list of `categories`, and the positions `yes_node` and `no_node`.
         features: The settings of the features that the models were trained on.
         keys: The columns that say which model serves a row.
+        item_bands: For models with too many items to list in a node, the `band` that stands for each `item_code`.
     """
 
     table: DataFrame
     features: FeatureSettings = STANDARD_FEATURES
     keys: tuple[str, ...] = PER_PLANT
+    item_bands: DataFrame | None = None
 
     def __post_init__(self) -> None:
         require_columns(self.table.columns, [*self.keys, *MODEL_COLUMNS])
 
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "ModelBundle":
-        """A bundle with the settings that its table records; without any, per-plant models on standard features."""
-        recorded = table.select("settings").first() if "settings" in table.columns else None
-        if recorded is None:
-            return cls(table.drop("settings"))
-        settings = {
-            name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(recorded[0]).items()
-        }
-        keys = settings.pop("keys")
-        return cls(table.drop("settings"), FeatureSettings(**settings), keys)
-
     @classmethod
     def load(cls, folder: Folder) -> "ModelBundle":
-        """The bundle that was last saved in a folder, or one that is stored there as a plain Parquet table."""
-        return cls.from_table(folder.spark.read.parquet((VersionedFolder(folder).current() or folder).path))
+        """The bundle last saved in a folder, or a plain Parquet table there of standard per-plant models."""
+        version = VersionedFolder(folder).current()
+        if version is None:
+            return cls(folder.spark.read.parquet(folder.path))
+        saved = json.loads(version.read_text("settings.json"))
+        settings = {name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()}
+        keys = settings.pop("keys")
+        models, bands = version / "models", version / "item_bands"
+        item_bands = folder.spark.read.parquet(bands.path) if bands.exists() else None
+        return cls(folder.spark.read.parquet(models.path), FeatureSettings(**settings), keys, item_bands)
 
     def save(self, folder: Folder) -> "ModelBundle":
         """Make this the folder's bundle, in place of the previous one, and return it as it reads back."""
-        settings = json.dumps({"keys": self.keys, **asdict(self.features)})
-        stored = VersionedFolder(folder).replace(self.table.withColumn("settings", F.lit(settings)))
-        return replace(self, table=stored.drop("settings"))
+
+        def write(path: str) -> None:
+            settings = json.dumps({"keys": self.keys, **asdict(self.features)})
+            Folder(folder.spark, path).create_text("settings.json", settings)
+            self.table.write.parquet(f"{path}/models")
+            if self.item_bands is not None:
+                self.item_bands.write.parquet(f"{path}/item_bands")
+
+        VersionedFolder(folder).write(write)
+        return self.load(folder)
 
     def updated_with(self, newer: "ModelBundle") -> "ModelBundle":
         """This bundle with some models replaced or added."""
         if (newer.features, newer.keys) != (self.features, self.keys):
             raise ValueError("the models of one bundle must share their feature settings and keys")
-        kept = self.table.join(newer.table, list(self.keys), "left_anti")
-        return replace(self, table=newer.table.unionByName(kept, allowMissingColumns=True))
+
+        def update(old: DataFrame | None, new: DataFrame | None) -> DataFrame | None:
+            if old is None:
+                return new
+            kept = old.join(newer.table, list(self.keys), "left_anti")
+            return kept if new is None else new.unionByName(kept, allowMissingColumns=True)
+
+        table, item_bands = update(self.table, newer.table), update(self.item_bands, newer.item_bands)
+        return replace(self, table=table, item_bands=item_bands)
+
+    def labelled(self, series: DataFrame) -> DataFrame:
+        """The series with the keys of their models, and with the `item_label` by which these know their items."""
+        return with_item_labels(with_model_keys(series, self.keys), self.item_bands)
 
     def report_missing(self, plants: DataFrame, target: Folder) -> DataFrame:
         """Store and log the plants that no model serves, and that therefore get no forecast."""

@@ -57,6 +57,23 @@ def scaled_training_matrix(histories: DataFrame, settings: FeatureSettings = STA
     )
 
 
+def band_items(weeks: FeatureWeeks, keys: Sequence[str], limit: int) -> DataFrame:
+    """For the models with more than `limit` items, each item's `band`: its mean weekly demand, in steps of 9%.
+
+    A tree splits categories by ordering them by their mean target, so it would keep the items of a band together
+    anyway. Bands do this for every item of any catalogue. They are in lower case, which no item code is.
+    """
+    catalogues = weeks.series.groupBy(*keys).agg(F.count_distinct("item_code").alias("items"))
+    crowded = lookup_table(catalogues.where(F.col("items") > limit))
+    level = F.floor(8 * F.log2(F.avg(QUANTITY)))
+    return (
+        weeks.for_series(weeks.series.join(crowded, list(keys), "left_semi"))
+        .rows()
+        .groupBy(*keys, "item_code")
+        .agg(F.concat_ws(" ", F.lit("band"), level).alias("band"))
+    )
+
+
 def leading_categories(rows: DataFrame, keys: Sequence[str], categorical: Sequence[str], limit: int) -> DataFrame:
     """Per model: `categories`, a map from each feature to its up to `limit` values with the most demand, sorted.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plantcast.functions.numbers import NOISE, denoise
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.scaling import scaler_statistics
-from plantcast.operators.features import training_weeks
+from plantcast.operators.features import FeatureWeeks, training_weeks
 from plantcast.schema import QUANTITY
 from plantcast.settings import FEATURE_SETS, FeatureSettings
 
@@ -57,18 +57,19 @@ def feature_drift(rows: DataFrame, bundle: ModelBundle, threshold: float = DRIFT
     )
 
 
-def feature_importance(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Each input's share of the squared error that a plant's model removed, and whether it is constant in `rows`."""
-    constants = ", ".join(f"'{name}', stddev_pop({name}) < {NOISE}" for name in bundle.features.numeric)
-    numeric = rows.groupBy("org").agg(F.expr(f"map({constants})").alias("constants"))
+def feature_importance(weeks: FeatureWeeks, bundle: ModelBundle) -> DataFrame:
+    """Each input's share of the squared error that a plant's model removed, and whether it is constant in `weeks`."""
+    weekly = ", ".join(f"'{name}', stddev_pop({name}) < {NOISE}" for name in [*bundle.features.numeric, "is_live"])
+    per_series = ", ".join(f"'{name}', min({name}) = max({name})" for name in ("item_code", "cn_2", "uom"))
     total = F.aggregate(F.map_values("gains"), F.lit(0.0), lambda so_far, gain: so_far + gain)
     return (
-        bundle.table.join(numeric, "org")
+        bundle.table.join(weeks.rows().groupBy("org").agg(F.expr(f"map({weekly})").alias("weekly")), "org")
+        .join(weeks.series.groupBy("org").agg(F.expr(f"map({per_series})").alias("per_series")), "org")
         .select("*", F.explode("gains").alias("feature", "gain"))
         .select(
             "org",
             "feature",
-            F.expr("coalesce(constants[feature], size(categories[feature]) = 1)").alias("is_constant"),
+            F.expr("coalesce(weekly[feature], per_series[feature])").alias("is_constant"),
             F.coalesce(F.try_divide("gain", total), F.lit(0.0)).alias("importance"),
             F.size("trees").alias("trees"),
         )

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from plantcast.functions.dates import week_start_date
 from plantcast.functions.numbers import NOISE, denoise
-from plantcast.models.bundle import ModelBundle, with_model_keys
+from plantcast.models.bundle import ModelBundle
 from plantcast.models.dispatch import ModelTask, apply_models
 from plantcast.models.scoring import Inputs, attribute, predict
 from plantcast.operators.features import PANEL_ITEMS
@@ -65,8 +65,8 @@ def _run_per_series(histories: DataFrame, bundle: ModelBundle, horizon: int, tas
     """Run a task that gives each series a list of numbers, and unfold the lists into `slot` and `value`."""
     if horizon < 1:
         raise ValueError(f"horizon must be positive, not {horizon}")
-    histories = with_model_keys(histories, bundle.keys)
-    keep = [name for name in histories.columns if name not in ("demand", "first_week")]
+    histories = bundle.labelled(histories)
+    keep = [name for name in histories.columns if name not in ("demand", "first_week", "item_label")]
     rows = _with_chains(histories, bundle, horizon).select(*keep, "chain")
     results = apply_models(rows, bundle, task, keep, StructField("values", ArrayType(DoubleType())))
     return results.select(*keep, F.posexplode("values").alias("slot", "value"))
@@ -80,8 +80,8 @@ def _with_chains(histories: DataFrame, bundle: ModelBundle, horizon: int) -> Dat
     """
     settings, lookback = bundle.features, bundle.features.lookback
     recent = F.slice(F.concat(F.array_repeat(F.lit(0.0), lookback), "demand"), -lookback, lookback)
-    has_demand = F.col("first_week") <= F.col("last_week")
-    link = F.struct("item_code", "org", "uom", "cn_2", "last_week", has_demand.alias("live"), recent.alias("recent"))
+    live = (F.col("first_week") <= F.col("last_week")).alias("live")
+    link = F.struct("item_code", "item_label", "org", "uom", "cn_2", "last_week", live, recent.alias("recent"))
     alone = histories.withColumn("chain", F.array(link))
     if not settings.carry_warmup:
         return alone
@@ -108,7 +108,7 @@ def _feedback_steps(
     chains = rows["chain"].combine_chunks()
     links, lookback = chains.flatten(), settings.lookback
     last_week, live = links.field("last_week").to_numpy(), links.field("live").to_numpy(zero_copy_only=False)
-    categories = {name: links.field(name) for name in ("item_code", "org", "uom", "cn_2")}
+    categories = {name: links.field(name) for name in ("org", "uom", "cn_2")} | {"item_code": links.field("item_label")}
     observed = links.field("recent").flatten().to_numpy().reshape(-1, lookback).T
     panel = np.vstack([observed, np.zeros((horizon, len(links)))])
     has_predecessor = np.diff(chains.value_parent_indices().to_numpy(), prepend=-1) == 0

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from plantcast.models.bundle import ModelBundle, with_model_keys
+from plantcast.models.bundle import ModelBundle
 from plantcast.models.dispatch import apply_models
+from plantcast.operators.features import FeatureWeeks
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import CATEGORICAL_FEATURES
 
@@ -18,17 +19,19 @@ from plantcast.settings import CATEGORICAL_FEATURES
 Inputs = dict[str, np.ndarray | pa.Array]
 
 
-def score(features: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Each row's series, week and quantity with its model's unclipped `prediction`. Rows without a model drop out."""
-    numeric, categorical = bundle.features.numeric, ["org", *CATEGORICAL_FEATURES]
+def score(weeks: FeatureWeeks, bundle: ModelBundle) -> DataFrame:
+    """Each week's series, number and quantity with its unclipped `prediction`. Series without a model drop out."""
+    numeric = bundle.features.numeric
+    categorical = {name: name for name in ("org", *CATEGORICAL_FEATURES)} | {"item_code": "item_label"}
     keep = list(dict.fromkeys([*bundle.keys, *SERIES_KEY, "week_number", QUANTITY]))
 
     def task(model: dict, rows: pa.Table) -> pa.Array:
         inputs = {name: rows[name].to_numpy() for name in numeric}
-        return pa.array(predict(model, inputs | {name: rows[name].combine_chunks() for name in categorical}))
+        inputs |= {name: rows[column].combine_chunks() for name, column in categorical.items()}
+        return pa.array(predict(model, inputs))
 
-    rows = with_model_keys(features, bundle.keys).withColumn("is_live", F.col("is_live").cast("string"))
-    rows = rows.select(list(dict.fromkeys([*keep, *numeric, *categorical])))
+    rows = weeks.for_series(bundle.labelled(weeks.series)).rows().withColumn("is_live", F.col("is_live").cast("string"))
+    rows = rows.select(list(dict.fromkeys([*keep, *numeric, *categorical.values()])))
     return apply_models(rows, bundle, task, keep, StructField("prediction", DoubleType()))
 
 

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantcast.functions.numbers import denoise, error_measures
-from plantcast.models.bundle import PER_PLANT, ModelBundle, with_model_keys
-from plantcast.models.categories import code_names, encoded_rows, leading_categories
+from plantcast.models.boosting import estimator, read_ensembles
+from plantcast.models.bundle import PER_PLANT, ModelBundle, with_item_labels, with_model_keys
+from plantcast.models.categories import band_items, code_names, encoded_rows, leading_categories
 from plantcast.models.scaling import fit_scaler, standardize, standardized_names
 from plantcast.models.scoring import score
 from plantcast.operators.features import FeatureWeeks, training_weeks
@@ -28,20 +28,12 @@ from plantcast.storage.folders import Folder
 from plantcast.storage.scratch import broadcast_if_small, enable_checkpoints, materialize
 from plantcast.storage.versions import VersionedFolder
 
-# A model tells this many values of a categorical feature apart, those with the most demand. The others share one
-# code, which keeps histograms and saved trees the same size however large the catalogue grows. No row is left out.
+# How many values of a categorical feature a model tells apart, which keeps histograms and trees the same size however
+# large the catalogue grows. More items are grouped into bands; of another feature, the rarest values share one code.
 MAX_CATEGORIES = 255
-MIN_BINS = 64
 ROWS_PER_TASK = 50_000
 CONCURRENT_FITS = 16
 
-# Where MLlib keeps the nodes of a saved ensemble.
-_SAVED_NODES = """
-    treeID int,
-    nodeData struct<id: int, prediction: double, rawCount: bigint, gain: double, leftChild: int, rightChild: int,
-                    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>
-"""
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -50,6 +42,7 @@ class TrainingSet:
     Attributes:
         profiles: One row per model: its keys, `model_id`, scaler, categories and a description of its rows.
         matrix: The scaled and encoded rows, in one subfolder per `model_id`.
+        item_bands: The band of every item, for the models that have too many items to tell apart.
     """
 
     work: Folder
@@ -58,6 +51,7 @@ class TrainingSet:
     categorical: tuple[str, ...]
     profiles: DataFrame
     matrix: Folder
+    item_bands: DataFrame | None
 
     @classmethod
     def build(
@@ -66,6 +60,9 @@ class TrainingSet:
         """Prepare one model per value of `keys`. A model that spans plants gets `org` as a further input."""
         categorical = CATEGORICAL_FEATURES if "org" in keys else (*CATEGORICAL_FEATURES, "org")
         weeks, features = weeks.for_series(with_model_keys(weeks.series, keys)), weeks.settings
+        bands = VersionedFolder(work / "item_bands").resume(lambda: band_items(weeks, keys, max_categories))
+        bands = None if bands.isEmpty() else bands
+        weeks = weeks.for_series(with_item_labels(weeks.series, bands).withColumn("item_code", F.col("item_label")))
 
         def describe() -> DataFrame:
             rows = weeks.rows()
@@ -91,7 +88,8 @@ class TrainingSet:
             numbers.write.partitionBy("model_id").parquet(path)
 
         matrices = VersionedFolder(work / "matrix")
-        return cls(work, features, keys, categorical, profiles, matrices.current() or matrices.write(write_matrix))
+        matrix = matrices.current() or matrices.write(write_matrix)
+        return cls(work, features, keys, categorical, profiles, matrix, bands)
 
     def fit(self, boosting: BoostingSettings) -> ModelBundle:
         """Fit every model that has not been fitted with these settings yet, the largest first."""
@@ -100,13 +98,14 @@ class TrainingSet:
         models = sorted(self.profiles.select("train_rows", "model_id", "arity").collect(), reverse=True)
         with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
             fits = [pool.submit(inheritable_thread_target(spark)(self._fit_once), model, boosting) for model in models]
-        trees = self._read_trees([fit.result() for fit in fits], boosting)
+        inputs = [*self.features.numeric, *self.categorical]
+        trees = read_ensembles([fit.result() for fit in fits], self.profiles, inputs, boosting)
         table = trees.join(self.profiles, "model_id").withColumns(
             {"trained_at": F.localtimestamp(), "base_score": F.col("target_mean")}
         )
         leading = [*self.keys, "trained_at", "anchor_ts", "base_score", "scaler", "trees"]
         rest = [name for name in table.columns if name not in (*leading, "model_id", "arity")]
-        return ModelBundle(materialize(table.select(*leading, *rest)), self.features, self.keys)
+        return ModelBundle(materialize(table.select(*leading, *rest)), self.features, self.keys, self.item_bands)
 
     def vectors(self, model: Row) -> DataFrame:
         """The rows of one model as MLlib takes them, with the categorical inputs marked as unordered."""
@@ -128,53 +127,8 @@ class TrainingSet:
         saved = VersionedFolder(self.work / "fits" / setting / model.model_id)
         if finished := saved.current():
             return finished
-        estimator = GBTRegressor(
-            labelCol=QUANTITY,
-            lossType="squared",
-            maxIter=boosting.trees,
-            maxDepth=boosting.max_depth,
-            stepSize=_step_size(boosting),
-            seed=boosting.seed,
-            maxBins=max(MIN_BINS, *model.arity.values()),
-            # MLlib does not shrink small leaves, so a leaf needs enough rows that one spike cannot set its value.
-            minInstancesPerNode=min(20, 1 + model.train_rows // 200),
-        )
         rows = self.vectors(model).coalesce(math.ceil(model.train_rows / ROWS_PER_TASK))
-        return saved.write(estimator.fit(rows).save)
-
-    def _read_trees(self, fits: list[Folder], boosting: BoostingSettings) -> DataFrame:
-        """Per `model_id`: its `trees` in the bundle's form, and `gains`, the squared error removed by feature."""
-        names = [*self.features.numeric, *self.categorical]
-        step, rate = _step_size(boosting), boosting.learning_rate
-        saved = self.work.spark.read.schema(_SAVED_NODES).parquet(*((fit / "data").path for fit in fits))
-        model_id = F.element_at(F.split("_metadata.file_path", "/"), -4)
-        shared_code = F.size(F.col("categories")[F.col("feature")])
-        nodes = (
-            saved.select(model_id.alias("model_id"), "treeID", "nodeData.*")
-            .join(self.profiles.select("model_id", "target_mean", "categories"), "model_id")
-            .withColumn("feature", F.get(F.lit(names), "split.featureIndex"))
-            .withColumn("goes_left", F.col("split.leftCategoriesOrThreshold"))
-            # Unlisted categories take the no branch, so the branches swap where their shared code goes left.
-            .withColumn("swapped", (F.col("split.numCategories") > 0) & F.array_contains("goes_left", shared_code))
-        )
-        # MLlib goes left at or below a threshold and the bundle only below it, so thresholds move up by a last digit.
-        # The first tree is fitted on the target itself and is not shrunk; the mean moves from it to the base score.
-        node = f"""named_struct(
-            'feature', feature,
-            'threshold', if(feature IS NOT NULL AND split.numCategories < 0,
-                            goes_left[0] + greatest(abs(goes_left[0]) * {2.0**-52}, 1e-300), NULL),
-            'categories', filter(categories[feature], (name, i) -> array_contains(goes_left, i) != swapped),
-            'yes_node', nullif(if(swapped, rightChild, leftChild), -1),
-            'no_node', nullif(if(swapped, leftChild, rightChild), -1),
-            'value', if(treeID = 0, prediction - target_mean, prediction * {step}D))"""
-        gain = f"gain * rawCount * if(treeID = 0, 1D, {rate * (2 - rate) / 4}D)"
-        trees = nodes.groupBy("model_id", "treeID").agg(
-            F.expr(f"sort_array(collect_list(struct(id, {node} AS node))).node").alias("nodes"),
-            *(F.expr(f"sum(if(feature = '{name}', {gain}, 0D))").alias(f"gain_{name}") for name in names),
-        )
-        gains = ", ".join(f"'{name}', sum(gain_{name})" for name in names)
-        ordered = "sort_array(collect_list(struct(treeID, struct(nodes) AS tree))).tree"
-        return trees.groupBy("model_id").agg(F.expr(ordered).alias("trees"), F.expr(f"map({gains})").alias("gains"))
+        return saved.write(estimator(boosting, model.train_rows, max(model.arity.values())).fit(rows).save)
 
 
 def train_models(
@@ -195,9 +149,9 @@ def train_models(
     return TrainingSet.build(weeks, work / recipe, keys).fit(boosting)
 
 
-def training_report(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
+def training_report(weeks: FeatureWeeks, bundle: ModelBundle) -> DataFrame:
     """Per model: a description of its training rows, and the errors that the saved trees make on them."""
-    errors = score(rows, bundle).groupBy(*bundle.keys).agg(*error_measures("prediction", QUANTITY))
+    errors = score(weeks, bundle).groupBy(*bundle.keys).agg(*error_measures("prediction", QUANTITY))
     return bundle.table.join(errors, list(bundle.keys)).select(
         *bundle.keys,
         F.expr("train_rows div (last_train_week - first_train_week + 1)").alias("series"),
@@ -210,8 +164,3 @@ def training_report(rows: DataFrame, bundle: ModelBundle) -> DataFrame:
         F.col("rmse").alias("train_rmse"),
         F.col("mae").alias("train_mae"),
     )
-
-
-def _step_size(boosting: BoostingSettings) -> float:
-    """MLlib fits each tree to twice the residual, so half the step gives the intended learning rate."""
-    return boosting.learning_rate / 2

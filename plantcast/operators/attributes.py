@@ -12,7 +12,7 @@ from plantcast.functions.text import normalize_code, or_missing, path_levels
 from plantcast.operators.cleaning import demand_records, series_records
 from plantcast.operators.eligibility import apply_rule, latest_time, lookback_counts, summed_counts
 from plantcast.operators.ordering import GroupOrder
-from plantcast.operators.skew import join_series
+from plantcast.operators.skew import salted_join
 from plantcast.schema import QUANTITY, SERIES_KEY, conform_records
 from plantcast.settings import EligibilityRule
 from plantcast.storage.scratch import materialize
@@ -56,7 +56,7 @@ def reconciled_records(records: DataFrame, rule: EligibilityRule = EligibilityRu
     )
     state = F.coalesce("correction", attribute_state())
     return (
-        join_series(clean, materialize(corrections))
+        salted_join(clean, materialize(corrections), SERIES_KEY)
         .withColumns({"changed": ~state.eqNullSafe(attribute_state()), **{name: state[name] for name in ATTRIBUTES}})
         .select(*kept, "changed")
     )
@@ -69,7 +69,7 @@ def attribute_conflicts(records: DataFrame, rule: EligibilityRule = EligibilityR
     eligible = materialize(apply_rule(series, rule).where("is_eligible").select(*SERIES_KEY, "records"))
     value_counts = [f"{name}_values" for name in ATTRIBUTES]
     return (
-        join_series(variants, eligible)
+        salted_join(variants, eligible, SERIES_KEY)
         .groupBy("item_code")
         .agg(
             *(F.count_distinct(name).alias(f"{name}_values") for name in ATTRIBUTES),

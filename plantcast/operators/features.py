@@ -37,6 +37,7 @@ class FeatureWeeks:
     settings: FeatureSettings
     first: Column
     last: Column
+    tasks: int
 
     @classmethod
     def of(cls, histories: DataFrame, settings: FeatureSettings, horizon: int) -> "FeatureWeeks":
@@ -44,7 +45,7 @@ class FeatureWeeks:
         if settings.carry_warmup:
             carried = _carried_means(histories, settings, horizon)
             histories = materialize(histories.join(carried, [*SERIES_KEY, "last_week"]))
-        return cls(_spread(histories), settings, F.lit(1), F.col("last_week") + horizon)
+        return cls(histories, settings, F.lit(1), F.col("last_week") + horizon, _task_count(histories))
 
     def for_series(self, series: DataFrame) -> "FeatureWeeks":
         """The same weeks for a table that was derived from `series`."""
@@ -56,7 +57,7 @@ class FeatureWeeks:
         numeric = {name: F.expr(formula) for name, formula in _formulas(self.settings).items()}
         live = F.expr(f"int(week_number - {self.settings.delay} >= first_week)")
         return (
-            _unfold(self.series, self.first, self.last)
+            _unfold(self.series, self.first, self.last, self.tasks)
             .withColumns(quantities)
             .withColumns({QUANTITY: F.col("y0"), **numeric, "is_live": live})
             .withColumns({name: denoise(F.col(name)) for name in numeric})
@@ -66,7 +67,7 @@ class FeatureWeeks:
 
 def weekly_panel(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Every series in every week from 1 to the end of the horizon, with 0 for quiet and future weeks."""
-    weeks = _unfold(_spread(histories), F.lit(1), F.col("last_week") + horizon)
+    weeks = _unfold(histories, F.lit(1), F.col("last_week") + horizon, _task_count(histories))
     return weeks.withColumn(QUANTITY, _quantity(0)).select(PANEL_COLUMNS)
 
 
@@ -100,16 +101,16 @@ def training_weeks(
     return replace(FeatureWeeks.of(histories, settings, horizon), first=first, last=last)
 
 
-def _spread(histories: DataFrame) -> DataFrame:
+def _task_count(histories: DataFrame) -> int:
     """Size the tasks by what the series unfold into, which is a hundred times what Spark sees in their files."""
-    tasks = max(histories.sparkSession.sparkContext.defaultParallelism, histories.count() // SERIES_PER_TASK)
-    return histories.repartition(tasks, *SERIES_KEY)
+    return max(histories.sparkSession.sparkContext.defaultParallelism, histories.count() // SERIES_PER_TASK)
 
 
-def _unfold(series: DataFrame, first: Column, last: Column) -> DataFrame:
+def _unfold(series: DataFrame, first: Column, last: Column, tasks: int) -> DataFrame:
     positions = F.sequence((first - 1).cast("int"), (last - 1).cast("int"))
     return (
         series.where(first <= last)
+        .repartition(tasks)
         .withColumn("position", F.explode(positions))
         .withColumn("week_number", F.expr("position + 1L"))
     )

@@ -1,30 +1,29 @@
-"""Joining records to their series when one series, such as a catch-all item, holds a large share of them."""
+"""Joining records to their groups when one group, such as a catch-all item, holds a large share of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.schema import SERIES_KEY
-
-# A series is cut into pieces of about this many records, or more where the table would give too many pieces.
+# A group is cut into pieces of about this many records, or more where the table would give too many pieces.
 PIECE_RECORDS = 20_000
 MAX_PIECES = 100_000
 
 
-def join_series(records: DataFrame, series: DataFrame, piece_records: int = PIECE_RECORDS) -> DataFrame:
-    """Inner join of stored records with a stored table of one row per series, salting the series that are large.
+def salted_join(records: DataFrame, groups: DataFrame, key: list[str], piece_records: int = PIECE_RECORDS) -> DataFrame:
+    """Inner join of stored records with a stored table of one row per key, salting the keys that are frequent.
 
-    The `records` column of `series` says how many rows each has, and is left out of the result.
+    The `records` column of `groups` says how many rows each key has, and is left out of the result.
     """
-    total, largest = series.agg(F.sum("records"), F.max("records")).first()
+    total, largest = groups.agg(F.sum("records"), F.max("records")).first()
     piece = max(piece_records, (total or 0) // MAX_PIECES + 1)
     if (largest or 0) <= piece:
-        return records.join(series.drop("records"), SERIES_KEY)
+        return records.join(groups.drop("records"), key)
 
-    sized = series.withColumn("_pieces", F.ceil(F.col("records") / piece)).drop("records")
+    sized = groups.withColumn("_pieces", F.ceil(F.col("records") / piece)).drop("records")
     # Each of these holds more than 1 / MAX_PIECES of all records, which bounds their number.
-    large = F.broadcast(sized.where(F.col("_pieces") > 1).select(*SERIES_KEY, "_pieces"))
+    large = F.broadcast(sized.where(F.col("_pieces") > 1).select(*key, "_pieces"))
     # A stored row's position is the same when its task is retried, and it spreads even rows that are all alike.
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce("_pieces", F.lit(1)))
-    salted = records.join(large, SERIES_KEY, "left").withColumn("_salt", salt).drop("_pieces")
+    salt = F.pmod(F.xxhash64("_position"), F.coalesce("_pieces", F.lit(1)))
+    placed = records.withColumn("_position", F.monotonically_increasing_id())
+    salted = placed.join(large, key, "left").withColumn("_salt", salt).drop("_position", "_pieces")
     copies = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))).drop("_pieces")
-    return salted.join(copies, [*SERIES_KEY, "_salt"]).drop("_salt")
+    return salted.join(copies, [*key, "_salt"]).drop("_salt")

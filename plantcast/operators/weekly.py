@@ -17,7 +17,7 @@ from plantcast.functions.text import normalized
 from plantcast.operators.cleaning import series_records
 from plantcast.operators.eligibility import latest_time
 from plantcast.operators.roster import build_roster, combine_summaries, partial_summaries, time_span
-from plantcast.operators.skew import join_series
+from plantcast.operators.skew import salted_join
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import HORIZON, EligibilityRule
 from plantcast.storage.scratch import lookup_table, materialize
@@ -73,7 +73,7 @@ class PreparedDemand:
     def records(self) -> DataFrame:
         """The records of the eligible series, with reconciled categories and normalized codes."""
         return (
-            join_series(self.clean.drop("cn_2"), self.roster.select(*SERIES_KEY, "records", "cn_2"))
+            salted_join(self.clean.drop("cn_2"), self.roster.select(*SERIES_KEY, "records", "cn_2"), SERIES_KEY)
             .withColumns(normalized("item_code", "uom"))
             .select(*SERIES_KEY, "collection_date", QUANTITY, "cn_2", "uom")
         )
@@ -103,7 +103,7 @@ class PreparedDemand:
     def histories(
         self, recent_weeks: int | None = None, store: Callable[[DataFrame], DataFrame] = materialize
     ) -> DataFrame:
-        """One stored row per series, the form from which panels, features and forecasts follow without a shuffle.
+        """One stored row per series, the form from which panels, features and forecasts are unfolded.
 
         `demand` lists the weekly quantities up to the plant's `last_week`, with 0 for quiet weeks, and `first_week`
         is the first week with demand. With `recent_weeks`, only that many weeks are summed and listed.

@@ -46,7 +46,7 @@ def prepared_demand(spark: SparkSession, data_dir: str, whole_history: bool = Tr
 
 def saved_models(spark: SparkSession, data_dir: str) -> ModelBundle:
     """The bundle of an earlier training."""
-    return ModelBundle.from_table(read_table(spark, data_dir, "saved_models"))
+    return ModelBundle(read_table(spark, data_dir, "saved_models"))
 
 
 def boosting(spark: SparkSession) -> BoostingSettings:

@@ -15,9 +15,11 @@ FROM (
         if(json_type(doc, '$.run_no') LIKE '%BIGINT', try_cast(doc ->> '$.run_no' AS BIGINT), NULL)
             AS run_no
     FROM (
-        -- Merging lets the last of two equal keys win. DuckDB accepts a trailing comma, which JSON does not.
-        SELECT received_at, json_merge_patch('{}', try_cast(payload AS JSON)) AS doc
-        FROM purchase_feed
+        -- Of two equal keys the last counts, but DuckDB finds the first, so the members are reversed.
+        SELECT received_at, '{' || array_to_string(list_reverse(list_transform(
+            json_keys(sent), lambda key, i: to_json(key) || ':' || json_extract(sent, '$.*')[i])), ',') || '}' AS doc
+        FROM (SELECT *, try_cast(payload AS JSON) AS sent FROM purchase_feed)
+        -- DuckDB accepts a trailing comma, which JSON does not.
         WHERE NOT regexp_matches(regexp_replace(payload, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[\]}]')
     )
 )

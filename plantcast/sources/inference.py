@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantcast.functions.parsing import has_shape, parse_as, parse_number
 from plantcast.schema import SchemaError
 from plantcast.sources.extracts import RECORD_ID, Extracts, field_at
-from plantcast.storage.scratch import materialize
+from plantcast.storage.scratch import lookup_table, materialize
 
 # Date formats and their shapes. Where a file's dates fit several, the first one listed wins.
 DATE_FORMATS = {
@@ -19,7 +19,6 @@ DATE_FORMATS = {
     "d.M.yyyy": r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}",
     "d-MMM-yyyy": "[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}",
 }
-# A quick test that spares most values the trial of every format.
 _DATE_LIKE = r"\A[0-9]{1,4}[-/.]\w{1,3}[-/.]"
 _TIME_OF_DAY = r"[ T]([0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)"
 
@@ -33,7 +32,7 @@ _FAMILIES = [["boolean"], ["bigint", "double"], ["date", "timestamp_ntz"]]
 
 @dataclass(frozen=True)
 class CombinedColumn:
-    """A column of the combined table. `date_format` serves files whose own format could not be told."""
+    """A column of the combined table. `date_format` is the one that most of its files use."""
 
     name: str
     data_type: str
@@ -45,15 +44,18 @@ def guess_file_types(extracts: Extracts) -> DataFrame:
 
     Digits with a leading zero mark a column of codes, which stays text. A column without values has no type.
     """
+    text, date_like = F.col("text"), F.col("date_like")
+    # Cheap tests spare most values the patterns. Signs, the dot and the digits all sort before the colon.
+    number_like, short = F.when(text < ":", text), F.when(F.octet_length(text) <= len("false"), text)
     cells = (
         extracts.fields(header=F.col("header"), names=F.array_distinct("header"))
         .select("object_name", "header", "fields", F.explode("names").alias("column_name"))
         .withColumn("position", F.array_position("header", F.col("column_name")).cast("int"))
         .withColumn("text", field_at(F.col("position") - 1))
-        .withColumn("date_like", F.when(F.col("text").rlike(_DATE_LIKE), F.col("text")))
+        .withColumn("date_like", F.when(number_like.rlike(_DATE_LIKE), text))
     )
-    text, date_like = F.col("text"), F.col("date_like")
-    readings = [(kind, None, _read_scalar(text, kind)) for kind in ("boolean", "bigint", "double")]
+    scalars = {"boolean": short, "bigint": number_like, "double": number_like}
+    readings = [(kind, None, _read_scalar(candidate, kind)) for kind, candidate in scalars.items()]
     readings += [("date", pattern, _read_time(date_like, pattern)) for pattern in DATE_FORMATS]
     candidates = [
         F.struct(
@@ -127,12 +129,14 @@ def read_with_inferred_types(extracts: Extracts) -> DataFrame:
     """
     file_types = materialize(guess_file_types(extracts))
     columns = combine_types(file_types)
-    formats = (
-        file_types.where(F.col("date_format").isNotNull())
+    names = F.lit([column.name for column in columns]).cast("array<string>")
+    usual = F.map_from_arrays(names, F.lit([column.date_format for column in columns]).cast("array<string>"))
+    # Only the files that depart from a column's usual format need to be looked up.
+    formats = lookup_table(
+        file_types.where(F.col("date_format") != usual[F.col("column_name")])
         .groupBy("object_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "date_format"))).alias("formats"))
     )
-    names = F.lit([column.name for column in columns]).cast("array<string>")
     rows = Extracts(extracts.files.join(formats, "object_name", "left")).fields(
         positions=F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int")),
         formats=F.col("formats"),

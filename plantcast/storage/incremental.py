@@ -31,7 +31,8 @@ class IncrementalTable:
     ) -> None:
         self._root, self._sort_by = root, sort_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = F.lit(0) if partition_by is None else partition_by
+        self._is_partitioned = partition_by is not None
+        self._partition = partition_by if self._is_partitioned else F.lit(0)
         self._manifests = root / "manifests"
         names = [name for name in self._manifests.names() if name.endswith(".json")]
         empty = {"changes": [], "files": [], "notes": {}}
@@ -101,7 +102,9 @@ class IncrementalTable:
     def _write(self, change: str, rows: DataFrame) -> list[dict[str, str]]:
         folder = self._root.new_child("rows")
         placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
-        placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._sort_by)
+        if self._is_partitioned:
+            # Rebalancing gathers a partition into few files, and splits one that is too large for a task.
+            placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._sort_by)
         placed.write.partitionBy(_PARTITION).parquet(folder.path)
         return [
             {"change": change, "partition": int(name.partition("=")[2]), "path": f"{folder.name}/{name}"}

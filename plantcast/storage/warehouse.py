@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from numbers import Number
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,22 +64,20 @@ class JdbcWarehouse:
             return False
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        whole = self._scan(dbtable=_checked_name(table))
-        column = next((name for name in whole.columns if split_by and name.lower() == split_by.lower()), None)
-        if column is None:
-            return whole
-        quoted = self._quoted([column])[0]
-        low, high = self._scan(query=f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}").first()
-        if low is None:
-            return whole
-        # The outer ranges are open and the first also takes nulls, so the bounds only balance the tasks.
-        ranges = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": self.connections}
-        return self._scan(dbtable=table, partitionColumn=column, **ranges)
+        layout = self._scan(dbtable=_checked_name(table))
+        # Spark would pass timestamps through the JVM's time zone. As text they arrive as the database holds them.
+        times = _timestamp_columns(layout)
+        as_text = ", ".join(f"`{name}` string" for name in times)
+        rows = self._scan(dbtable=table, customSchema=as_text, **self._ranges(table, layout.columns, split_by))
+        return rows.withColumns({name: F.col(f"`{name}`").cast("timestamp_ntz") for name in times})
 
     def write(self, rows: DataFrame, table: str, **options: str) -> None:
         """Create a table from rows. Every task commits by itself, so a failure can leave the table incomplete."""
+        # JDBC stores an instant as the clock time in the JVM's zone, so that zone keeps each clock time as it is.
+        zone = F.lit(" " + self.spark._jvm.java.time.ZoneId.systemDefault().getId())
+        instants = {name: F.concat(f"`{name}`", zone).cast("timestamp_ltz") for name in _timestamp_columns(rows)}
         settings = {"url": self.url, "numPartitions": self.connections, "batchsize": 10_000, **self.properties}
-        rows.write.format("jdbc").options(**settings, **options, dbtable=_checked_name(table)).save()
+        rows.withColumns(instants).write.save(format="jdbc", **settings, **options, dbtable=_checked_name(table))
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
@@ -109,6 +108,18 @@ class JdbcWarehouse:
         settings = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": 10_000, **self.properties}
         return self.spark.read.format("jdbc").options(**settings, **options).load()
 
+    def _ranges(self, table: str, columns: list[str], split_by: str | None) -> dict[str, str | int]:
+        """Options for a parallel read. The outer ranges are open and the first takes nulls, so no row is missed."""
+        column = next((name for name in columns if split_by and name.lower() == split_by.lower()), None)
+        if column is None:
+            return {}
+        (quoted,) = self._quoted([column])
+        low, high = self._scan(query=f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}").first()
+        if not isinstance(low, Number):
+            return {}
+        bounds = {"lowerBound": int(low), "upperBound": int(high)}
+        return {"partitionColumn": column, "numPartitions": self.connections, **bounds}
+
     def _quoted(self, names: list[str]) -> list[str]:
         with self._transaction() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
@@ -195,5 +206,9 @@ def _checked_name(table: str) -> str:
     return table
 
 
+def _timestamp_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+
+
 def _text_columns(quoted_names: list[str]) -> str:
     return ", ".join(f"{name} VARCHAR({TEXT_LENGTH})" for name in quoted_names)

@@ -15,8 +15,9 @@ def backfill(job: StreamJob, table: DataFrame, arrival: str, batches: int = 3) -
     spark = table.sparkSession
     shares = [number / batches for number in range(1, batches)]
     (edges,) = table.agg(F.percentile_approx(arrival, shares or [1.0]).cast("array<string>")).first()
-    edges = F.lit(edges or []).cast(f"array<{table.schema[arrival].dataType.simpleString()}>")
-    batch = F.size(F.filter(edges, lambda edge: F.col(arrival) > edge))
+    arrival_type = table.schema[arrival].dataType
+    passed = (F.when(F.col(arrival) > F.lit(edge).cast(arrival_type), 1).otherwise(0) for edge in edges or [])
+    batch = sum(passed, F.lit(0))
 
     waiting, landed = intermediate_folder(spark), intermediate_folder(spark)
     spread(table).withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plantcast.functions.dates import month_number
 from plantcast.functions.numbers import is_positive
 from plantcast.operators.ordering import GroupOrder
+from plantcast.operators.skew import salted_join
 from plantcast.reports.accuracy import forecast_days, in_forecast_weeks
 from plantcast.schema import QUANTITY
 from plantcast.sources.feed import feed_records
@@ -45,21 +46,23 @@ class OverrunAlerts(StreamJob):
         # A week can reach into the month before or after.
         months = {month + step for month in self._records.partitions(written_by=change) for step in (-1, 0, 1)}
         demand = in_forecast_weeks(self._records.read(months), self._days)
-        limits = materialize(self._forecasts.join(touched, FORECAST_KEY))
-        self._alerts.upsert(change, find_overruns(demand.join(limits, FORECAST_KEY)), FORECAST_KEY)
+        self._alerts.upsert(change, find_overruns(demand, self._forecasts.join(touched, FORECAST_KEY)), FORECAST_KEY)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-def find_overruns(demand: DataFrame) -> DataFrame:
-    """From records that carry their week's `forecast_qty`, the weeks whose total is above it."""
+def find_overruns(demand: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The forecast weeks whose stored records add up to more than `forecast_qty`. Only their records are sorted."""
+    sums = [F.sum(QUANTITY).alias(QUANTITY), F.count("*").alias("records")]
+    totals = demand.groupBy(FORECAST_KEY).agg(*sums).join(forecasts, FORECAST_KEY)
+    exceeded = materialize(totals.where(F.col(QUANTITY) > F.col("forecast_qty")).drop(QUANTITY))
+    records = salted_join(demand, exceeded, FORECAST_KEY)
+
     timeline = GroupOrder(FORECAST_KEY, "collection_date")
-    moments = demand.groupBy(*FORECAST_KEY, "forecast_qty", "collection_date").agg(
-        F.sum(QUANTITY).alias(QUANTITY), F.count("*").alias("records")
-    )
+    moments = timeline.split(records.groupBy(*FORECAST_KEY, "forecast_qty", "collection_date").agg(*sums))
     return (
-        timeline.running_total(timeline.split(moments), "so_far", F.col(QUANTITY))
+        timeline.running_total(moments, "so_far", F.col(QUANTITY))
         .groupBy(*FORECAST_KEY, "forecast_qty")
         .agg(
             F.max("so_far").alias("actual_qty"),

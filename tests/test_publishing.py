@@ -123,6 +123,20 @@ def test_a_sql_table_is_ingested_unchanged_by_parallel_readers(spark, database,
         ingest_table(database, "THIN", folder)
 
 
+def test_timestamps_do_not_shift_with_the_zone_of_the_jvm(spark, database):
+    # In Berlin the first of these clock times came twice.
+    times = ["2023-10-29 02:30:00", "2024-01-01 00:00:00.000001"]
+    zones = spark._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        database.write(records_table(spark, [record(at=time) for time in times]).select("collection_date"), "TIMES")
+        database.execute(*(f"INSERT INTO TIMES VALUES ('{time}')" for time in times))
+        assert column(database.read("TIMES"), "collection_date") == sorted(map(datetime.fromisoformat, times * 2))
+    finally:
+        zones.setDefault(usual_zone)
+
+
 def test_runs_merge_alike_in_any_order_and_twice(spark, folder):
     newer = table(spark, [ROW, (*ROW[:5], "nan")], TEXT_SCHEMA)
     older = table(spark, [(*ROW[:5], "7"), (*ROW[:4], "2024-05-27", "8")], TEXT_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plantcast.operators.cleaning import clean_records
 from plantcast.operators.features import feature_table
 from plantcast.operators.ordering import BLOCK, GroupOrder
-from plantcast.operators.skew import join_series
+from plantcast.operators.skew import salted_join
 from plantcast.plans import inputs, preparation, reporting, training
 from plantcast.settings import LEAK_FREE_FEATURES
 from plantcast.storage.scratch import broadcast_if_small, materialize
@@ -52,7 +52,7 @@ def test_group_order_splits_a_hot_group_and_agrees_with_a_window(lopsided):
 def test_salted_join_spreads_a_hot_series_of_equal_rows_and_loses_none(lopsided):
     records = lopsided.select("org", "item_code")
     series = lopsided.groupBy("org", "item_code").agg(F.count("*").alias("records"), F.max("id").alias("top"))
-    joined = join_series(records, materialize(series), piece_records=20)
+    joined = salted_join(records, materialize(series), ["org", "item_code"], piece_records=20)
     assert_same_rows(joined, records.join(series.drop("records"), ["org", "item_code"]))
     assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.3
 

@@ -39,7 +39,7 @@ def test_an_upsert_rewrites_only_its_partitions_and_counts_once(spark, folder):
     reopened().upsert("second", table(spark, [(1, "again")], SCHEMA), ["key"])
     reopened().append("first", table(spark, [(2, "again")], SCHEMA))
     assert column(reopened().read(), "value", "key") == ["A", "b", "c", "E"]
-    assert reopened().partitions(written_by="first") == {"0"}
+    assert reopened().partitions(written_by="first") == {0}
 
 
 def test_a_partition_can_be_emptied_and_a_failed_change_has_no_effect(spark, folder):
@@ -48,7 +48,7 @@ def test_a_partition_can_be_emptied_and_a_failed_change_has_no_effect(spark, fol
     with pytest.raises(Exception, match="stopped"):
         stored.replace("second", rows.withColumn("value", F.raise_error("stopped").cast("string")), mark="lost")
     assert (stored.has("second"), stored.notes) == (False, {})
-    stored.replace("second", rows.limit(0), ["1"], mark="kept")
+    stored.replace("second", rows.limit(0), [1], mark="kept")
     assert column(stored.read(), "value") == ["b"]
     assert IncrementalTable(folder, SCHEMA).notes == {"mark": "kept"}
 

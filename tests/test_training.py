@@ -47,18 +47,13 @@ def weeks(histories):
     return training_weeks(histories)
 
 
-@pytest.fixture(scope="module")
-def rows(weeks):
-    return weeks.rows()
-
-
 @pytest.fixture(scope="module")
 def bundle(spark, weeks, tmp_path_factory):
     return TrainingSet.build(weeks, Folder(spark, str(tmp_path_factory.mktemp("training")))).fit(FEW_TREES)
 
 
-def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(rows, bundle):
-    report = {row["org"]: row for row in rows_of(training_report(rows, bundle))}
+def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(weeks, bundle):
+    report = {row["org"]: row for row in rows_of(training_report(weeks, bundle))}
     assert {org: (row["series"], row["last_week"]) for org, row in report.items()} == {
         "P1": (12, 24),
         "p1": (5, 14),
@@ -71,21 +66,34 @@ def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(rows,
         assert row["train_mae"] <= row["train_rmse"] <= row["target_std"] / 2
 
 
-def test_saved_trees_predict_what_mllib_does_even_where_categories_share_a_code(weeks, rows, folder, tmp_path):
-    training_set = TrainingSet.build(weeks.for_series(weeks.series.where("org = 'P1'")), folder, max_categories=7)
-    bundle = training_set.fit(BoostingSettings(trees=4))
+def test_saved_trees_predict_like_mllib_where_items_are_banded_and_categories_share_a_code(spark, folder, tmp_path):
+    series = [history("P1", item, demand, category=f"C{demand[1] % 9}") for _, item, *_, demand in plant("P1", 40, 20)]
+    series.append(history("P1", "NEVER ORDERED", [0.0] * 20))
+    histories = table(spark, series, HISTORY_SCHEMA)
+    weeks = training_weeks(histories, LEAK_FREE_FEATURES)
+    training_set = TrainingSet.build(weeks, folder, max_categories=7)
+    bundle = training_set.fit(BoostingSettings(trees=4)).save(folder / "models")
     (model,) = rows_of(bundle.table)
-    assert any(node["feature"] == "item_code" for tree in model["trees"] for node in tree["nodes"])
+    assert {"item_code", "cn_2"} <= {node["feature"] for tree in model["trees"] for node in tree["nodes"]}
+
+    bands = {row["item_code"]: row["band"] for row in rows_of(bundle.item_bands)}
+    means = [{"band": bands[item], "mean": fmean(demand)} for _, item, *_, demand in series]
+    for band in brute_force.grouped(means, "band").values():
+        assert max(row["mean"] for row in band) <= 1.1 * min(row["mean"] for row in band)
 
     (saved,) = tmp_path.glob("fits/*/*/version-*")
     original = GBTRegressionModel.load(str(saved)).transform(training_set.vectors(training_set.profiles.first()))
-    assert_same_rows(score(rows, bundle).select(QUANTITY, "prediction"), original.select(QUANTITY, "prediction"))
+    scores = score(weeks, bundle)
+    assert_same_rows(scores.select(QUANTITY, "prediction"), original.select(QUANTITY, "prediction"))
+    last_week = forecast(evaluation.rewind(histories, [1]), bundle, horizon=1)
+    expected = [max(value, 0) for value in column(scores.where("week_number = 20"), "prediction", "item_code")]
+    assert column(last_week, QUANTITY, "item_code") == pytest.approx(expected)
 
 
-def test_later_trees_take_the_learning_rate_of_the_residual_and_gains_add_up(rows, bundle):
+def test_later_trees_take_the_learning_rate_of_the_residual_and_gains_add_up(weeks, bundle):
     model = next(model for model in rows_of(bundle.table) if model["org"] == "P1")
     cases, stages = [], [model | {"trees": model["trees"][:1]}, model]
-    for row in rows_of(rows.where("org = 'P1'")):
+    for row in rows_of(weeks.rows().where("org = 'P1'")):
         first, both = (sum(brute_force.contributions(stage, row).values()) for stage in stages)
         cases.append({"step": round(both - first, 9), "residual": row[QUANTITY] - first, "left": row[QUANTITY] - both})
     for (step,), leaf in brute_force.grouped(cases, "step").items():
@@ -126,8 +134,8 @@ def test_a_training_window_limits_the_rows_and_the_scaler(histories, folder):
     assert model["scaler"][0] == {"feature": "week_number", "mean": 21.5, "scale": pytest.approx(pstdev(range(6)))}
 
 
-def test_importances_are_shares_and_zero_for_constant_features(rows, bundle):
-    by_plant = brute_force.grouped(rows_of(feature_importance(rows, bundle)), "org")
+def test_importances_are_shares_and_zero_for_constant_features(weeks, bundle):
+    by_plant = brute_force.grouped(rows_of(feature_importance(weeks, bundle)), "org")
     totals = {org: sum(row["importance"] for row in shares) for (org,), shares in by_plant.items()}
     assert totals == pytest.approx({"P1": 1, "p1": 1, "ONE/ROW": 0})
     assert [(row["feature"], row["importance"]) for row in by_plant["P1",] if row["is_constant"]] == [("uom", 0.0)]
