@@ -39,6 +39,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     model.add_argument("--features", choices=FEATURE_SETS, default="standard", help="what to train on (%(default)s)")
     model.add_argument("--trees", type=int, default=BoostingSettings.trees, help="trees per model (%(default)s)")
     model.add_argument("--train-window", type=int, help="train on this many of the latest weeks only")
+    model.add_argument("--saved-anchors", action="store_true", help="number the weeks as the saved models did")
     model.add_argument("--train-only", action="store_true", help="retrain and save the models, but do not forecast")
 
     warehouse = parser.add_argument_group("warehouse")
@@ -79,10 +80,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         source = table_source(spark.read.parquet(options.records))
     else:
         source = sql_source(warehouse, options.source_table)
-    settings = options.settings
     table = ForecastTable(warehouse, output / "set_aside", options.table) if warehouse else None
-    run = ForecastRun(source, Folder(spark, options.models), output, table, options.run_time, settings, options.drop)
+    models, settings = Folder(spark, options.models), options.settings
+    run = ForecastRun(source, models, output, table, options.run_time, settings, options.drop, options.saved_anchors)
     if options.train_only:
-        train(source, run.models, run.work, settings)
+        train(source, models, run.work, settings)
     else:
         run.execute(options.mode)

@@ -13,8 +13,8 @@ SELECT org, item_code, week_number, recommended_total_qty, uom, cn_2,
         AS rolling_pct_change_4,
     coalesce(if(lag(y, 9) OVER weeks = 0, sign(lag(y) OVER weeks), lag(y) OVER weeks / lag(y, 9) OVER weeks - 1), 0)
         AS rolling_pct_change_8,
-    sin(2 * pi() * week_number / 52) AS week_sin,
-    cos(2 * pi() * week_number / 52) AS week_cos,
+    if(abs(sin(2 * pi() * week_number / 52)) < 1e-9, 0, sin(2 * pi() * week_number / 52)) AS week_sin,
+    if(abs(cos(2 * pi() * week_number / 52)) < 1e-9, 0, cos(2 * pi() * week_number / 52)) AS week_cos,
     coalesce(max(y) OVER (weeks ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0, false)::INT AS is_live
 FROM (SELECT *, recommended_total_qty AS y FROM weekly_panel)
 WINDOW weeks AS (PARTITION BY org, item_code ORDER BY week_number)

@@ -13,8 +13,8 @@ SELECT org, item_code, week_number, recommended_total_qty, uom, cn_2,
         AS rolling_pct_change_4,
     coalesce(if(lag(y, 8) OVER weeks = 0, sign(y), y / lag(y, 8) OVER weeks - 1), 0)
         AS rolling_pct_change_8,
-    sin(2 * pi() * week_number / 52) AS week_sin,
-    cos(2 * pi() * week_number / 52) AS week_cos,
+    if(abs(sin(2 * pi() * week_number / 52)) < 1e-9, 0, sin(2 * pi() * week_number / 52)) AS week_sin,
+    if(abs(cos(2 * pi() * week_number / 52)) < 1e-9, 0, cos(2 * pi() * week_number / 52)) AS week_cos,
     (max(y) OVER weeks > 0)::INT AS is_live
 FROM (
     SELECT *,

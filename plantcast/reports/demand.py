@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plantcast.functions.dates import month_start
 from plantcast.functions.numbers import denoise
-from plantcast.functions.text import normalized, or_missing
+from plantcast.functions.text import normalized, or_missing, path_levels
 from plantcast.operators.weekly import PreparedDemand
 from plantcast.schema import CATEGORY_LEVELS, QUANTITY, SERIES_KEY
 
@@ -14,10 +14,11 @@ def category_rollup(clean: DataFrame) -> DataFrame:
     """Monthly demand at every depth of the category path, with units kept apart."""
     month = ["month_start", "uom"]
     items = (
-        clean.withColumns(normalized(*CATEGORY_LEVELS, "uom", "item_code"))
-        .withColumn("month_start", month_start("collection_date"))
-        .groupBy(*month, *CATEGORY_LEVELS, "item_code")
+        clean.withColumn("month_start", month_start("collection_date"))
+        .groupBy(*month, "category_name", "item_code")
         .agg(F.count("*").alias("records"), F.sum(QUANTITY).alias("total_qty"))
+        .withColumns(path_levels("category_name"))
+        .withColumns(normalized(*CATEGORY_LEVELS, "uom", "item_code"))
     )
     depths = [[*month, *CATEGORY_LEVELS[:depth]] for depth in range(len(CATEGORY_LEVELS) + 1)]
     return (

@@ -12,7 +12,7 @@ from plantcast.models.bundle import ModelBundle
 from plantcast.models.forecasting import forecast
 from plantcast.models.training import train_models
 from plantcast.operators.cleaning import unusable_records
-from plantcast.operators.weekly import prepare_demand
+from plantcast.operators.weekly import PreparedDemand, prepare_demand
 from plantcast.schema import FORECAST_COLUMNS, conform_records
 from plantcast.settings import EligibilityRule, ModelSettings
 from plantcast.sinks.csv_export import export_run
@@ -29,18 +29,19 @@ logger = logging.getLogger(__name__)
 # The mode in which a run trains first. In any other it forecasts from the saved models.
 RETRAIN = 1
 
-# Gives the raw purchase records, and may store copies and reports in the folder that it is handed.
+# Gives the raw purchase records, and may store reports in the folder that it is handed. If it stores the records
+# there as `records`, a restarted run reads those instead of asking again.
 RecordSource = Callable[[Folder], DataFrame]
 
 
 def csv_source(bucket: Folder, prefix: str = EXPORT_PREFIX) -> RecordSource:
     """The valid records of the CSV exports in a bucket. Bad files are reported and bad records quarantined."""
-    return lambda work: store_validated(ingest_bucket(bucket, work, prefix), work).drop(*RECORD_ID)
+    return lambda work: store_validated(ingest_bucket(bucket, work, prefix), work)
 
 
 def inferred_csv_source(bucket: Folder, prefix: str = EXPORT_PREFIX) -> RecordSource:
     """Like `csv_source`, for exports whose dates come in a format that has to be guessed for each file."""
-    return lambda work: ingest_bucket_inferring_types(bucket, work, prefix).drop(*RECORD_ID)
+    return lambda work: ingest_bucket_inferring_types(bucket, work, prefix)
 
 
 def sql_source(warehouse: Warehouse, table: str) -> RecordSource:
@@ -61,7 +62,11 @@ def train(
     Returns the series' histories and the bundle as it reads back. Called again with the same `work` folder after a
     stop, it goes on with the records as it first saw them and fits only the plants that were not finished.
     """
-    histories = _histories(source, work, settings.rule)
+    stored = VersionedFolder(work / "histories")
+    if stored.current():
+        histories = stored.read()
+    else:
+        histories = _prepare(source, work, settings.rule, whole_history=True).histories(store=stored.replace)
     bundle = train_models(
         histories,
         work / "training",
@@ -82,6 +87,7 @@ class ForecastRun:
         output: Receives the CSV output, and the run's own tables and reports under `runs/`.
         table: The warehouse table that the forecast is added to, if any.
         drop: Whether this run replaces the table and all earlier runs in it.
+        saved_anchors: Whether a run without training numbers the weeks as each plant's saved model did.
     """
 
     source: RecordSource
@@ -91,6 +97,7 @@ class ForecastRun:
     run_time: datetime = field(default_factory=datetime.now)
     settings: ModelSettings = ModelSettings()
     drop: bool = False
+    saved_anchors: bool = False
 
     @property
     def run_date(self) -> str:
@@ -117,16 +124,20 @@ class ForecastRun:
             histories, bundle = train(self.source, self.models, self.work, self.settings)
         else:
             bundle = ModelBundle.load(self.models)
-            histories = _histories(self.source, self.work, self.settings.rule, bundle.features.lookback)
-            bundle.report_missing(histories, self.work)
+            histories = self._latest_weeks(bundle)
         forecasts = forecast(histories, bundle, self.settings.horizon)
         return forecasts.select(F.lit(self.run_date).alias("run_date"), *FORECAST_COLUMNS)
 
+    def _latest_weeks(self, bundle: ModelBundle) -> DataFrame:
+        prepared = _prepare(self.source, self.work, self.settings.rule, whole_history=self.saved_anchors)
+        bundle.report_missing(prepared.roster, self.work)
+        if self.saved_anchors:
+            prepared = prepared.anchored_at(bundle.table)
+        return prepared.histories(bundle.features.lookback)
 
-def _histories(source: RecordSource, work: Folder, rule: EligibilityRule, recent_weeks: int | None = None) -> DataFrame:
-    stored = VersionedFolder(work / (f"last_{recent_weeks}_weeks" if recent_weeks else "histories"))
-    if stored.current():
-        return stored.read()
-    records = source(work)
-    VersionedFolder(work / "unusable_records").replace(unusable_records(records))
-    return prepare_demand(records, rule, whole_history=recent_weeks is None).histories(recent_weeks, stored.replace)
+
+def _prepare(source: RecordSource, work: Folder, rule: EligibilityRule, whole_history: bool) -> PreparedDemand:
+    ingested = VersionedFolder(work / "records")
+    records = (ingested.read() if ingested.current() else source(work)).drop(*RECORD_ID)
+    VersionedFolder(work / "unusable_records").resume(lambda: unusable_records(records))
+    return prepare_demand(records, rule, whole_history)

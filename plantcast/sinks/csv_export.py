@@ -29,26 +29,21 @@ def export_run(run: DataFrame, run_date: str, target: Folder) -> None:
     """Write the output of one run, unless it exists. It appears only when complete, and has a header even if empty."""
     output = target / output_name(run_date)
     if not output.exists():
-        draft = target.new_temporary_child("_draft") / "run"
-        run.select(PUBLISHED_COLUMNS).orderBy(*_row_order()).write.options(**_FORMAT).csv(draft.path)
-        draft.move_to(output)
+        with target.temporary_child("_draft") as drafts:
+            run.select(PUBLISHED_COLUMNS).orderBy(*_row_order()).write.options(**_FORMAT).csv((drafts / "run").path)
+            (drafts / "run").move_to(output)
 
 
 def export_runs(forecasts: DataFrame, target: Folder) -> None:
     """Write the outputs of many runs with one sort and one job. Rows whose `run_date` is not a time are left out."""
-    draft = target.new_temporary_child("_draft") / "runs"
-    (
-        forecasts.select(*PUBLISHED_COLUMNS, run_time().alias("run"))
-        .where(F.col("run").isNotNull())
-        .orderBy("run", *_row_order())
-        .write.partitionBy("run")
-        .options(**_FORMAT)
-        .csv(draft.path)
-    )
-    for written in (name for name in draft.names() if name.startswith("run=")):
-        output = target / output_name(unquote(written.removeprefix("run=")))
-        if not output.exists():
-            (draft / written).move_to(output)
+    rows = forecasts.select(*PUBLISHED_COLUMNS, run_time().alias("run")).where(F.col("run").isNotNull())
+    with target.temporary_child("_draft") as drafts:
+        runs = drafts / "runs"
+        rows.orderBy("run", *_row_order()).write.partitionBy("run").options(**_FORMAT).csv(runs.path)
+        for written in (name for name in runs.names() if name.startswith("run=")):
+            output = target / output_name(unquote(written.removeprefix("run=")))
+            if not output.exists():
+                (runs / written).move_to(output)
 
 
 def read_runs(target: Folder) -> DataFrame:

@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -82,13 +84,23 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
-    def new_temporary_child(self, prefix: str) -> "Folder":
+    def child_until_exit(self, prefix: str) -> "Folder":
         """Make a new, empty subfolder that is removed with its content when the application ends."""
         child = self.new_child(prefix)
         self._file_system.mkdirs(child._location)
         self._file_system.deleteOnExit(child._location)
         return child
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator["Folder"]:
+        """Make a new, empty subfolder, and remove it with its content when the block ends."""
+        child = self.new_child(prefix)
+        self._file_system.mkdirs(child._location)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._location, True)
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -1,7 +1,7 @@
 """Parquet tables that take appends and upserts, each exactly once."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from plantcast.storage.folders import Folder, empty_table
 from plantcast.storage.scratch import materialize
 
+# How many appends are rewritten into one set of files.
+COMPACT_AFTER = 64
+
+_COMPACTED = "(compacted)"
 _PARTITION = "partition"
 
 
@@ -55,18 +59,26 @@ class IncrementalTable:
         self, partitions: Collection[int] | None = None, written_by: str | None = None, without: str | None = None
     ) -> DataFrame:
         """The current rows, or only those of some partitions, those that one change wrote, or all but those."""
-        paths = [
-            (self._root / file["path"]).path
+        return self._scan(
+            file
             for file in self._state["files"]
             if partitions is None or file["partition"] in partitions
             if written_by in (None, file["change"]) and without != file["change"]
-        ]
-        if not paths:
-            return empty_table(self._root.spark, self._schema)
-        return self._root.spark.read.schema(self._schema).parquet(*paths)
+        )
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads. They may be removed while no change or reader is under way."""
+        in_use = {file["path"].partition("/")[0] for file in self._state["files"]} | {self._manifests.name}
+        return [(self._root / name).path for name in self._root.names() if name not in in_use]
 
     def append(self, change: str, rows: DataFrame) -> None:
-        """Add rows."""
+        """Add rows. Once many earlier appends have piled up, their small files are first rewritten together."""
+        if self.has(change):
+            return
+        loose = [file for file in self._state["files"] if file["change"] != _COMPACTED]
+        if len({file["change"] for file in loose}) >= COMPACT_AFTER:
+            compacted = [file for file in self._state["files"] if file["change"] == _COMPACTED]
+            self._commit(_COMPACTED, compacted + self._write(_COMPACTED, self._scan(loose)), {})
         self.replace(change, rows, partitions=())
 
     def merge(
@@ -91,15 +103,18 @@ class IncrementalTable:
         if self.has(change):
             return
         kept = [] if partitions is None else [f for f in self._state["files"] if f["partition"] not in partitions]
-        state = {
-            "changes": [*self._state["changes"], change],
-            "files": kept + self._write(change, rows),
-            "notes": self.notes | notes,
-        }
+        self._commit(change, kept + self._write(change, rows), notes)
+
+    def _scan(self, files: Iterable[dict]) -> DataFrame:
+        spark, paths = self._root.spark, [(self._root / file["path"]).path for file in files]
+        return spark.read.schema(self._schema).parquet(*paths) if paths else empty_table(spark, self._schema)
+
+    def _commit(self, change: str, files: list[dict], notes: dict) -> None:
+        state = {"changes": [*self._state["changes"], change], "files": files, "notes": self.notes | notes}
         self._manifests.create_text(f"{len(state['changes']):010d}.json", json.dumps(state))
         self._state = state
 
-    def _write(self, change: str, rows: DataFrame) -> list[dict[str, str]]:
+    def _write(self, change: str, rows: DataFrame) -> list[dict]:
         folder = self._root.new_child("rows")
         placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
         if self._is_partitioned:

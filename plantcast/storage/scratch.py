@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ OUTPUT_SETTING = "spark.plantcast.output.dir"
 MAX_LOOKUP_BYTES = 8 << 20
 
 _intermediate_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[Folder | None] = ContextVar("intermediate_scope", default=None)
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -49,12 +53,25 @@ def job_folder(spark: SparkSession, job: str) -> Folder:
     return root.new_child(job)
 
 
+@contextmanager
+def intermediate_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block as soon as it ends, so that an endless job does not pile them up."""
+    with shared_folder(spark).temporary_child("plantcast-intermediate") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def intermediate_folder(spark: SparkSession) -> Folder:
-    """A new folder for data that is needed only until the application ends."""
+    """A new folder for data that is needed only until the current `intermediate_scope` or the application ends."""
+    if scope := _scope.get():
+        return Folder(spark, scope.path).new_child("table")
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared.path)
     if owner not in _intermediate_folders:
-        _intermediate_folders[owner] = shared.new_temporary_child("plantcast-intermediate").path
+        _intermediate_folders[owner] = shared.child_until_exit("plantcast-intermediate").path
     return Folder(spark, _intermediate_folders[owner]).new_child("table")
 
 

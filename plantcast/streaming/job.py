@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plantcast.storage.folders import Folder
+from plantcast.storage.scratch import intermediate_scope
 
 
 class StreamJob(ABC):
@@ -48,6 +49,7 @@ class StreamJob(ABC):
         try:
             # Stream state is saved only if the batch is computed, even when every table has taken it already.
             batch.count()
-            self.apply(batch, f"batch-{number}")
+            with intermediate_scope(self.folder.spark):
+                self.apply(batch, f"batch-{number}")
         finally:
             batch.unpersist()

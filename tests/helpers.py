@@ -57,11 +57,11 @@ def table(spark: SparkSession, rows: list[dict] | list[tuple], schema: str) -> D
 def record(item: str | None = "A", at: str | None = "2024-05-01", quantity: float | None = 1.0, **others) -> dict:
     """A purchase record with ordinary values wherever none are given."""
     return {
-        "org": "P1",
+        "org": "EAST",
         "item_code": item,
         "collection_date": at and datetime.fromisoformat(at),
         QUANTITY: quantity,
-        "category_name": "MAT.Metal.Bolt.M8",
+        "category_name": "MAT.Metal.Bolt.Hex",
         "description": "bolt",
         "uom": "ea",
         "run_period": 202405,

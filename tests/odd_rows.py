@@ -13,7 +13,7 @@ END = datetime(2024, 5, 31, 12)
 # Plants of every age around the longest rolling window, in weeks, and one that is older than a year.
 AGES = {f"Y{weeks}": weeks for weeks in (1, 2, 3, 4, 5, 6, 7, 9, 14, 60)}
 ITEMS = ["B", "a", " A", "C\N{NO-BREAK SPACE}", "", "007", "É", "Z", "\N{FULLWIDTH TILDE}", "\N{NUT AND BOLT}", None]
-PATHS = ["M.Metal.Bolt.M8", "M. metal .Bolt.M8", "M.Wood.Beam.Oak", "M..x.", "M.Short", "", None]
+PATHS = ["M.Metal.Bolt.Hex", "M. metal .Bolt.Hex", "M.Wood.Beam.Oak", "M..x.", "M.Short", "", None]
 UNITS = ["ea", "EA\t", "kg", None]
 HEADER = ",".join(RECORD_COLUMNS)
 

@@ -15,7 +15,7 @@ B = [0.0, 0.0, 5.0, 5.0, 0.0, 10.0, 0.0, 0.0]
 
 @pytest.fixture
 def histories(spark):
-    return table(spark, [history("P1", "B", B), history("P1", "A", A)], HISTORY_SCHEMA)
+    return table(spark, [history("EAST", "B", B), history("EAST", "A", A)], HISTORY_SCHEMA)
 
 
 def test_standard_features(histories):
@@ -47,7 +47,7 @@ def test_chosen_settings_agree_with_brute_force(histories, settings, horizon):
 
 
 def test_leak_free_features_do_not_see_their_own_week_or_another_series(spark, histories):
-    changed = table(spark, [history("P1", "B", B), history("P1", "A", [*A[:7], 999.0])], HISTORY_SCHEMA)
+    changed = table(spark, [history("EAST", "B", B), history("EAST", "A", [*A[:7], 999.0])], HISTORY_SCHEMA)
     before, after = (
         feature_table(version, LEAK_FREE_FEATURES).where("week_number <= 8 OR item_code = 'B'").drop(QUANTITY)
         for version in (histories, changed)

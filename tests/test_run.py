@@ -16,6 +16,7 @@ from plantcast.settings import BoostingSettings, ModelSettings
 from plantcast.sinks.csv_export import read_runs
 from plantcast.sinks.forecast_table import ForecastTable
 from plantcast.storage.folders import Folder
+from plantcast.storage.versions import VersionedFolder
 from plantcast.storage.warehouse import embedded_warehouse
 from tests.helpers import assert_same_rows, column, record, records_table
 from tests.odd_rows import HEADER
@@ -37,7 +38,7 @@ def first_run(spark, tmp_path_factory) -> ForecastRun:
     """An executed run with retraining, on twelve weeks of three items in two plants."""
     root = tmp_path_factory.mktemp("run")
     (root / "bucket" / "demand").mkdir(parents=True)
-    for org in ("017", "P2"):
+    for org in ("017", "NORTH"):
         days = [date(2024, 3, 4) + timedelta(weeks=week) for week in range(12)]
         lines = [f"{org},I{item},{day},{10 * item + day.day % 3},a.b,x,ea,1,1" for item in (1, 2, 3) for day in days]
         (root / "bucket" / "demand" / f"{org}.csv").write_text("\n".join([HEADER, *lines]))
@@ -74,6 +75,12 @@ def test_a_routine_run_repeats_the_forecast_and_survives_a_stop(first_run, folde
     assert first_run.models.names() == bundle_before
 
 
+def test_saved_anchors_keep_the_week_numbers_when_old_records_are_gone(first_run, folder):
+    records = VersionedFolder(first_run.work / "records").read().where("collection_date >= '2024-03-18'")
+    run = replace(first_run, source=table_source(records), output=folder, table=None, saved_anchors=True)
+    assert_same_rows(as_text(run.execute()), first_run.table.read())
+
+
 def test_command_line(first_run, folder):
     table = new_table(folder)
     places = ["--bucket", f"{first_run.output.path}/bucket", "--models", first_run.models.path, "--output", folder.path]

@@ -20,7 +20,7 @@ def lopsided(spark):
     item = F.expr("if(id % 3 > 0, 'HOT', string(id % 200))").alias("item_code")
     value = F.expr("nullif(id % 7, 0)").alias("value")
     with settings(spark, AS_IF_LARGE):
-        yield materialize(spark.range(3000).select(F.lit("P1").alias("org"), item, "id", value))
+        yield materialize(spark.range(3000).select(F.lit("EAST").alias("org"), item, "id", value))
 
 
 def plan_of(result, capsys) -> str:

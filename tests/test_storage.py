@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from plantcast.storage import scratch
+from plantcast.storage import incremental, scratch
 from plantcast.storage.incremental import IncrementalTable
 from plantcast.storage.versions import VersionedFolder
 from tests.helpers import column, table
@@ -53,6 +53,26 @@ def test_a_partition_can_be_emptied_and_a_failed_change_has_no_effect(spark, fol
     assert IncrementalTable(folder, SCHEMA).notes == {"mark": "kept"}
 
 
+def test_small_appends_are_compacted_without_losing_a_row_or_a_change(spark, folder, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 2)
+    stored = IncrementalTable(folder, SCHEMA)
+    for number in (0, 1, 2, 0, 3, 4):
+        stored.append(f"batch-{number}", table(spark, [(number, "")], SCHEMA))
+    assert column(stored.read(), "key") == [0, 1, 2, 3, 4]
+    assert column(stored.read(written_by="batch-4"), "key") == [4]
+    assert len(stored.superseded()) == 4
+    assert not any(path in file for path in stored.superseded() for file in stored.read().inputFiles())
+
+
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    outside = scratch.materialize(spark.range(2))
+    with scratch.intermediate_scope(spark):
+        inside = scratch.intermediate_folder(spark)
+        assert inside.store(spark.range(1)).count() == 1
+    assert not inside.exists()
+    assert outside.count() == 2
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, folder):
     assert scratch.shared_folder(spark).uri.removeprefix("file:") in scratch.materialize(spark.range(1)).inputFiles()[0]
     other = spark.newSession()

@@ -52,7 +52,7 @@ def run_with_a_stop(spark, folder, monkeypatch):
 
 @pytest.fixture
 def anchors(spark):
-    return table(spark, [("P1", datetime(2023, 1, 2, 12))], "org string, anchor_ts timestamp_ntz")
+    return table(spark, [("EAST", datetime(2023, 1, 2, 12))], "org string, anchor_ts timestamp_ntz")
 
 
 def messages(spark, *payloads: str | None) -> DataFrame:
@@ -68,8 +68,8 @@ def test_files_are_taken_once_as_they_land_in_a_bucket(folder, tmp_path):
     exports = tmp_path / "bucket" / "demand" / "2024"
     exports.mkdir(parents=True)
     arrivals = [
-        {"a.csv": f"{HEADER}\nP1,A,2024-01-01,1\nP1,A,never,1\n"},
-        {"b b.csv": "Collection_Date,ORG,buyer\n2024-01-02,P2,X\n", "c.csv": 'org\n"unclosed'},
+        {"a.csv": f"{HEADER}\nEAST,A,2024-01-01,1\nEAST,A,never,1\n"},
+        {"b b.csv": "Collection_Date,ORG,buyer\n2024-01-02,NORTH,X\n", "c.csv": 'org\n"unclosed'},
     ]
     for files in arrivals:
         for name, content in files.items():
@@ -91,7 +91,7 @@ def test_feed_records_and_invalid_messages_are_stored_once(spark, folder, run_wi
 
 def test_a_late_record_updates_an_old_week_and_a_repeat_does_not(spark, folder, anchors, run_with_a_stop):
     first = [record("a", "2023-01-03", 2.0), record("A", "2024-05-01", 1.0)]
-    second = [first[0], record("A ", "2023-01-09 11:59", 5.0), record("A", "2023-01-02 11:59"), record(org="P2")]
+    second = [first[0], record("A ", "2023-01-09 11:59", 5.0), record("A", "2023-01-02 11:59"), record(org="NORTH")]
     batches = (records_table(spark, rows) for rows in (first, second))
     job = run_with_a_stop(lambda: WeeklyDemandUpdates(folder, anchors), *batches)
     assert sorted(job.result().select("week_number", QUANTITY, "records").collect()) == [(1, 7.0, 2), (70, 1.0, 1)]

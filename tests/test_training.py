@@ -34,7 +34,7 @@ def plant(org: str, items: int, weeks: int, factor: float = 1.0) -> list[tuple]:
     ]
 
 
-SERIES = plant("P1", 12, 24) + plant("p1", 5, 14) + [history("ONE/ROW", "I0", [7.0])]
+SERIES = plant("EAST", 12, 24) + plant("east", 5, 14) + [history("ONE/ROW", "I0", [7.0])]
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +55,8 @@ def bundle(spark, weeks, tmp_path_factory):
 def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(weeks, bundle):
     report = {row["org"]: row for row in rows_of(training_report(weeks, bundle))}
     assert {org: (row["series"], row["last_week"]) for org, row in report.items()} == {
-        "P1": (12, 24),
-        "p1": (5, 14),
+        "EAST": (12, 24),
+        "east": (5, 14),
         "ONE/ROW": (1, 1),
     }
     for org, row in report.items():
@@ -67,8 +67,8 @@ def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(weeks,
 
 
 def test_saved_trees_predict_like_mllib_where_items_are_banded_and_categories_share_a_code(spark, folder, tmp_path):
-    series = [history("P1", item, demand, category=f"C{demand[1] % 9}") for _, item, *_, demand in plant("P1", 40, 20)]
-    series.append(history("P1", "NEVER ORDERED", [0.0] * 20))
+    series = [history(org, item, demand, category=str(demand[1] % 9)) for org, item, *_, demand in plant("EAST", 40, 20)]
+    series.append(history("EAST", "NEVER ORDERED", [0.0] * 20))
     histories = table(spark, series, HISTORY_SCHEMA)
     weeks = training_weeks(histories, LEAK_FREE_FEATURES)
     training_set = TrainingSet.build(weeks, folder, max_categories=7)
@@ -91,9 +91,9 @@ def test_saved_trees_predict_like_mllib_where_items_are_banded_and_categories_sh
 
 
 def test_later_trees_take_the_learning_rate_of_the_residual_and_gains_add_up(weeks, bundle):
-    model = next(model for model in rows_of(bundle.table) if model["org"] == "P1")
+    model = next(model for model in rows_of(bundle.table) if model["org"] == "EAST")
     cases, stages = [], [model | {"trees": model["trees"][:1]}, model]
-    for row in rows_of(weeks.rows().where("org = 'P1'")):
+    for row in rows_of(weeks.rows().where("org = 'EAST'")):
         first, both = (sum(brute_force.contributions(stage, row).values()) for stage in stages)
         cases.append({"step": round(both - first, 9), "residual": row[QUANTITY] - first, "left": row[QUANTITY] - both})
     for (step,), leaf in brute_force.grouped(cases, "step").items():
@@ -106,8 +106,8 @@ def test_a_reloaded_bundle_replaces_the_last_and_forecasts_alike_for_one_plant_a
     ModelBundle(bundle.table.limit(1), LEAK_FREE_FEATURES).save(folder)
     assert ModelBundle.load(folder).features == LEAK_FREE_FEATURES
     bundle.save(folder)
-    alone = forecast(histories.where("org = 'p1'"), ModelBundle.load(folder))
-    assert_same_rows(alone, [row for row in rows_of(forecast(histories, bundle)) if row["org"] == "p1"])
+    alone = forecast(histories.where("org = 'east'"), ModelBundle.load(folder))
+    assert_same_rows(alone, [row for row in rows_of(forecast(histories, bundle)) if row["org"] == "east"])
 
 
 def test_a_restart_fits_only_the_unfinished_plants(histories, folder, monkeypatch):
@@ -129,7 +129,7 @@ def test_a_restart_fits_only_the_unfinished_plants(histories, folder, monkeypatc
 
 
 def test_a_training_window_limits_the_rows_and_the_scaler(histories, folder):
-    (model,) = rows_of(train_models(histories.where("org = 'P1'"), folder, boosting=FEW_TREES, train_window=6).table)
+    (model,) = rows_of(train_models(histories.where("org = 'EAST'"), folder, boosting=FEW_TREES, train_window=6).table)
     assert (model["first_train_week"], model["last_train_week"], model["train_rows"]) == (19, 24, 72)
     assert model["scaler"][0] == {"feature": "week_number", "mean": 21.5, "scale": pytest.approx(pstdev(range(6)))}
 
@@ -137,8 +137,8 @@ def test_a_training_window_limits_the_rows_and_the_scaler(histories, folder):
 def test_importances_are_shares_and_zero_for_constant_features(weeks, bundle):
     by_plant = brute_force.grouped(rows_of(feature_importance(weeks, bundle)), "org")
     totals = {org: sum(row["importance"] for row in shares) for (org,), shares in by_plant.items()}
-    assert totals == pytest.approx({"P1": 1, "p1": 1, "ONE/ROW": 0})
-    assert [(row["feature"], row["importance"]) for row in by_plant["P1",] if row["is_constant"]] == [("uom", 0.0)]
+    assert totals == pytest.approx({"EAST": 1, "east": 1, "ONE/ROW": 0})
+    assert [(row["feature"], row["importance"]) for row in by_plant["EAST",] if row["is_constant"]] == [("uom", 0.0)]
     assert [row["is_constant"] for row in by_plant["ONE/ROW",]] == [True] * 17
 
 
@@ -146,22 +146,22 @@ def test_one_pooled_model_serves_every_plant(histories, folder):
     train_models(histories, folder, LEAK_FREE_FEATURES, FEW_TREES, POOLED).save(folder / "models")
     pooled = ModelBundle.load(folder / "models")
     (model,) = rows_of(pooled.table)
-    assert dict(model["categories"])["org"] == ["ONE/ROW", "P1", "p1"]
+    assert dict(model["categories"])["org"] == ["EAST", "ONE/ROW", "east"]
     forecasts = column(forecast(histories, pooled), QUANTITY)
     assert len(forecasts) == 4 * len(SERIES)
     assert sum(forecasts) == pytest.approx(sum(sum(series[-1][-4:]) for series in SERIES), rel=0.2)
 
 
 def test_only_new_and_drifted_plants_are_retrained(spark, bundle, folder):
-    today = table(spark, plant("P1", 12, 24) + plant("p1", 5, 14, factor=9) + plant("P3", 2, 9), HISTORY_SCHEMA)
+    today = table(spark, plant("EAST", 12, 24) + plant("east", 5, 14, factor=9) + plant("WEST", 2, 9), HISTORY_SCHEMA)
     updated, actions = retrain_drifted(today, bundle, folder, FEW_TREES)
-    assert dict(actions.collect()) == {"P1": "kept", "p1": "retrained", "P3": "new"}
+    assert dict(actions.collect()) == {"EAST": "kept", "east": "retrained", "WEST": "new"}
     before, after = ({row["org"]: row["trees"] for row in rows_of(models.table)} for models in (bundle, updated))
     assert {org: before.get(org) == trees for org, trees in after.items()} == {
-        "P1": True,
+        "EAST": True,
         "ONE/ROW": True,
-        "p1": False,
-        "P3": False,
+        "east": False,
+        "WEST": False,
     }
 
 
@@ -170,19 +170,19 @@ def test_holdout_weeks_reach_no_model_and_leak_free_features_forecast_them_bette
     histories = table(spark, SERIES[:12] + twin + plant("YOUNG", 2, 11), HISTORY_SCHEMA)
     result = evaluation.holdout_accuracy(histories, folder, FEW_TREES).orderBy("item_code", "week_number")
     groups = brute_force.grouped(rows_of(result), "feature_set", "org")
-    assert set(groups) == {(name, org) for name in ("standard", "leak_free") for org in ("P1", "TWIN")}
+    assert set(groups) == {(name, org) for name in ("standard", "leak_free") for org in ("EAST", "TWIN")}
     for cases in groups.values():
         errors = [row["forecast_qty"] - row["actual_qty"] for row in cases]
         assert [row["week_number"] for row in cases] == [21, 22, 23, 24] * 12
         assert cases[0]["plant_rmse"] == pytest.approx(math.sqrt(fmean(error * error for error in errors)))
         assert cases[0]["plant_mae"] == pytest.approx(fmean(map(abs, errors)))
         assert max(row["forecast_qty"] for row in cases) < 70
-    assert groups["leak_free", "P1"][0]["plant_rmse"] < min(6, groups["standard", "P1"][0]["plant_rmse"])
+    assert groups["leak_free", "EAST"][0]["plant_rmse"] < min(6, groups["standard", "EAST"][0]["plant_rmse"])
 
 
 def test_tuning_stores_the_candidate_with_the_lowest_error(histories, folder):
     stump, deeper = BoostingSettings(trees=1, max_depth=1), BoostingSettings(trees=1, max_depth=4)
-    trials = evaluation.tune(histories.where("org = 'P1'"), folder, [stump, deeper, deeper])
+    trials = evaluation.tune(histories.where("org = 'EAST'"), folder, [stump, deeper, deeper])
     assert column(trials, "is_best", "setting") == [False, True, False]
     (chosen,) = rows_of(folder.spark.read.parquet(f"{folder.path}/chosen_settings/*"))
     held_out = [quantity for series in SERIES[:12] for quantity in series[-1][-4:]]
@@ -192,7 +192,8 @@ def test_tuning_stores_the_candidate_with_the_lowest_error(histories, folder):
 
 def test_rolling_origins_need_eight_weeks_and_meet_the_right_actuals(histories, folder):
     result = rows_of(evaluation.rolling_origin_validation(histories, folder, FEW_TREES))
-    assert set(brute_force.grouped(result, "org", "origin_week")) == {("P1", 20), ("P1", 16), ("P1", 12), ("p1", 10)}
+    origins = set(brute_force.grouped(result, "org", "origin_week"))
+    assert origins == {("EAST", 20), ("EAST", 16), ("EAST", 12), ("east", 10)}
     for row in result:
         week = row["origin_week"] + row["lead_weeks"]
         actual = [series[-1][week - 1] for series in SERIES if series[0] == row["org"]]
