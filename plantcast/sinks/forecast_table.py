@@ -25,7 +25,7 @@ class ForecastTable:
 
     def read(self) -> DataFrame:
         """All rows of all runs."""
-        return self.warehouse.read(self.name).select(PUBLISHED_COLUMNS)
+        return self.warehouse.read(self.name, split_by="start_week_date").select(PUBLISHED_COLUMNS)
 
     def load(self, forecasts: DataFrame, drop: bool = False) -> int:
         """Append rows, or with `drop` make them the table's only content. Returns how many were set aside."""
@@ -42,7 +42,8 @@ class ForecastTable:
         """Load one run, leaving out what an earlier attempt at the same run has loaded already."""
         rows = _as_text(run)
         if not drop and self.warehouse.exists(self.name):
-            rows = rows.join(self.read().where(F.col("run_date") == run_date), PUBLISHED_COLUMNS, "left_anti")
+            loaded = self.warehouse.read(self.name).where(F.col("run_date") == run_date)
+            rows = rows.join(loaded, PUBLISHED_COLUMNS, "left_anti")
         return self.load(rows, drop)
 
 

@@ -8,8 +8,8 @@ from plantcast.functions.text import normalized
 from plantcast.operators.cleaning import clean_records, demand_records
 from plantcast.schema import QUANTITY, SERIES_KEY, conform_records
 from plantcast.storage.folders import Folder
-from plantcast.storage.incremental import IncrementalTable
-from plantcast.storage.scratch import lookup_table
+from plantcast.storage.incremental import IncrementalTable, Note
+from plantcast.storage.scratch import lookup_table, materialize
 
 _WEEK = [*SERIES_KEY, "week_number", "start_week_date"]
 _TOTALS = [QUANTITY, "records", "base_qty"]
@@ -19,7 +19,7 @@ _SCHEMA = f"""
 """
 
 
-class WeeklyDemandTable:
+class WeeklyDemandTable(IncrementalTable):
     """The quantity and number of records per series and week, and `base_qty`, the part that the first load brought.
 
     Weeks are counted from fixed `anchors`, so an early record that arrives late cannot renumber the stored ones.
@@ -27,18 +27,14 @@ class WeeklyDemandTable:
     """
 
     def __init__(self, root: Folder, anchors: DataFrame) -> None:
-        self._table = IncrementalTable(root, _SCHEMA, month_number("start_week_date"))
+        super().__init__(root, _SCHEMA, month_number("start_week_date"))
         self._anchors = lookup_table(anchors.select("org", "anchor_ts"))
 
-    def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self._table.read()
-
     def counted(self, clean: DataFrame) -> DataFrame:
         """The clean records that belong in the table, with their anchor."""
         return clean.join(self._anchors, "org").where(F.col("collection_date") >= F.col("anchor_ts"))
 
-    def add(self, delivery: str, clean: DataFrame, is_base: bool = False) -> None:
+    def add(self, delivery: str, clean: DataFrame, is_base: bool = False, **notes: Note) -> None:
         """Count clean records that are new, rewriting only their months. A known delivery is passed over."""
         records = (
             self.counted(clean)
@@ -51,17 +47,24 @@ class WeeklyDemandTable:
                 }
             )
         )
-        self._table.merge(delivery, _sum_weeks(records), lambda stored, new: _sum_weeks(stored.unionByName(new)))
+        self.merge(delivery, _sum_weeks(records), lambda stored, new: _sum_weeks(stored.unionByName(new)), **notes)
+
 
+def merge_deliveries(records: DataFrame, table: WeeklyDemandTable, first_deliveries: int = 2) -> DataFrame:
+    """Merge the run periods that the table has not taken yet, one by one and older first, and return the table.
 
-def merge_deliveries(records: DataFrame, table: WeeklyDemandTable, deliveries: int = 2) -> DataFrame:
-    """Load all but the latest run periods as the table's base, then merge those periods one by one, older first."""
+    A new table first takes all but the latest `first_deliveries` periods at once, as its base.
+    """
     records, period = conform_records(records), F.col("run_period")
-    known = table.counted(demand_records(records)).select(period).dropna().distinct()
-    latest = sorted(value for (value,) in known.orderBy(period.desc()).take(deliveries))
-    table.add("base", clean_records(records.where(period.isNull() | ~period.isin(latest))), is_base=True)
-    for value in latest:
-        table.add(f"period-{value}", clean_records(records.where(period == value)))
+    periods = materialize(table.counted(demand_records(records)).select(period).dropna().distinct())
+    if not table.has("base"):
+        (first,) = periods.orderBy(period.desc()).limit(first_deliveries).agg(F.min(period)).first()
+        is_delivery = F.coalesce(period >= first, F.lit(False))
+        table.add("base", clean_records(records.where(~is_delivery)), is_base=True, first_delivery=first)
+    if (first := table.notes["first_delivery"]) is not None:
+        periods = periods.where(period >= first)
+    for (delivery,) in sorted(periods.collect()):
+        table.add(f"period-{delivery}", clean_records(records.where(period == delivery)))
     return table.read()
 
 

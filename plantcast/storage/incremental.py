@@ -16,6 +16,8 @@ COMPACT_AFTER = 64
 _COMPACTED = "(compacted)"
 _PARTITION = "partition"
 
+Note = str | int | None
+
 
 def hash_bucket(buckets: int, *key: str) -> Column:
     """A partitioning for tables whose changes have no locality in time."""
@@ -43,7 +45,7 @@ class IncrementalTable:
         self._state = json.loads(self._manifests.read_text(names[-1])) if names else empty
 
     @property
-    def notes(self) -> dict[str, str | None]:
+    def notes(self) -> dict[str, Note]:
         """Small facts that were saved together with the rows."""
         return self._state["notes"]
 
@@ -82,7 +84,7 @@ class IncrementalTable:
         self.replace(change, rows, partitions=())
 
     def merge(
-        self, change: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: str | None
+        self, change: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Note
     ) -> None:
         """Rewrite the partitions that `rows` touch as `combine(stored rows, rows)`. An empty table just takes them."""
         if not self.partitions():
@@ -96,9 +98,7 @@ class IncrementalTable:
         """Insert rows, or put them in the place of the stored rows with the same key."""
         self.merge(change, rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
 
-    def replace(
-        self, change: str, rows: DataFrame, partitions: Collection[int] | None = None, **notes: str | None
-    ) -> None:
+    def replace(self, change: str, rows: DataFrame, partitions: Collection[int] | None = None, **notes: Note) -> None:
         """Put rows in the place of some partitions, or of the whole table."""
         if self.has(change):
             return

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from numbers import Number
 from typing import Protocol
 
@@ -30,7 +31,7 @@ class Warehouse(Protocol):
         """Whether the table exists."""
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The whole table. Ranges of the integer column `split_by`, in any letter case, are read in parallel."""
+        """The whole table. Ranges of `split_by`, a column of few values such as the run, are read in parallel."""
 
     def load_text(self, rows: DataFrame, table: str, drop: bool = False) -> None:
         """Add rows of text to the table, which is created if it is absent or if `drop` removed it first."""
@@ -64,11 +65,12 @@ class JdbcWarehouse:
             return False
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        layout = self._scan(dbtable=_checked_name(table))
+        layout = self._scan(_checked_name(table))
         # Spark would pass timestamps through the JVM's time zone. As text they arrive as the database holds them.
         times = _timestamp_columns(layout)
         as_text = ", ".join(f"`{name}` string" for name in times)
-        rows = self._scan(dbtable=table, customSchema=as_text, **self._ranges(table, layout.columns, split_by))
+        column = next((name for name in layout.columns if split_by and name.lower() == split_by.lower()), None)
+        rows = self._scan(table, column and self._ranges(table, column), customSchema=as_text)
         return rows.withColumns({name: F.col(f"`{name}`").cast("timestamp_ntz") for name in times})
 
     def write(self, rows: DataFrame, table: str, **options: str) -> None:
@@ -92,8 +94,8 @@ class JdbcWarehouse:
         try:
             self.write(numbered, staging, createTableColumnTypes=_text_columns(all_columns(rows)))
             # A task that is lost after its commit runs again. Row ids tell its copies from rows that are truly equal.
-            (staged,) = self._scan(query=f"SELECT COUNT(*) AS staged FROM {staging}").first()
-            source = staging if staged == numbered.count() else f"(SELECT DISTINCT * FROM {staging}) staged"
+            has_copies = self._count(staging) > numbered.count()
+            source = f"(SELECT DISTINCT * FROM {staging}) staged" if has_copies else staging
             columns, present = self._quoted(rows.columns), self.exists(table)
             statements = [f"DROP TABLE {table}"] if present and drop else []
             if drop or not present:
@@ -104,21 +106,27 @@ class JdbcWarehouse:
             if self.exists(staging):
                 self.execute(f"DROP TABLE {staging}")
 
-    def _scan(self, **options: str | int) -> DataFrame:
-        settings = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": 10_000, **self.properties}
-        return self.spark.read.format("jdbc").options(**settings, **options).load()
+    def _scan(self, source: str, predicates: list[str] | None = None, **options: str) -> DataFrame:
+        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties, **options}
+        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
 
-    def _ranges(self, table: str, columns: list[str], split_by: str | None) -> dict[str, str | int]:
-        """Options for a parallel read. The outer ranges are open and the first takes nulls, so no row is missed."""
-        column = next((name for name in columns if split_by and name.lower() == split_by.lower()), None)
-        if column is None:
-            return {}
+    def _count(self, table: str) -> int:
+        return int(self._scan(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
+
+    def _ranges(self, table: str, column: str) -> list[str] | None:
+        """Conditions that cut a table into one part per connection, with about the same number of rows in each."""
         (quoted,) = self._quoted([column])
-        low, high = self._scan(query=f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}").first()
-        if not isinstance(low, Number):
-            return {}
-        bounds = {"lowerBound": int(low), "upperBound": int(high)}
-        return {"partitionColumn": column, "numPartitions": self.connections, **bounds}
+        # The database's own order is kept, since it is the one in which the conditions are compared.
+        grouped = f"SELECT {quoted}, COUNT(*) AS n FROM {table} WHERE {quoted} IS NOT NULL GROUP BY {quoted} ORDER BY 1"
+        share, before, edges = self._count(table) / self.connections, 0, []
+        for value, rows in self._scan(f"({grouped}) counts").toLocalIterator():
+            if before >= share * (len(edges) + 1) and re.fullmatch(r"[\w .:-]+", str(value)):
+                edges.append(value if isinstance(value, Number) else f"'{value}'")
+            before += rows
+        if not edges:
+            return None
+        inner = [f"{quoted} >= {low} AND {quoted} < {high}" for low, high in pairwise(edges)]
+        return [f"({quoted} < {edges[0]} OR {quoted} IS NULL)", *inner, f"{quoted} >= {edges[-1]}"]
 
     def _quoted(self, names: list[str]) -> list[str]:
         with self._transaction() as connection:

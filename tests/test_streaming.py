@@ -7,17 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from plantcast.models.bundle import ModelBundle
 from plantcast.plans import streams
 from plantcast.schema import PUBLISHED_COLUMNS, QUANTITY
 from plantcast.sinks.weekly_table import WeeklyDemandTable, merge_deliveries
 from plantcast.sources.bucket import stream_bucket
 from plantcast.sources.feed import MESSAGE_SCHEMA
+from plantcast.sources.tables import read_table
 from plantcast.storage.incremental import IncrementalTable
 from plantcast.streaming.demand import ItemMasterUpdates, WeeklyDemandUpdates
 from plantcast.streaming.ingestion import ExtractIngestion, FeedIngestion
 from plantcast.streaming.job import StreamJob
 from plantcast.streaming.overruns import OverrunAlerts
-from plantcast.streaming.series import EligibilityUpdates
+from plantcast.streaming.series import EligibilityUpdates, ForecastRefresh
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, orders, query, record, records_table, rows_of, table
 from tests.odd_rows import HEADER, payload
@@ -97,11 +99,13 @@ def test_a_late_record_updates_an_old_week_and_a_repeat_does_not(spark, folder,
     assert sorted(job.result().select("week_number", QUANTITY, "records").collect()) == [(1, 7.0, 2), (70, 1.0, 1)]
 
 
-def test_deliveries_that_are_offered_again_change_nothing(spark, folder, anchors):
+def test_each_delivery_counts_once_however_many_are_offered(spark, folder, anchors):
     records = records_table(spark, [record(run_period=period) for period in (None, 202404, 202405, 202406)])
     for _ in range(2):
         weeks = merge_deliveries(records, WeeklyDemandTable(folder, anchors))
         assert weeks.select(QUANTITY, "records", "base_qty").collect() == [(4.0, 4, 2.0)]
+    later = records_table(spark, [record(run_period=period) for period in (202407, 202408, 202409)])
+    assert column(merge_deliveries(records.union(later), WeeklyDemandTable(folder, anchors)), "records") == [7]
 
 
 def test_series_age_out_and_return_as_the_lookback_moves(spark, folder, run_with_a_stop):
@@ -116,6 +120,14 @@ def test_series_age_out_and_return_as_the_lookback_moves(spark, folder, run_with
     assert sorted(counts.collect()) == [("GROWING", 1, 10), ("LEAP", 10, 10)]
 
 
+def test_a_refreshed_forecast_moves_on_and_drops_the_weeks_that_have_begun(spark, folder, data_dir, run_with_a_stop):
+    history = records_table(spark, orders(10, "b", "2024-03-04", org="Y9"))
+    bundle = ModelBundle(read_table(spark, data_dir, "saved_models"))
+    batches = messages(spark, payload("2024-05-20T00:00:00")), messages(spark, payload("2024-05-27T00:00:00"))
+    job = run_with_a_stop(lambda: ForecastRefresh(folder, history, bundle), *batches)
+    assert column(job.result(), "week_number") == [14, 15, 16, 17]
+
+
 def test_an_older_record_marks_a_conflict_but_does_not_win(spark, folder, run_with_a_stop):
     first = [record("A", "2024-05-01", description="new"), record("B"), record("C", "2024-01-01")]
     second = [record("A", "2024-01-01", description="old"), record("C", "2024-05-01", description=None)]

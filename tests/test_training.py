@@ -67,7 +67,8 @@ def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(weeks,
 
 
 def test_saved_trees_predict_like_mllib_where_items_are_banded_and_categories_share_a_code(spark, folder, tmp_path):
-    series = [history(org, item, demand, category=str(demand[1] % 9)) for org, item, *_, demand in plant("EAST", 40, 20)]
+    many_items = plant("EAST", 40, 20)
+    series = [history(org, item, demand, category=str(demand[1] % 9)) for org, item, *_, demand in many_items]
     series.append(history("EAST", "NEVER ORDERED", [0.0] * 20))
     histories = table(spark, series, HISTORY_SCHEMA)
     weeks = training_weeks(histories, LEAK_FREE_FEATURES)
