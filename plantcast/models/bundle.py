@@ -28,14 +28,6 @@ def with_model_keys(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return rows.withColumn("pool", F.when(F.col("org").isNotNull(), "all"))
 
 
-def with_item_labels(series: DataFrame, item_bands: DataFrame | None) -> DataFrame:
-    """Add `item_label`, the value that trees test as `item_code`: the item's band if it has one, or else its code."""
-    if item_bands is None:
-        return series.withColumn("item_label", F.col("item_code"))
-    banded = series.join(item_bands, item_bands.drop("band").columns, "left")
-    return banded.withColumn("item_label", F.coalesce("band", "item_code")).drop("band")
-
-
 @dataclass(frozen=True)
 class ModelBundle:
     """Boosted-tree models with their scalers.
@@ -46,13 +38,13 @@ class ModelBundle:
             `threshold` in standardized units or a list of `categories`, and the positions `yes_node` and `no_node`.
         features: The settings of the features that the models were trained on.
         keys: The columns that say which model serves a row.
-        item_bands: For models with too many items to list in a node, the `band` that stands for each `item_code`.
+        categories: The `code` that each model had for each `feature` and `category` in training, if that is known.
     """
 
     table: DataFrame
     features: FeatureSettings = STANDARD_FEATURES
     keys: tuple[str, ...] = PER_PLANT
-    item_bands: DataFrame | None = None
+    categories: DataFrame | None = None
 
     def __post_init__(self) -> None:
         require_columns(self.table.columns, [*self.keys, *MODEL_COLUMNS])
@@ -66,9 +58,9 @@ class ModelBundle:
         saved = json.loads(version.read_text("settings.json"))
         settings = {name: tuple(value) if isinstance(value, list) else value for name, value in saved.items()}
         keys = settings.pop("keys")
-        models, bands = version / "models", version / "item_bands"
-        item_bands = folder.spark.read.parquet(bands.path) if bands.exists() else None
-        return cls(folder.spark.read.parquet(models.path), FeatureSettings(**settings), keys, item_bands)
+        models, codes = version / "models", version / "categories"
+        categories = folder.spark.read.parquet(codes.path) if codes.exists() else None
+        return cls(folder.spark.read.parquet(models.path), FeatureSettings(**settings), keys, categories)
 
     def save(self, folder: Folder) -> "ModelBundle":
         """Make this the folder's bundle, in place of the previous one, and return it as it reads back."""
@@ -77,8 +69,8 @@ class ModelBundle:
             settings = json.dumps({"keys": self.keys, **asdict(self.features)})
             Folder(folder.spark, path).create_text("settings.json", settings)
             self.table.write.parquet(f"{path}/models")
-            if self.item_bands is not None:
-                self.item_bands.write.parquet(f"{path}/item_bands")
+            if self.categories is not None:
+                self.categories.write.parquet(f"{path}/categories")
 
         VersionedFolder(folder).write(write)
         return self.load(folder)
@@ -94,12 +86,14 @@ class ModelBundle:
             kept = old.join(newer.table, list(self.keys), "left_anti")
             return kept if new is None else new.unionByName(kept, allowMissingColumns=True)
 
-        table, item_bands = update(self.table, newer.table), update(self.item_bands, newer.item_bands)
-        return replace(self, table=table, item_bands=item_bands)
+        table, categories = update(self.table, newer.table), update(self.categories, newer.categories)
+        return replace(self, table=table, categories=categories)
 
-    def labelled(self, series: DataFrame) -> DataFrame:
-        """The series with the keys of their models, and with the `item_label` by which these know their items."""
-        return with_item_labels(with_model_keys(series, self.keys), self.item_bands)
+    def tree_table(self) -> DataFrame:
+        """One row per model and tree, numbered from 1, for other systems to score or audit."""
+        trees = self.table.select(*self.keys, "base_score", F.size("trees").alias("count"), F.posexplode("trees.nodes"))
+        numbered = (F.col("pos") + 1).alias("tree_no"), F.col("count").alias("trees")
+        return trees.select(*self.keys, *numbered, "base_score", F.col("col").alias("nodes"))
 
     def report_missing(self, plants: DataFrame, target: Folder) -> DataFrame:
         """Store and log the plants that no model serves, and that therefore get no forecast."""

@@ -1,124 +1,77 @@
-"""Dictionaries that turn the categorical features into numbers."""
+"""Dictionaries that turn the categorical features into numbers. Every category has a code of its own."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.models.bundle import PER_PLANT
 from plantcast.models.scaling import plant_scalers, standardize, standardized_names
 from plantcast.operators.features import FeatureWeeks, training_weeks
 from plantcast.operators.ordering import GroupOrder
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import CATEGORICAL_FEATURES, HORIZON, STANDARD_FEATURES, FeatureSettings
-from plantcast.storage.scratch import lookup_table, materialize
+from plantcast.storage.scratch import broadcast_if_small, lookup_table, materialize
 
 # The categorical feature that changes from week to week. All others belong to a series as a whole.
 _WEEKLY = "is_live"
 
 
+def categorical_inputs(keys: Sequence[str]) -> tuple[str, ...]:
+    """The categorical features of the models with these keys. A model that spans plants also gets `org`."""
+    return CATEGORICAL_FEATURES if "org" in keys else (*CATEGORICAL_FEATURES, "org")
+
+
+def code_names(categorical: Sequence[str]) -> list[str]:
+    """The names of the features' encoded columns."""
+    return [f"code_{name}" for name in categorical]
+
+
 def category_codes(
-    histories: DataFrame, settings: FeatureSettings = STANDARD_FEATURES, horizon: int = HORIZON
+    histories: DataFrame,
+    settings: FeatureSettings = STANDARD_FEATURES,
+    horizon: int = HORIZON,
+    keys: Sequence[str] = PER_PLANT,
 ) -> DataFrame:
-    """Each plant's categories of each feature, numbered from 0 by code point, with their rows in the feature table.
+    """Each model's categories of each feature, numbered from 0 by code point, with their rows in the feature table.
 
     A series has the same categories in every week but for the one change of `is_live`, so its weeks are counted
     without being generated.
     """
-    weeks = F.col("last_week") + horizon
+    weeks, features = F.col("last_week") + horizon, categorical_inputs(keys)
     dormant = F.least(F.col("first_week") - 1 + settings.delay, weeks)
     phases = F.create_map(F.lit("0"), dormant, F.lit("1"), weeks - dormant)
-    spans = histories.select("*", F.explode(phases).alias("is_live", "weeks")).where(F.col("weeks") > 0)
-    counted = _total_by_category(spans, ["org"], CATEGORICAL_FEATURES, "weeks")
-    categories = GroupOrder(["org", "feature"], "category")
-    return categories.number(categories.split(counted), "place").select(
-        "org", "feature", "category", (F.col("place") - 1).alias("code"), F.col("total").alias("row_count")
-    )
+    spans = histories.select("*", F.explode(phases).alias(_WEEKLY, "weeks")).where(F.col("weeks") > 0)
+    values = F.explode(F.map_from_arrays(F.lit(list(features)), F.array(*features))).alias("feature", "category")
+    counted = spans.select(*keys, "weeks", values).groupBy(*keys, "feature", "category")
+    categories = GroupOrder([*keys, "feature"], "category")
+    numbered = categories.number(categories.split(counted.agg(F.sum("weeks").alias("row_count"))), "place")
+    return numbered.select(*keys, "feature", "category", (F.col("place") - 1).alias("code"), "row_count")
 
 
-def scaled_training_matrix(histories: DataFrame, settings: FeatureSettings = STANDARD_FEATURES) -> DataFrame:
-    """The training rows as numbers only: the target, `z_` columns and `code_` columns.
+def encoded_rows(weeks: FeatureWeeks, codes: DataFrame, keys: Sequence[str] = PER_PLANT) -> DataFrame:
+    """The rows of the weeks with a `code_` column for each categorical input, from the stored `category_codes`.
 
     Codes are joined to the one row of a series before it unfolds into its weeks.
     """
-    codes = materialize(category_codes(histories, settings))
-
-    def codes_of(feature: str) -> DataFrame:
+    series, codes = weeks.series, broadcast_if_small(codes)
+    for feature in categorical_inputs(keys):
         own = codes.where(F.col("feature") == feature)
-        return own.select("org", F.col("category").alias(feature), F.col("code").alias(f"code_{feature}"))
-
-    series = histories.join(codes_of("item_code"), SERIES_KEY)
-    for feature in ("cn_2", "uom"):
-        series = series.join(lookup_table(codes_of(feature)), ["org", feature])
-    rows = training_weeks(materialize(series), settings).rows()
-    live_codes = codes_of(_WEEKLY).withColumn(_WEEKLY, F.col(_WEEKLY).cast("int"))
-    per_plant = lookup_table(plant_scalers(rows, settings.numeric).join(live_codes, "org"))
-    return standardize(rows.join(per_plant, ["org", _WEEKLY]), settings.numeric).select(
-        *SERIES_KEY, "week_number", QUANTITY, *standardized_names(settings.numeric), *code_names(CATEGORICAL_FEATURES)
-    )
-
-
-def band_items(weeks: FeatureWeeks, keys: Sequence[str], limit: int) -> DataFrame:
-    """For the models with more than `limit` items, each item's `band`: its mean weekly demand, in steps of 9%.
-
-    A tree splits categories by ordering them by their mean target, so it would keep the items of a band together
-    anyway. Bands do this for every item of any catalogue. They are in lower case, which no item code is.
-    """
-    catalogues = weeks.series.groupBy(*keys).agg(F.count_distinct("item_code").alias("items"))
-    crowded = lookup_table(catalogues.where(F.col("items") > limit))
-    level = F.floor(8 * F.log2(F.avg(QUANTITY)))
-    return (
-        weeks.for_series(weeks.series.join(crowded, list(keys), "left_semi"))
-        .rows()
-        .groupBy(*keys, "item_code")
-        .agg(F.concat_ws(" ", F.lit("band"), level).alias("band"))
-    )
+        own = own.select(*keys, F.col("category").alias(feature), F.col("code").alias(f"code_{feature}"))
+        if feature == _WEEKLY:
+            series = series.join(own.where(F.col(_WEEKLY) == "1").drop(_WEEKLY), list(keys), "left")
+        else:
+            series = series.join(own, [*keys, feature])
+    # Wherever there is a '0', it sorts first.
+    live_code = F.when(F.col(_WEEKLY) == 1, F.col(f"code_{_WEEKLY}")).otherwise(0)
+    return weeks.for_series(series).rows().withColumn(f"code_{_WEEKLY}", live_code)
 
 
-def leading_categories(rows: DataFrame, keys: Sequence[str], categorical: Sequence[str], limit: int) -> DataFrame:
-    """Per model: `categories`, a map from each feature to its up to `limit` values with the most demand, sorted.
-
-    `arity` maps each feature to its number of codes, counting one more if further values have to share a code.
-    """
-    combinations = rows.groupBy(*keys, *categorical).agg(F.sum(QUANTITY).alias("demand"))
-    by_demand = Window.partitionBy(*keys, "feature").orderBy(F.desc("total"), "category")
-    listed = F.sort_array(F.collect_list(F.when(F.col("place") <= limit, F.col("category"))))
-    return (
-        _total_by_category(combinations, keys, categorical, "demand")
-        .withColumn("place", F.row_number().over(by_demand))
-        .where(F.col("place") <= limit + 1)
-        .groupBy(*keys, "feature")
-        .agg(listed.alias("categories"), F.max("place").alias("arity"))
-        .groupBy(*keys)
-        .agg(_by_feature("categories"), _by_feature("arity"))
-    )
-
-
-def code_names(categorical: Sequence[str]) -> list[str]:
-    """The names of the features' encoded columns."""
-    return [f"code_{name}" for name in categorical]
-
-
-def encoded_rows(weeks: FeatureWeeks, categorical: Sequence[str]) -> DataFrame:
-    """The rows of series that carry `categories`, encoded: a value's index in its list, or else the list's length."""
-    formula = "double(pmod(array_position({listed}, string({name})) - 1, size({listed}) + 1))"
-    per_series = {
-        f"code_{name}": F.expr(formula.format(name=name, listed=f"categories['{name}']"))
-        for name in categorical
-        if name != _WEEKLY
-    }
-    series = weeks.series.withColumns(per_series).withColumn("categories", F.col("categories")[_WEEKLY])
-    weekly_code = F.expr(formula.format(name=_WEEKLY, listed="categories"))
-    return weeks.for_series(series).rows().withColumn(f"code_{_WEEKLY}", weekly_code).drop("categories")
-
-
-def _by_feature(name: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("feature", name))).alias(name)
-
-
-def _total_by_category(rows: DataFrame, keys: Sequence[str], categorical: Sequence[str], amount: str) -> DataFrame:
-    values = F.map_from_arrays(F.lit(list(categorical)), F.array(*(F.col(name).cast("string") for name in categorical)))
-    return (
-        rows.select(*keys, amount, F.explode(values).alias("feature", "category"))
-        .groupBy(*keys, "feature", "category")
-        .agg(F.sum(amount).alias("total"))
+def scaled_training_matrix(histories: DataFrame, settings: FeatureSettings = STANDARD_FEATURES) -> DataFrame:
+    """The rows that the models train on, as numbers only: the target, `z_` columns and `code_` columns."""
+    weeks = training_weeks(histories, settings)
+    rows = encoded_rows(weeks, materialize(category_codes(histories, settings)))
+    scalers = lookup_table(plant_scalers(weeks.rows(), settings.numeric))
+    return standardize(rows.join(scalers, "org"), settings.numeric).select(
+        *SERIES_KEY, "week_number", QUANTITY, *standardized_names(settings.numeric), *code_names(CATEGORICAL_FEATURES)
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 import plantcast
 from plantcast.models.bundle import MODEL_COLUMNS, ModelBundle
+from plantcast.models.trees import Ensemble
 from plantcast.storage.scratch import lookup_table, materialize
 
 # Tasks carry their own code, so executors need not have the package installed.
@@ -23,7 +24,7 @@ _MODEL_BYTES = """
     aggregate(flatten(trees.nodes), 0L, (total, node) -> total + 64 + octet_length(concat_ws('....', node.categories)))
 """
 
-ModelTask = Callable[[dict, pa.Table], pa.Array]
+ModelTask = Callable[[Ensemble, pa.Table], pa.Array]
 
 
 def apply_models(
@@ -39,7 +40,7 @@ def apply_models(
     schema = StructType([*(rows.schema[name] for name in keep), result])
 
     def run(model: pa.Table, batch: pa.Table) -> pa.Table:
-        return batch.select(keep).append_column(result.name, task(model.to_pylist()[0], batch))
+        return batch.select(keep).append_column(result.name, task(Ensemble(model), batch))
 
     (size,) = models.agg(F.sum(F.expr(_MODEL_BYTES))).first()
     strategy = _by_broadcast if (size or 0) <= MAX_BROADCAST_BYTES else _by_shuffle

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantcast.functions.numbers import error_measures, root_mean_square
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.forecasting import forecast
-from plantcast.models.training import TrainingSet, train_models
+from plantcast.models.training import TrainingSet, fit_together, train_models
 from plantcast.operators.features import training_weeks
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import FEATURE_SETS, HORIZON, LEAK_FREE_FEATURES, BoostingSettings, FeatureSettings
@@ -67,11 +67,12 @@ def holdout_accuracy(
 ) -> DataFrame:
     """Train without each plant's last weeks and forecast them. Every row also carries its plant's RMSE and MAE."""
     earlier = rewind(histories, [HORIZON], MIN_TRAINING_WEEKS)
+    training_sets = [TrainingSet.build(training_weeks(earlier, feature_sets[name]), work / name) for name in feature_sets]
     outcomes = [
-        replay(earlier, train_models(earlier, work / name, features, boosting)).select(
+        replay(earlier, bundle).select(
             F.lit(name).alias("feature_set"), *SERIES_KEY, "week_number", "actual_qty", "forecast_qty"
         )
-        for name, features in feature_sets.items()
+        for name, bundle in zip(feature_sets, fit_together([(rows, boosting) for rows in training_sets]))
     ]
     cases = materialize(reduce(DataFrame.unionByName, outcomes))
     errors = lookup_table(cases.groupBy("feature_set", "org").agg(*error_measures("forecast_qty", "actual_qty")))
@@ -95,8 +96,8 @@ def tune(
     """
     earlier = rewind(histories, [HORIZON], MIN_TRAINING_WEEKS)
     training_set = TrainingSet.build(training_weeks(earlier, features), work)
-    numbered = dict(enumerate(candidates, start=1))
-    tables = [training_set.fit(setting).table.withColumn("setting", F.lit(no)) for no, setting in numbered.items()]
+    numbered = dict(enumerate(fit_together([(training_set, candidate) for candidate in candidates]), start=1))
+    tables = [fitted.table.withColumn("setting", F.lit(number)) for number, fitted in numbered.items()]
     bundle = ModelBundle(reduce(DataFrame.unionByName, tables), features, ("org", "setting"))
 
     def value_of(name: str) -> Column:

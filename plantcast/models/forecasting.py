@@ -14,9 +14,9 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField
 
 from plantcast.functions.dates import week_start_date
 from plantcast.functions.numbers import NOISE, denoise
-from plantcast.models.bundle import ModelBundle
+from plantcast.models.bundle import ModelBundle, with_model_keys
 from plantcast.models.dispatch import ModelTask, apply_models
-from plantcast.models.scoring import Inputs, attribute, predict
+from plantcast.models.trees import Ensemble, Inputs
 from plantcast.operators.features import PANEL_ITEMS
 from plantcast.operators.ordering import BLOCK, GroupOrder
 from plantcast.schema import QUANTITY, SERIES_KEY
@@ -31,7 +31,7 @@ def forecast(histories: DataFrame, bundle: ModelBundle, horizon: int = HORIZON)
     """
     settings = bundle.features
 
-    def task(model: dict, rows: pa.Table) -> pa.Array:
+    def task(model: Ensemble, rows: pa.Table) -> pa.Array:
         steps = _feedback_steps(model, rows, settings, horizon)
         return _list_per_row(rows, [quantities for _, quantities in steps])
 
@@ -48,8 +48,8 @@ def explain_forecast(histories: DataFrame, bundle: ModelBundle, horizon: int = H
     settings = bundle.features
     parts = ["base", *settings.numeric, "org", *CATEGORICAL_FEATURES]
 
-    def task(model: dict, rows: pa.Table) -> pa.Array:
-        weeks = (attribute(model, inputs) for inputs, _ in _feedback_steps(model, rows, settings, horizon))
+    def task(model: Ensemble, rows: pa.Table) -> pa.Array:
+        weeks = (model.attribute(inputs) for inputs, _ in _feedback_steps(model, rows, settings, horizon))
         return _list_per_row(rows, [shares[name] for shares in weeks for name in parts])
 
     shares = _run_per_series(histories, bundle, horizon, task).where(~F.isnan("value"))
@@ -65,8 +65,8 @@ def _run_per_series(histories: DataFrame, bundle: ModelBundle, horizon: int, tas
     """Run a task that gives each series a list of numbers, and unfold the lists into `slot` and `value`."""
     if horizon < 1:
         raise ValueError(f"horizon must be positive, not {horizon}")
-    histories = bundle.labelled(histories)
-    keep = [name for name in histories.columns if name not in ("demand", "first_week", "item_label")]
+    histories = with_model_keys(histories, bundle.keys)
+    keep = [name for name in histories.columns if name not in ("demand", "first_week")]
     rows = _with_chains(histories, bundle, horizon).select(*keep, "chain")
     results = apply_models(rows, bundle, task, keep, StructField("values", ArrayType(DoubleType())))
     return results.select(*keep, F.posexplode("values").alias("slot", "value"))
@@ -81,7 +81,7 @@ def _with_chains(histories: DataFrame, bundle: ModelBundle, horizon: int) -> Dat
     settings, lookback = bundle.features, bundle.features.lookback
     recent = F.slice(F.concat(F.array_repeat(F.lit(0.0), lookback), "demand"), -lookback, lookback)
     live = (F.col("first_week") <= F.col("last_week")).alias("live")
-    link = F.struct("item_code", "item_label", "org", "uom", "cn_2", "last_week", live, recent.alias("recent"))
+    link = F.struct("item_code", "org", "uom", "cn_2", "last_week", live, recent.alias("recent"))
     alone = histories.withColumn("chain", F.array(link))
     if not settings.carry_warmup:
         return alone
@@ -102,13 +102,13 @@ def _with_chains(histories: DataFrame, bundle: ModelBundle, horizon: int) -> Dat
 
 
 def _feedback_steps(
-    model: dict, rows: pa.Table, settings: FeatureSettings, horizon: int
+    model: Ensemble, rows: pa.Table, settings: FeatureSettings, horizon: int
 ) -> Iterator[tuple[Inputs, np.ndarray]]:
     """For each week of the horizon, the inputs and clipped predictions of every link of the rows' chains."""
     chains = rows["chain"].combine_chunks()
     links, lookback = chains.flatten(), settings.lookback
     last_week, live = links.field("last_week").to_numpy(), links.field("live").to_numpy(zero_copy_only=False)
-    categories = {name: links.field(name) for name in ("org", "uom", "cn_2")} | {"item_code": links.field("item_label")}
+    categories = {name: links.field(name) for name in ("org", "item_code", "uom", "cn_2")}
     observed = links.field("recent").flatten().to_numpy().reshape(-1, lookback).T
     panel = np.vstack([observed, np.zeros((horizon, len(links)))])
     has_predecessor = np.diff(chains.value_parent_indices().to_numpy(), prepend=-1) == 0
@@ -120,7 +120,7 @@ def _feedback_steps(
         }
         inputs = _latest_features(panel[: now + 1], last_week + now - lookback + 1, carried, settings)
         inputs |= categories | {"is_live": pa.array(["0", "1"]).take(live.astype(int))}
-        panel[now] = np.maximum(predict(model, inputs), 0.0)
+        panel[now] = np.maximum(model.predict(inputs), 0.0)
         live = live | (panel[now] != 0)
         yield inputs, panel[now]
 

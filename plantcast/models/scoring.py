@@ -1,81 +1,28 @@
 """Predictions of saved models for rows of features."""
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from plantcast.models.bundle import ModelBundle
+from plantcast.models.bundle import ModelBundle, with_model_keys
 from plantcast.models.dispatch import apply_models
+from plantcast.models.trees import Ensemble
 from plantcast.operators.features import FeatureWeeks
 from plantcast.schema import QUANTITY, SERIES_KEY
 from plantcast.settings import CATEGORICAL_FEATURES
 
-# A batch of model inputs by feature name: unscaled NumPy numbers, or Arrow text for categories.
-Inputs = dict[str, np.ndarray | pa.Array]
-
 
 def score(weeks: FeatureWeeks, bundle: ModelBundle) -> DataFrame:
     """Each week's series, number and quantity with its unclipped `prediction`. Series without a model drop out."""
-    numeric = bundle.features.numeric
-    categorical = {name: name for name in ("org", *CATEGORICAL_FEATURES)} | {"item_code": "item_label"}
+    numeric, categorical = bundle.features.numeric, ["org", *CATEGORICAL_FEATURES]
     keep = list(dict.fromkeys([*bundle.keys, *SERIES_KEY, "week_number", QUANTITY]))
 
-    def task(model: dict, rows: pa.Table) -> pa.Array:
+    def task(model: Ensemble, rows: pa.Table) -> pa.Array:
         inputs = {name: rows[name].to_numpy() for name in numeric}
-        inputs |= {name: rows[column].combine_chunks() for name, column in categorical.items()}
-        return pa.array(predict(model, inputs))
+        return pa.array(model.predict(inputs | {name: rows[name].combine_chunks() for name in categorical}))
 
-    rows = weeks.for_series(bundle.labelled(weeks.series)).rows().withColumn("is_live", F.col("is_live").cast("string"))
-    rows = rows.select(list(dict.fromkeys([*keep, *numeric, *categorical.values()])))
+    rows = weeks.for_series(with_model_keys(weeks.series, bundle.keys)).rows()
+    rows = rows.withColumn("is_live", F.col("is_live").cast("string"))
+    rows = rows.select(list(dict.fromkeys([*keep, *numeric, *categorical])))
     return apply_models(rows, bundle, task, keep, StructField("prediction", DoubleType()))
-
-
-def predict(model: dict, inputs: Inputs) -> np.ndarray:
-    """The base score plus the values of the leaves that each row reaches."""
-    total = np.full(len(inputs["week_number"]), model["base_score"])
-    for _, node, rows in _visits(model, inputs):
-        if node["feature"] is None:
-            total[rows] += node["value"]
-    return total
-
-
-def attribute(model: dict, inputs: Inputs) -> dict[str, np.ndarray]:
-    """Each prediction split into 'base' and one share per feature, which is NaN where no tree tested the feature.
-
-    A step from a node to its child credits the change in value to the feature that the node tests.
-    """
-    size = len(inputs["week_number"])
-    credits = {name: np.zeros(size) for name in inputs}
-    tested = {name: np.zeros(size, bool) for name in inputs}
-    for parent, node, rows in _visits(model, inputs):
-        if parent is not None:
-            credits[parent["feature"]][rows] += node["value"] - parent["value"]
-            tested[parent["feature"]][rows] = True
-    base = model["base_score"] + sum(tree["nodes"][0]["value"] for tree in model["trees"])
-    return {"base": np.full(size, base)} | {name: np.where(tested[name], credits[name], np.nan) for name in inputs}
-
-
-def _visits(model: dict, inputs: Inputs) -> Iterator[tuple[dict | None, dict, np.ndarray]]:
-    """Every node that some rows reach, with its parent and the positions of those rows."""
-    values = inputs | {s["feature"]: (inputs[s["feature"]] - s["mean"]) / s["scale"] for s in model["scaler"]}
-    all_rows = np.arange(len(inputs["week_number"]))
-    for tree in model["trees"]:
-        nodes = tree["nodes"]
-        pending = [(None, nodes[0], all_rows)]
-        while pending:
-            parent, node, rows = pending.pop()
-            yield parent, node, rows
-            if node["feature"] is None:
-                continue
-            if node["threshold"] is not None:
-                yes = values[node["feature"]][rows] < node["threshold"]
-            else:
-                listed = pa.array(node["categories"], pa.string())
-                yes = pc.is_in(values[node["feature"]].take(rows), listed).to_numpy(zero_copy_only=False)
-            branches = [(node["yes_node"], rows[yes]), (node["no_node"], rows[~yes])]
-            pending += [(node, nodes[child], reached) for child, reached in branches if len(reached)]

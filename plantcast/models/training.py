@@ -6,7 +6,9 @@ beside it. Every step leaves its result in a work folder, and a restart on the s
 """
 
 import hashlib
+import logging
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -17,56 +19,49 @@ from pyspark.sql import functions as F
 
 from plantcast.functions.numbers import denoise, error_measures
 from plantcast.models.boosting import estimator, read_ensembles
-from plantcast.models.bundle import PER_PLANT, ModelBundle, with_item_labels, with_model_keys
-from plantcast.models.categories import band_items, code_names, encoded_rows, leading_categories
+from plantcast.models.bundle import PER_PLANT, ModelBundle, with_model_keys
+from plantcast.models.categories import categorical_inputs, category_codes, code_names, encoded_rows
 from plantcast.models.scaling import fit_scaler, standardize, standardized_names
 from plantcast.models.scoring import score
 from plantcast.operators.features import FeatureWeeks, training_weeks
 from plantcast.schema import QUANTITY
-from plantcast.settings import CATEGORICAL_FEATURES, HORIZON, STANDARD_FEATURES, BoostingSettings, FeatureSettings
+from plantcast.settings import HORIZON, STANDARD_FEATURES, BoostingSettings, FeatureSettings
 from plantcast.storage.folders import Folder
 from plantcast.storage.scratch import broadcast_if_small, enable_checkpoints, materialize
 from plantcast.storage.versions import VersionedFolder
 
-# How many values of a categorical feature a model tells apart, which keeps histograms and trees the same size however
-# large the catalogue grows. More items are grouped into bands; of another feature, the rarest values share one code.
-MAX_CATEGORIES = 255
+logger = logging.getLogger(__name__)
+
 ROWS_PER_TASK = 50_000
-CONCURRENT_FITS = 16
+CONCURRENT_FITS_SETTING = "spark.plantcast.concurrentFits"
+CONCURRENT_FITS = 32
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TrainingSet:
     """Stored training rows, on which models can be fitted with any number of settings.
 
     Attributes:
-        profiles: One row per model: its keys, `model_id`, scaler, categories and a description of its rows.
+        profiles: One row per model: its keys, `model_id`, scaler, numbers of codes and a description of its rows.
+        categories: The code of every category of every model.
         matrix: The scaled and encoded rows, in one subfolder per `model_id`.
-        item_bands: The band of every item, for the models that have too many items to tell apart.
     """
 
     work: Folder
     features: FeatureSettings
     keys: tuple[str, ...]
-    categorical: tuple[str, ...]
     profiles: DataFrame
+    categories: DataFrame
     matrix: Folder
-    item_bands: DataFrame | None
 
     @classmethod
-    def build(
-        cls, weeks: FeatureWeeks, work: Folder, keys: tuple[str, ...] = PER_PLANT, max_categories: int = MAX_CATEGORIES
-    ) -> "TrainingSet":
-        """Prepare one model per value of `keys`. A model that spans plants gets `org` as a further input."""
-        categorical = CATEGORICAL_FEATURES if "org" in keys else (*CATEGORICAL_FEATURES, "org")
+    def build(cls, weeks: FeatureWeeks, work: Folder, keys: tuple[str, ...] = PER_PLANT) -> "TrainingSet":
+        """Prepare one model per value of `keys`."""
         weeks, features = weeks.for_series(with_model_keys(weeks.series, keys)), weeks.settings
-        bands = VersionedFolder(work / "item_bands").resume(lambda: band_items(weeks, keys, max_categories))
-        bands = None if bands.isEmpty() else bands
-        weeks = weeks.for_series(with_item_labels(weeks.series, bands).withColumn("item_code", F.col("item_label")))
+        codes = VersionedFolder(work / "categories").resume(lambda: category_codes(weeks.series, features, keys=keys))
 
         def describe() -> DataFrame:
-            rows = weeks.rows()
-            described = rows.groupBy(*keys).agg(
+            described = weeks.rows().groupBy(*keys).agg(
                 F.min("anchor_ts").alias("anchor_ts"),
                 fit_scaler(features.numeric).alias("scaler"),
                 F.min("week_number").alias("first_train_week"),
@@ -75,51 +70,44 @@ class TrainingSet:
                 F.avg(QUANTITY).alias("target_mean"),
                 denoise(F.stddev_pop(QUANTITY)).alias("target_std"),
             )
-            described = described.join(leading_categories(rows, keys, categorical, max_categories), list(keys))
+            counts = (F.count_if(F.col("feature") == name).alias(name) for name in categorical_inputs(keys))
+            described = described.join(codes.groupBy(*keys).agg(F.struct(*counts).alias("arity")), list(keys))
             return described.withColumn("model_id", F.md5(F.to_json(F.struct(*keys))))
 
         profiles = broadcast_if_small(VersionedFolder(work / "profiles").resume(describe))
 
         def write_matrix(path: str) -> None:
-            series = weeks.series.join(profiles.select(*keys, "model_id", "categories"), list(keys))
-            rows = encoded_rows(weeks.for_series(series), categorical)
-            rows = standardize(rows.join(profiles.select(*keys, "scaler"), list(keys)), features.numeric)
-            numbers = rows.select("model_id", QUANTITY, *standardized_names(features.numeric), *code_names(categorical))
+            rows = encoded_rows(weeks, codes, keys).join(profiles.select(*keys, "model_id", "scaler"), list(keys))
+            inputs = [*standardized_names(features.numeric), *code_names(categorical_inputs(keys))]
+            numbers = standardize(rows, features.numeric).select("model_id", QUANTITY, *inputs)
             numbers.write.partitionBy("model_id").parquet(path)
 
         matrices = VersionedFolder(work / "matrix")
-        matrix = matrices.current() or matrices.write(write_matrix)
-        return cls(work, features, keys, categorical, profiles, matrix, bands)
+        return cls(work, features, keys, profiles, codes, matrices.current() or matrices.write(write_matrix))
 
     def fit(self, boosting: BoostingSettings) -> ModelBundle:
-        """Fit every model that has not been fitted with these settings yet, the largest first."""
-        spark = self.work.spark
-        enable_checkpoints(spark)
-        models = sorted(self.profiles.select("train_rows", "model_id", "arity").collect(), reverse=True)
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            fits = [pool.submit(inheritable_thread_target(spark)(self._fit_once), model, boosting) for model in models]
-        inputs = [*self.features.numeric, *self.categorical]
-        trees = read_ensembles([fit.result() for fit in fits], self.profiles, inputs, boosting)
-        table = trees.join(self.profiles, "model_id").withColumns(
-            {"trained_at": F.localtimestamp(), "base_score": F.col("target_mean")}
-        )
-        leading = [*self.keys, "trained_at", "anchor_ts", "base_score", "scaler", "trees"]
-        rest = [name for name in table.columns if name not in (*leading, "model_id", "arity")]
-        return ModelBundle(materialize(table.select(*leading, *rest)), self.features, self.keys, self.item_bands)
+        """Fit every model that has not been fitted with these settings yet."""
+        return fit_together([(self, boosting)])[0]
 
     def vectors(self, model: Row) -> DataFrame:
-        """The rows of one model as MLlib takes them, with the categorical inputs marked as unordered."""
-        numeric = standardized_names(self.features.numeric)
-        inputs = [*numeric, *code_names(self.categorical)]
-        nominal = enumerate(self.categorical, start=len(numeric))
+        """The rows of one model as MLlib takes them, with the categorical inputs marked as unordered.
+
+        MLlib samples rows by position to choose its thresholds, so they come in an order that their values fix.
+        """
+        numeric, categorical = standardized_names(self.features.numeric), categorical_inputs(self.keys)
+        codes, arities = code_names(categorical), [0] * len(numeric) + [model.arity[name] for name in categorical]
+        # MLlib wants no more codes than rows. Only a model of one row can have more, and it has nothing to split.
+        nominal = {index: arity for index, arity in enumerate(arities) if 0 < arity <= model.train_rows}
         attributes = {
-            "numeric": [{"idx": index} for index in range(len(numeric))],
-            "nominal": [{"idx": index, "num_vals": model.arity[name]} for index, name in nominal],
+            "numeric": [{"idx": index} for index in range(len(arities)) if index not in nominal],
+            "nominal": [{"idx": index, "num_vals": arity} for index, arity in nominal.items()],
         }
-        schema = ", ".join(f"{name} double" for name in [*inputs, QUANTITY])
+        schema = ", ".join([*(f"{name} double" for name in [QUANTITY, *numeric]), *(f"{name} long" for name in codes)])
         rows = self.work.spark.read.schema(schema).parquet((self.matrix / f"model_id={model.model_id}").path)
-        vector = array_to_vector(F.expr(f"array({', '.join(inputs)})"))
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(inputs)}}
+        tasks, order = math.ceil(model.train_rows / ROWS_PER_TASK), ["code_item_code", "z_week_number", *codes]
+        rows = (rows.repartition(tasks, *codes) if tasks > 1 else rows.coalesce(1)).sortWithinPartitions(order)
+        vector = array_to_vector(F.expr(f"array({', '.join([*numeric, *codes])})"))
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(arities)}}
         return rows.select(vector.alias("features", metadata=metadata), QUANTITY)
 
     def _fit_once(self, model: Row, boosting: BoostingSettings) -> Folder:
@@ -127,8 +115,33 @@ class TrainingSet:
         saved = VersionedFolder(self.work / "fits" / setting / model.model_id)
         if finished := saved.current():
             return finished
-        rows = self.vectors(model).coalesce(math.ceil(model.train_rows / ROWS_PER_TASK))
-        return saved.write(estimator(boosting, model.train_rows, max(model.arity.values())).fit(rows).save)
+        name = "/".join(str(model[key]) for key in self.keys)
+        logger.info("fitting %d trees on the %d rows of %s", boosting.trees, model.train_rows, name)
+        return saved.write(estimator(boosting, max(model.arity)).fit(self.vectors(model)).save)
+
+    def _bundle(self, fits: list[Folder], boosting: BoostingSettings) -> ModelBundle:
+        inputs = [*self.features.numeric, *categorical_inputs(self.keys)]
+        codes = self.categories.join(self.profiles.select(*self.keys, "model_id"), list(self.keys))
+        settings = F.struct(*(F.lit(value).alias(name) for name, value in vars(boosting).items()))
+        added = {"trained_at": F.localtimestamp(), "base_score": F.col("target_mean"), "boosting": settings}
+        trees = read_ensembles(fits, self.profiles, codes, inputs, boosting)
+        table = trees.join(self.profiles, "model_id").withColumns(added)
+        leading = [*self.keys, "trained_at", "anchor_ts", "base_score", "scaler", "trees"]
+        rest = [name for name in table.columns if name not in (*leading, "model_id")]
+        return ModelBundle(materialize(table.select(*leading, *rest)), self.features, self.keys, self.categories)
+
+
+def fit_together(requests: Sequence[tuple[TrainingSet, BoostingSettings]]) -> list[ModelBundle]:
+    """A bundle for each training set and its settings. All unfinished fits share one pool, the largest first."""
+    spark = requests[0][0].work.spark
+    enable_checkpoints(spark)
+    models = {rows: rows.profiles.drop("scaler", "anchor_ts").collect() for rows in {rows for rows, _ in requests}}
+    pending = {request: [] for request in requests}
+    queue = [(model, rows, boosting) for rows, boosting in pending for model in models[rows]]
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_FITS)))) as pool:
+        for model, rows, boosting in sorted(queue, key=lambda fit: -fit[0].train_rows):
+            pending[rows, boosting].append(pool.submit(inheritable_thread_target(spark)(rows._fit_once), model, boosting))
+    return [rows._bundle([fit.result() for fit in pending[rows, boosting]], boosting) for rows, boosting in requests]
 
 
 def train_models(

@@ -79,19 +79,22 @@ FEATURE_SETS = {"standard": STANDARD_FEATURES, "leak_free": LEAK_FREE_FEATURES}
 
 # Weeks that are forecast unless the caller asks for another horizon.
 HORIZON = 4
+# Trees per model unless the caller asks for another number.
+TREES = 1000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted regression trees with squared error."""
+    """Gradient-boosted regression trees with squared error. Raise `min_leaf_rows` to make single spikes count less."""
 
-    trees: int = 1000
+    trees: int = TREES
     max_depth: int = 6
     learning_rate: float = 0.1
     seed: int = 43
+    min_leaf_rows: int = 1
 
     def __post_init__(self) -> None:
-        _require_positive(trees=self.trees, max_depth=self.max_depth, learning_rate=self.learning_rate)
+        _require_positive(**{name: value for name, value in vars(self).items() if name != "seed"})
 
 
 @dataclass(frozen=True)

@@ -66,21 +66,21 @@ def test_report_describes_each_plants_own_rows_and_the_fit_beats_the_mean(weeks,
         assert row["train_mae"] <= row["train_rmse"] <= row["target_std"] / 2
 
 
-def test_saved_trees_predict_like_mllib_where_items_are_banded_and_categories_share_a_code(spark, folder, tmp_path):
-    many_items = plant("EAST", 40, 20)
+def test_saved_trees_list_real_item_codes_of_a_large_catalogue_and_predict_like_mllib(spark, folder, tmp_path):
+    many_items = plant("EAST", 330, 20)
     series = [history(org, item, demand, category=str(demand[1] % 9)) for org, item, *_, demand in many_items]
     series.append(history("EAST", "NEVER ORDERED", [0.0] * 20))
     histories = table(spark, series, HISTORY_SCHEMA)
     weeks = training_weeks(histories, LEAK_FREE_FEATURES)
-    training_set = TrainingSet.build(weeks, folder, max_categories=7)
+    training_set = TrainingSet.build(weeks, folder)
     bundle = training_set.fit(BoostingSettings(trees=4)).save(folder / "models")
     (model,) = rows_of(bundle.table)
-    assert {"item_code", "cn_2"} <= {node["feature"] for tree in model["trees"] for node in tree["nodes"]}
-
-    bands = {row["item_code"]: row["band"] for row in rows_of(bundle.item_bands)}
-    means = [{"band": bands[item], "mean": fmean(demand)} for _, item, *_, demand in series]
-    for band in brute_force.grouped(means, "band").values():
-        assert max(row["mean"] for row in band) <= 1.1 * min(row["mean"] for row in band)
+    items = sorted(item for _, item, *_ in series)
+    assert column(bundle.categories.where("feature = 'item_code'"), "category", "code") == items
+    splits = [node for tree in model["trees"] for node in tree["nodes"] if node["feature"] == "item_code"]
+    listed = {item for node in splits for item in node["categories"]}
+    assert len(listed) > 300 and listed <= set(items)
+    assert model["boosting"] == vars(BoostingSettings(trees=4))
 
     (saved,) = tmp_path.glob("fits/*/*/version-*")
     original = GBTRegressionModel.load(str(saved)).transform(training_set.vectors(training_set.profiles.first()))
@@ -146,8 +146,8 @@ def test_importances_are_shares_and_zero_for_constant_features(weeks, bundle):
 def test_one_pooled_model_serves_every_plant(histories, folder):
     train_models(histories, folder, LEAK_FREE_FEATURES, FEW_TREES, POOLED).save(folder / "models")
     pooled = ModelBundle.load(folder / "models")
-    (model,) = rows_of(pooled.table)
-    assert dict(model["categories"])["org"] == ["EAST", "ONE/ROW", "east"]
+    assert pooled.table.count() == 1
+    assert column(pooled.categories.where("feature = 'org'"), "category", "code") == ["EAST", "ONE/ROW", "east"]
     forecasts = column(forecast(histories, pooled), QUANTITY)
     assert len(forecasts) == 4 * len(SERIES)
     assert sum(forecasts) == pytest.approx(sum(sum(series[-1][-4:]) for series in SERIES), rel=0.2)
