@@ -1,108 +1,79 @@
-"""CSV exports in a bucket or folder tree.
+"""CSV exports in a bucket or folder tree, whatever their names and sizes."""
 
-As everywhere in Spark, files and folders whose names start with an underscore or a dot count as hidden.
-"""
-
-import re
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.schema import QUANTITY, RECORD_TYPES
 from plantcast.sources.extracts import EXPORT_PREFIX, EXPORT_SUFFIX, Extracts, inspect_files
 from plantcast.sources.inference import read_with_inferred_types
 from plantcast.sources.large_files import inspect_lines
-from plantcast.storage.folders import Folder, empty_table
+from plantcast.sources.objects import fetch_parts, list_objects
+from plantcast.storage.folders import Folder
 from plantcast.storage.scratch import materialize
 from plantcast.storage.versions import VersionedFolder
 
 OBJECT_SCHEMA = "object_name string, modified_at timestamp_ntz, content string"
 
-# A larger file is never held whole, but read and inspected by many tasks.
+# A larger file is never held whole, but read and inspected by many tasks, in parts of a quarter of this.
 MAX_WHOLE_FILE_BYTES = 32 << 20
 
-_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": f"*{EXPORT_SUFFIX}"}
-_BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
-
 
 def ingest_bucket(bucket: Folder, target: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """Store the text records of all exports under `target/text_records`, and a report under `target/skipped_files`."""
-    return VersionedFolder(target / "text_records").replace(_checked_exports(bucket, target, prefix).records())
+    return VersionedFolder(target / "text_records").replace(checked_exports(bucket, target, prefix).records())
 
 
 def ingest_bucket_inferring_types(bucket: Folder, target: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """Store the records with guessed types under `target/records`, and a report under `target/skipped_files`."""
-    records = read_with_inferred_types(_checked_exports(bucket, target, prefix))
-    return VersionedFolder(target / "records").replace(records)
+    """Store the records under `target/records`, with each file's date format and its extra columns' types guessed.
 
+    Records without a readable date, or with an unreadable quantity, go to `target/invalid_records` instead.
+    """
+    typed = materialize(read_with_inferred_types(checked_exports(bucket, target, prefix), known_types=RECORD_TYPES))
+    bad_quantity = F.isnull(QUANTITY) & F.concat_ws(";", F.lit(""), "unparsed").contains(f";{QUANTITY}=")
+    problem = F.when(F.isnull("collection_date"), "bad_date").when(bad_quantity, "bad_quantity")
+    VersionedFolder(target / "invalid_records").replace(typed.where(problem.isNotNull()).withColumn("problem", problem))
+    return VersionedFolder(target / "records").replace(typed.where(problem.isNull()))
 
-def read_bucket(bucket: Folder, prefix: str = EXPORT_PREFIX, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> Extracts:
-    """Fetch and inspect the exports under a prefix. A file that cannot be fetched or is not UTF-8 is 'unreadable'."""
-    spark, start = bucket.spark, _start_of(bucket, prefix)
-    if not start.exists():
-        return Extracts.of(empty_table(spark, OBJECT_SCHEMA))
-
-    def named(scan: DataFrame, *columns: Column, uri: str = "_metadata.file_path") -> DataFrame:
-        return scan.select(_object_name(bucket, uri), *columns).where(F.col("object_name").startswith(prefix))
-
-    scan = spark.read.load(start.path, "binaryFile", **_LISTING, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    is_small = F.col("length") <= max_whole_bytes
-    small_bytes, large_files = scan.agg(F.sum(F.when(is_small, F.col("length"))), F.count_if(~is_small)).first()
-    # Spark charges megabytes for opening a file, which would leave a task with only a few dozen tiny exports.
-    tasks = max(spark.sparkContext.defaultParallelism, (small_bytes or 0) // MAX_WHOLE_FILE_BYTES)
-    files = materialize(inspect_files(named(scan.where(is_small), *_object_columns()).coalesce(tasks), prefix))
-    if large_files:
-        lines = spark.read.text(start.path, lineSep="\n", **_LISTING)
-        lines = named(lines.where(F.col("_metadata.file_size") > max_whole_bytes), *_line_columns())
-        files = files.unionByName(inspect_lines(lines, prefix), allowMissingColumns=True)
-
-    # A scan passes over empty files and failed fetches without a word; only the listing still knows of them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    passed_over = (
-        named(listing, uri="uri")
-        .join(files, "object_name", "left_anti")
-        .join(named(scan, F.col("length")), "object_name", "left")
-        .select("object_name", F.when(F.col("length") > 0, "unreadable").otherwise("empty").alias("status"))
-    )
-    return Extracts(files.unionByName(materialize(passed_over), allowMissingColumns=True))
-
-
-def stream_bucket(bucket: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """The exports as a stream of whole objects, each delivered once when it lands."""
-    reader = bucket.spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA).options(**_LISTING)
-    arrivals = reader.load(_start_of(bucket, prefix).path)
-    return arrivals.select(_object_name(bucket, "_metadata.file_path"), *_object_columns())
-
-
-def _checked_exports(bucket: Folder, target: Folder, prefix: str) -> Extracts:
+
+def checked_exports(bucket: Folder, target: Folder, prefix: str = EXPORT_PREFIX) -> Extracts:
+    """Read the bucket, report to `target/skipped_files`, and fail if its exports cannot give purchase records."""
     extracts = read_bucket(bucket, prefix)
     VersionedFolder(target / "skipped_files").replace(extracts.skipped())
     extracts.check()
     return extracts
 
 
-def _start_of(bucket: Folder, prefix: str) -> Folder:
-    """The deepest folder that holds everything with the prefix, so that the rest of the bucket is not listed."""
-    return bucket / prefix.rpartition("/")[0]
-
-
-def _object_name(bucket: Folder, uri: str) -> Column:
-    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    root = re.sub(_SCHEME_AND_HOST, "", bucket.uri).rstrip("/") + "/"
-    return F.substr(path, F.lit(len(root) + 1)).alias("object_name")
-
-
-def _object_columns() -> list[Column]:
-    return [
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-    ]
-
-
-def _line_columns() -> list[Column]:
-    return [
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    ]
+def read_bucket(bucket: Folder, prefix: str = EXPORT_PREFIX, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> Extracts:
+    """Find, fetch and inspect the exports under a prefix."""
+    return read_exports(bucket, materialize(list_exports(bucket, prefix)), prefix, max_whole_bytes)
+
+
+def list_exports(bucket: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
+    """The `object_name` and `size` of every export under a prefix."""
+    return list_objects(bucket, prefix).where(F.col("object_name").endswith(EXPORT_SUFFIX))
+
+
+def read_exports(bucket: Folder, listing: DataFrame, prefix: str, max_whole_bytes: int) -> Extracts:
+    """Inspect a stored listing's exports. One of which any part cannot be fetched or is not UTF-8 is 'unreadable'."""
+    is_small = F.col("size") <= max_whole_bytes
+    whole = fetch_parts(bucket, listing.where(is_small), max_whole_bytes)
+    objects = whole.select("object_name", F.try_validate_utf8(F.col("content").cast("string")).alias("content"))
+    files = materialize(inspect_files(objects, prefix))
+    if (large := listing.where(~is_small)).isEmpty():
+        return Extracts(files)
+
+    # A part that is missing becomes a byte that is not UTF-8, which rejects its file in the same way.
+    content = F.coalesce("content", F.lit(b"\xff"))
+    mark = "\N{BYTE ORDER MARK}".encode()
+    skipped = F.when((F.col("start") == 0) & F.startswith(content, F.lit(mark)), len(mark)).otherwise(0)
+    length = F.length(content) - skipped - F.endswith(content, F.lit(b"\n")).cast("int")
+    parts = fetch_parts(bucket, large, max(max_whole_bytes // 4, 1)).where(F.length(content) > 0)
+    lines = F.substring(content, skipped + 1, length).cast("string").alias("line")
+    blocks = parts.select("object_name", F.col("start").alias("split"), F.lit(0).alias("line_id"), lines)
+    return Extracts(files.unionByName(inspect_lines(blocks, prefix), allowMissingColumns=True))
+
+
+def stream_bucket(bucket: Folder) -> DataFrame:
+    """A stream that names the `bucket` once per micro-batch, at which `ExtractIngestion` takes in its new exports."""
+    polls = bucket.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return polls.select(F.lit(bucket.uri).alias("bucket"))

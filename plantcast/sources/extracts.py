@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plantcast.functions.csv_text import count_fields, scan_records, split_fields
 from plantcast.functions.parsing import DATE, TIME, parse_as, parse_digits, parse_number
 from plantcast.schema import QUANTITY, RECORD_COLUMNS, require_columns
-from plantcast.storage.folders import Folder
+from plantcast.storage.folders import Folder, empty_table
 from plantcast.storage.scratch import materialize, spread
 from plantcast.storage.versions import VersionedFolder
 
@@ -18,6 +18,7 @@ logger = logging.getLogger(__name__)
 EXPORT_PREFIX = "demand/"
 EXPORT_SUFFIX = ".csv"
 RECORD_ID = ["object_name", "record_no"]
+REJECTED = "_rejected"
 
 # A file with more records than this is split into fields by several tasks.
 CHUNK_RECORDS = 20_000
@@ -143,7 +144,7 @@ class Extracts:
             .select("object_name", (F.col("first_no") + F.col("offset")).alias("record_no"), "fields", *per_file)
         )
 
-    def records(self) -> DataFrame:
+    def records(self, **per_file: Column) -> DataFrame:
         """One row per data record: the nine record columns as text, and any other nonempty fields in `extras`."""
 
         def position(name: Column) -> Column:
@@ -151,12 +152,13 @@ class Extracts:
 
         other_names = F.sort_array(F.array_except("header", F.lit(RECORD_COLUMNS)))
         others = F.transform(other_names, lambda name: F.struct(name.alias("name"), position(name).alias("position")))
-        rows = self.fields(positions=F.transform(F.lit(RECORD_COLUMNS), position), others=others)
+        rows = self.fields(positions=F.transform(F.lit(RECORD_COLUMNS), position), others=others, **per_file)
         extras = F.transform("others", lambda other: F.concat(other["name"], F.lit("="), field_at(other["position"])))
         return rows.select(
             *RECORD_ID,
             *(field_at(F.get("positions", index)).alias(name) for index, name in enumerate(RECORD_COLUMNS)),
             F.nullif(F.array_join(extras, ";"), F.lit("")).alias("extras"),
+            *per_file,
         )
 
 
@@ -167,23 +169,42 @@ def field_at(position: Column) -> Column:
 
 def validate_records(text_records: DataFrame) -> DataFrame:
     """Give text records their types. A value that fails its rule becomes null, and `problem` says if that matters."""
-    return text_records.withColumns({**_typed_columns(), "problem": _problem()})
+    typed = _typed_columns()
+    return text_records.withColumns({**typed, "problem": _problem(typed)})
 
 
 def valid_records(text_records: DataFrame) -> DataFrame:
     """The typed records that have no problem."""
-    return text_records.where(_problem().isNull()).withColumns(_typed_columns())
+    typed = _typed_columns()
+    return text_records.where(_problem(typed).isNull()).withColumns(typed)
 
 
 def invalid_records(text_records: DataFrame) -> DataFrame:
     """The records with a `problem`, in their original text."""
-    return text_records.withColumn("problem", _problem()).where(F.col("problem").isNotNull())
+    return text_records.withColumn("problem", _problem(_typed_columns())).where(F.col("problem").isNotNull())
 
 
-def store_validated(text_records: DataFrame, target: Folder) -> DataFrame:
-    """Store the valid records under `target/records` and the others under `target/invalid_records`."""
-    VersionedFolder(target / "invalid_records").replace(invalid_records(text_records))
-    return VersionedFolder(target / "records").replace(valid_records(text_records))
+def store_validated(text_records: DataFrame, target: Folder, date: Column | None = None) -> DataFrame:
+    """Store the valid records under `target/records` and the others under `target/invalid_records`.
+
+    The text is read once, and only the few invalid records are written a second time. The valid ones keep an empty
+    `REJECTED` column in their files. `date` replaces the strict reading of `collection_date`.
+    """
+    typed, spark = _typed_columns(date), text_records.sparkSession
+    checked = text_records.withColumn("problem", _problem(typed))
+    rejected = F.when(F.col("problem").isNotNull(), F.struct(*typed, "problem"))
+    checked = checked.withColumns({**typed, REJECTED: rejected}).drop("problem")
+    with target.temporary_child("_draft") as drafts:
+        checked.withColumn("valid", F.isnull(REJECTED)).write.partitionBy("valid").parquet((drafts / "all").path)
+        valid, invalid = (drafts / "all" / f"valid={value}" for value in ("true", "false"))
+        for part in (valid, invalid):
+            if not part.exists():
+                part.store(empty_table(spark, checked.schema))
+        originals = {name: F.col(REJECTED)[name] for name in [*typed, "problem"]}
+        quarantined = spark.read.schema(checked.schema).parquet(invalid.path).withColumns(originals)
+        VersionedFolder(target / "invalid_records").replace(quarantined.drop(REJECTED))
+        stored = VersionedFolder(target / "records").write(lambda path: valid.move_to(Folder(spark, path)))
+    return spark.read.schema(checked.drop(REJECTED).schema).parquet(stored.path)
 
 
 def _field_values(line: Column) -> Column:
@@ -194,16 +215,16 @@ def _is_skipped() -> Column:
     return ~F.col("status").isin("ok", "ignored")
 
 
-def _typed_columns() -> dict[str, Column]:
+def _typed_columns(date: Column | None = None) -> dict[str, Column]:
+    strict_date = parse_as(F.col("collection_date"), f"{DATE}(?:[ T]{TIME})?", "timestamp_ntz")
     return {
-        "collection_date": parse_as(F.col("collection_date"), f"{DATE}(?:[ T]{TIME})?", "timestamp_ntz"),
+        "collection_date": strict_date if date is None else date,
         QUANTITY: parse_number(F.col(QUANTITY)),
         "run_period": parse_digits(F.col("run_period"), 18),
         "run_no": parse_digits(F.col("run_no"), 18),
     }
 
 
-def _problem() -> Column:
-    typed = _typed_columns()
+def _problem(typed: dict[str, Column]) -> Column:
     unreadable_quantity = F.col(QUANTITY).isNotNull() & typed[QUANTITY].isNull()
     return F.when(typed["collection_date"].isNull(), "bad_date").when(unreadable_quantity, "bad_quantity")

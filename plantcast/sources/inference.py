@@ -1,5 +1,6 @@
 """Reading exports of unknown layout: guess each file's column types and date format, then combine by column name."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,8 @@ from plantcast.schema import SchemaError
 from plantcast.sources.extracts import RECORD_ID, Extracts, field_at
 from plantcast.storage.scratch import lookup_table, materialize
 
-# Date formats and their shapes. Where a file's dates fit several, the first one listed wins.
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+# Date formats and their shapes. Where nothing else decides between two, the first one listed wins.
 DATE_FORMATS = {
     "yyyy-M-d": "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}",
     "yyyy/M/d": "[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}",
@@ -18,18 +20,38 @@ DATE_FORMATS = {
     "d/M/yyyy": "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}",
     "d.M.yyyy": r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}",
     "d-MMM-yyyy": "[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}",
+    "MMMM d, yyyy": f"(?i:{_MONTHS})" + " [0-9]{1,2}, [0-9]{4}",
 }
-_DATE_LIKE = r"\A[0-9]{1,4}[-/.]\w{1,3}[-/.]"
+_DATE_LIKE = r"\A(?:[0-9]{1,4}[-/.]\w{1,3}[-/.]|[A-Za-z]{3,9}+ [0-9]{1,2},)"
 _TIME_OF_DAY = r"[ T]([0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)"
 
-# A combined column gets a type if this share of its values has it. Junk in the rest is set aside.
-MIN_SHARE = 0.9
-# Files with more different column names than this do not describe one table.
-MAX_COLUMNS = 1000
 # Types that can share a column, the narrowest first.
 _FAMILIES = [["boolean"], ["bigint", "double"], ["date", "timestamp_ntz"]]
 
 
+@dataclass(frozen=True)
+class GuessRules:
+    """How much evidence a guess needs.
+
+    Attributes:
+        min_share: A combined column gets a type if this share of its values has it. The rest is kept as text beside
+            it. With 1, a single odd value leaves the whole column as text.
+        code_share: Digits are codes, which stay text, if this share of them has a leading zero, or if any has one and
+            all have the same length of three or more.
+        max_columns: More different column names than this raise an error, since they cannot be one table.
+    """
+
+    min_share: float = 0.9
+    code_share: float = 0.25
+    max_columns: int = 1000
+
+    def are_codes(self) -> Column:
+        """The rule for codes, on the counts of a file or of all files."""
+        zeros = F.col("leading_zeros")
+        padded = (F.col("min_length") == F.col("max_length")) & (F.col("min_length") >= 3)
+        return (zeros > 0) & (padded | (zeros >= self.code_share * F.col("value_count")))
+
+
 @dataclass(frozen=True)
 class CombinedColumn:
     """A column of the combined table. `date_format` is the one that most of its files use."""
@@ -39,96 +61,101 @@ class CombinedColumn:
     date_format: str | None
 
 
-def guess_file_types(extracts: Extracts) -> DataFrame:
+def guess_file_types(
+    extracts: Extracts, rules: GuessRules = GuessRules(), columns: Sequence[str] | None = None
+) -> DataFrame:
     """Per file and column: the type and date format that most of its values have, and how many values fit them.
 
-    Digits with a leading zero mark a column of codes, which stays text. A column without values has no type.
+    A column without values has no type. Dates that fit several formats equally, as when no day is after the 12th, are
+    `ambiguous`. They take the format that most unambiguous files have for the column: those in the same folder, then
+    those under the same second-level folder, then all.
     """
     text, date_like = F.col("text"), F.col("date_like")
     # Cheap tests spare most values the patterns. Signs, the dot and the digits all sort before the colon.
     number_like, short = F.when(text < ":", text), F.when(F.octet_length(text) <= len("false"), text)
+    names = F.array_distinct("header") if columns is None else F.array_intersect("header", F.lit(list(columns)))
     cells = (
-        extracts.fields(header=F.col("header"), names=F.array_distinct("header"))
+        extracts.fields(header=F.col("header"), names=names)
         .select("object_name", "header", "fields", F.explode("names").alias("column_name"))
         .withColumn("position", F.array_position("header", F.col("column_name")).cast("int"))
         .withColumn("text", field_at(F.col("position") - 1))
-        .withColumn("date_like", F.when(number_like.rlike(_DATE_LIKE), text))
+        .withColumn("date_like", F.when(text.rlike(_DATE_LIKE), text))
     )
     scalars = {"boolean": short, "bigint": number_like, "double": number_like}
-    readings = [(kind, None, _read_scalar(candidate, kind)) for kind, candidate in scalars.items()]
-    readings += [("date", pattern, _read_time(date_like, pattern)) for pattern in DATE_FORMATS]
-    candidates = [
-        F.struct(
-            F.count(value).alias("fitting"),
-            F.lit(-rank).alias("preference"),
-            F.lit(kind).alias("kind"),
-            F.lit(pattern).cast("string").alias("date_format"),
-        )
-        for rank, (kind, pattern, value) in enumerate(readings)
-    ]
+    readings = {kind: _read_scalar(candidate, kind) for kind, candidate in scalars.items()}
+    readings |= {pattern: _read_time(date_like, pattern) for pattern in DATE_FORMATS}
     evidence = cells.groupBy("object_name", "column_name", "position").agg(
         F.count(text).alias("value_count"),
         F.count_if(text.startswith("0") & has_shape(text, "0[0-9]+")).alias("leading_zeros"),
+        F.min(F.octet_length(text)).alias("min_length"),
+        F.max(F.octet_length(text)).alias("max_length"),
         F.count_if(date_like.contains(":")).alias("times"),
-        F.greatest(*candidates).alias("best"),
+        F.array(*map(F.count, readings.values())).alias("fits"),
     )
-    is_text = (F.col("leading_zeros") > 0) | (F.col("best.fitting") * 2 <= F.col("value_count"))
+    most = F.array_max("fits")
+    is_text = rules.are_codes() | (most * 2 <= F.col("value_count"))
+    best = F.when(~is_text, F.filter(F.lit(list(readings)), lambda _, at: F.col("fits")[at] == most))
+    fitting = F.when(is_text, F.col("value_count")).otherwise(most)
+    guesses = _break_ties(materialize(evidence.withColumns({"best": best, "fitting_count": fitting})))
+
+    is_date = F.col("date_format").isNotNull()
     data_type = (
         F.when(F.col("value_count") == 0, None)
-        .when(is_text, "string")
-        .when((F.col("best.kind") == "date") & (F.col("times") > 0), "timestamp_ntz")
-        .otherwise(F.col("best.kind"))
-    )
-    return evidence.select(
-        "object_name",
-        "column_name",
-        "position",
-        data_type.alias("data_type"),
-        F.when(~is_text, F.col("best.date_format")).alias("date_format"),
-        "value_count",
-        F.when(is_text, F.col("value_count")).otherwise(F.col("best.fitting")).alias("fitting_count"),
-        "leading_zeros",
+        .when(is_date, F.when(F.col("times") > 0, "timestamp_ntz").otherwise("date"))
+        .otherwise(F.coalesce(F.col("best")[0], F.lit("string")))
     )
+    guessed = data_type.alias("data_type"), "date_format", (is_date & (F.size("best") > 1)).alias("ambiguous")
+    counts = "value_count", "fitting_count", "leading_zeros", "min_length", "max_length"
+    return guesses.select("object_name", "column_name", "position", *guessed, *counts)
 
 
-def combine_types(file_types: DataFrame) -> list[CombinedColumn]:
+def combine_types(
+    file_types: DataFrame, rules: GuessRules = GuessRules(), known_types: Mapping[str, str] | None = None
+) -> list[CombinedColumn]:
     """The columns of the combined table, in their usual order, each with the widest type that its files need."""
-    fitting = [
-        F.sum(F.when(F.col("data_type") == kind, F.col("fitting_count")).otherwise(0)).alias(kind)
-        for family in _FAMILIES
-        for kind in family
-    ]
+    # A file that took its few padded numbers for codes has no vote against numbers. All files together decide that.
+    kind = F.when(rules.are_codes(), "bigint").otherwise(F.col("data_type"))
+    fitting = F.when(rules.are_codes(), F.col("leading_zeros")).otherwise(F.col("fitting_count"))
+    voting = F.when(rules.are_codes(), F.col("leading_zeros")).otherwise(F.col("value_count"))
     totals = (
         file_types.groupBy("column_name")
         .agg(
-            *fitting,
+            *(F.sum(F.when(kind == name, fitting).otherwise(0)).alias(name) for family in _FAMILIES for name in family),
             *(F.sum(count).alias(count) for count in ("value_count", "leading_zeros")),
+            F.sum(voting).alias("votes"),
+            F.min("min_length").alias("min_length"),
+            F.max("max_length").alias("max_length"),
             F.mode("date_format", deterministic=True).alias("date_format"),
             F.mode("position", deterministic=True).alias("position"),
         )
+        .withColumn("are_codes", rules.are_codes())
         .orderBy("position", "column_name")
-        .take(MAX_COLUMNS + 1)
+        .take(rules.max_columns + 1)
     )
-    if len(totals) > MAX_COLUMNS:
-        raise SchemaError(f"the files have more than {MAX_COLUMNS} different column names; do they all have a header?")
+    if len(totals) > rules.max_columns:
+        raise SchemaError(f"the files have over {rules.max_columns} different column names; do they all have a header?")
 
     def combined_type(total) -> str:
+        if total.column_name in (known_types or {}):
+            return known_types[total.column_name]
         for family in _FAMILIES:
-            seen = [kind for kind in family if total[kind]]
-            if seen and not total.leading_zeros and sum(total[kind] for kind in seen) >= MIN_SHARE * total.value_count:
+            seen = [name for name in family if total[name]]
+            if seen and not total.are_codes and sum(total[name] for name in seen) >= rules.min_share * total.votes:
                 return seen[-1]
         return "string"
 
     return [CombinedColumn(total.column_name, combined_type(total), total.date_format) for total in totals]
 
 
-def read_with_inferred_types(extracts: Extracts) -> DataFrame:
-    """One typed row per data record. Dates are read in their own file's format.
+def read_with_inferred_types(
+    extracts: Extracts, rules: GuessRules = GuessRules(), known_types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One typed row per data record. Dates are read in their own file's format, and `known_types` are not guessed.
 
     A value that does not have its column's type becomes null and is kept as `name=text` in `unparsed`.
     """
-    file_types = materialize(guess_file_types(extracts))
-    columns = combine_types(file_types)
+    file_types = materialize(guess_file_types(extracts, rules))
+    columns = combine_types(file_types, rules, known_types)
     names = F.lit([column.name for column in columns]).cast("array<string>")
     usual = F.map_from_arrays(names, F.lit([column.date_format for column in columns]).cast("array<string>"))
     # Only the files that depart from a column's usual format need to be looked up.
@@ -156,17 +183,48 @@ def read_with_inferred_types(extracts: Extracts) -> DataFrame:
     )
 
 
+def read_date(text: Column, date_format: Column) -> Column:
+    """A date with an optional time of day, in whichever of the `DATE_FORMATS` the row names; null if it does not fit."""
+
+    def read(own: Column) -> Column:
+        return F.coalesce(*(F.when(own == pattern, _read_time(text, pattern)) for pattern in DATE_FORMATS))
+
+    # Inside a lambda the formats are tried one by one instead of being spelled out in a very long generated method.
+    return F.transform(F.array(date_format), read)[0]
+
+
+def _break_ties(guesses: DataFrame) -> DataFrame:
+    """Add the `date_format` among a file's `best` readings that its nearest unambiguous neighbours use most."""
+    first = F.col("best")[0]
+    is_date = first.isin(*DATE_FORMATS)
+    circles = {
+        "folder": F.regexp_replace("object_name", r"[^/]*\z", ""),
+        "branch": F.substring_index("object_name", "/", 2),
+        "everywhere": F.lit(""),
+    }
+    placed = guesses.withColumns(circles)
+    scopes = F.explode(F.map_from_arrays(F.lit(list(circles)), F.array(*circles))).alias("circle", "place")
+    certain = placed.where(is_date & (F.size("best") == 1)).select("column_name", first.alias("format"), scopes)
+    counts = certain.groupBy("column_name", "circle", "place", "format").count()
+    tally = F.map_from_entries(F.collect_list(F.struct("format", "count")))
+    votes = lookup_table(counts.groupBy("column_name", "circle", "place").agg(tally.alias("votes")))
+    for name in circles:
+        own = votes.where(F.col("circle") == name).drop("circle").toDF("column_name", name, f"{name}_votes")
+        placed = placed.join(own, ["column_name", name], "left")
+
+    def standing(pattern: Column, at: Column) -> Column:
+        support = (F.col(f"{name}_votes")[pattern].alias(name) for name in circles)
+        return F.struct(*support, (-at).alias("preference"), pattern.alias("pattern"))
+
+    return placed.withColumn("date_format", F.when(is_date, F.array_max(F.transform("best", standing))["pattern"]))
+
+
 def _read_column(text: Column, column: CombinedColumn) -> Column:
     if column.data_type == "string":
         return text
     if column.data_type not in ("date", "timestamp_ntz"):
         return _read_scalar(text, column.data_type)
-    # Inside a lambda the formats are tried one by one instead of being spelled out in a very long generated method.
-    chosen = F.array(F.coalesce(F.col("formats")[column.name], F.lit(column.date_format)))
-    moments = F.transform(
-        chosen, lambda own: F.coalesce(*(F.when(own == pattern, _read_time(text, pattern)) for pattern in DATE_FORMATS))
-    )
-    return moments[0].cast(column.data_type)
+    return read_date(text, F.coalesce(F.col("formats")[column.name], F.lit(column.date_format))).cast(column.data_type)
 
 
 def _read_scalar(text: Column, data_type: str) -> Column:

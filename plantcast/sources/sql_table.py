@@ -8,6 +8,8 @@ from plantcast.storage.versions import VersionedFolder
 from plantcast.storage.warehouse import Warehouse
 
 
-def ingest_table(warehouse: Warehouse, table: str, target: Folder, split_by: str | None = "run_no") -> DataFrame:
+def ingest_table(
+    warehouse: Warehouse, table: str, target: Folder, split_by: str | None = "collection_date"
+) -> DataFrame:
     """Check a table's columns and copy it to `target/records`, so that later steps put no load on the database."""
     return VersionedFolder(target / "records").replace(conform_records(warehouse.read(table, split_by)))

@@ -8,10 +8,11 @@ import pytest
 
 from plantcast.plans import ingestion
 from plantcast.schema import QUANTITY, RECORD_COLUMNS, SchemaError
-from plantcast.sources.bucket import ingest_bucket, read_bucket
+from plantcast.sources.bucket import ingest_bucket, list_exports, read_bucket, read_exports
 from plantcast.sources.extracts import Extracts, store_validated
 from plantcast.sources.large_files import inspect_lines
 from plantcast.sources.tables import read_table
+from plantcast.storage.scratch import materialize
 from plantcast.storage.versions import VersionedFolder
 from tests import brute_force, odd_rows
 from tests.helpers import assert_same_rows, column, query, settings, stated, table
@@ -149,3 +150,23 @@ def test_ingestion_fails_without_a_usable_file_or_a_required_column(folder):
     with pytest.raises(SchemaError, match="columns: uom$"):
         ingest_bucket(folder / "thin", folder / "out")
     assert not (folder / "out" / "text_records").exists()
+
+
+@pytest.mark.parametrize("max_whole_bytes", [10**9, 40])
+def test_no_name_hides_a_file(folder, max_whole_bytes):
+    names = ["a", "_b", ".c", "_late/d", "e 10:30", ".x/[1] 5%/*é", "f.csv/g", *(f"wide/{n}/h" for n in range(260))]
+    content = '\N{BYTE ORDER MARK}"line\nbreak",org\r\n1,"a\nb"\r\n' + "long" * 20 + ",c\n\n3,d"
+    files = [{"object_name": f"demand/{name}.csv", "content": content} for name in names]
+    write_files(folder.path, {file["object_name"]: content for file in files})
+    assert_read_like_brute_force(read_bucket(folder, max_whole_bytes=max_whole_bytes), files)
+
+
+@pytest.mark.parametrize("max_whole_bytes", [10**9, 400])
+def test_a_file_that_cannot_be_fetched_in_full_is_skipped_whole(folder, tmp_path, max_whole_bytes):
+    write_files(folder.path, {f"demand/{name}.csv": "org\n" + "EAST\n" * 200 for name in ("cut", "gone", "whole")})
+    listing = materialize(list_exports(folder))
+    (tmp_path / "demand" / "gone.csv").unlink()
+    (tmp_path / "demand" / "cut.csv").write_text("org\n" + "EAST\n" * 100)
+    extracts = read_exports(folder, listing, "demand/", max_whole_bytes)
+    assert sorted(extracts.skipped().collect()) == [("demand/cut.csv", "unreadable"), ("demand/gone.csv", "unreadable")]
+    assert column(extracts.records(), "object_name") == ["demand/whole.csv"] * 200

@@ -53,3 +53,30 @@ def test_the_sample_exports_get_the_types_and_values_of_purchase_records(spark,
     assert len(inferred) == len(brute_force.text_records(files))
     for row in brute_force.valid_records(files):
         assert all(inferred[row["object_name"], row["record_no"]][name] == row[name] for name in RECORD_TYPES)
+
+
+def test_ambiguous_dates_follow_the_nearest_unambiguous_files_and_are_flagged(spark):
+    days = {"eu/a": "25/04", "eu/b": "26/04", "eu/c": "03/04", "new/d": "03/04", "us/e": "04/25", "us/old/f": "03/04"}
+    files = [(f"demand/{name}.csv", None, f"day\n{day}/2024") for name, day in days.items()]
+    extracts = Extracts.of(table(spark, files, OBJECT_SCHEMA))
+    assert column(guess_file_types(extracts), "ambiguous", "object_name") == [False, False, True, True, False, True]
+    read = column(read_with_inferred_types(extracts), "day", "object_name")
+    assert [(day.month, day.day) for day in read] == [(4, 25), (4, 26), (4, 3), (4, 3), (4, 25), (3, 4)]
+
+
+def test_one_padded_number_does_not_make_a_column_of_codes(spark):
+    numbers = "".join(f"{number},{10000 + number}\n" for number in range(1, 20))
+    result = read_with_inferred_types(extracts_of(spark, f"qty,zip\n{numbers}tbd,20000\n", "qty,zip\n05,01234\n7,20000\n"))
+    assert result.dtypes[2:4] == [("qty", "bigint"), ("zip", "string")]
+    assert column(result, "qty", "object_name", "record_no")[-3:] == [None, 5, 7]
+
+
+def test_the_job_counts_each_columns_values_and_those_that_fit(spark, sample_root):
+    data_dir = str(sample_root / "sf0.001")
+    files = query(connect(data_dir), "SELECT * FROM extract_files")
+    texts, typed = (brute_force.grouped(read(files), "object_name") for read in (brute_force.text_records, brute_force.validated_records))
+    guessed = rows_of(ingestion.extract_column_types(spark, data_dir).where("column_name IN ('collection_date', 'run_no')"))
+    assert any(row["fitting_count"] < row["value_count"] for row in guessed)
+    for row in guessed:
+        present, fitting = (sum(r[row["column_name"]] is not None for r in side.get((row["object_name"],), [])) for side in (texts, typed))
+        assert (row["value_count"], row["fitting_count"]) == (present, fitting if 2 * fitting > present else present)
