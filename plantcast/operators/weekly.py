@@ -41,21 +41,20 @@ class PreparedDemand:
         roster: One stored row per eligible series as spelled, with its `records`, `earliest` record,
             `last_ordered` time and reconciled `cn_2`.
         anchors: Where week 1 starts in each plant. By default that is the plant's earliest eligible record.
+        known_plants: The `plants`, where the roster holds only some of their series.
     """
 
     clean: DataFrame
     roster: DataFrame
     anchors: DataFrame | None = None
+    known_plants: DataFrame | None = None
 
     @cached_property
     def plants(self) -> DataFrame:
         """Per plant: `anchor_ts`, the start of its week 1, and `last_week`, its last week with a record."""
-        spans = self.roster.groupBy("org").agg(
-            F.min("earliest.collection_date").alias("anchor_ts"), F.max("last_ordered").alias("last_ordered")
-        )
-        if self.anchors is not None:
-            spans = spans.drop("anchor_ts").join(self.anchors, "org")
-        return lookup_table(spans.select("org", "anchor_ts", week_number("last_ordered").alias("last_week")))
+        if self.known_plants is not None:
+            return self.known_plants
+        return lookup_table(plant_spans(self.roster, self.anchors))
 
     def anchored_at(self, anchors: DataFrame) -> "PreparedDemand":
         """The same series with weeks counted from given anchors. Earlier records and other plants are left out."""
@@ -146,6 +145,16 @@ class PreparedDemand:
         return by_spelling.repartition(*SERIES_KEY).groupBy(week).agg(total, F.sum("records").alias("records"))
 
 
+def plant_spans(eligible: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
+    """Each plant's `anchor_ts` and `last_week`, from the summaries of its eligible series."""
+    spans = eligible.groupBy("org").agg(
+        F.min("earliest.collection_date").alias("anchor_ts"), F.max("last_ordered").alias("last_ordered")
+    )
+    if anchors is not None:
+        spans = spans.drop("anchor_ts").join(anchors, "org")
+    return spans.select("org", "anchor_ts", week_number("last_ordered").alias("last_week"))
+
+
 def prepare_demand(
     records: DataFrame, rule: EligibilityRule = EligibilityRule(), whole_history: bool = True
 ) -> PreparedDemand:

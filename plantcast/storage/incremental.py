@@ -1,6 +1,7 @@
 """Parquet tables that take appends and upserts, each exactly once."""
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,26 +11,22 @@ from pyspark.sql.types import StructType
 from plantcast.storage.folders import Folder, empty_table
 from plantcast.storage.scratch import materialize
 
-# How many appends are rewritten into one set of files.
-COMPACT_AFTER = 64
+# How many writes of one tier are rewritten into one write of the next.
+COMPACT_AFTER = 32
 
-_COMPACTED = "(compacted)"
+_BATCH = re.compile(r"batch-([0-9]+)")
 _PARTITION = "partition"
 
 Note = str | int | None
 
 
-def hash_bucket(buckets: int, *key: str) -> Column:
-    """A partitioning for tables whose changes have no locality in time."""
-    return F.pmod(F.xxhash64(*key), F.lit(buckets))
-
-
 class IncrementalTable:
     """A table with numbered partitions and one writer, which takes named changes such as a delivery or a batch.
 
     Spark's own partition overwrite loses rows if it is stopped between deleting and renaming. Here a change writes
     the partitions it touches to a new folder, and takes effect when a small manifest lists them. The manifest also
-    names the changes applied so far, so offering one again does nothing.
+    names the changes applied so far, so offering one again does nothing. A stream's changes, `batch-<number>`, come in
+    order, and only the last of them is named.
     """
 
     def __init__(
@@ -41,7 +38,7 @@ class IncrementalTable:
         self._partition = partition_by if self._is_partitioned else F.lit(0)
         self._manifests = root / "manifests"
         names = [name for name in self._manifests.names() if name.endswith(".json")]
-        empty = {"changes": [], "files": [], "notes": {}}
+        empty = {"number": 0, "last_batch": -1, "changes": [], "files": [], "notes": {}}
         self._state = json.loads(self._manifests.read_text(names[-1])) if names else empty
 
     @property
@@ -51,7 +48,12 @@ class IncrementalTable:
 
     def has(self, change: str) -> bool:
         """Whether a change has been applied."""
-        return change in self._state["changes"]
+        batch = _BATCH.fullmatch(change)
+        return int(batch[1]) <= self._state["last_batch"] if batch else change in self._state["changes"]
+
+    def size(self) -> int:
+        """Bytes in the files that the table reads."""
+        return sum(file["bytes"] for file in self._state["files"])
 
     def partitions(self, written_by: str | None = None) -> set[int]:
         """The partitions that hold rows, or only those that hold rows written by one change."""
@@ -73,15 +75,16 @@ class IncrementalTable:
         in_use = {file["path"].partition("/")[0] for file in self._state["files"]} | {self._manifests.name}
         return [(self._root / name).path for name in self._root.names() if name not in in_use]
 
-    def append(self, change: str, rows: DataFrame) -> None:
-        """Add rows. Once many earlier appends have piled up, their small files are first rewritten together."""
+    def append(self, change: str, rows: DataFrame, **notes: Note) -> None:
+        """Add rows. Earlier writes are first merged in tiers, so that their number grows only with its logarithm."""
         if self.has(change):
             return
-        loose = [file for file in self._state["files"] if file["change"] != _COMPACTED]
-        if len({file["change"] for file in loose}) >= COMPACT_AFTER:
-            compacted = [file for file in self._state["files"] if file["change"] == _COMPACTED]
-            self._commit(_COMPACTED, compacted + self._write(_COMPACTED, self._scan(loose)), {})
-        self.replace(change, rows, partitions=())
+        for tier in range(max((file["tier"] for file in self._state["files"]), default=0) + 1):
+            loose = [file for file in self._state["files"] if file["tier"] == tier]
+            if len({file["path"].partition("/")[0] for file in loose}) >= COMPACT_AFTER:
+                others = [file for file in self._state["files"] if file["tier"] != tier]
+                self._commit(others + self._write("", self._scan(loose), tier + 1))
+        self.replace(change, rows, partitions=(), **notes)
 
     def merge(
         self, change: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Note
@@ -103,26 +106,35 @@ class IncrementalTable:
         if self.has(change):
             return
         kept = [] if partitions is None else [f for f in self._state["files"] if f["partition"] not in partitions]
-        self._commit(change, kept + self._write(change, rows), notes)
+        self._commit(kept + self._write(change, rows), change, notes)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Store the table's content in another form. This is no change, and may be done at any time."""
+        self._commit(self._write("", rows, tier=-1))
 
     def _scan(self, files: Iterable[dict]) -> DataFrame:
         spark, paths = self._root.spark, [(self._root / file["path"]).path for file in files]
         return spark.read.schema(self._schema).parquet(*paths) if paths else empty_table(spark, self._schema)
 
-    def _commit(self, change: str, files: list[dict], notes: dict) -> None:
-        state = {"changes": [*self._state["changes"], change], "files": files, "notes": self.notes | notes}
-        self._manifests.create_text(f"{len(state['changes']):010d}.json", json.dumps(state))
+    def _commit(self, files: list[dict], change: str = "", notes: dict | None = None) -> None:
+        state = self._state | {"number": self._state["number"] + 1, "files": files, "notes": self.notes | (notes or {})}
+        if batch := _BATCH.fullmatch(change):
+            state["last_batch"] = int(batch[1])
+        elif change:
+            state["changes"] = [*state["changes"], change]
+        self._manifests.create_text(f"{state['number']:010d}.json", json.dumps(state))
         self._state = state
 
-    def _write(self, change: str, rows: DataFrame) -> list[dict]:
+    def _write(self, change: str, rows: DataFrame, tier: int = 0) -> list[dict]:
         folder = self._root.new_child("rows")
         placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
         if self._is_partitioned:
             # Rebalancing gathers a partition into few files, and splits one that is too large for a task.
             placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._sort_by)
         placed.write.partitionBy(_PARTITION).parquet(folder.path)
+        parts = {int(name.partition("=")[2]): name for name in folder.names() if name.startswith(f"{_PARTITION}=")}
+        origin = {"change": change, "tier": tier}
         return [
-            {"change": change, "partition": int(name.partition("=")[2]), "path": f"{folder.name}/{name}"}
-            for name in folder.names()
-            if name.startswith(f"{_PARTITION}=")
+            origin | {"partition": number, "path": f"{folder.name}/{name}", "bytes": (folder / name).size()}
+            for number, name in parts.items()
         ]

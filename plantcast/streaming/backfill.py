@@ -3,31 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantcast.storage.scratch import intermediate_folder, spread
+from plantcast.storage.scratch import spread
+from plantcast.storage.versions import VersionedFolder
 from plantcast.streaming.job import StreamJob
 
 
 def backfill(job: StreamJob, table: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
-    """Feed a whole table to a new job, in similar-sized batches ordered by the `arrival` column, and return its result.
+    """Feed a whole table to a job, in similar-sized batches ordered by the `arrival` column, and return its result.
 
-    The stream stops after each batch and starts again from its checkpoint, as it does when it runs on a schedule.
+    The stream stops after each batch and starts again from its checkpoint, as it does when it runs on a schedule. The
+    batches are kept in the job's folder, so a backfill that was stopped goes on from the batch that it had reached.
     """
-    spark = table.sparkSession
-    shares = [number / batches for number in range(1, batches)]
-    (edges,) = table.agg(F.percentile_approx(arrival, shares or [1.0]).cast("array<string>")).first()
-    arrival_type = table.schema[arrival].dataType
-    passed = (F.when(F.col(arrival) > F.lit(edge).cast(arrival_type), 1).otherwise(0) for edge in edges or [])
-    batch = sum(passed, F.lit(0))
-
-    waiting, landed = intermediate_folder(spark), intermediate_folder(spark)
-    spread(table).withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.path)
-    # A table without rows still gives the job one batch.
-    deliveries = [waiting / name for name in waiting.names() if name.startswith("batch=")] or [waiting / "empty"]
-    if not deliveries[0].exists():
-        deliveries[0].store(table)
-
-    for number, delivery in enumerate(deliveries):
-        delivery.move_to(landed / f"delivery-{number}")
-        stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(landed.path)
-        job.start(stream).awaitTermination()
+
+    def cut(path: str) -> None:
+        shares = [number / batches for number in range(1, batches)]
+        (edges,) = table.agg(F.percentile_approx(arrival, shares or [1.0]).cast("array<string>")).first()
+        arrival_type = table.schema[arrival].dataType
+        passed = (F.when(F.col(arrival) > F.lit(edge).cast(arrival_type), 1).otherwise(0) for edge in edges or [])
+        # A table without rows still gives the job one batch.
+        if edges:
+            spread(table).withColumn("batch", sum(passed)).write.partitionBy("batch").parquet(path)
+        else:
+            table.write.parquet(f"{path}/batch=0")
+
+    def take_in() -> None:
+        reader = table.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        job.start(reader.parquet(landed.path)).awaitTermination()
+
+    deliveries, landed = VersionedFolder(job.folder / "backfill"), job.folder / "backfill" / "landed"
+    waiting = deliveries.current() or deliveries.write(cut)
+    if landed.names():
+        take_in()
+    for name in (name for name in waiting.names() if name.startswith("batch=")):
+        (waiting / name).move_to(landed / name.replace("=", "-"))
+        take_in()
     return job.result()

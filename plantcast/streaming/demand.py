@@ -7,7 +7,7 @@ from plantcast.operators.cleaning import demand_records, is_demand
 from plantcast.schema import conform_records
 from plantcast.sinks.weekly_table import WeeklyDemandTable
 from plantcast.storage.folders import Folder
-from plantcast.storage.incremental import IncrementalTable, hash_bucket
+from plantcast.storage.keyed import KeyedTable
 from plantcast.streaming.job import StreamJob
 from plantcast.streaming.ledger import RecordLedger
 
@@ -38,19 +38,19 @@ class ItemMasterUpdates(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: Folder, buckets: int = 8) -> None:
+    def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         schema = """
             item_code string, latest_date timestamp_ntz,
             cn_2 string, cn_4 string, description string, conflicted boolean
         """
-        self._items = IncrementalTable(folder / "items", schema, hash_bucket(buckets, "item_code"))
+        self._items = KeyedTable(folder / "items", schema, ["item_code"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return item_master(demand_records(conform_records(stream)))
 
     def apply(self, batch: DataFrame, change: str) -> None:
-        self._items.upsert(change, batch, ["item_code"])
+        self._items.upsert(change, batch)
 
     def result(self) -> DataFrame:
         return self._items.read()

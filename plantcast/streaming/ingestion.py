@@ -4,21 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from plantcast.sources.bucket import MAX_WHOLE_FILE_BYTES, list_exports, read_exports
 from plantcast.sources.extracts import EXPORT_PREFIX, Extracts, inspect_files, invalid_records, valid_records
 from plantcast.sources.feed import MESSAGE_SCHEMA, parse_messages
+from plantcast.sources.objects import LISTING_SCHEMA
 from plantcast.storage.folders import Folder
 from plantcast.storage.incremental import IncrementalTable
+from plantcast.storage.scratch import materialize
 from plantcast.streaming.job import StreamJob
 from plantcast.streaming.ledger import RecordLedger
 
 
 class ExtractIngestion(StreamJob):
-    """Appends the valid records of arriving exports to a table. Bad files and records go to tables of their own."""
+    """Appends the valid records of arriving exports to a table. Bad files and records go to tables of their own.
 
-    def __init__(self, folder: Folder, prefix: str = EXPORT_PREFIX) -> None:
+    The stream has either whole objects, or the polls of `stream_bucket`. At a poll, the names that are new in the
+    bucket are stored first, so that each file is taken once and a restarted batch fetches the same ones.
+    """
+
+    def __init__(self, folder: Folder, prefix: str = EXPORT_PREFIX, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> None:
         super().__init__(folder)
         origin, text = "object_name string, record_no bigint", ", ".join(f"{name} string" for name in RECORD_COLUMNS)
-        self._prefix = prefix
+        self._prefix, self._max_whole_bytes = prefix, max_whole_bytes
+        self._taken_files = IncrementalTable(folder / "taken_files", LISTING_SCHEMA)
         self._records = IncrementalTable(folder / "records", f"{origin}, {RECORD_SCHEMA}, extras string")
         self.invalid_records = IncrementalTable(
             folder / "invalid_records", f"{origin}, {text}, extras string, problem string"
@@ -26,15 +34,21 @@ class ExtractIngestion(StreamJob):
         self.skipped_files = IncrementalTable(folder / "skipped_files", "object_name string, status string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return inspect_files(stream, self._prefix)
+        return inspect_files(stream, self._prefix) if "content" in stream.columns else stream
 
     def apply(self, batch: DataFrame, change: str) -> None:
-        extracts = Extracts(batch)
-        text_records = extracts.records()
+        extracts = Extracts(batch) if "status" in batch.columns else self._new_exports(batch.first().bucket, change)
+        text_records = materialize(extracts.records())
         self.skipped_files.append(change, extracts.skipped())
         self.invalid_records.append(change, invalid_records(text_records))
         self._records.append(change, valid_records(text_records))
 
+    def _new_exports(self, location: str, change: str) -> Extracts:
+        bucket = Folder(self.folder.spark, location)
+        listing = list_exports(bucket, self._prefix)
+        self._taken_files.append(change, listing.join(self._taken_files.read(), "object_name", "left_anti"))
+        return read_exports(bucket, self._taken_files.read(written_by=change), self._prefix, self._max_whole_bytes)
+
     def result(self) -> DataFrame:
         return self._records.read()
 

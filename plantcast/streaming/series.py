@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.dates import month_number_of, timestamp_literal
+from plantcast.functions.text import normalized
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.forecasting import forecast
 from plantcast.operators.cleaning import demand_records, is_demand
 from plantcast.operators.eligibility import apply_rule, in_lookback, latest_time_text
 from plantcast.operators.roster import build_roster, combine_summaries, partial_summaries
-from plantcast.operators.weekly import PreparedDemand
-from plantcast.schema import FORECAST_COLUMNS, QUANTITY, RECORD_SCHEMA, SERIES_KEY, conform_records
+from plantcast.operators.weekly import PreparedDemand, plant_spans
+from plantcast.schema import QUANTITY, RECORD_SCHEMA, SERIES_KEY, conform_records
 from plantcast.settings import HORIZON, EligibilityRule
 from plantcast.sources.feed import feed_records
 from plantcast.storage.folders import Folder, empty_table
-from plantcast.storage.incremental import IncrementalTable, hash_bucket
+from plantcast.storage.incremental import IncrementalTable
+from plantcast.storage.keyed import KeyedTable
+from plantcast.storage.scratch import broadcast_if_small, lookup_table, materialize
 from plantcast.streaming.job import StreamJob
 from plantcast.streaming.ledger import RecordLedger
 
@@ -27,11 +30,11 @@ class SeriesTracker:
     A change reads its own records and the few stored months across which the start of a lookback has moved.
     """
 
-    def __init__(self, folder: Folder, rule: EligibilityRule, buckets: int) -> None:
+    def __init__(self, folder: Folder, rule: EligibilityRule) -> None:
         self._rule = rule
         self._records = RecordLedger(folder / "records")
         schema = self._summarize(empty_table(folder.spark, RECORD_SCHEMA), None).schema
-        self.summaries = IncrementalTable(folder / "series", schema, hash_bucket(buckets, *SERIES_KEY))
+        self.summaries = KeyedTable(folder / "series", schema, SERIES_KEY)
 
     def add(self, change: str, records: DataFrame) -> None:
         """Count raw records. Even one without demand can move the latest date, and so retire series."""
@@ -43,18 +46,25 @@ class SeriesTracker:
         updates = self._summarize(new, now)
         if before not in (None, now):
             updates = updates.unionByName(self._recount(change, before, now), allowMissingColumns=True)
-        self.summaries.merge(
-            change, combine_summaries(updates), lambda old, added: combine_summaries(old.unionByName(added)), as_of=now
-        )
+        updates = materialize(combine_summaries(updates))
+        stored = self.summaries.read(keys=broadcast_if_small(updates))
+        self.summaries.upsert(change, combine_summaries(stored.unionByName(updates)), as_of=now)
 
-    def histories(self, recent_weeks: int) -> DataFrame:
-        """The latest weeks of the series that are eligible now."""
+    def plants(self) -> DataFrame:
+        """Each plant's anchor and last week as they stand."""
+        return lookup_table(plant_spans(apply_rule(self.summaries.read(), self._rule).where("is_eligible")))
+
+    def histories(self, series: DataFrame, plants: DataFrame, recent_weeks: int) -> DataFrame:
+        """The latest weeks of those that are eligible now among some series, which must come in all their spellings."""
         # An eligible series was ordered within the active lookback, so its plant's last week cannot be any older.
         months_back = self._rule.active_months + math.ceil(recent_weeks / 4)
         as_of = self.summaries.notes.get("as_of")
         months = {month_number_of(as_of) - back for back in range(months_back + 1)} if as_of else set()
-        roster = build_roster(self.summaries.read(), self._rule)
-        return PreparedDemand(demand_records(self._records.read(months)), roster).histories(recent_weeks)
+        # An item's category is decided in all plants together.
+        same_items = self.summaries.read().join(series, "item_code", "left_semi")
+        roster = build_roster(same_items, self._rule).join(series, SERIES_KEY, "left_semi")
+        records = demand_records(self._records.read(months)).join(series, SERIES_KEY, "left_semi")
+        return PreparedDemand(records, roster, known_plants=plants).histories(recent_weeks)
 
     def _summarize(self, records: DataFrame, as_of: str | None) -> DataFrame:
         return partial_summaries(demand_records(records), timestamp_literal(as_of), self._rule)
@@ -76,30 +86,33 @@ class SeriesTracker:
 class EligibilityUpdates(StreamJob):
     """Inserts, updates and deletes rows of a table of the series that are worth forecasting."""
 
-    def __init__(self, folder: Folder, rule: EligibilityRule = EligibilityRule(), buckets: int = 8) -> None:
+    def __init__(self, folder: Folder, rule: EligibilityRule = EligibilityRule()) -> None:
         super().__init__(folder)
         schema = """
             org string, item_code string, last_ordered timestamp_ntz, recent_records bigint, order_frequency bigint
         """
         self._rule = rule
-        self._tracker = SeriesTracker(folder, rule, buckets)
-        self._eligible = IncrementalTable(folder / "eligible_series", schema, hash_bucket(buckets, *SERIES_KEY))
+        self._tracker = SeriesTracker(folder, rule)
+        self._eligible = KeyedTable(folder / "eligible_series", schema, SERIES_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return conform_records(stream)
 
     def apply(self, batch: DataFrame, change: str) -> None:
         self._tracker.add(change, batch)
-        buckets = self._tracker.summaries.partitions(written_by=change)
-        judged = apply_rule(self._tracker.summaries.read(buckets), self._rule)
-        self._eligible.replace(change, judged.where("is_eligible"), buckets)
+        judged = apply_rule(self._tracker.summaries.changed_by(change), self._rule)
+        self._eligible.upsert(change, judged, removed=~F.col("is_eligible"))
 
     def result(self) -> DataFrame:
         return self._eligible.read()
 
 
 class ForecastRefresh(StreamJob):
-    """Forecasts anew after each batch of feed messages. The stored `history` is read once, with the first batch."""
+    """Forecasts anew the series that a batch of feed messages affects. The stored `history` is read with the first.
+
+    Those are all series of the items whose records or counts changed, and all of a plant whose weeks have moved or
+    that is still so young that its series borrow features from each other.
+    """
 
     def __init__(
         self,
@@ -108,13 +121,13 @@ class ForecastRefresh(StreamJob):
         bundle: ModelBundle,
         rule: EligibilityRule = EligibilityRule(),
         horizon: int = HORIZON,
-        buckets: int = 8,
     ) -> None:
         super().__init__(folder)
-        schema = f"org string, item_code string, week_number bigint, start_week_date date, {QUANTITY} double"
+        weeks = f"array<struct<week_number: bigint, start_week_date: date, {QUANTITY}: double>>"
         self._history, self._bundle, self._horizon = conform_records(history), bundle, horizon
-        self._tracker = SeriesTracker(folder, rule, buckets)
-        self._forecasts = IncrementalTable(folder / "forecast", schema)
+        self._tracker = SeriesTracker(folder, rule)
+        self._plants = IncrementalTable(folder / "plants", "org string, anchor_ts timestamp_ntz, last_week bigint")
+        self.forecasts = KeyedTable(folder / "forecast", f"org string, item_code string, weeks {weeks}", SERIES_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed_records(stream)
@@ -122,9 +135,25 @@ class ForecastRefresh(StreamJob):
     def apply(self, batch: DataFrame, change: str) -> None:
         self._tracker.add("history", self._history)
         self._tracker.add(change, batch)
-        if not self._forecasts.has(change):
-            histories = self._tracker.histories(self._bundle.features.lookback)
-            self._forecasts.replace(change, forecast(histories, self._bundle, self._horizon).select(FORECAST_COLUMNS))
+        plants = self._tracker.plants()
+        if not self.forecasts.has(change):
+            series = self._affected_series(change, plants)
+            histories = self._tracker.histories(series, plants, self._bundle.features.lookback)
+            weeks = F.collect_list(F.struct("week_number", "start_week_date", QUANTITY)).alias("weeks")
+            fresh = forecast(histories, self._bundle, self._horizon).groupBy(SERIES_KEY).agg(weeks)
+            outcome = series.withColumns(normalized("item_code")).unionByName(fresh, allowMissingColumns=True)
+            outcome = outcome.groupBy(SERIES_KEY).agg(F.max("weeks").alias("weeks"))
+            self.forecasts.upsert(change, outcome, removed=F.isnull("weeks"))
+        self._plants.replace(change, plants)
 
     def result(self) -> DataFrame:
-        return self._forecasts.read()
+        return self.forecasts.read().select(*SERIES_KEY, F.inline("weeks"))
+
+    def _affected_series(self, change: str, plants: DataFrame) -> DataFrame:
+        features, summaries = self._bundle.features, self._tracker.summaries
+        settled = self._plants.read().where(F.col("last_week") >= (max(features.windows) - 1) * features.carry_warmup)
+        item = normalized("item_code")["item_code"].alias("item")
+        series = summaries.read().select(*SERIES_KEY, item)
+        by_plant = series.join(plants.exceptAll(settled), "org", "left_semi")
+        by_item = series.join(summaries.changed_by(change).select(item), "item", "left_semi")
+        return lookup_table(by_plant.unionByName(by_item).select(SERIES_KEY).distinct())

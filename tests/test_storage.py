@@ -1,10 +1,13 @@
 """Stored tables after stops and repeated changes."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from plantcast.storage import incremental, scratch
+from plantcast.storage import incremental, keyed, scratch
 from plantcast.storage.incremental import IncrementalTable
+from plantcast.storage.keyed import KeyedTable
 from plantcast.storage.versions import VersionedFolder
 from tests.helpers import column, table
 
@@ -60,7 +63,8 @@ def test_small_appends_are_compacted_without_losing_a_row_or_a_change(spark, fol
         stored.append(f"batch-{number}", table(spark, [(number, "")], SCHEMA))
     assert column(stored.read(), "key") == [0, 1, 2, 3, 4]
     assert column(stored.read(written_by="batch-4"), "key") == [4]
-    assert len(stored.superseded()) == 4
+    # Four appends were merged in pairs, and then the two pairs.
+    assert len(stored.superseded()) == 4 + 2
     assert not any(path in file for path in stored.superseded() for file in stored.read().inputFiles())
 
 
@@ -86,3 +90,30 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.shared_folder(spark)
+
+
+def test_a_few_changed_keys_do_not_rewrite_a_large_table(spark, folder):
+    stored = KeyedTable(folder, SCHEMA, ["key"])
+    stored.upsert("batch-0", spark.range(100_000).selectExpr("id AS key", "sha2(string(id), 256) AS value"))
+    sizes = []
+    for number in (1, 2, 3):
+        changed = spark.range(0, 100_000, 1000).selectExpr("id AS key", f"'version {number}' AS value")
+        stored.upsert(f"batch-{number}", changed, removed=F.col("key") == 1000 * number)
+        sizes.append(folder.size())
+    assert sizes[2] - sizes[0] < sizes[0] / 100
+    assert stored.read().count() == 99_999
+    assert column(stored.read(keys=changed), "value") == ["version 3"] * 99
+
+
+def test_the_manifest_and_outdated_rows_stay_bounded(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(keyed, "MIN_FOLD_BYTES", 0)
+    log, latest = IncrementalTable(folder / "log", SCHEMA), KeyedTable(folder / "latest", SCHEMA, ["key"])
+    for number in range(14):
+        log.append(f"batch-{number}", row := table(spark, [(number % 2, str(number))], SCHEMA))
+        latest.upsert(f"batch-{number}", row)
+    assert (log.read().count(), column(latest.read(), "value")) == (14, ["12", "13"])
+    assert log.has("batch-2") and not log.has("batch-14")
+    for name in ("log", "latest"):
+        manifest = json.loads(max(tmp_path.glob(f"{name}/manifests/*.json")).read_text())
+        assert manifest["changes"] == [] and len(manifest["files"]) <= 4

@@ -146,3 +146,32 @@ def test_a_late_record_moves_an_alert_earlier_without_doubling_it(spark, folder,
     batches = demand(("05-02", 10), ("05-04", 1), ("05-06", 99)), demand(("04-29", 2), ("05-06", 99))
     (alert,) = rows_of(run_with_a_stop(lambda: OverrunAlerts(folder, published), *batches).result())
     assert (alert["actual_qty"], alert["records"], alert["exceeded_at"]) == (13.0, 3, datetime(2024, 5, 2))
+
+
+def test_hidden_large_and_unfetchable_files_never_stop_the_bucket_stream(folder, tmp_path, run_with_a_stop):
+    (exports := tmp_path / "bucket" / "demand").mkdir(parents=True)
+
+    def poll() -> ExtractIngestion:
+        job = ExtractIngestion(folder / "job", max_whole_bytes=1000)
+        job.start(stream_bucket(folder / "bucket")).awaitTermination()
+        return job
+
+    poll()
+    for name, records in {"_hidden 10:30.csv": 1, "large.csv": 300, "gone.csv": 5}.items():
+        (exports / name).write_text(HEADER + "\nEAST,A,2024-01-01,1" * records)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        poll()
+    (exports / "gone.csv").unlink()
+    poll()
+    job = poll()
+    assert column(job.result(), "record_no", "object_name", "record_no") == [1, *range(1, 301)]
+    assert job.skipped_files.read().collect() == [("demand/gone.csv", "unreadable")]
+
+
+def test_a_refresh_rescores_only_the_series_that_a_batch_affects(spark, folder, data_dir, run_with_a_stop):
+    history = [row for item in "abc" for day in ("2024-01-01", "2024-05-20") for row in orders(5, item, day, org="Y9")]
+    bundle = ModelBundle(read_table(spark, data_dir, "saved_models"))
+    batches = (messages(spark, payload("2024-05-21T00:00:00", item_code=item)) for item in "ab")
+    job = run_with_a_stop(lambda: ForecastRefresh(folder, records_table(spark, history), bundle), *batches)
+    assert column(job.forecasts.changed_by("batch-1"), "item_code") == ["B"]
+    assert column(job.result(), "item_code") == sorted("ABC" * 4)
