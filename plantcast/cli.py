@@ -45,6 +45,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     warehouse = parser.add_argument_group("warehouse")
     warehouse.add_argument("--jdbc-url", help="without it, the forecast is published as CSV only")
     warehouse.add_argument("--jdbc-properties", type=Path, help="JSON file with the user, password and the like")
+    warehouse.add_argument("--connections", type=int, default=JdbcWarehouse.connections, help="at once (%(default)s)")
     warehouse.add_argument("--table", default=DEFAULT_TABLE, help="the forecast table (%(default)s)")
     warehouse.add_argument("--drop", action="store_true", help="replace the forecast table instead of adding to it")
 
@@ -63,16 +64,21 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return options
 
 
+def log_progress() -> None:
+    """Show the library's progress messages."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("plantcast").setLevel(logging.INFO)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Make the run that the arguments describe."""
     options = parse_arguments(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("plantcast").setLevel(logging.INFO)
+    log_progress()
     spark = SparkSession.builder.appName("plantcast").getOrCreate()
 
     output = Folder(spark, options.output)
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    warehouse = JdbcWarehouse(spark, options.jdbc_url, properties) if options.jdbc_url else None
+    warehouse = JdbcWarehouse(spark, options.jdbc_url, properties, options.connections) if options.jdbc_url else None
     if options.bucket:
         read_exports = inferred_csv_source if options.infer_types else csv_source
         source = read_exports(Folder(spark, options.bucket), options.prefix)

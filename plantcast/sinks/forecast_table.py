@@ -25,7 +25,13 @@ class ForecastTable:
 
     def read(self) -> DataFrame:
         """All rows of all runs."""
-        return self.warehouse.read(self.name, split_by="start_week_date").select(PUBLISHED_COLUMNS)
+        return self.warehouse.read(self.name, split_by="item_code").select(PUBLISHED_COLUMNS)
+
+    def has_run(self, run_date: str) -> bool:
+        """Whether any row of a run is there."""
+        if not self.warehouse.exists(self.name):
+            return False
+        return not self.warehouse.read(self.name).where(F.col("run_date") == run_date).isEmpty()
 
     def load(self, forecasts: DataFrame, drop: bool = False) -> int:
         """Append rows, or with `drop` make them the table's only content. Returns how many were set aside."""
@@ -41,8 +47,8 @@ class ForecastTable:
     def load_once(self, run: DataFrame, run_date: str, drop: bool = False) -> int:
         """Load one run, leaving out what an earlier attempt at the same run has loaded already."""
         rows = _as_text(run)
-        if not drop and self.warehouse.exists(self.name):
-            loaded = self.warehouse.read(self.name).where(F.col("run_date") == run_date)
+        if not drop and self.has_run(run_date):
+            loaded = self.read().where(F.col("run_date") == run_date)
             rows = rows.join(loaded, PUBLISHED_COLUMNS, "left_anti")
         return self.load(rows, drop)
 

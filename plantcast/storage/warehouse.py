@@ -1,5 +1,6 @@
 """SQL warehouses: a database reached over JDBC, or the tables of Spark's own catalog."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from numbers import Number
+from pathlib import Path
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ from plantcast.storage.folders import Folder
 from plantcast.storage.scratch import is_single_process, materialize
 
 URL_SETTING = "spark.plantcast.warehouse.url"
+# Names a JSON file with the user, password and the like, which thus stay out of the session's settings and logs.
+PROPERTIES_SETTING = "spark.plantcast.warehouse.properties"
+CONNECTIONS_SETTING = "spark.plantcast.warehouse.connections"
 
 # Length of every column of a text table.
 TEXT_LENGTH = 255
@@ -31,7 +36,7 @@ class Warehouse(Protocol):
         """Whether the table exists."""
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The whole table. Ranges of `split_by`, a column of few values such as the run, are read in parallel."""
+        """The whole table. Ranges of `split_by`, best an indexed column of many values, are read in parallel."""
 
     def load_text(self, rows: DataFrame, table: str, drop: bool = False) -> None:
         """Add rows of text to the table, which is created if it is absent or if `drop` removed it first."""
@@ -70,7 +75,7 @@ class JdbcWarehouse:
         times = _timestamp_columns(layout)
         as_text = ", ".join(f"`{name}` string" for name in times)
         column = next((name for name in layout.columns if split_by and name.lower() == split_by.lower()), None)
-        rows = self._scan(table, column and self._ranges(table, column), customSchema=as_text)
+        rows = self._scan(table, column and self._ranges(table, column, column in times), customSchema=as_text)
         return rows.withColumns({name: F.col(f"`{name}`").cast("timestamp_ntz") for name in times})
 
     def write(self, rows: DataFrame, table: str, **options: str) -> None:
@@ -113,17 +118,20 @@ class JdbcWarehouse:
     def _count(self, table: str) -> int:
         return int(self._scan(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
 
-    def _ranges(self, table: str, column: str) -> list[str] | None:
+    def _ranges(self, table: str, column: str, is_time: bool) -> list[str] | None:
         """Conditions that cut a table into one part per connection, with about the same number of rows in each."""
         (quoted,) = self._quoted([column])
-        # The database's own order is kept, since it is the one in which the conditions are compared.
-        grouped = f"SELECT {quoted}, COUNT(*) AS n FROM {table} WHERE {quoted} IS NOT NULL GROUP BY {quoted} ORDER BY 1"
-        share, before, edges = self._count(table) / self.connections, 0, []
-        for value, rows in self._scan(f"({grouped}) counts").toLocalIterator():
-            if before >= share * (len(edges) + 1) and re.fullmatch(r"[\w .:-]+", str(value)):
-                edges.append(value if isinstance(value, Number) else f"'{value}'")
-            before += rows
-        if not edges:
+        filled = f"{table} WHERE {quoted} IS NOT NULL"
+        rows, edges = self._count(filled), []
+        # The database picks each edge by its own order, since that is the one in which the conditions are compared.
+        for place in sorted({rows * part // self.connections for part in range(1, self.connections)} - {0}):
+            nth = f"SELECT {quoted} FROM {filled} ORDER BY 1 OFFSET {place} ROWS FETCH FIRST 1 ROW ONLY"
+            ((value,),) = self._scan(f"({nth}) edge", customSchema=f"`{column}` string" if is_time else "").collect()
+            if isinstance(value, Number):
+                edges.append(value)
+            elif re.fullmatch(r"[\w .:-]+", str(value)):
+                edges.append(f"{{ts '{value}'}}" if is_time else f"'{value}'")
+        if not (edges := list(dict.fromkeys(edges))):
             return None
         inner = [f"{quoted} >= {low} AND {quoted} < {high}" for low, high in pairwise(edges)]
         return [f"({quoted} < {edges[0]} OR {quoted} IS NULL)", *inner, f"{quoted} >= {edges[-1]}"]
@@ -200,12 +208,14 @@ def session_warehouse(folder: Folder, prefer_jdbc: bool = False) -> JdbcWarehous
 
     With `prefer_jdbc`, a local session that names no database gets an embedded one instead.
     """
-    spark = folder.spark
+    spark, name = folder.spark, f"plantcast_{uuid.uuid5(uuid.NAMESPACE_URL, folder.uri).hex}"
     if url := spark.conf.get(URL_SETTING, None):
-        return JdbcWarehouse(spark, url)
+        login = spark.conf.get(PROPERTIES_SETTING, None)
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(JdbcWarehouse.connections)))
+        return JdbcWarehouse(spark, url, json.loads(Path(login).read_text()) if login else {}, connections)
     if prefer_jdbc and is_single_process(spark):
-        return embedded_warehouse(spark, folder.name)
-    return CatalogWarehouse(folder / "warehouse", "plantcast_" + re.sub(r"\W", "_", folder.name, flags=re.ASCII))
+        return embedded_warehouse(spark, name)
+    return CatalogWarehouse(folder / "warehouse", name)
 
 
 def _checked_name(table: str) -> str:
