@@ -3,10 +3,20 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantcast.cli import log_progress
 from plantcast.plans import forecasting, ingestion, preparation, publishing, reporting, streams, training
+from plantcast.storage.scratch import JOB_FOLDER_SETTING
+
+# The parameters that some jobs have besides the session and the folder of the tables.
+_OPTIONS = {
+    "trees": {"type": int, "help": "trees per model (%(default)s)"},
+    "run_time": {"type": datetime.fromisoformat, "help": "the time that the run is published under (now)"},
+    "factor": {"type": float, "help": "how many times the median an order must exceed (%(default)s)"},
+}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -27,10 +37,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result", help="new folder for the result as Parquet; else its first rows are shown")
+        command.add_argument("--folder", help="where the job stores its work; name it again to resume after a stop")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
         command.set_defaults(job=job)
     options = parser.parse_args(argv)
 
-    result = options.job(SparkSession.builder.appName("plantcast").getOrCreate(), options.data_dir)
+    log_progress()
+    spark = SparkSession.builder.appName("plantcast").getOrCreate()
+    if options.folder:
+        spark.conf.set(JOB_FOLDER_SETTING, options.folder)
+    chosen = {name: value for name, value in vars(options).items() if name in _OPTIONS}
+    result = options.job(spark, options.data_dir, **chosen)
     if options.result:
         result.write.parquet(options.result)
     else:

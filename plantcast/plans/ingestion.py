@@ -9,6 +9,7 @@ from plantcast.sources.consolidation import consolidate
 from plantcast.sources.feed import feed_records
 from plantcast.sources.tables import read_table
 from plantcast.storage.scratch import job_folder, materialize, spread
+from plantcast.storage.versions import VersionedFolder
 
 
 def extract_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         files=extracts.valid_records(inputs.extracts(spark, data_dir).records()),
         feed=feed_records(spread(read_table(spark, data_dir, "purchase_feed"))),
     )
-    return (job_folder(spark, "consolidate_sources") / "records").store(records)
+    return VersionedFolder(job_folder(spark, "consolidate_sources") / "records").replace(records)
 
 
 def first_attributes_in_file_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantcast.models.bundle import ModelBundle
 from plantcast.operators.weekly import PreparedDemand, prepare_demand
 from plantcast.run import ForecastRun, RecordSource
-from plantcast.settings import BoostingSettings, ModelSettings
+from plantcast.settings import TREES, BoostingSettings, ModelSettings
 from plantcast.sinks.forecast_table import DEFAULT_TABLE, ForecastTable
 from plantcast.sources.extracts import Extracts
 from plantcast.sources.tables import read_table
@@ -15,13 +15,7 @@ from plantcast.storage.folders import Folder
 from plantcast.storage.scratch import spread
 from plantcast.storage.warehouse import session_warehouse
 
-# Session settings of the ready-made jobs, and their defaults. These make quick, repeatable trials: few trees and a
-# fixed run time. The library's own defaults are 1,000 trees and the current time.
-JOB_SETTINGS = {
-    "spark.plantcast.trees": "5",
-    "spark.plantcast.runTime": "2024-06-04 05:00:00",
-    "spark.plantcast.warehouse.table": DEFAULT_TABLE,
-}
+TABLE_SETTING = "spark.plantcast.warehouse.table"
 
 
 def purchase_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,24 +43,15 @@ def saved_models(spark: SparkSession, data_dir: str) -> ModelBundle:
     return ModelBundle(read_table(spark, data_dir, "saved_models"))
 
 
-def boosting(spark: SparkSession) -> BoostingSettings:
-    """The default model settings with the session's tree count."""
-    return BoostingSettings(trees=int(_setting(spark, "spark.plantcast.trees")))
-
-
 def forecast_table(folder: Folder, prefer_jdbc: bool = False) -> ForecastTable:
     """The forecast table in the session's warehouse."""
-    name = _setting(folder.spark, "spark.plantcast.warehouse.table")
+    name = folder.spark.conf.get(TABLE_SETTING, DEFAULT_TABLE)
     return ForecastTable(session_warehouse(folder, prefer_jdbc), folder / "set_aside", name)
 
 
-def forecast_run(folder: Folder, source: RecordSource, models: Folder | None = None) -> ForecastRun:
-    """A run that publishes to a job's folder and the session's warehouse."""
-    spark = folder.spark
-    run_time = datetime.fromisoformat(_setting(spark, "spark.plantcast.runTime"))
-    settings = ModelSettings(boosting=boosting(spark))
-    return ForecastRun(source, models or folder / "models", folder, forecast_table(folder), run_time, settings)
-
-
-def _setting(spark: SparkSession, name: str) -> str:
-    return spark.conf.get(name, JOB_SETTINGS[name])
+def forecast_run(
+    folder: Folder, source: RecordSource, run_time: datetime | None, trees: int = TREES, models: Folder | None = None
+) -> ForecastRun:
+    """A run that publishes to a job's folder and the session's warehouse, by default under the current time."""
+    settings, table = ModelSettings(boosting=BoostingSettings(trees)), forecast_table(folder)
+    return ForecastRun(source, models or folder / "models", folder, table, run_time or datetime.now(), settings)

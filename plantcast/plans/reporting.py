@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantcast.operators.cleaning import clean_records
 from plantcast.plans import inputs
-from plantcast.reports import accuracy, demand, quality, runs, selection, sketches
+from plantcast.reports import accuracy, demand, purchasing, quality, runs, selection, sketches
 from plantcast.sources.tables import read_table
 from plantcast.storage.scratch import spread
 
@@ -109,3 +109,8 @@ def approx_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate by what factor demand strays from the published forecasts per plant and lead, to size safety margins."""
     return sketches.error_bands(forecast_versus_actual(spark, data_dir))
+
+
+def demand_spikes(spark: SparkSession, data_dir: str, factor: float = purchasing.SPIKE_FACTOR) -> DataFrame:
+    """List the orders far above their series' usual size, with the training week that they inflate."""
+    return purchasing.demand_spikes(inputs.prepared_demand(spark, data_dir), factor)

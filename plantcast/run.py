@@ -1,26 +1,27 @@
 """A whole forecast run: read the records, retrain if asked to, forecast and publish."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.functions.dates import timestamp_literal
 from plantcast.models.bundle import ModelBundle
 from plantcast.models.forecasting import forecast
 from plantcast.models.training import train_models
 from plantcast.operators.cleaning import unusable_records
 from plantcast.operators.weekly import PreparedDemand, prepare_demand
-from plantcast.schema import FORECAST_COLUMNS, conform_records
+from plantcast.schema import FORECAST_COLUMNS, FORECAST_SCHEMA, conform_records
 from plantcast.settings import EligibilityRule, ModelSettings
 from plantcast.sinks.csv_export import export_run
 from plantcast.sinks.forecast_table import ForecastTable
-from plantcast.sources.bucket import ingest_bucket, ingest_bucket_inferring_types
-from plantcast.sources.extracts import EXPORT_PREFIX, RECORD_ID, store_validated
+from plantcast.sources.bucket import checked_exports, ingest_bucket_inferring_types
+from plantcast.sources.extracts import EXPORT_PREFIX, RECORD_ID, REJECTED, store_validated
 from plantcast.sources.sql_table import ingest_table
-from plantcast.storage.folders import Folder
+from plantcast.storage.folders import Folder, empty_table
 from plantcast.storage.versions import VersionedFolder
 from plantcast.storage.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ RecordSource = Callable[[Folder], DataFrame]
 
 def csv_source(bucket: Folder, prefix: str = EXPORT_PREFIX) -> RecordSource:
     """The valid records of the CSV exports in a bucket. Bad files are reported and bad records quarantined."""
-    return lambda work: store_validated(ingest_bucket(bucket, work, prefix), work)
+    return lambda work: store_validated(checked_exports(bucket, work, prefix).records(), work)
 
 
 def inferred_csv_source(bucket: Folder, prefix: str = EXPORT_PREFIX) -> RecordSource:
@@ -88,6 +89,7 @@ class ForecastRun:
         table: The warehouse table that the forecast is added to, if any.
         drop: Whether this run replaces the table and all earlier runs in it.
         saved_anchors: Whether a run without training numbers the weeks as each plant's saved model did.
+        older_models_only: Whether a run without training leaves out the models that were trained after its time.
     """
 
     source: RecordSource
@@ -98,6 +100,7 @@ class ForecastRun:
     settings: ModelSettings = ModelSettings()
     drop: bool = False
     saved_anchors: bool = False
+    older_models_only: bool = False
 
     @property
     def run_date(self) -> str:
@@ -124,6 +127,9 @@ class ForecastRun:
             histories, bundle = train(self.source, self.models, self.work, self.settings)
         else:
             bundle = ModelBundle.load(self.models)
+            if self.older_models_only:
+                older = bundle.table.where(F.col("trained_at") <= timestamp_literal(self.run_date))
+                bundle = replace(bundle, table=older)
             histories = self._latest_weeks(bundle)
         forecasts = forecast(histories, bundle, self.settings.horizon)
         return forecasts.select(F.lit(self.run_date).alias("run_date"), *FORECAST_COLUMNS)
@@ -136,8 +142,25 @@ class ForecastRun:
         return prepared.histories(bundle.features.lookback)
 
 
+def make_up_runs(
+    records: DataFrame, run_times: Iterable[datetime], models: Folder, output: Folder, table: ForecastTable
+) -> DataFrame:
+    """Make and publish missed runs, each from the records dated and the models trained by its time, and return them.
+
+    A time that the table already has from elsewhere is skipped. Called again with the same `output`, it does only what
+    is unfinished.
+    """
+    records, rows = conform_records(records), empty_table(output.spark, f"run_date string, {FORECAST_SCHEMA}")
+    for run_time in sorted(set(run_times)):
+        known = records.where(F.col("collection_date") <= timestamp_literal(run_time.isoformat()))
+        run = ForecastRun(table_source(known), models, output, table, run_time, older_models_only=True)
+        if run.work.exists() or not table.has_run(run.run_date):
+            rows = rows.unionByName(run.execute())
+    return rows
+
+
 def _prepare(source: RecordSource, work: Folder, rule: EligibilityRule, whole_history: bool) -> PreparedDemand:
     ingested = VersionedFolder(work / "records")
-    records = (ingested.read() if ingested.current() else source(work)).drop(*RECORD_ID)
+    records = (ingested.read() if ingested.current() else source(work)).drop(*RECORD_ID, REJECTED)
     VersionedFolder(work / "unusable_records").resume(lambda: unusable_records(records))
     return prepare_demand(records, rule, whole_history)

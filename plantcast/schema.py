@@ -28,6 +28,7 @@ RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items(
 CATEGORY_LEVELS = ["cn_1", "cn_2", "cn_3", "cn_4"]
 
 FORECAST_COLUMNS = ["org", "item_code", "week_number", "start_week_date", QUANTITY]
+FORECAST_SCHEMA = f"org string, item_code string, week_number bigint, start_week_date date, {QUANTITY} double"
 PUBLISHED_COLUMNS = ["run_date", *FORECAST_COLUMNS]
 
 

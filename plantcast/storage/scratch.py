@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from plantcast.storage.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.plantcast.output.dir"
+JOB_FOLDER_SETTING = "spark.plantcast.job.dir"
 
 # Largest lookup table, as compressed Parquet, that is sent to every executor.
 MAX_LOOKUP_BYTES = 8 << 20
@@ -47,10 +51,16 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def job_folder(spark: SparkSession, job: str) -> Folder:
-    """A new folder for what one job stores: under `spark.plantcast.output.dir`, or else the shared folder."""
+    """The folder for what one job stores. A job that is given its `spark.plantcast.job.dir` again resumes there.
+
+    Without that setting it is a new folder under `spark.plantcast.output.dir`, or else in the shared folder.
+    """
+    if named := spark.conf.get(JOB_FOLDER_SETTING, None):
+        return Folder(spark, named)
     configured = spark.conf.get(OUTPUT_SETTING, None)
-    root = Folder(spark, configured) if configured else shared_folder(spark) / "plantcast"
-    return root.new_child(job)
+    folder = (Folder(spark, configured) if configured else shared_folder(spark) / "plantcast").new_child(job)
+    logger.info("%s stores its results in %s", job, folder.path)
+    return folder
 
 
 @contextmanager

@@ -122,3 +122,24 @@ def test_plants_without_a_model_are_reported(spark, data_dir, histories, panel,
     report = inputs.saved_models(spark, data_dir).report_missing(histories, folder)
     assert set(column(report, "org")) == {row["org"] for row in panel} - {model["org"] for model in models}
     assert "Y7" in caplog.text
+
+
+def test_calendar_plan_spreads_each_forecast_over_its_days(spark, data_dir, duck, panel, models):
+    forecasts, days = list(brute_force.forecast(panel, models)), []
+    for row, week in zip(forecasts, dated(forecasts, stated(duck, "plant_spans"))):
+        for day in (week["start_week_date"] + timedelta(offset) for offset in range(7)):
+            days.append(row | {"week_start": day - timedelta(day.weekday())})
+    expected = [
+        {
+            "item_code": item,
+            "uom": uom,
+            "week_start": start,
+            "plants": len({day["org"] for day in week}),
+            "plant_days": len(week),
+            "required_qty": sum(day[QUANTITY] / 7 for day in week),
+            "cumulative_qty": sum(day[QUANTITY] / 7 for day in own if day["week_start"] <= start),
+        }
+        for (item, uom), own in brute_force.grouped(days, "item_code", "uom").items()
+        for (start,), week in brute_force.grouped(own, "week_start").items()
+    ]
+    assert_same_rows(forecasting.calendar_purchase_plan(spark, data_dir), expected)

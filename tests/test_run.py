@@ -10,16 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantcast.cli import main
-from plantcast.run import RETRAIN, ForecastRun, csv_source, table_source
+from plantcast.run import RETRAIN, ForecastRun, csv_source, inferred_csv_source, make_up_runs, table_source
 from plantcast.schema import PUBLISHED_COLUMNS, QUANTITY
 from plantcast.settings import BoostingSettings, ModelSettings
 from plantcast.sinks.csv_export import read_runs
 from plantcast.sinks.forecast_table import ForecastTable
+from plantcast.sources.tables import read_table
 from plantcast.storage.folders import Folder
 from plantcast.storage.versions import VersionedFolder
 from plantcast.storage.warehouse import embedded_warehouse
-from tests.helpers import assert_same_rows, column, record, records_table
+from tests import brute_force
+from tests.helpers import assert_same_rows, column, query, record, records_table, stated, use_records
 from tests.odd_rows import HEADER
+from tests.test_forecasting import dated
 
 RUN_TIME = datetime(2024, 6, 4, 5)
 QUICK = ModelSettings(boosting=BoostingSettings(trees=2))
@@ -109,3 +112,27 @@ def test_without_an_eligible_series_the_run_is_empty(spark, folder, tmp_path):
     assert run.execute(RETRAIN).count() == run.table.read().count() == 0
     (part,) = tmp_path.glob("forecast_*.csv/part-*")
     assert part.read_text() == ",".join(PUBLISHED_COLUMNS) + "\n"
+
+
+def test_guessing_types_quarantines_unreadable_quantities_and_dates(folder, tmp_path):
+    (tmp_path / "demand").mkdir()
+    lines = ["P,A,25/04/2024,05", "P,B,25/04/2024,tbd", "P,C,never,1", "P,D,25/04/2024,"]
+    (tmp_path / "demand" / "a.csv").write_text("\n".join([HEADER, *lines]))
+    assert column(inferred_csv_source(folder)(folder), QUANTITY, "item_code") == [5.0, None]
+    quarantined = VersionedFolder(folder / "invalid_records").read()
+    assert column(quarantined, "problem", "item_code") == ["bad_quantity", "bad_date"]
+
+
+def test_missed_runs_see_only_what_was_known_and_are_published_once(spark, data_dir, duck, folder):
+    records, saved = query(duck, "SELECT * FROM purchase_records"), query(duck, "SELECT * FROM saved_models")
+    missed, published = datetime(2024, 4, 29, 5), datetime(2024, 5, 13, 5)
+    use_records(duck, [row for row in records if row["collection_date"] and row["collection_date"] <= missed])
+    forecasts = brute_force.forecast(stated(duck, "weekly_panel"), [m for m in saved if m["trained_at"] <= missed])
+    expected = [{"run_date": str(missed)} | row for row in dated(forecasts, stated(duck, "plant_spans"))]
+
+    table, tables = new_table(folder), Folder(spark, data_dir)
+    table.load(spark.range(1).select(*(F.lit(str(published)).alias(name) for name in PUBLISHED_COLUMNS)))
+    for _ in range(2):
+        history = read_table(spark, data_dir, "purchase_records")
+        assert_same_rows(make_up_runs(history, [published, missed], tables / "saved_models.parquet", folder, table), expected)
+        assert table.read().count() - 1 == read_runs(folder).count() == len(expected) > 0
