@@ -23,7 +23,7 @@ from plantcast.llm.corpus import map_texts
 # How a text is cut into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How much text shares one replay. More text repeats more words, but takes more memory.
-REPLAY_BYTES = 16 << 20
+REPLAY_BYTES = 8 << 20
 
 _NONE = -1
 _SLICE = 1 << 18
@@ -82,12 +82,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_B
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with the bytes of its `token_ids` as `decoded`: null if they are null or hold an unknown id."""
     tokens = vocabulary.tokens
+    return encoded.withColumn("decoded", F.arrow_udf(lambda lists: decode_lists(lists, tokens), "binary")("token_ids"))
 
-    @F.arrow_udf("binary")
-    def spell(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_spell(lists[start : start + 256], tokens) for start in range(0, len(lists), 256)])
 
-    return encoded.withColumn("decoded", spell("token_ids"))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = REPLAY_BYTES) -> DataFrame:
+    """The same as `decode` after `encode`, but in one Python process per task instead of two."""
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, decode_lists(ids, vocabulary.tokens)], ["ids", "bytes"])
+
+    coded = docs.withColumn("decoded", map_texts(both_ways, "text", "struct<ids: array<int>, bytes: binary>", replay_bytes))
+    ids = F.col("decoded.ids")
+    return coded.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": F.col("decoded.bytes")})
+
+
+def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of ids that a task holds."""
+    return pa.concat_arrays([_spell(lists[start : start + 256], tokens) for start in range(0, len(lists), 256)])
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

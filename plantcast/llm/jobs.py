@@ -51,9 +51,7 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), standard_vocabulary()).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
