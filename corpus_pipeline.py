@@ -42,8 +42,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, a null text as no tokens, and say whether decoding gives its text back."""
-    vocabulary = standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), standard_vocabulary())
     round_trips = F.col("decoded") == or_empty("text").cast("binary")
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
