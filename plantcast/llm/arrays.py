@@ -93,7 +93,9 @@ class Words:
         word, chunk = unfold(chunk_counts)
         at = starts[word] + 8 * chunk
         eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)[at] & _LOW_BYTES[np.minimum(ends[word] - at, 8)]
-        hashes = np.add.reduceat(scramble(eight_bytes + (chunk + 1).view(np.uint64) * _ODD), bounds_of(chunk_counts)[:-1])
+        hashes = np.add.reduceat(
+            scramble(eight_bytes + (chunk + 1).view(np.uint64) * _ODD), bounds_of(chunk_counts)[:-1]
+        )
         return cls(data, text_starts, starts, ends, np.searchsorted(starts, text_starts), hashes)
 
     @property

@@ -83,7 +83,8 @@ def fit_attention(
         bags = random.integers(len(labels), size=batch_bags)
         bag, place = unfold(lengths := bounds[bags + 1] - bounds[bags])
         rate = learning_rate * min(1, 2 * (1 - step / steps)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in model.gradients(passages[bounds[bags][bag] + place], bounds_of(lengths), labels[bags]).items():
+        gradients = model.gradients(passages[bounds[bags][bag] + place], bounds_of(lengths), labels[bags])
+        for name, gradient in gradients.items():
             if name in ("encoder", "output"):
                 gradient = gradient + penalty * weights[name]
             drift[name] += 0.1 * (gradient - drift[name])

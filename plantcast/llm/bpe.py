@@ -92,9 +92,13 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int
         ids = encode_texts(texts, vocabulary)
         return pa.StructArray.from_arrays([ids, decode_lists(ids, vocabulary.tokens)], ["ids", "bytes"])
 
-    coded = docs.withColumn("decoded", map_texts(both_ways, "text", "struct<ids: array<int>, bytes: binary>", replay_bytes))
+    coded = docs.withColumn(
+        "decoded", map_texts(both_ways, "text", "struct<ids: array<int>, bytes: binary>", replay_bytes)
+    )
     ids = F.col("decoded.ids")
-    return coded.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": F.col("decoded.bytes")})
+    return coded.withColumns(
+        {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": F.col("decoded.bytes")}
+    )
 
 
 def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -103,7 +107,7 @@ def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of the texts that a task holds. Each distinct chunk is split once, and each distinct word encoded once."""
+    """The ids of a block of texts. Each distinct chunk is split once, and each distinct word is encoded once."""
     chunks_by_text, chunks = _numbered(_chunks(texts, vocabulary.pattern))
     split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
     matches = (list(map(split, block.to_pylist())) for block in text_blocks([chunks], _SLICE))

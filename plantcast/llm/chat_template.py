@@ -29,7 +29,9 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         openers = {control[:1] for control in self._controls}
         if "\\" in openers or any(len(c) < 2 or {"\\", *openers} & set(c[1:]) for c in self._controls):
-            raise ValueError("a control string needs a first character that stands nowhere else in any, and no backslash")
+            raise ValueError(
+                "a control string needs a first character that stands nowhere else in any, and no backslash"
+            )
 
     @property
     def _controls(self) -> tuple[str, ...]:

@@ -22,7 +22,7 @@ from plantcast.llm.corpus import document_key, map_texts, without_documents
 from plantcast.storage.scratch import lookup_table, materialize
 
 ERROR_PERCENT = 20
-# The most benchmark text that is sent to the tasks at once. A larger benchmark takes one pass over the corpus per block.
+# How much benchmark text is sent to the tasks at once. A larger benchmark takes one pass over the corpus per block.
 BENCHMARK_BLOCK_BYTES = 16 << 20
 
 _ALPHANUMERIC = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
@@ -36,14 +36,18 @@ def contamination_report(
 ) -> DataFrame:
     """For every row of `docs`: `doc_id`, whether it is `contaminated`, and its `matches`.
 
-    An item (`item_id`, `text`) matches if inserting, deleting or replacing at most `error_percent` of its words, rounded
-    down, gives a run of the document's words. A match has the `item_id`, the least `distance`, and the `end_word` of the
-    first run at that distance. Items and documents without words match nothing, and repeated items count once.
+    An item (`item_id`, `text`) matches if inserting, deleting or replacing at most `error_percent` of its words gives a
+    run of the document's words. A match has the `item_id`, the least `distance`, and the `end_word` of the first run at
+    that distance. Null texts and others without words match nothing, and repeated items count once.
     """
     found = _matches(docs, benchmark, error_percent, block_bytes).groupBy("document")
-    found = lookup_table(found.agg(F.sort_array(F.collect_set(F.struct("item_id", "distance", "end_word"))).alias("found")))
+    found = lookup_table(
+        found.agg(F.sort_array(F.collect_set(F.struct("item_id", "distance", "end_word"))).alias("found"))
+    )
     return docs.select(document_key(docs).alias("document")).join(found, "document", "left").select(
-        "document.doc_id", F.col("found").isNotNull().alias("contaminated"), F.coalesce("found", F.array()).alias("matches")
+        "document.doc_id",
+        F.col("found").isNotNull().alias("contaminated"),
+        F.coalesce("found", F.array()).alias("matches"),
     )
 
 
@@ -159,7 +163,9 @@ def _search_corpus(docs: DataFrame, items: list[Row], id_type: DataType, error_p
         named = pa.StructArray.from_arrays([ids.take(item), distance, end_word], ["item_id", "distance", "end_word"])
         return pa.ListArray.from_arrays(found.offsets, named)
 
-    matches = map_texts(search, "text", f"array<struct<item_id: {id_type.simpleString()}, distance: int, end_word: int>>")
+    matches = map_texts(
+        search, "text", f"array<struct<item_id: {id_type.simpleString()}, distance: int, end_word: int>>"
+    )
     return materialize(docs.select(document_key(docs).alias("document"), F.inline(matches)))
 
 

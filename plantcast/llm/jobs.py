@@ -41,7 +41,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 or more words that occurs twice in the corpus, and report what each document keeps."""
     cut = remove_repeats(read_table(spark, data_dir, "documents")).withColumn("kept", words_of("text"))
     n_words = (F.size("kept") + F.col("n_removed")).alias("n_words")
-    return cut.select("doc_id", n_words, "n_removed", F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"), "removed")
+    return cut.select(
+        "doc_id", n_words, "n_removed", F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"), "removed"
+    )
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document as `kind:start:end`, and count what the fixed patterns found."""
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span["start"], span["end"])))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span["start"], span["end"]))
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("matched", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")

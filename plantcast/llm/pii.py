@@ -85,7 +85,9 @@ def redact(docs: DataFrame, tagger: SemiCRF) -> DataFrame:
 
     def rewrite(texts: pa.Array) -> pa.Array:
         found = _spans_by_text(texts, tagger)
-        return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)], pa.string())
+        return pa.array(
+            [_masked(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)], pa.string()
+        )
 
     return docs.withColumn("text", F.coalesce(map_texts(rewrite, "text", "string"), "text"))
 

@@ -38,7 +38,14 @@ _ENTITIES = {
     "secret": (
         ["password={}", "password: {}", "my password is {}", 'token = "{}"', "api_key={}", '"secret": "{}"', "pwd={}",
          "Bearer {}", "access_token={}", "API key: {}", "Passwort: {}", "secret = '{}'", "passwd {}"],
-        ["AKIA{U:16}", "ghp_{x:36}", "sk-{x:32-48}", "sk_live_{x:24}", "xoxb-{d:11}-{x:24}", "eyJ{x:17}.eyJ{x:40}.{x:43}"],
+        [
+            "AKIA{U:16}",
+            "ghp_{x:36}",
+            "sk-{x:32-48}",
+            "sk_live_{x:24}",
+            "xoxb-{d:11}-{x:24}",
+            "eyJ{x:17}.eyJ{x:40}.{x:43}",
+        ],
         ["{h:16-64}", "{h:32-40}", "{x:8-40}", "{W}{d:2-4}", "{w}{d:1-3}", "{h:8}-{h:4}-{h:4}-{h:4}-{h:12}"],
     ),
     "national_id": (["SSN {}", "ssn: {}", "social security number {}"], ["{d:3}-{d:2}-{d:4}"], ["{d:3} {d:2} {d:4}"]),
@@ -60,16 +67,17 @@ KINDS = tuple(_ENTITIES)
 # Things that resemble personal data and are not.
 _DECOYS = [
     "{d:1-12}", "{d:1-4}", "{d:1-4} {W}", "{d:1-4} {W} {W}", "{W} {d:1-4}", "{d:1-3}.{d:1-4}", "${d:1-3},{d:3}.{d:2}",
-    "{d:1-2}%", "{d:1-3},{d:3},{d:3}", "{d:1-3} {d:3} {d:3}", "{d:2} {d:2} {d:2} {d:2} {d:2}", "{d:1-4} {d:1-4} {d:1-4} {d:1-4}",
-    "20{d:2}-{d:2}-{d:2}", "{d:1-2}/{d:1-2}/{d:4}", "{d:2}.{d:2}.{d:4}", "{d:2}:{d:2}:{d:2}", "{d:1-2}:{d:2}", "{d:4}-{d:4}",
-    "20{d:2}-{d:2}-{d:2}T{d:2}:{d:2}:{d:2}", "({d:4})", "pp. {d:1-3}-{d:3}", "Version {d:1}.{d:1}", "version {d:1}",
-    "v{d:1}.{d:1-2}.{d:1-2}", "{d:1}.{d:1-2}.{d:1-3}", "{n:256-999}.{n:0-999}.{n:0-255}.{n:0-255}", "{d:1-2}.{d:1}.{d:4}.{d:2}",
-    "{A:2} {A:2}-{A:2} {d:1}.{d:1}", "{A:2-5}-{d:1-5}", "ISBN 978-{d:1}-{d:3}-{d:5}-{d:1}", "order {d:10}", "commit {h:7-40}",
-    "sha256 {h:64}", "id {h:8}-{h:4}-{h:4}-{h:4}-{h:12}", "{w}{d:1-3}", "{A:1-3}{d:1-4}", "{d:1-3}{w}", "{w}={d:1-4}",
-    "https://{w}.{tld}/{w}/{d:1-8}", "{w}_{d:1-4}.{w}", "@{w}", "{d:1} @ {d:1-2}.{d:2}", "+{d:1-3}", "{d:1-3} + {d:1-3}",
-    "the dot {w}", "{w} dot {w}", "password {w}", "password is {w}", "secret {w}", "token {w}", "key {w}", "name {w}",
-    "name. {W}", "key. {W}", "name of {W}", "secret. {W}", "password. {W}", "{d:1-3} ms {w}", "key {d:1-2}", "Frau {w}",
-    "{A:12-26}", "dr {w}", "sr {w}",
+    "{d:1-2}%", "{d:1-3},{d:3},{d:3}", "{d:1-3} {d:3} {d:3}", "{d:2} {d:2} {d:2} {d:2} {d:2}",
+    "{d:1-4} {d:1-4} {d:1-4} {d:1-4}", "20{d:2}-{d:2}-{d:2}", "{d:1-2}/{d:1-2}/{d:4}", "{d:2}.{d:2}.{d:4}",
+    "{d:2}:{d:2}:{d:2}", "{d:1-2}:{d:2}", "{d:4}-{d:4}", "20{d:2}-{d:2}-{d:2}T{d:2}:{d:2}:{d:2}", "({d:4})",
+    "pp. {d:1-3}-{d:3}", "Version {d:1}.{d:1}", "version {d:1}", "v{d:1}.{d:1-2}.{d:1-2}", "{d:1}.{d:1-2}.{d:1-3}",
+    "{n:256-999}.{n:0-999}.{n:0-255}.{n:0-255}", "{d:1-2}.{d:1}.{d:4}.{d:2}", "{A:2} {A:2}-{A:2} {d:1}.{d:1}",
+    "{A:2-5}-{d:1-5}", "ISBN 978-{d:1}-{d:3}-{d:5}-{d:1}", "order {d:10}", "commit {h:7-40}", "sha256 {h:64}",
+    "id {h:8}-{h:4}-{h:4}-{h:4}-{h:12}", "{w}{d:1-3}", "{A:1-3}{d:1-4}", "{d:1-3}{w}", "{w}={d:1-4}",
+    "https://{w}.{tld}/{w}/{d:1-8}", "{w}_{d:1-4}.{w}", "@{w}", "{d:1} @ {d:1-2}.{d:2}", "+{d:1-3}",
+    "{d:1-3} + {d:1-3}", "the dot {w}", "{w} dot {w}", "password {w}", "password is {w}", "secret {w}", "token {w}",
+    "key {w}", "name {w}", "name. {W}", "key. {W}", "name of {W}", "secret. {W}", "password. {W}", "{d:1-3} ms {w}",
+    "key {d:1-2}", "Frau {w}", "{A:12-26}", "dr {w}", "sr {w}",
 ]
 _COMMON_WORDS = "the of and to in is a at for on with my me or from by it de la le en der die und el que".split()
 _CHOICES = {
@@ -119,7 +127,9 @@ class _Writer(string.Formatter):
         return None, "{}", self.format(self.random.choice(_DECOYS))
 
     def filler(self) -> str:
-        notations = self.random.choices(["{w}", "{W}", *self.random.sample(_COMMON_WORDS, 2)], k=self.random.randint(0, 4))
+        notations = self.random.choices(
+            ["{w}", "{W}", *self.random.sample(_COMMON_WORDS, 2)], k=self.random.randint(0, 4)
+        )
         return "".join(self.format(notation) + self.word_end() for notation in notations)
 
     def word_end(self) -> str:

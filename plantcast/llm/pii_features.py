@@ -93,6 +93,7 @@ class Tokens:
         coarse, fine = ("".join([gap + shape[detail] for gap, shape in spaced]) for detail in (0, 1))
         classes, digits, words = "".join(sorted(set(coarse))), digits_of(value), coarse.split(" ")
         compact = value.replace(" ", "")
+        spelled_marks = [word for word in ("at", "dot") if word in self.words[start:end]]
         if 13 <= len(digits) <= 19 and classes.strip(" -") == "9":
             check = f"luhn {passes_luhn(digits)}"
         elif _IBAN.fullmatch(compact):
@@ -109,7 +110,7 @@ class Tokens:
             f"{check}{classes}{min(len(value) // 4, 8)}",
             f"{len(words)} {'@' in value}",
             f"{words[0] in 'aAT'} {words[-1] in 'aAT'} {len(words) > 1}",
-            f"{sum(word in 'aAT' for word in words)} {[word for word in ('at', 'dot') if word in self.words[start:end]]}",
+            f"{sum(word in 'aAT' for word in words)} {spelled_marks}",
             f"{opening[0]} {len(words) > 1} {bool(digits)}",
         )
         return [*_hashed(values, 0), *opening[1], *closing[1]]

@@ -37,7 +37,9 @@ def fit_classifier(
     chosen = F.broadcast(known.orderBy("lot").limit(max_documents))
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(chosen, "doc_id")
     texts = texts.groupBy("lot", "label").agg(F.min("text").alias("text"))
-    bags = materialize(texts.select("lot", "label", map_texts(_flat_passages, "text", "array<float>").alias("passages")))
+    bags = materialize(
+        texts.select("lot", "label", map_texts(_flat_passages, "text", "array<float>").alias("passages"))
+    )
 
     room, left_out = max_passages * FEATURES, []
     for lot, size in sorted(bags.select("lot", F.size("passages")).collect()):
@@ -59,7 +61,9 @@ def score_documents(docs: DataFrame, model: AttentionModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         passages, bounds = describe_passages(texts)
         scores, attention = model.predict(passages, bounds)
-        return pa.StructArray.from_arrays([scores, as_lists(bounds, attention.astype(np.float32))], ["score", "attention"])
+        return pa.StructArray.from_arrays(
+            [scores, as_lists(bounds, attention.astype(np.float32))], ["score", "attention"]
+        )
 
     scored = docs.withColumn("score", map_texts(score, "text", "struct<score: double, attention: array<float>>"))
     return scored.withColumns({"score": F.col("score.score"), "attention": F.col("score.attention")})
@@ -84,7 +88,9 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     def mix(kinds: np.ndarray, width: int, members: np.ndarray) -> np.ndarray:
         cells = np.repeat(np.arange(len(members)) * width, members) + kinds
-        return np.sqrt(np.bincount(cells, minlength=len(members) * width).reshape(-1, width) / np.maximum(members, 1)[:, None])
+        return np.sqrt(
+            np.bincount(cells, minlength=len(members) * width).reshape(-1, width) / np.maximum(members, 1)[:, None]
+        )
 
     in_text, left = scramble(text.view(np.uint64)), words.counts[text] - place
     flags = [_recurs(words.gram_hashes(size) ^ in_text, left >= size) for size in _REPEAT_SIZES]

@@ -54,9 +54,8 @@ class Policy:
 
 
 BASE_POLICY = Policy(1, ("too_short", "repeated_passages"))
-STANDARD_POLICY = Policy(
-    2, (*BASE_POLICY.rules, "symbol_heavy", "repeated_lines", "odd_word_length", "shouting", "stuttering", "few_letters")
-)
+_JUNK_RULES = ("symbol_heavy", "repeated_lines", "odd_word_length", "shouting", "stuttering", "few_letters")
+STANDARD_POLICY = Policy(2, (*BASE_POLICY.rules, *_JUNK_RULES))
 # A word list also rejects texts that only quote or discuss its words, so enforcing it is a choice of its own.
 STRICT_POLICY = Policy(3, (*STANDARD_POLICY.rules, "blocked_words"))
 POLICIES = (BASE_POLICY, STANDARD_POLICY, STRICT_POLICY)
@@ -79,7 +78,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
     return ledger.withColumns({"policy_version": F.lit(policy.version), **verdict})
 
 
-def keep_accepted(docs: DataFrame, policy: Policy = STANDARD_POLICY, blocked_words: Sequence[str] = INSULTS) -> DataFrame:
+def keep_accepted(
+    docs: DataFrame, policy: Policy = STANDARD_POLICY, blocked_words: Sequence[str] = INSULTS
+) -> DataFrame:
     """The rows that the policy keeps, unchanged. The bits are worked out in the scan, so no text is shuffled."""
     return docs.where(policy.accepts(let(_measurements(or_empty("text"), blocked_words), _failure_bits)))
 

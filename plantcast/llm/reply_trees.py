@@ -60,7 +60,7 @@ def format_conversations(
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Tables of the ancestor 1, 2, 4... steps `above` each node, and the `total` and `length` of each path to a root."""
+    """Tables of the ancestor 1, 2, 4... steps `above` each node, and the `total` and `length` of all paths up."""
     parents = nodes.select("tree", F.col("node").alias("above"), F.col("node").alias("found"))
     state = nodes.join(parents, ["tree", "above"], "left").select(
         *_NODE, F.col("found").alias("above"), F.col("score").alias("total"), F.lit(1).cast("long").alias("length")
@@ -92,7 +92,9 @@ def _format(members: DataFrame, template: ChatTemplate) -> DataFrame:
     so_far = Window.partitionBy(path[:2]).orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
     turns = members.withColumn("text", template.escape(F.col("text")))
     turns = turns.withColumn("written", F.concat(template.header(F.col("role")), "text", F.lit(template.end)))
-    turns = turns.withColumn("end", (F.sum(F.octet_length("written")).over(so_far) - len(template.end.encode())).cast("int"))
+    turns = turns.withColumn(
+        "end", (F.sum(F.octet_length("written")).over(so_far) - len(template.end.encode())).cast("int")
+    )
 
     span = F.struct((F.col("end") - F.octet_length("text")).alias("start"), "end")
     turn = F.struct("end", "written", F.when(F.col("role") == template.trained_role, span).alias("span"))

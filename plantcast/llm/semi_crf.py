@@ -40,7 +40,9 @@ class SemiCRF:
         for part in candidates:
             scores = self.weights[self.rows(part.features)].sum(axis=1)
             at, kind = np.nonzero(scores > floor)
-            viable += zip(part.ends[at].tolist(), part.starts[at].tolist(), (kind + 1).tolist(), scores[at, kind].tolist())
+            viable += zip(
+                part.ends[at].tolist(), part.starts[at].tolist(), (kind + 1).tolist(), scores[at, kind].tolist()
+            )
 
         step = self.transitions.tolist()
         # The best (score, last segment) that ends just at a place with a label, and the best that has left by a place.
@@ -64,7 +66,7 @@ class SemiCRF:
         return best[::-1]
 
     def expectations(self, texts: Sequence[Segments], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward: the probability of each candidate and type, and the expected count of each transition."""
+        """By forward-backward: the probability of each candidate and type, and each transition's expected count."""
         # Only places where a candidate starts or ends are states. One more stands before and after each text.
         states = [np.unique([own.starts, own.ends], return_inverse=True)[1].reshape(2, -1) + 1 for own in texts]
         text = np.repeat(np.arange(len(texts)), [len(own.starts) for own in texts])

@@ -49,12 +49,18 @@ def remove_repeats(
     one_place = F.min(F.struct("document", "anchor", "first", "words")).alias("place")
     distinct = places.groupBy("digest").agg(one_place, (F.count("*") > 1).alias("doubled"))
     shards = _with_passages(texts, distinct.select("place.*", "digest", "doubled"))
-    shards = shards.select(F.coalesce("anchor", F.xxhash64("digest")).alias("route"), "digest", "doubled", "words", "passage")
+    shards = shards.select(
+        F.coalesce("anchor", F.xxhash64("digest")).alias("route"), "digest", "doubled", "words", "passage"
+    )
     search = partial(_search_shards, window=window, shard_words=shard_words)
-    matches = shards.repartition("route").sortWithinPartitions("route").mapInArrow(search, "digest binary, start int, end int")
+    matches = shards.repartition("route").sortWithinPartitions("route").mapInArrow(
+        search, "digest binary, start int, end int"
+    )
 
     in_document = F.struct(*((F.col("first") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    found = places.join(matches, "digest").groupBy("document").agg(F.sort_array(F.collect_set(in_document)).alias("found"))
+    found = places.join(matches, "digest").groupBy("document").agg(
+        F.sort_array(F.collect_set(in_document)).alias("found")
+    )
     marked = texts.join(found.hint("shuffle_hash"), "document", "left")
     marked = marked.select("document.doc_id", "text", let(F.coalesce("found", F.array()), _merged).alias("removed"))
     removed = F.col("removed")
@@ -86,9 +92,13 @@ def _with_passages(texts: DataFrame, places: DataFrame) -> DataFrame:
     wanted = places.groupBy("document").agg(F.collect_set(F.struct(*fields)).alias("places"))
 
     def spell(words: Column) -> Column:
-        return F.transform("places", lambda at: at.withField("passage", F.array_join(F.slice(words, at.first + 1, at.words), " ")))
+        return F.transform(
+            "places", lambda at: at.withField("passage", F.array_join(F.slice(words, at.first + 1, at.words), " "))
+        )
 
-    return texts.join(wanted.hint("shuffle_hash"), "document").select("document", F.inline(let(words_of("text"), spell)))
+    return texts.join(wanted.hint("shuffle_hash"), "document").select(
+        "document", F.inline(let(words_of("text"), spell))
+    )
 
 
 def _cut_passages(texts: pa.Array, window: int, spread_one_in: int) -> pa.Array:
@@ -158,7 +168,9 @@ def _cut_shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator
 def _merged(ranges: Column) -> Column:
     """Join ranges that touch. None lies inside another, so the order of their starts is also that of their ends."""
     opening = F.filter(ranges, lambda cut, at: (at == 0) | (cut["start"] > F.get(ranges, at - 1)["end"]))
-    closing = F.filter(ranges, lambda cut, at: (at == F.size(ranges) - 1) | (cut["end"] < F.get(ranges, at + 1)["start"]))
+    closing = F.filter(
+        ranges, lambda cut, at: (at == F.size(ranges) - 1) | (cut["end"] < F.get(ranges, at + 1)["start"])
+    )
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
 

@@ -31,7 +31,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     """
     length = F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
     counts = materialize(lengths.groupBy(length).agg(F.count("*").alias("n_docs")))
-    counts = counts.withColumns({"band": F.floor(F.col("n_tokens") / BAND), "tokens": F.col("n_tokens") * F.col("n_docs")})
+    counts = counts.withColumns(
+        {"band": F.floor(F.col("n_tokens") / BAND), "tokens": F.col("n_tokens") * F.col("n_docs")}
+    )
 
     by_band = Window.orderBy("band")
     higher = by_band.rowsBetween(1, Window.unboundedFollowing)

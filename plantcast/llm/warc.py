@@ -41,11 +41,13 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     """A record for every row of (`page_id`, `url`, `html`), with the id in a `page_id` header.
 
     Among pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is the response and the
-    others are revisits of it. A null id is the smallest, a null `html` is empty, and a null `url` is `about:blank`. Rows
-    that are equal in all three columns give the same record again.
+    others are revisits of it. A null id is the smallest, a null `html` is empty, and a null `url` is `about:blank`.
+    Rows that are equal in all three columns give the same record again.
     """
     payload = or_empty("html").cast("binary")
-    captures = pages.select("page_id", F.coalesce("url", F.lit(UNKNOWN_URL)).alias("target_uri"), payload.alias("payload"))
+    captures = pages.select(
+        "page_id", F.coalesce("url", F.lit(UNKNOWN_URL)).alias("target_uri"), payload.alias("payload")
+    )
     # SHA-1 is what archives record, but it has known collisions and so does not decide which payloads are dropped.
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
     capture = F.struct("page_id", "target_uri")
@@ -78,7 +80,9 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     They are null for a revisit whose response is missing. No payload is shuffled.
     """
     responses = read_records(spark, path, "record_type string, record_id string, page_id long, payload binary")
-    measures = F.length("payload").cast("long").alias("payload_bytes"), sha1_base32(F.col("payload")).alias("payload_digest")
+    measures = (
+        F.length("payload").cast("long").alias("payload_bytes"), sha1_base32(F.col("payload")).alias("payload_digest")
+    )
     responses = responses.where("record_type = 'response'").select("record_id", "page_id", *measures, "record_type")
     responses = materialize(responses)
 
@@ -95,7 +99,9 @@ def sha1_base32(data: Column) -> Column:
     def convert(digest: Column) -> Column:
         return F.concat(*(F.lpad(F.conv(F.substring(digest, start, 10), 16, 32), 8, "0") for start in (1, 11, 21, 31)))
 
-    return F.translate(let(F.sha1(data), convert), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        let(F.sha1(data), convert), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def _record_id(capture: Column) -> Column:

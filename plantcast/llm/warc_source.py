@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from plantcast.llm.warc_format import Archive, DamagedArchive, header_name, record_bytes, split_http
+from plantcast.storage.task_files import locate
 
 HEADER_SCHEMA = """
     file string, record_type string, record_id string, date string, target_uri string, content_type string,
@@ -90,7 +91,7 @@ class WarcReader(api.DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[ArchiveFiles]:
-        store, root = _locate(self._options["path"])
+        store, root = locate(self._options["path"])
         files = [store.get_file_info(root)]
         if not files[0].is_file:
             listed = store.get_file_info(fs.FileSelector(root, recursive=True))
@@ -124,7 +125,7 @@ class WarcReader(api.DataSourceReader):
 
     def _wanted_records(self, path: str) -> Iterator[dict]:
         needs_block = _BLOCK_COLUMNS.intersection(self._schema.names)
-        with _locate(self._options["path"])[0].open_input_file(path) as file:
+        with locate(self._options["path"])[0].open_input_file(path) as file:
             archive = Archive.open(io.BufferedReader(file, 1 << 20), file.size())
             for headers in archive:
                 row = headers | {name: _integer(headers.get(name, "")) for name in self._numbers}
@@ -133,7 +134,9 @@ class WarcReader(api.DataSourceReader):
                     continue
                 if needs_block:
                     is_http = headers.get("content_type", "").lower().startswith("application/http")
-                    row["http_head"], row["payload"] = split_http(archive.block()) if is_http else (None, archive.block())
+                    row["http_head"], row["payload"] = (
+                        split_http(archive.block()) if is_http else (None, archive.block())
+                    )
                 yield row
 
 
@@ -150,7 +153,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         self._level = None if level == "none" else int(level)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> ArchiveFiles:
-        store, root = _locate(self._path)
+        store, root = locate(self._path)
         slices = (batch.slice(start, 256) for batch in iterator for start in range(0, len(batch), 256))
         records = (self._record(row) for rows in slices for row in rows.to_pylist())
         written = ArchiveFiles([])
@@ -164,14 +167,15 @@ class WarcWriter(api.DataSourceArrowWriter):
         return written
 
     def commit(self, messages: list[ArchiveFiles]) -> None:
-        store, root = _locate(self._path)
+        store, root = locate(self._path)
         store.create_dir(root)
         for path in (path for message in messages for path in message.paths):
             store.move(f"{path}.draft", path)
 
     def _record(self, row: dict) -> bytes:
         head, payload = row.pop("http_head", None), row.pop("payload", None) or b""
-        fields = dict(row.pop("headers", None) or ()) | {name: value for name, value in row.items() if value is not None}
+        fields = dict(row.pop("headers", None) or ())
+        fields |= {name: value for name, value in row.items() if value is not None}
         if missing := {"record_type", "record_id", "date"} - fields.keys():
             raise ValueError(f"a record lacks {sorted(missing)}")
         headers = {header_name(name): value for name, value in fields.items() if name not in ("file", "content_length")}
@@ -179,7 +183,7 @@ class WarcWriter(api.DataSourceArrowWriter):
 
 
 def _header_test(condition: api.Filter, columns: set[str]) -> Callable[[dict], bool | None] | None:
-    """A predicate as a function of a record's headers, in SQL's three-valued logic; None if headers cannot decide it."""
+    """A predicate as a function of a record's headers, in SQL's three-valued logic; None if they cannot decide it."""
     if isinstance(condition, api.Not):
         inner = _header_test(condition.child, columns)
         return inner and (lambda row: None if (outcome := inner(row)) is None else not outcome)
@@ -195,11 +199,3 @@ def _header_test(condition: api.Filter, columns: set[str]) -> Callable[[dict], b
 
 def _integer(text: str) -> int | None:
     return int(text) if re.fullmatch("-?[0-9]{1,19}", text) and -(1 << 63) <= int(text) < 1 << 63 else None
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop's spelling of a path, which is not percent-encoded and calls S3 `s3a`, for Arrow's file systems."""
-    if "://" not in (local := re.sub("^file:(//)?", "", path)):
-        return fs.LocalFileSystem(), local.rstrip("/")
-    store, inside = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-    return store, inside.rstrip("/")

@@ -17,7 +17,9 @@ from plantcast.llm.jobs import RANK_FILE
 from tests.helpers import table
 
 # Names that the operators use for their own columns.
-CLASHING = "document fingerprint leader row count found anchor first words measured failure_bits lot label score spans".split()
+CLASHING = (
+    "document fingerprint leader row count found anchor first words measured failure_bits lot label score spans".split()
+)
 
 
 def prose(stem: str, count: int) -> str:

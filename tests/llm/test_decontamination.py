@@ -47,7 +47,9 @@ def test_no_match_within_the_budget_is_missed(spark, error_percent, block_bytes)
 
 def test_case_and_punctuation_cost_no_edits(spark):
     benchmark = table(spark, [("q1", "Où est l'école? It is near the old mill.")], "item_id string, text string")
-    docs = documents(spark, [(1, "Quiz:\n«OÙ EST L’ÉCOLE»—it\xa0is near… the (old) mill"), (2, "It is near the old mill.")])
+    docs = documents(
+        spark, [(1, "Quiz:\n«OÙ EST L’ÉCOLE»—it\xa0is near… the (old) mill"), (2, "It is near the old mill.")]
+    )
     found = {row["doc_id"]: row["matches"] for row in rows_of(contamination_report(docs, benchmark))}
     assert found == {1: [{"item_id": "q1", "distance": 0, "end_word": 11}], 2: []}
 
@@ -57,7 +59,11 @@ def test_odd_rows_are_dropped_by_their_own_text(spark, docs, corpus):
     items = [(1, None), (2, ""), (3, "?!"), (None, prose("left", 20)), (4, ending), (4, ending), (5, "again " * 30)]
     kept = drop_contaminated(docs, table(spark, items, ITEMS))
     assert kept.schema == docs.schema
-    clean = [{"doc_id": doc_id, "text": text} for doc_id, text in corpus if not (text or "").startswith(("left", "long", "again"))]
+    clean = [
+        {"doc_id": doc_id, "text": text}
+        for doc_id, text in corpus
+        if not (text or "").startswith(("left", "long", "again"))
+    ]
     assert len(clean) == len(corpus) - 4
     assert_same_rows(kept.select("doc_id", "text"), clean)
 

@@ -33,7 +33,12 @@ def plain_spans(text):
         ("card", "[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, passes in patterns for match in re.finditer(pattern, text) if passes(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, passes in patterns
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
 
 
 def labellings(model, text):
@@ -47,7 +52,9 @@ def labellings(model, text):
             steps = np.zeros((3, 3))
             for at in changes:
                 steps[by_token[at], by_token[at + 1]] += 1
-            total = (steps * model.transitions).sum() + sum(scores[at, label - 1] for at, label in enumerate(labels) if label)
+            total = (steps * model.transitions).sum() + sum(
+                scores[at, label - 1] for at, label in enumerate(labels) if label
+            )
             yield total, picked, labels, steps
 
 
@@ -92,10 +99,16 @@ def test_held_out_sentences_get_exact_boundaries_and_kinds(tagger):
 def test_redaction_of_written_sentences(spark, tagger):
     cases = {
         "Write to jane.roe@example.org or jane at example dot org today.": "Write to [EMAIL] or [EMAIL] today.",
-        "Dr. Alma Quill lives at 12 Harbor Lane and answers (202) 555-0143.": "Dr. [NAME] lives at [ADDRESS] and answers [PHONE].",
+        "Dr. Alma Quill lives at 12 Harbor Lane and answers (202) 555-0143.": (
+            "Dr. [NAME] lives at [ADDRESS] and answers [PHONE]."
+        ),
         "😀 Card 4111 1111 1111 1111, from 192.0.2.7, on +1 (202) 555-0188!": "😀 Card [CARD], from [IP], on [PHONE]!",
-        'Set token = "00112233445566778899aabbccddeeff" and password=tr0ub4dor77': 'Set token = "[SECRET]" and password=[SECRET]',
-        "Her number is 000-12-3456 and josé.garcía@example.com her address.": "Her number is [NATIONAL_ID] and [EMAIL] her address.",
+        'Set token = "00112233445566778899aabbccddeeff" and password=tr0ub4dor77': (
+            'Set token = "[SECRET]" and password=[SECRET]'
+        ),
+        "Her number is 000-12-3456 and josé.garcía@example.com her address.": (
+            "Her number is [NATIONAL_ID] and [EMAIL] her address."
+        ),
     }
     harmless = [
         "Version 2.0.1 came out on 2021-03-04 and cost $1,250.00, see pp. 12-140.",
@@ -103,12 +116,16 @@ def test_redaction_of_written_sentences(spark, tagger):
         "Order 4111111111111112 left at 10:45 with 300 parts; 999.1.1.1 is no address.",
     ]
     cases |= dict(zip(harmless, harmless))
-    assert column(pii.redact(documents(spark, list(enumerate(cases))), tagger), "text", "doc_id") == list(cases.values())
+    assert column(
+        pii.redact(documents(spark, list(enumerate(cases))), tagger), "text", "doc_id"
+    ) == list(cases.values())
 
 
 def test_odd_documents_stay_and_the_end_of_a_long_one_is_read(spark, tagger):
     filler = "plain words 12 " * 1500
-    given, wanted = (documents(spark, [*ODD_DOCUMENTS, (1, filler + end)]) for end in ("call 202-555-0143", "call [PHONE]"))
+    given, wanted = (
+        documents(spark, [*ODD_DOCUMENTS, (1, filler + end)]) for end in ("call 202-555-0143", "call [PHONE]")
+    )
     assert_same_rows(pii.redact(given, tagger), wanted)
     assert sum(column(pii.find_personal_data(given, tagger).selectExpr("size(spans) AS found"), "found")) == 1
     assert pii.find_personal_data(documents(spark, []), tagger).isEmpty()
@@ -131,7 +148,9 @@ def test_job_lists_pattern_spans_and_adds_only_personal_data(spark, sample_root)
         row, matched = found.pop(doc["doc_id"]), plain_spans(doc["text"])
         listed = [":".join(map(str, span)) for span in matched]
         assert row["base_sha256"] == sha256(",".join(listed))
-        assert all(row[f"n_{kind}"] == [span[0] for span in matched].count(kind) for kind in ("email", "ip", "card", "phone"))
+        assert all(
+            row[f"n_{kind}"] == [span[0] for span in matched].count(kind) for kind in ("email", "ip", "card", "phone")
+        )
         spans = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row["spans"])]
         required = {*matched, *(("secret", *match.span()) for match in credential.finditer(doc["text"]))}
         assert required <= set(spans) and spans == sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))

@@ -53,7 +53,19 @@ def test_a_text_is_described_alike_whatever_shares_its_block(corpus):
 
 
 def test_odd_rows_train_and_every_passage_is_scored(spark, docs, corpus):
-    labels = [(-1, 0), (-2, 1), (-10, 0), (-13, 1), (-13, 1), (-14, 1), (-14, 0), (None, 1), (-4, None), (-5, 7), (10**9, 1)]
+    labels = [
+        (-1, 0),
+        (-2, 1),
+        (-10, 0),
+        (-13, 1),
+        (-13, 1),
+        (-14, 1),
+        (-14, 0),
+        (None, 1),
+        (-4, None),
+        (-5, 7),
+        (10**9, 1),
+    ]
     rows = rows_of(score_documents(docs, fit_classifier(docs, table(spark, labels, LABELS))))
     assert len(rows) == len(corpus)
     for row in rows:
@@ -64,7 +76,9 @@ def test_odd_rows_train_and_every_passage_is_scored(spark, docs, corpus):
 
 
 def test_training_stays_within_its_bounds(spark, docs, corpus, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "fit_attention", lambda passages, bounds, labels: (len(passages), len(labels)))
+    monkeypatch.setattr(
+        quality_classifier, "fit_attention", lambda passages, bounds, labels: (len(passages), len(labels))
+    )
     labels = table(spark, [(doc_id, 1) for doc_id, _ in corpus], LABELS)
     assert fit_classifier(docs, labels, max_documents=30)[1] == 30
     assert fit_classifier(docs, labels, max_passages=100)[0] == 100
@@ -79,7 +93,9 @@ def test_without_labels_or_documents(spark, docs):
 def test_job_is_accurate_on_held_out_labels_and_never_learns_from_them(spark, sample_root, tmp_path):
     tables = sample_root / "sf0.01"
     scored, labels = rows_of(jobs.quality_scores(spark, str(tables))), sample_rows(tables, "labels")
-    assert all(row["held_out"] == is_held_out(row["doc_id"]) and row["predicted"] == (row["score"] >= 0.3) for row in scored)
+    assert all(
+        row["held_out"] == is_held_out(row["doc_id"]) and row["predicted"] == (row["score"] >= 0.3) for row in scored
+    )
     predicted = {row["doc_id"]: row["predicted"] for row in scored}
     for quality in (0, 1):
         own = [predicted[row["doc_id"]] for row in labels if is_held_out(row["doc_id"]) and row["quality"] == quality]

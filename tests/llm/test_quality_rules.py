@@ -43,7 +43,9 @@ def test_each_rule_sets_its_own_bit(spark):
         "blocked_words": f"{prose('w', 20)} Idiot!",
     }
     rows = list(enumerate([*texts.values(), f"{prose('w', 20)} closer oxymoron"]))
-    judged = rows_of(rules.apply_policy(rules.rule_ledger(documents(spark, rows)), rules.STRICT_POLICY).orderBy("doc_id"))
+    judged = rows_of(
+        rules.apply_policy(rules.rule_ledger(documents(spark, rows)), rules.STRICT_POLICY).orderBy("doc_id")
+    )
     assert [row["failure_bits"] for row in judged] == [*(rules.BITS[name] for name in texts), 0]
     assert [row["failed_rules"] for row in judged] == [*([name] for name in rules.RULES), []]
     assert [row["kept"] for row in judged] == [False] * len(texts) + [True]

@@ -16,8 +16,10 @@ TEMPLATE = ChatTemplate()
 
 
 def read_back(formatted):
-    """The (role, text) turns of each (conversation, leaf), after checking that the mask covers the assistant's texts."""
-    parsed = TEMPLATE.turns(F.col("text")).alias("turns"), TEMPLATE.trained_texts(F.col("text"), F.col("loss_spans")).alias("trained")
+    """The (role, text) turns of each (conversation, leaf), after checking the loss mask."""
+    parsed = TEMPLATE.turns(F.col("text")).alias("turns"), TEMPLATE.trained_texts(
+        F.col("text"), F.col("loss_spans")
+    ).alias("trained")
     paths = {}
     for row in rows_of(formatted.select("conv_id", "leaf_id", "n_turns", *parsed)):
         turns = paths[row["conv_id"], row["leaf_id"]] = [(turn["role"], turn["text"]) for turn in row["turns"]]
@@ -72,7 +74,9 @@ def test_odd_trees(spark):
         *[(3, 7, 5, "assistant", "unscored", float("nan")), (3, 6, 5, "assistant", "better", 2.0)],
         *[(None, 1, None, "<|im_sep|>\n", "<", 0.0), (None, 2, 1, "assistant", "", 0.0)],
     ]
-    clashing = table(spark, messages, MESSAGES).withColumns({name: F.lit(1) for name in ("tree", "node", "above", "height")})
+    clashing = table(spark, messages, MESSAGES).withColumns(
+        {name: F.lit(1) for name in ("tree", "node", "above", "height")}
+    )
     assert read_back(format_conversations(clashing)) == {
         (3, 6): [("", ""), ("assistant", "better")],
         (None, 2): [("<|im_sep|>\n", "<"), ("assistant", "")],
@@ -81,7 +85,13 @@ def test_odd_trees(spark):
 
 def test_every_row_of_a_flat_table_becomes_a_turn_without_python(spark, corpus_dir):
     rows = [tuple(row.values()) for row in sample_rows(corpus_dir, "conversations")]
-    rows += [(-1, None, "user", "last"), (-1, 1, "user", "b"), (-1, 1, "user", "b"), (-1, 1, "user", None), (-1, 0, None, "a")]
+    rows += [
+        (-1, None, "user", "last"),
+        (-1, 1, "user", "b"),
+        (-1, 1, "user", "b"),
+        (-1, 1, "user", None),
+        (-1, 0, None, "a"),
+    ]
     rows += [(-2, turn, "assistant", "😀" * (100_000 if turn == 7 else turn)) for turn in range(33)]
     expected = {}
     for conv, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):

@@ -37,7 +37,10 @@ def close_pairs(values, radius):
 def plain_groups(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     group = groups_of(prints, close_pairs(set(prints), 3))
-    ids = [[doc_id for (doc_id, _), other in zip(rows, prints) if other in group[own] and doc_id is not None] for own in prints]
+    ids = [
+        [doc_id for (doc_id, _), other in zip(rows, prints) if other in group[own] and doc_id is not None]
+        for own in prints
+    ]
     return [
         {"doc_id": doc_id, "fingerprint": f"{own:016x}", "component_id": min(reached, default=None)}
         for (doc_id, _), own, reached in zip(rows, prints, ids)
@@ -71,7 +74,9 @@ def test_links_connect_what_all_close_pairs_do(spark, monkeypatch, max_tree_node
     if not broadcast:
         monkeypatch.setattr(bk_trees, "broadcast_if_small", lambda trees: trees)
         monkeypatch.setattr(bk_trees, "PROBES_PER_BLOCK", 10)
-        sizes = [row["count"] for row in rows_of(bk_trees._shard_members(stored, 3, max_tree_nodes).groupBy("shard").count())]
+        sizes = [
+            row["count"] for row in rows_of(bk_trees._shard_members(stored, 3, max_tree_nodes).groupBy("shard").count())
+        ]
         assert max(sizes) <= max_tree_nodes and sum(sizes) > 4 * len(values)
     with settings(spark, AS_IF_LARGE):
         links = bk_trees.near_links(stored, 3, max_tree_nodes).collect()
@@ -83,14 +88,18 @@ def test_components_of_chains_and_stars_that_no_task_holds_whole(spark):
     links = [(at, at + 1) for at in range(150)] + [(-1, -at) for at in range(2, 150)] + [(7, 7), (0, 1), (999, 999)]
     links += [(random.randrange(1000, 1300), random.randrange(1000, 1300)) for _ in range(150)]
     found = {}
-    for node, component in connected_components(table(spark, links, "left long, right long"), links_per_task=80).collect():
+    for node, component in connected_components(
+        table(spark, links, "left long, right long"), links_per_task=80
+    ).collect():
         found.setdefault(component, []).append(node)
     expected = set(groups_of({node for link in links for node in link}, links).values())
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
 def test_groups_of_sample_and_odd_documents(docs, corpus):
-    found = [row | {"fingerprint": f"{row['fingerprint'] % 2**64:016x}"} for row in rows_of(near_duplicate_groups(docs))]
+    found = [
+        row | {"fingerprint": f"{row['fingerprint'] % 2**64:016x}"} for row in rows_of(near_duplicate_groups(docs))
+    ]
     assert_same_rows(found, plain_groups(corpus))
 
 

@@ -31,7 +31,9 @@ def test_wavelet_tree_counts_symbols_in_about_their_entropy():
     sequence = np.unique(random.zipf(1.5, 5000), return_inverse=True)[1]
     tree, shares = WaveletTree(sequence), np.bincount(sequence) / len(sequence)
     symbols, places = random.integers(len(shares), size=500), random.integers(len(sequence) + 1, size=(2, 500))
-    assert tree.rank(symbols, places).tolist() == [[(sequence[:p] == s).sum() for s, p in zip(symbols, row)] for row in places]
+    assert tree.rank(symbols, places).tolist() == [
+        [(sequence[:p] == s).sum() for s, p in zip(symbols, row)] for row in places
+    ]
     assert tree.stored_bits / len(sequence) < -(shares * np.log2(shares)).sum() + 2 < np.log2(len(shares))
 
 
@@ -41,7 +43,12 @@ def test_matching_statistics_equal_counting_substrings(alphabet, min_count):
     drawn = [random.integers(1, alphabet + 1, random.integers(25)) for _ in range(40)]
     indexed, doubled = drawn[:25], random.random(25) < 0.2
     index = FMIndex(np.concatenate(indexed), bounds_of([len(own) for own in indexed]), doubled)
-    suffixes = [bytes(own[at:].tolist()) for own, twice in zip(indexed, doubled) for at in range(len(own)) for _ in range(1 + twice)]
+    suffixes = [
+        bytes(own[at:].tolist())
+        for own, twice in zip(indexed, doubled)
+        for at in range(len(own))
+        for _ in range(1 + twice)
+    ]
 
     def longest(run):
         return max(size for size in range(len(run) + 1) if sum(s.startswith(run[:size]) for s in suffixes) >= min_count)
@@ -74,14 +81,23 @@ def test_exactly_the_window_length_is_removed_and_white_space_stays(spark):
 
 
 def test_a_line_in_every_document_is_spread_over_the_shards(spark):
-    docs = documents(spark, [(at, f"{prose(f'a{at}', 3)} {prose('line', 32)} {prose(f'b{at}', 3)}") for at in range(400)])
+    docs = documents(
+        spark, [(at, f"{prose(f'a{at}', 3)} {prose('line', 32)} {prose(f'b{at}', 3)}") for at in range(400)]
+    )
     texts = docs.select(document_key(docs).alias("document"), "text")
     assert {row["anchor"] for row in rows_of(substring_dedup._candidates(texts, 35, spread_one_in=16))} == {None}
 
 
 def test_shards_never_part_a_route():
-    batches = [pa.record_batch({"route": routes, "words": [10] * len(routes)}) for routes in ([1, 1, 2], [2, 2], [3, 4, 5])]
-    assert [shard["route"].to_pylist() for shard in substring_dedup._cut_shards(batches, 20)] == [[1, 1], [2, 2, 2], [3, 4], [5]]
+    batches = [
+        pa.record_batch({"route": routes, "words": [10] * len(routes)}) for routes in ([1, 1, 2], [2, 2], [3, 4, 5])
+    ]
+    assert [shard["route"].to_pylist() for shard in substring_dedup._cut_shards(batches, 20)] == [
+        [1, 1],
+        [2, 2, 2],
+        [3, 4],
+        [5],
+    ]
 
 
 def test_empty_table(spark):

@@ -36,7 +36,9 @@ def test_random_mixtures_of_spaces_scripts_and_runs(name):
     random = Random(0)
     texts = ["".join(random.choices(parts, k=random.randrange(30))) for _ in range(3000)]
     own = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    assert bpe.encode_texts(pa.array(texts), own).to_pylist() == list(map(standard_encoding(name).encode_ordinary, texts))
+    assert bpe.encode_texts(pa.array(texts), own).to_pylist() == list(
+        map(standard_encoding(name).encode_ordinary, texts)
+    )
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -50,7 +52,9 @@ def test_ranks_that_no_training_would_give_and_another_pattern(seed):
 
 
 def test_unknown_ids_decode_to_null_and_a_vocabulary_needs_every_byte(spark, vocabulary):
-    lists = table(spark, list(enumerate([None, [], [64, None], [-1], [10**6], [64, 65]])), "place int, token_ids array<int>")
+    lists = table(
+        spark, list(enumerate([None, [], [64, None], [-1], [10**6], [64, 65]])), "place int, token_ids array<int>"
+    )
     assert column(bpe.decode(lists, vocabulary), "decoded", "place") == [None, b"", None, None, None, b"ab"]
     with pytest.raises(ValueError, match="single bytes"):
         bpe.Vocabulary.from_ranks({b"a": 0})
@@ -68,11 +72,17 @@ def test_suffix_sums_answer_totals_quantiles_and_every_limit(spark):
 
     shares = [percent / 100 for percent in range(101)]
     places = [max(math.ceil(Fraction(str(share)) * 100), 1) for share in shares]
-    assert column(token_counts.quantiles(histogram, shares), "n_tokens", "share") == [sorted(lengths)[at - 1] for at in places]
+    assert column(token_counts.quantiles(histogram, shares), "n_tokens", "share") == [
+        sorted(lengths)[at - 1] for at in places
+    ]
 
     limits = [*range(25), 65_535, 65_536, 69_999, 200_000, 400_000, 10**12]
     expected = [
-        {"context_limit": limit, "docs_cut": sum(n > limit for n in lengths), "truncated_tokens": sum(min(n, limit) for n in lengths)}
+        {
+            "context_limit": limit,
+            "docs_cut": sum(n > limit for n in lengths),
+            "truncated_tokens": sum(min(n, limit) for n in lengths),
+        }
         for limit in limits
     ]
     assert_same_rows(token_counts.truncated_totals(histogram, limits), expected)

@@ -30,7 +30,9 @@ def foreign(kind, block, *headers):
 
 CRAWL = [
     foreign("warcinfo", b"software: test", "X-Note: folded\r\n  line", "X-Note: again"),
-    foreign("request", b"GET / HTTP/1.1\r\n\r\n", "WARC-Target-URI: http://a.example/", "Content-Type: application/http"),
+    foreign(
+        "request", b"GET / HTTP/1.1\r\n\r\n", "WARC-Target-URI: http://a.example/", "Content-Type: application/http"
+    ),
     foreign(
         "response",
         b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nabc\r\n2;x\r\nde\r\n0\r\n\r\n",
@@ -52,7 +54,9 @@ def plain_inventory(pages, min_revisit_bytes=0):
     expected = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        largest = max((other[0] for other in pages if (other[2] or "") == (html or "")), key=lambda own: (own is not None, own))
+        largest = max(
+            (other[0] for other in pages if (other[2] or "") == (html or "")), key=lambda own: (own is not None, own)
+        )
         revisit = page_id != largest and len(payload) >= min_revisit_bytes
         expected.append({
             "page_id": page_id,
@@ -64,7 +68,9 @@ def plain_inventory(pages, min_revisit_bytes=0):
     return expected
 
 
-@pytest.mark.parametrize("pack", [b"".join, lambda parts: b"".join(map(gzip.compress, parts)), lambda parts: gzip.compress(b"".join(parts))])
+@pytest.mark.parametrize(
+    "pack", [b"".join, lambda parts: b"".join(map(gzip.compress, parts)), lambda parts: gzip.compress(b"".join(parts))]
+)
 def test_archives_of_other_writers(spark, tmp_path, pack):
     (tmp_path / "crawl.warc").write_bytes(pack(CRAWL))
     rows = read_here(tmp_path)
@@ -84,20 +90,28 @@ def test_predicates_on_headers_are_pushed_down_and_mean_the_same(spark, tmp_path
     for condition in [*pushed, "length(payload) = 5 OR record_type = 'metadata'"]:
         scan = warc.read_records(spark, str(tmp_path)).where(condition)
         assert column(scan, "record_type") == column(everything.where(condition), "record_type") != []
-        assert bool(re.search(r"\) Filter ", scan._jdf.queryExecution().executedPlan().toString())) != (condition in pushed)
+        assert bool(
+            re.search(r"\) Filter ", scan._jdf.queryExecution().executedPlan().toString())
+        ) != (condition in pushed)
 
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     broken = bytearray(record_bytes({"WARC-Type": "resource"}, Random(0).randbytes(100_000), 3))
     broken[60_000:70_000] = bytes(10_000)
     (tmp_path / "a.warc.gz").write_bytes(broken + record_bytes({"WARC-Type": "metadata"}, b"fine", 3))
-    assert [row["payload"] for row in read_here(tmp_path, filters=[api.EqualTo(("record_type",), "metadata")])] == [b"fine"]
+    assert [
+        row["payload"] for row in read_here(tmp_path, filters=[api.EqualTo(("record_type",), "metadata")])
+    ] == [b"fine"]
     assert len(read_here(tmp_path, HEADER_SCHEMA)) == 2
     with pytest.raises(DamagedArchive, match="a.warc.gz"):
         read_here(tmp_path)
 
 
-@pytest.mark.parametrize("content", [CRAWL[0] + CRAWL[3][:5000], CRAWL[0] + b"junk\r\n\r\n", gzip.compress(CRAWL[0] + CRAWL[3])[:50_000]], ids=["cut", "junk", "cut gzip"])
+@pytest.mark.parametrize(
+    "content",
+    [CRAWL[0] + CRAWL[3][:5000], CRAWL[0] + b"junk\r\n\r\n", gzip.compress(CRAWL[0] + CRAWL[3])[:50_000]],
+    ids=["cut", "junk", "cut gzip"],
+)
 def test_damage_fails_the_read_unless_it_is_to_be_skipped(spark, tmp_path, content):
     (tmp_path / "a.warc").write_bytes(content)
     for schema in (RECORD_SCHEMA, HEADER_SCHEMA):
@@ -115,11 +129,26 @@ def test_files_are_packed_into_partitions_and_drafts_are_ignored(spark, tmp_path
 
 @pytest.mark.parametrize("level, min_revisit_bytes", [(3, 0), ("none", 5)])
 def test_odd_pages_come_back_whole(spark, tmp_path, level, min_revisit_bytes):
-    pages = [(1, None, None), (2, "http://a.example/\r\nWARC-Type: x", ""), (3, "u", "é😀"), (9, "v", "é😀"), (None, "w", "é😀")]
-    pages += [(4, "u", EMBEDDED), (4, "u", EMBEDDED), (-4, "u", EMBEDDED), (5, "u", "long " * 600_000), (6, "u", "ab"), (7, "u", "ab")]
+    pages = [
+        (1, None, None),
+        (2, "http://a.example/\r\nWARC-Type: x", ""),
+        (3, "u", "é😀"),
+        (9, "v", "é😀"),
+        (None, "w", "é😀"),
+    ]
+    pages += [
+        (4, "u", EMBEDDED),
+        (4, "u", EMBEDDED),
+        (-4, "u", EMBEDDED),
+        (5, "u", "long " * 600_000),
+        (6, "u", "ab"),
+        (7, "u", "ab"),
+    ]
     clashing = table(spark, pages, PAGES).withColumns({name: F.lit(1) for name in ("payload", "content", "original")})
     path = str(tmp_path / "new folder")
-    warc.write_records(warc.page_records(clashing, CAPTURED, min_revisit_bytes), path, compression_level=level, file_bytes=1000)
+    warc.write_records(
+        warc.page_records(clashing, CAPTURED, min_revisit_bytes), path, compression_level=level, file_bytes=1000
+    )
     assert_same_rows(warc.page_inventory(spark, path), plain_inventory(pages, min_revisit_bytes))
 
     files = [file.read_bytes() for file in (tmp_path / "new folder").iterdir()]
