@@ -67,7 +67,9 @@ def holdout_accuracy(
 ) -> DataFrame:
     """Train without each plant's last weeks and forecast them. Every row also carries its plant's RMSE and MAE."""
     earlier = rewind(histories, [HORIZON], MIN_TRAINING_WEEKS)
-    training_sets = [TrainingSet.build(training_weeks(earlier, feature_sets[name]), work / name) for name in feature_sets]
+    training_sets = [
+        TrainingSet.build(training_weeks(earlier, feature_sets[name]), work / name) for name in feature_sets
+    ]
     outcomes = [
         replay(earlier, bundle).select(
             F.lit(name).alias("feature_set"), *SERIES_KEY, "week_number", "actual_qty", "forecast_qty"

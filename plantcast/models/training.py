@@ -140,7 +140,9 @@ def fit_together(requests: Sequence[tuple[TrainingSet, BoostingSettings]]) -> li
     queue = [(model, rows, boosting) for rows, boosting in pending for model in models[rows]]
     with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_FITS)))) as pool:
         for model, rows, boosting in sorted(queue, key=lambda fit: -fit[0].train_rows):
-            pending[rows, boosting].append(pool.submit(inheritable_thread_target(spark)(rows._fit_once), model, boosting))
+            pending[rows, boosting].append(
+                pool.submit(inheritable_thread_target(spark)(rows._fit_once), model, boosting)
+            )
     return [rows._bundle([fit.result() for fit in pending[rows, boosting]], boosting) for rows, boosting in requests]
 
 

@@ -23,7 +23,8 @@ class Ensemble:
             nodes.field(name).to_numpy(zero_copy_only=False) for name in ("feature", "threshold", "value")
         )
         self._yes, self._no = (
-            nodes.field(name).fill_null(0).to_numpy() + np.repeat(self._roots, sizes) for name in ("yes_node", "no_node")
+            nodes.field(name).fill_null(0).to_numpy() + np.repeat(self._roots, sizes)
+            for name in ("yes_node", "no_node")
         )
 
     def predict(self, inputs: Inputs) -> np.ndarray:

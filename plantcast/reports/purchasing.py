@@ -16,7 +16,7 @@ _PEERS = [*SERIES_KEY, "uom"]
 
 
 def calendar_plan(forecasts: DataFrame) -> DataFrame:
-    """The requirement per item, unit and Monday-to-Sunday week, with each forecast spread evenly over its seven days."""
+    """The requirement per item, unit and Monday-to-Sunday week, with each forecast spread evenly over its days."""
     days_late = F.weekday("start_week_date")
     monday = F.date_sub("start_week_date", days_late)
     shares = F.create_map(monday, 7 - days_late, F.date_add(monday, 7), days_late)

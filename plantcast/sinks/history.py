@@ -17,7 +17,7 @@ HISTORY_SCHEMA = f"object_name string, record_no bigint, {RECORD_SCHEMA}, ambigu
 
 
 class PurchaseHistory(IncrementalTable):
-    """Purchase records by month. One that came from an export says from where, and whether its date order was a guess."""
+    """Purchase records by month. One from an export says from where, and whether its date order was a guess."""
 
     def __init__(self, root: Folder) -> None:
         super().__init__(root, HISTORY_SCHEMA, F.coalesce(month_number("collection_date"), F.lit(0)))

@@ -184,7 +184,7 @@ def read_with_inferred_types(
 
 
 def read_date(text: Column, date_format: Column) -> Column:
-    """A date with an optional time of day, in whichever of the `DATE_FORMATS` the row names; null if it does not fit."""
+    """A date with an optional time of day, in whichever of the `DATE_FORMATS` the row names; else null."""
 
     def read(own: Column) -> Column:
         return F.coalesce(*(F.when(own == pattern, _read_time(text, pattern)) for pattern in DATE_FORMATS))

@@ -1,4 +1,4 @@
-"""Reaching files from Python tasks, through Arrow's file systems: local and mounted folders, S3, GCS, Azure and HDFS."""
+"""Reaching files from Python tasks, through Arrow: local and mounted folders, S3, GCS, Azure and HDFS."""
 
 import re
 from urllib.parse import quote

@@ -22,7 +22,9 @@ class ExtractIngestion(StreamJob):
     bucket are stored first, so that each file is taken once and a restarted batch fetches the same ones.
     """
 
-    def __init__(self, folder: Folder, prefix: str = EXPORT_PREFIX, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> None:
+    def __init__(
+        self, folder: Folder, prefix: str = EXPORT_PREFIX, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    ) -> None:
         super().__init__(folder)
         origin, text = "object_name string, record_no bigint", ", ".join(f"{name} string" for name in RECORD_COLUMNS)
         self._prefix, self._max_whole_bytes = prefix, max_whole_bytes

@@ -16,10 +16,17 @@ def export(*records: str) -> str:
 
 
 def test_only_unknown_records_are_added_and_only_once(spark, folder):
-    stored = [record("OLD", "2024-04-25"), record("OLD", "2024-04-25"), record("NAN", quantity=math.nan), record(at=None)]
+    stored = [
+        record("OLD", "2024-04-25"),
+        record("OLD", "2024-04-25"),
+        record("NAN", quantity=math.nan),
+        record(at=None),
+    ]
     files = {
         "demand/north/_a.csv": export("OLD,25/04/2024,1.0", "NAN,1/5/2024,", "NEW,3/4/2024,05", "BAD,3/4/2024,tbd"),
-        "demand/north/b 10:30.csv": export("NEW,03/04/2024,5", "LATE,05/04/2024 08:15:00,2", "LATE,5/4/2024 08:15:00,2"),
+        "demand/north/b 10:30.csv": export(
+            "NEW,03/04/2024,5", "LATE,05/04/2024 08:15:00,2", "LATE,5/4/2024 08:15:00,2"
+        ),
         "demand/.south/c.csv": export('FAR,"April 9, 2024",3', 'FAR,"May 1, 2024",3', "BAD,2024-04-09,3"),
         "demand/.south/d.csv": export("BAD,pending,1"),
         "demand/.south/e.csv": None,

@@ -66,7 +66,9 @@ def test_ambiguous_dates_follow_the_nearest_unambiguous_files_and_are_flagged(sp
 
 def test_one_padded_number_does_not_make_a_column_of_codes(spark):
     numbers = "".join(f"{number},{10000 + number}\n" for number in range(1, 20))
-    result = read_with_inferred_types(extracts_of(spark, f"qty,zip\n{numbers}tbd,20000\n", "qty,zip\n05,01234\n7,20000\n"))
+    result = read_with_inferred_types(
+        extracts_of(spark, f"qty,zip\n{numbers}tbd,20000\n", "qty,zip\n05,01234\n7,20000\n")
+    )
     assert result.dtypes[2:4] == [("qty", "bigint"), ("zip", "string")]
     assert column(result, "qty", "object_name", "record_no")[-3:] == [None, 5, 7]
 
@@ -74,9 +76,17 @@ def test_one_padded_number_does_not_make_a_column_of_codes(spark):
 def test_the_job_counts_each_columns_values_and_those_that_fit(spark, sample_root):
     data_dir = str(sample_root / "sf0.001")
     files = query(connect(data_dir), "SELECT * FROM extract_files")
-    texts, typed = (brute_force.grouped(read(files), "object_name") for read in (brute_force.text_records, brute_force.validated_records))
-    guessed = rows_of(ingestion.extract_column_types(spark, data_dir).where("column_name IN ('collection_date', 'run_no')"))
+    texts, typed = (
+        brute_force.grouped(read(files), "object_name")
+        for read in (brute_force.text_records, brute_force.validated_records)
+    )
+    guessed = rows_of(
+        ingestion.extract_column_types(spark, data_dir).where("column_name IN ('collection_date', 'run_no')")
+    )
     assert any(row["fitting_count"] < row["value_count"] for row in guessed)
     for row in guessed:
-        present, fitting = (sum(r[row["column_name"]] is not None for r in side.get((row["object_name"],), [])) for side in (texts, typed))
+        present, fitting = (
+            sum(r[row["column_name"]] is not None for r in side.get((row["object_name"],), []))
+            for side in (texts, typed)
+        )
         assert (row["value_count"], row["fitting_count"]) == (present, fitting if 2 * fitting > present else present)

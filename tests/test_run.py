@@ -134,5 +134,7 @@ def test_missed_runs_see_only_what_was_known_and_are_published_once(spark, data_
     table.load(spark.range(1).select(*(F.lit(str(published)).alias(name) for name in PUBLISHED_COLUMNS)))
     for _ in range(2):
         history = read_table(spark, data_dir, "purchase_records")
-        assert_same_rows(make_up_runs(history, [published, missed], tables / "saved_models.parquet", folder, table), expected)
+        assert_same_rows(
+            make_up_runs(history, [published, missed], tables / "saved_models.parquet", folder, table), expected
+        )
         assert table.read().count() - 1 == read_runs(folder).count() == len(expected) > 0

@@ -30,7 +30,9 @@ def tables(sample_root, tmp_path_factory) -> str:
     """Items that scatter around a level of their own. Only the saved scaler of BQ2 still fits its plant."""
     sample, target, chance = sample_root / "sf0.001", tmp_path_factory.mktemp("catalogue"), random.Random(0)
     records = [
-        record(f"I{item}", str(datetime(2024, 1, 1) + timedelta(weeks=week)), 5 + item % 17 + chance.random() * 9, org=org)
+        record(
+            f"I{item}", str(datetime(2024, 1, 1) + timedelta(weeks=week)), 5 + item % 17 + chance.random() * 9, org=org
+        )
         for org, items in ITEMS.items()
         for item in range(items)
         for week in range(item % 2, LAST_WEEK)
@@ -110,7 +112,9 @@ def test_exported_trees_can_be_scored_elsewhere(spark, tables):
     for key, trees in grouped(exported, "org").items():
         assert [(tree["tree_no"], tree["trees"]) for tree in trees] == [(1, 2), (2, 2)]
         fit = fit_of(trees[0] | {"trees": trees, "scaler": scalers[key]}, rows[key])
-        assert (trees[1]["item_categories"], trees[1]["train_rmse"]) == pytest.approx((ITEMS[key[0]], fit["train_rmse"]))
+        assert (trees[1]["item_categories"], trees[1]["train_rmse"]) == pytest.approx(
+            (ITEMS[key[0]], fit["train_rmse"])
+        )
 
 
 def test_importances_cover_all_inputs(spark, tables):
@@ -144,7 +148,9 @@ def test_rolling_origins_meet_the_panel(spark, tables):
         actual = [week[QUANTITY] for week in weeks[row["org"], row["origin_week"] + row["lead_weeks"]]]
         expected = len(actual) * row["origin_week"], sum(actual), root_mean_square(actual)
         assert (row["train_rows"], row["actual_total"], row["zero_rmse"]) == pytest.approx(expected)
-        assert abs(row["forecast_total"] - sum(actual)) / len(actual) - 1e-9 <= row["mae"] < row["rmse"] < row["zero_rmse"]
+        assert abs(
+            row["forecast_total"] - sum(actual)
+        ) / len(actual) - 1e-9 <= row["mae"] < row["rmse"] < row["zero_rmse"]
 
 
 def test_retraining_keeps_undrifted_models_and_forecasts_from_the_saved_bundle(spark, tables, named):
