@@ -87,8 +87,9 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     responses = materialize(responses)
 
     revisits = read_records(spark, path, "record_type string, refers_to string, page_id long")
-    revisits = revisits.where("record_type = 'revisit'").withColumnRenamed("refers_to", "record_id")
-    originals = lookup_table(responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct())
+    revisits = materialize(revisits.where("record_type = 'revisit'").withColumnRenamed("refers_to", "record_id"))
+    revisited = responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
+    originals = lookup_table(revisited.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct())
     resolved = revisits.join(originals, "record_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
