@@ -15,20 +15,24 @@ UNKNOWN_URL = "about:blank"
 
 
 def register(spark: SparkSession) -> None:
-    """Make `format("warc")` available in a session, with predicate pushdown switched on."""
+    """Make `format("warc")` available, with predicate pushdown. Filter a table that is loaded so in one way only."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
 
-def read_records(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA, **options: str | int) -> DataFrame:
-    """The records of the archives at `path`. Leave `payload` and `http_head` out of the schema to read headers only.
+def read_records(
+    spark: SparkSession, path: str, where: Column | str = "true", schema: str = RECORD_SCHEMA, **options: str | int
+) -> DataFrame:
+    """The records at `path` that meet `where`, whose conditions on headers are pushed into the scan.
 
-    Call this once for each differently filtered use: Spark keeps the predicates that it last pushed into a Python
-    source with the loaded table, and would apply them to its other uses too.
+    Leave `payload` and `http_head` out of the schema to read headers only. Filters on the result are not pushed down.
     """
     register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism} | options
-    return spark.read.format("warc").schema(schema).options(**options).load(path)
+    records = spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
+    # Spark 4.1 applies the predicates last pushed into a Python source to every use of the loaded table. No later
+    # filter can pass one that is not deterministic, so all uses of the result push the same ones.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_records(records: DataFrame, path: str, **options: str | int) -> None:
@@ -79,15 +83,15 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     Size and digest are measured on the stored payload, for a revisit on that of the response whose page it refers to.
     They are null for a revisit whose response is missing. No payload is shuffled.
     """
-    responses = read_records(spark, path, "record_type string, record_id string, page_id long, payload binary")
+    headers = "record_type string, record_id string, refers_to string, page_id long"
+    responses = read_records(spark, path, "record_type = 'response'", f"{headers}, payload binary")
     measures = (
         F.length("payload").cast("long").alias("payload_bytes"), sha1_base32(F.col("payload")).alias("payload_digest")
     )
-    responses = responses.where("record_type = 'response'").select("record_id", "page_id", *measures, "record_type")
-    responses = materialize(responses)
+    responses = materialize(responses.select("record_id", "page_id", *measures, "record_type"))
 
-    revisits = read_records(spark, path, "record_type string, refers_to string, page_id long")
-    revisits = materialize(revisits.where("record_type = 'revisit'").withColumnRenamed("refers_to", "record_id"))
+    revisits = read_records(spark, path, "record_type = 'revisit'", headers)
+    revisits = materialize(revisits.drop("record_id").withColumnRenamed("refers_to", "record_id"))
     revisited = responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
     originals = lookup_table(revisited.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct())
     resolved = revisits.join(originals, "record_id", "left")

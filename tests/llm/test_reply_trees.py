@@ -17,9 +17,8 @@ TEMPLATE = ChatTemplate()
 
 def read_back(formatted):
     """The (role, text) turns of each (conversation, leaf), after checking the loss mask."""
-    parsed = TEMPLATE.turns(F.col("text")).alias("turns"), TEMPLATE.trained_texts(
-        F.col("text"), F.col("loss_spans")
-    ).alias("trained")
+    text = F.col("text")
+    parsed = TEMPLATE.turns(text).alias("turns"), TEMPLATE.trained_texts(text, F.col("loss_spans")).alias("trained")
     paths = {}
     for row in rows_of(formatted.select("conv_id", "leaf_id", "n_turns", *parsed)):
         turns = paths[row["conv_id"], row["leaf_id"]] = [(turn["role"], turn["text"]) for turn in row["turns"]]

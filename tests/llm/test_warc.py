@@ -3,7 +3,6 @@
 import base64
 import gzip
 import hashlib
-import re
 from datetime import UTC, datetime
 from random import Random
 
@@ -88,11 +87,17 @@ def test_predicates_on_headers_are_pushed_down_and_mean_the_same(spark, tmp_path
         "target_uri IS NULL AND NOT content_length <=> 0",
     ]
     for condition in [*pushed, "length(payload) = 5 OR record_type = 'metadata'"]:
-        scan = warc.read_records(spark, str(tmp_path)).where(condition)
+        scan = warc.read_records(spark, str(tmp_path), condition)
         assert column(scan, "record_type") == column(everything.where(condition), "record_type") != []
-        assert bool(
-            re.search(r"\) Filter ", scan._jdf.queryExecution().executedPlan().toString())
-        ) != (condition in pushed)
+        filters_left = scan._jdf.queryExecution().optimizedPlan().toString().count("Filter ")
+        assert filters_left == 1 + (condition not in pushed)
+
+
+def test_one_result_can_be_filtered_in_several_ways(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(b"".join(CRAWL))
+    records = warc.read_records(spark, str(tmp_path), "record_type != 'metadata'")
+    responses, large = records.where("record_type = 'response'"), records.where("content_length > 50")
+    assert (responses.count(), records.count(), responses.union(large).count()) == (1, 4, 3)
 
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
