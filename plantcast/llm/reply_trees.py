@@ -1,18 +1,24 @@
 """Turning trees of replies into training conversations, in built-in Spark functions only.
 
-Messages have `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Each self-join doubles how far every
-message has climbed toward its root, so a depth of d takes log2(d) joins, and these move no text. No step gathers a
-whole tree: the largest thing that one task holds is one path, which is one row of the result.
+Paths are found and ranked on ids and scores alone. Each self-join doubles how far every message has climbed toward its
+root, so a depth of d takes log2(d) joins. Only then are the texts read, and they are shuffled once, by tree. A crowded
+tree is spread by message first, so that a task gets no more of it than one path, which is one row of the result.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantcast.llm.chat_template import ChatTemplate
 from plantcast.llm.corpus import or_empty
-from plantcast.storage.scratch import materialize
+from plantcast.storage.scratch import lookup_table, materialize
+
+# A tree with more rows is crowded. This changes the plan and never the result.
+MAX_TREE_ROWS = 10_000
 
 _NODE = ["tree", "node"]
+_LAST_TURN = (1 << 63) - 1
 
 
 def link_turns(turns: DataFrame) -> DataFrame:
@@ -27,36 +33,77 @@ def link_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_conversations(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int | None = 1
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    branches: int | None = 1,
+    max_tree_rows: int = MAX_TREE_ROWS,
 ) -> DataFrame:
     """One row for each of the best `branches` root-to-leaf paths of every conversation; for all paths with None.
 
-    Paths rank by their mean score, then by length, then by the smaller `leaf_id`. The result has `conv_id`, `leaf_id`,
-    `score`, `n_turns`, the formatted `text`, and `loss_spans`: where the texts of the trained role lie in it, in UTF-8
-    bytes with the end exclusive.
+    Messages have `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths rank by their mean score, then
+    by length, then by the smaller `leaf_id`. The result has `conv_id`, `leaf_id`, `score`, `n_turns`, the formatted
+    `text`, and `loss_spans`: where the texts of the trained role lie in it, in UTF-8 bytes with the end exclusive.
 
     A null role or text is empty, a null or NaN score is 0, and a null `conv_id` is a conversation like any other. A
     message whose parent is null or missing is a root. Of messages that share an id, the best scored counts. Messages
-    without an id, or whose ancestors form a cycle, are on no path.
+    without an id, or whose ancestors form a cycle, are on no path. An empty table gives no rows.
     """
-    nodes = messages.where(F.col("message_id").isNotNull()).select(
-        F.struct("conv_id").alias("tree"),
-        F.col("message_id").alias("node"),
-        F.col("parent_id").alias("above"),
-        F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    best = Window.partitionBy(_NODE).orderBy(F.desc("score"), "above", "role", "text")
-    nodes = materialize(nodes.withColumn("version", F.row_number().over(best)).where("version = 1").drop("version"))
+    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    link = F.struct((0.0 - score).alias("cost"), F.col("parent_id").alias("above")).alias("link")
+    key = F.struct("conv_id").alias("tree"), F.col("message_id").alias("node")
+    named = messages.where(F.col("message_id").isNotNull())
+    nodes = named.select(*key, link).groupBy(_NODE).agg(F.min("link").alias("best"), F.count("*").alias("rows"))
+    nodes = nodes.select(*_NODE, "rows", "best.above", (0.0 - F.col("best.cost")).alias("score"))
+    texts = named.select(*key, F.struct(link, _turn().alias("turn")).alias("said"))
+    return _format_trees(nodes, texts, F.array(F.min("said")["turn"]), template, branches, max_tree_rows)
+
+
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_tree_rows: int = MAX_TREE_ROWS
+) -> DataFrame:
+    """`format_conversations` for unscored rows of (`conv_id`, `turn`, `role`, `text`), each replying to the turn before.
+
+    Every row is written, repeated ones too. Null turns come last, and equal turns are ordered by role and text.
+    """
+    node = F.coalesce("turn", F.lit(_LAST_TURN)).alias("node")
+    texts = turns.select(F.struct("conv_id").alias("tree"), node, _turn().alias("said"))
+    nodes = texts.select(_NODE).repartition("tree").groupBy(_NODE).agg(F.count("*").alias("rows"))
+    above = F.lag("node").over(Window.partitionBy("tree").orderBy("node"))
+    nodes = nodes.withColumns({"above": above, "score": F.lit(0.0)})
+    return _format_trees(nodes, texts, F.sort_array(F.collect_list("said")), template, 1, max_tree_rows)
+
+
+def _turn() -> Column:
+    return F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
+
 
+def _format_trees(
+    nodes: DataFrame, texts: DataFrame, turns: Column, template: ChatTemplate, branches: int | None, max_tree_rows: int
+) -> DataFrame:
+    """Choose paths through `nodes` and write them out. `turns` aggregates what a node `said` in `texts` to a list."""
+    nodes, turns = materialize(nodes), turns.alias("turns")
+    members = _chosen_members(nodes, branches)
+    sizes = nodes.groupBy("tree").agg(F.sum("rows").alias("rows"))
+    crowded = lookup_table(sizes.where(F.col("rows") > max_tree_rows).select("tree"))
+    if crowded.isEmpty():
+        return _format(_meet_by_tree(members, texts, turns), template)
+
+    sides = materialize(members), texts
+    ordinary = _meet_by_tree(*(side.join(crowded, "tree", "left_anti") for side in sides), turns)
+    members, texts = (side.join(crowded, "tree", "left_semi") for side in sides)
+    spread = members.join(texts.groupBy(_NODE).agg(turns), _NODE)
+    return _format(ordinary, template).unionByName(_format(spread, template))
+
+
+def _chosen_members(nodes: DataFrame, branches: int | None) -> DataFrame:
     jumps, rooted = _climb(nodes)
     paths = rooted.join(nodes.select("tree", F.col("above").alias("node")).distinct(), _NODE, "left_anti")
-    paths = paths.withColumn("score", F.col("total") / F.col("length"))
+    paths = paths.select(*_NODE, "length", (F.col("total") / F.col("length")).alias("score"))
     if branches is not None:
+        # Spark applies this limit in every task before the shuffle as well, so a tree's leaves are never all gathered.
         ranking = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "node")
-        paths = paths.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= branches)
-    return _format(_members(paths, jumps).join(nodes.select(*_NODE, "role", "text"), _NODE), template)
+        paths = paths.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= branches).drop("rank")
+    return _members(materialize(paths), jumps)
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -65,38 +112,62 @@ def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     state = nodes.join(parents, ["tree", "above"], "left").select(
         *_NODE, F.col("found").alias("above"), F.col("score").alias("total"), F.lit(1).cast("long").alias("length")
     )
-    state, jumps, climbed_before = materialize(state), [], None
-    # While any node below a root is still climbing, one arrives in every round. The rest hang from cycles.
-    while (count := (climbing := state.where(F.col("above").isNotNull())).count()) not in (0, climbed_before):
+    state, jumps, arrived, climbed_before = materialize(state), [], [], None
+    while True:
+        arrived.append(state.where(F.col("above").isNull()))
+        rooted, climbing = reduce(DataFrame.unionByName, arrived), state.where(F.col("above").isNotNull())
+        # While any node below a root is still climbing, one arrives in every round. The rest hang from cycles.
+        if (count := climbing.count()) in (0, climbed_before):
+            return jumps, rooted
         jumps.append(climbing.select(*_NODE, "above"))
-        onward = state.select("tree", F.col("node").alias("above"), F.struct("above", "total", "length").alias("rest"))
+        onward = rooted.unionByName(climbing).select(
+            "tree", F.col("node").alias("above"), F.struct("above", "total", "length").alias("rest")
+        )
         advanced = climbing.join(onward, ["tree", "above"]).select(
             *_NODE, "rest.above", *((F.col(name) + F.col("rest")[name]).alias(name) for name in ("total", "length"))
         )
-        state, climbed_before = materialize(state.where(F.col("above").isNull()).unionByName(advanced)), count
-    return jumps, state.where(F.col("above").isNull())
+        state, climbed_before = materialize(advanced), count
 
 
 def _members(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every node of the given paths with its `height` above the leaf. Each height is one sum of powers of two."""
-    members = paths.select(*_NODE, F.col("node").alias("leaf_id"), "score", F.lit(0).cast("long").alias("height"))
+    """Every node of the stored paths with its `height` above the leaf. Each height is one sum of powers of two.
+
+    A path joins in at the longest jump that fits into it, so a few deep trees cost the shallow ones nothing.
+    """
+
+    def leaves(longer_than: int, at_most: int) -> DataFrame:
+        fitting = paths.where(F.col("length").between(longer_than + 1, at_most))
+        return fitting.select(*_NODE, F.col("node").alias("leaf_id"), "score", F.lit(0).cast("long").alias("height"))
+
+    members = leaves((1 << len(jumps)) // 2, 1 << len(jumps))
     for level, jump in reversed(list(enumerate(jumps))):
         landed = F.struct(F.col("above").alias("node"), (F.col("height") + (1 << level)).alias("height"))
         both = F.filter(F.array(F.struct("node", "height"), landed), lambda member: member["node"].isNotNull())
         members = members.join(jump, _NODE, "left").select("tree", "leaf_id", "score", F.inline(both))
+        members = members.unionByName(leaves((1 << level) // 2, 1 << level))
     return members
 
 
+def _meet_by_tree(members: DataFrame, texts: DataFrame, turns: Column) -> DataFrame:
+    """The members with their `turns`. Unlike a join by node, this leaves them where `_format` needs them."""
+    places = members.select(*_NODE, F.struct("leaf_id", "score", "height").alias("place"))
+    together = texts.unionByName(places, allowMissingColumns=True).repartition("tree")
+    met = together.groupBy(_NODE).agg(turns, F.collect_list("place").alias("places"))
+    return met.select("tree", "turns", F.inline("places"))
+
+
 def _format(members: DataFrame, template: ChatTemplate) -> DataFrame:
     path = ["tree", "leaf_id", "score"]
-    so_far = Window.partitionBy(path[:2]).orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
-    turns = members.withColumn("text", template.escape(F.col("text")))
-    turns = turns.withColumn("written", F.concat(template.header(F.col("role")), "text", F.lit(template.end)))
+    so_far = Window.partitionBy(path[:2]).orderBy(F.desc("height"), "nth").rowsBetween(Window.unboundedPreceding, 0)
+    turns = members.select(*path, "height", F.posexplode("turns").alias("nth", "turn"))
+    turns = turns.select(*path, "height", "nth", "turn.role", template.escape(F.col("turn.text")).alias("text"))
+    written = F.concat(template.header(F.col("role")), "text", F.lit(template.end))
+    turns = turns.withColumns({"written": written, "size": F.octet_length("text")})
     turns = turns.withColumn(
         "end", (F.sum(F.octet_length("written")).over(so_far) - len(template.end.encode())).cast("int")
     )
 
-    span = F.struct((F.col("end") - F.octet_length("text")).alias("start"), "end")
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "end")
     turn = F.struct("end", "written", F.when(F.col("role") == template.trained_role, span).alias("span"))
     return turns.groupBy(path).agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
         "tree.conv_id",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantcast.llm.chat_template import RESERVED, ChatTemplate
-from plantcast.llm.reply_trees import format_conversations, link_turns
+from plantcast.llm.reply_trees import MAX_TREE_ROWS, format_conversations, format_turns
 from tests.helpers import AS_IF_LARGE, rows_of, settings, table
 from tests.llm.samples import sample_rows
 
@@ -42,13 +42,13 @@ def test_escaping_removes_every_control_string_and_is_reversible(spark):
 
 def test_text_and_mask_of_one_conversation(spark):
     turns = table(spark, [(1, 1, "assistant", "é</s>"), (1, 0, "user", "hi")], TURNS)
-    (row,) = rows_of(format_conversations(link_turns(turns)))
+    (row,) = rows_of(format_turns(turns))
     assert row["text"] == "<|im_start|>user<|im_sep|>hi<|im_end|><|im_start|>assistant<|im_sep|>é<\\/s><|im_end|>"
     assert [row["text"].encode()[span["start"] : span["end"]].decode() for span in row["loss_spans"]] == ["é<\\/s>"]
 
 
-@pytest.mark.parametrize("branches", [2, None])
-def test_best_paths_equal_walking_up_from_every_leaf(spark, branches):
+@pytest.mark.parametrize(("branches", "max_tree_rows"), [(2, MAX_TREE_ROWS), (None, 12)])
+def test_best_paths_equal_walking_up_from_every_leaf(spark, branches, max_tree_rows):
     random, messages, expected = Random(1), [], {}
     for conv in range(6):
         parents = {node: random.randrange(max(node - 3, 0), node) if node else None for node in range(1 + 5 * conv)}
@@ -62,10 +62,12 @@ def test_best_paths_equal_walking_up_from_every_leaf(spark, branches):
         paths.sort(key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1]))
         expected |= {(conv, path[-1]): [turns[node] for node in path] for path in paths[:branches]}
     with settings(spark, AS_IF_LARGE):
-        assert read_back(format_conversations(table(spark, messages, MESSAGES), branches=branches)) == expected
+        formatted = format_conversations(table(spark, messages, MESSAGES), TEMPLATE, branches, max_tree_rows)
+        assert read_back(formatted) == expected
 
 
-def test_odd_trees(spark):
+@pytest.mark.parametrize("max_tree_rows", [MAX_TREE_ROWS, 1])
+def test_odd_trees(spark, max_tree_rows):
     messages = [
         *[(1, 1, 2, "user", "cycle", 0.0), (1, 2, 1, "user", "cycle", 0.0), (1, 3, 2, "user", "below a cycle", 0.0)],
         *[(2, 1, 1, "user", "own parent", 0.0), (2, None, None, "user", "no id", 0.0)],
@@ -76,7 +78,7 @@ def test_odd_trees(spark):
     clashing = table(spark, messages, MESSAGES).withColumns(
         {name: F.lit(1) for name in ("tree", "node", "above", "height")}
     )
-    assert read_back(format_conversations(clashing)) == {
+    assert read_back(format_conversations(clashing, max_tree_rows=max_tree_rows)) == {
         (3, 6): [("", ""), ("assistant", "better")],
         (None, 2): [("<|im_sep|>\n", "<"), ("assistant", "")],
     }
@@ -95,10 +97,17 @@ def test_every_row_of_a_flat_table_becomes_a_turn_without_python(spark, corpus_d
     expected = {}
     for conv, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
         expected.setdefault(conv, []).append((role or "", text or ""))
-    formatted = format_conversations(link_turns(table(spark, rows, TURNS)))
+    formatted = format_turns(table(spark, rows, TURNS), max_tree_rows=7)
     assert {conv: turns for (conv, _), turns in read_back(formatted).items()} == expected
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
 
 
-def test_empty_table(spark):
-    assert format_conversations(link_turns(table(spark, [], TURNS))).isEmpty()
+def test_texts_of_ordinary_trees_pass_one_shuffle(spark, corpus_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        formatted = format_turns(spark.read.parquet(f"{corpus_dir}/conversations.parquet"))
+        assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_empty_tables(spark):
+    assert format_turns(table(spark, [], TURNS)).isEmpty()
+    assert format_conversations(table(spark, [], MESSAGES)).isEmpty()
