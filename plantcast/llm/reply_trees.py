@@ -21,17 +21,6 @@ _NODE = ["tree", "node"]
 _LAST_TURN = (1 << 63) - 1
 
 
-def link_turns(turns: DataFrame) -> DataFrame:
-    """Rows of (`conv_id`, `turn`, `role`, `text`) as unscored messages, each replying to the one before.
-
-    Every row is a message, repeated ones too. Null turns come last, and equal turns are ordered by role and text.
-    """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    filled = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    numbered = filled.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
-
-
 def format_conversations(
     messages: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -61,7 +50,7 @@ def format_conversations(
 def format_turns(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_tree_rows: int = MAX_TREE_ROWS
 ) -> DataFrame:
-    """`format_conversations` for unscored rows of (`conv_id`, `turn`, `role`, `text`), each replying to the turn before.
+    """`format_conversations` for rows of (`conv_id`, `turn`, `role`, `text`), each replying to the turn before.
 
     Every row is written, repeated ones too. Null turns come last, and equal turns are ordered by role and text.
     """
