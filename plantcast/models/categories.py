@@ -52,7 +52,8 @@ def category_codes(
 def encoded_rows(weeks: FeatureWeeks, codes: DataFrame, keys: Sequence[str] = PER_PLANT) -> DataFrame:
     """The rows of the weeks with a `code_` column for each categorical input, from the stored `category_codes`.
 
-    Codes are joined to the one row of a series before it unfolds into its weeks.
+    Codes are joined to the one row of a series before it unfolds into its weeks. A task gets the series of few models,
+    so that storing the rows by model makes about one file per task, and not one per task and model.
     """
     series, codes = weeks.series, broadcast_if_small(codes)
     for feature in categorical_inputs(keys):
@@ -64,7 +65,7 @@ def encoded_rows(weeks: FeatureWeeks, codes: DataFrame, keys: Sequence[str] = PE
             series = series.join(own, [*keys, feature])
     # Wherever there is a '0', it sorts first.
     live_code = F.when(F.col(_WEEKLY) == 1, F.col(f"code_{_WEEKLY}")).otherwise(0)
-    return weeks.for_series(series).rows().withColumn(f"code_{_WEEKLY}", live_code)
+    return weeks.for_series(series).rows([*keys, "item_code"]).withColumn(f"code_{_WEEKLY}", live_code)
 
 
 def scaled_training_matrix(histories: DataFrame, settings: FeatureSettings = STANDARD_FEATURES) -> DataFrame:

@@ -3,6 +3,7 @@
 A lag or a rolling mean is a lookup in the series' `demand` list, so the weekly rows need no sort, window or shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -51,13 +52,16 @@ class FeatureWeeks:
         """The same weeks for a table that was derived from `series`."""
         return replace(self, series=series)
 
-    def rows(self) -> DataFrame:
-        """One row per series and week with its features. Further columns of the series are passed on."""
+    def rows(self, ranges_of: Sequence[str] = ()) -> DataFrame:
+        """One row per series and week with its features. Further columns of the series are passed on.
+
+        Series are dealt to the tasks in turn, or in equally long `ranges_of` some of their columns.
+        """
         quantities = {f"y{back}": _quantity(back) for back in range(self.settings.lookback + 1)}
         numeric = {name: F.expr(formula) for name, formula in _formulas(self.settings).items()}
         live = F.expr(f"int(week_number - {self.settings.delay} >= first_week)")
         return (
-            _unfold(self.series, self.first, self.last, self.tasks)
+            _unfold(self.series, self.first, self.last, self.tasks, ranges_of)
             .withColumns(quantities)
             .withColumns({QUANTITY: F.col("y0"), **numeric, "is_live": live})
             .withColumns({name: denoise(F.col(name)) for name in numeric})
@@ -106,14 +110,11 @@ def _task_count(histories: DataFrame) -> int:
     return max(histories.sparkSession.sparkContext.defaultParallelism, histories.count() // SERIES_PER_TASK)
 
 
-def _unfold(series: DataFrame, first: Column, last: Column, tasks: int) -> DataFrame:
+def _unfold(series: DataFrame, first: Column, last: Column, tasks: int, ranges_of: Sequence[str] = ()) -> DataFrame:
     positions = F.sequence((first - 1).cast("int"), (last - 1).cast("int"))
-    return (
-        series.where(first <= last)
-        .repartition(tasks)
-        .withColumn("position", F.explode(positions))
-        .withColumn("week_number", F.expr("position + 1L"))
-    )
+    series = series.where(first <= last)
+    dealt = series.repartitionByRange(tasks, *ranges_of) if ranges_of else series.repartition(tasks)
+    return dealt.withColumn("position", F.explode(positions)).withColumn("week_number", F.expr("position + 1L"))
 
 
 def _quantity(weeks_back: int) -> Column:

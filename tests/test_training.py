@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from statistics import fmean, pstdev
 
 import pytest
@@ -91,6 +92,14 @@ def test_saved_trees_list_real_item_codes_of_a_large_catalogue_and_predict_like_
     assert column(last_week, QUANTITY, "item_code") == pytest.approx(expected)
 
 
+def test_a_large_plant_is_stored_by_several_tasks_and_small_ones_share_a_task(spark, folder, tmp_path):
+    series = plant("LARGE", 80, 10) + [row for number in range(10) for row in plant(f"SMALL{number}", 8, 10)]
+    weeks = training_weeks(table(spark, series, HISTORY_SCHEMA), LEAK_FREE_FEATURES)
+    TrainingSet.build(replace(weeks, tasks=8), folder)
+    files = [len(list(model.glob("*.parquet"))) for model in tmp_path.glob("matrix/*/model_id=*")]
+    assert len(files) == 11 and max(files) >= 4 and sum(files) < 11 + 8
+
+
 def test_later_trees_take_the_learning_rate_of_the_residual_and_gains_add_up(weeks, bundle):
     model = next(model for model in rows_of(bundle.table) if model["org"] == "EAST")
     cases, stages = [], [model | {"trees": model["trees"][:1]}, model]
