@@ -23,7 +23,8 @@ def or_empty(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; none for a null text."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    # Splitting at one plain character is much cheaper than a match of `WORD` for every word.
+    return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
