@@ -1,29 +1,49 @@
 """Joining records to their groups when one group, such as a catch-all item, holds a large share of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantcast.storage.scratch import is_small, materialize
+
 # A group is cut into pieces of about this many records, or more where the table would give too many pieces.
 PIECE_RECORDS = 20_000
 MAX_PIECES = 100_000
 
 
-def salted_join(records: DataFrame, groups: DataFrame, key: list[str], piece_records: int = PIECE_RECORDS) -> DataFrame:
-    """Inner join of stored records with a stored table of one row per key, salting the keys that are frequent.
+def join_groups(
+    records: DataFrame, groups: DataFrame, key: list[str], position: Column, how: str = "inner"
+) -> DataFrame:
+    """Store `groups` and give each record the columns of its own: by broadcast if small, else by `salted_join`."""
+    groups = materialize(groups)
+    if is_small(groups):
+        return records.join(F.broadcast(groups.drop("records")), key, how)
+    return salted_join(records, groups, key, PIECE_RECORDS, position, how)
+
+
+def salted_join(
+    records: DataFrame,
+    groups: DataFrame,
+    key: list[str],
+    piece_records: int = PIECE_RECORDS,
+    position: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Inner or left join of records with a stored table of one row per key, salting the keys that are frequent.
 
-    The `records` column of `groups` says how many rows each key has, and is left out of the result.
+    The `records` column of `groups` says how many rows each key has, and is left out of the result. `position` tells
+    the records of a key apart. Only stored records may go without it.
     """
     total, largest = groups.agg(F.sum("records"), F.max("records")).first()
     piece = max(piece_records, (total or 0) // MAX_PIECES + 1)
     if (largest or 0) <= piece:
-        return records.join(groups.drop("records"), key)
+        return records.join(groups.drop("records"), key, how)
 
     sized = groups.withColumn("_pieces", F.ceil(F.col("records") / piece)).drop("records")
     # Each of these holds more than 1 / MAX_PIECES of all records, which bounds their number.
     large = F.broadcast(sized.where(F.col("_pieces") > 1).select(*key, "_pieces"))
-    # A stored row's position is the same when its task is retried, and it spreads even rows that are all alike.
     salt = F.pmod(F.xxhash64("_position"), F.coalesce("_pieces", F.lit(1)))
-    placed = records.withColumn("_position", F.monotonically_increasing_id())
+    # A stored row's position is the same when its task is retried, and it spreads even rows that are all alike.
+    placed = records.withColumn("_position", F.monotonically_increasing_id() if position is None else position)
     salted = placed.join(large, key, "left").withColumn("_salt", salt).drop("_position", "_pieces")
     copies = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))).drop("_pieces")
-    return salted.join(copies, [*key, "_salt"]).drop("_salt")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")

@@ -17,6 +17,7 @@ logger = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.plantcast.output.dir"
 JOB_FOLDER_SETTING = "spark.plantcast.job.dir"
+LOOKUP_BYTES_SETTING = "spark.plantcast.maxLookupBytes"
 
 # Largest lookup table, as compressed Parquet, that is sent to every executor.
 MAX_LOOKUP_BYTES = 8 << 20
@@ -90,11 +91,18 @@ def materialize(table: DataFrame) -> DataFrame:
     return intermediate_folder(table.sparkSession).store(table)
 
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if the size of its files allows. Otherwise a join shuffles it."""
+def is_small(stored: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the files of a stored table are within `max_bytes`, by default `spark.plantcast.maxLookupBytes`."""
+    spark = stored.sparkSession
+    if max_bytes is None:
+        max_bytes = int(spark.conf.get(LOOKUP_BYTES_SETTING, str(MAX_LOOKUP_BYTES)))
     folders = {unquote(path).rpartition("/")[0] for path in stored.inputFiles()}
-    size = sum(Folder(stored.sparkSession, folder).size() for folder in folders)
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return sum(Folder(spark, folder).size() for folder in folders) <= max_bytes
+
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it `is_small`. Otherwise a join shuffles it."""
+    return F.broadcast(stored) if is_small(stored, max_bytes) else stored
 
 
 def lookup_table(table: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from plantcast.operators import skew
 from plantcast.operators.cleaning import clean_records
 from plantcast.operators.features import feature_table
 from plantcast.operators.ordering import BLOCK, GroupOrder
 from plantcast.operators.skew import salted_join
 from plantcast.plans import inputs, preparation, reporting, training
 from plantcast.settings import LEAK_FREE_FEATURES
-from plantcast.storage.scratch import broadcast_if_small, materialize
+from plantcast.storage.scratch import LOOKUP_BYTES_SETTING, broadcast_if_small, materialize
 from tests.helpers import AS_IF_LARGE, assert_same_rows, settings, stated
 
 
@@ -32,6 +33,22 @@ def largest_share(rows, group) -> float:
     return rows.groupBy(group).count().agg(F.max("count") / F.sum("count")).first()[0]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_groups_beyond_the_broadcast_limit_are_salted_to_the_same_result(spark, lopsided, monkeypatch, capsys, how):
+    monkeypatch.setattr(skew, "PIECE_RECORDS", 50)
+    groups = lopsided.groupBy("item_code").agg(F.count("*").alias("records"), F.max("id").alias("last"))
+    groups = groups.where("item_code != '3'")
+    expected = lopsided.join(groups.drop("records"), "item_code", how)
+
+    looked_up = skew.join_groups(lopsided, groups, ["item_code"], F.col("id"), how)
+    assert "hashpartitioning" not in plan_of(looked_up, capsys)
+    assert_same_rows(looked_up, expected)
+    with settings(spark, {LOOKUP_BYTES_SETTING: "0", "spark.sql.adaptive.enabled": "false"}):
+        salted = skew.join_groups(lopsided, groups, ["item_code"], F.col("id"), how)
+        assert largest_share(salted.select("last", F.spark_partition_id().alias("task")), "task") < 0.33
+        assert_same_rows(salted, expected)
+
+
 def test_group_order_splits_a_hot_group_and_agrees_with_a_window(lopsided):
     order, value = GroupOrder(["item_code"], "id"), F.col("value")
     blocks = order.split(lopsided)
