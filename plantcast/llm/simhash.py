@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plantcast.llm.bk_trees import MAX_TREE_NODES, near_links
 from plantcast.llm.components import connected_components
 from plantcast.llm.corpus import document_key, map_texts, without_documents
+from plantcast.operators.skew import join_groups
 from plantcast.storage.scratch import lookup_table, materialize
 
 SHINGLE_WORDS = 3
@@ -75,9 +76,12 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, max_tr
     members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
-    leaders = lookup_table(members.groupBy("component").agg(F.min("claim")["document"].alias("leader")))
-    followed = lookup_table(members.join(leaders, "component").select("fingerprint", "leader"))
-    return rows.join(followed, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "document"))
+    leader = F.min("claim")["document"].alias("leader")
+    leaders = members.groupBy("component").agg(leader, F.count("*").alias("records"))
+    followed = join_groups(members, leaders, ["component"], F.col("fingerprint"))
+    followed = followed.select("fingerprint", "leader", F.col("copies").alias("records"))
+    grouped = join_groups(rows, followed, ["fingerprint"], F.col("document"), "left")
+    return grouped.withColumn("leader", F.coalesce("leader", "document"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

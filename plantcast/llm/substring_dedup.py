@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from plantcast.llm.arrays import Words, as_lists, bounds_of, scramble, unfold
 from plantcast.llm.corpus import SPACE, WORD, document_key, let, map_texts, or_empty, words_of
 from plantcast.llm.fm_index import FMIndex, long_matches
+from plantcast.operators.skew import MAX_PIECES, PIECE_RECORDS, join_groups
 from plantcast.storage.scratch import materialize
 
 WINDOW = 35
@@ -47,18 +48,21 @@ def remove_repeats(
 
     # However many copies a passage has, they are counted on the map side and only one is indexed.
     one_place = F.min(F.struct("document", "anchor", "first", "words")).alias("place")
-    distinct = places.groupBy("digest").agg(one_place, (F.count("*") > 1).alias("doubled"))
-    shards = _with_passages(texts, distinct.select("place.*", "digest", "doubled"))
+    copies = (F.count("*") > 1).alias("doubled"), F.collect_set("salt").alias("salts")
+    distinct = places.groupBy("digest").agg(one_place, *copies)
+    shards = _with_passages(texts, distinct.select("place.*", "digest", "doubled", "salts"))
     shards = shards.select(
-        F.coalesce("anchor", F.xxhash64("digest")).alias("route"), "digest", "doubled", "words", "passage"
+        F.coalesce("anchor", F.xxhash64("digest")).alias("route"), "digest", "doubled", "salts", "words", "passage"
     )
     search = partial(_search_shards, window=window, shard_words=shard_words)
     matches = shards.repartition("route").sortWithinPartitions("route").mapInArrow(
-        search, "digest binary, start int, end int"
+        search, "digest binary, salts array<int>, start int, end int"
     )
+    # A match goes back once for each salt that the copies of its passage have, so they need not meet in one task.
+    matches = matches.select("digest", F.explode("salts").alias("salt"), "start", "end")
 
     in_document = F.struct(*((F.col("first") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    found = places.join(matches, "digest").groupBy("document").agg(
+    found = places.join(matches, ["digest", "salt"]).groupBy("document").agg(
         F.sort_array(F.collect_set(in_document)).alias("found")
     )
     marked = texts.join(found.hint("shuffle_hash"), "document", "left")
@@ -70,12 +74,16 @@ def remove_repeats(
 
 
 def _candidates(texts: DataFrame, window: int, spread_one_in: int) -> DataFrame:
-    """Where the passages lie whose anchor recurs. Those of a spread anchor come as single windows without one."""
+    """Where the passages lie whose anchor recurs. Those of a spread anchor come as single windows without one.
+
+    The `salt` deals the passages of a frequent anchor into pieces, and is 0 for all others.
+    """
     cut = map_texts(partial(_cut_passages, window=window, spread_one_in=spread_one_in), "text", _PASSAGES)
     passages = materialize(texts.select("document", cut.alias("passages"))).select("document", F.inline("passages"))
-    anchors = passages.groupBy("anchor").agg(F.sum("occurrences").alias("total"), F.bool_or("spread").alias("spread"))
-    recurring = materialize(anchors.where(F.col("total") > 1).drop("total"))
-    candidates = passages.drop("spread").join(recurring, "anchor")
+    anchors = passages.groupBy("anchor").agg(F.sum("occurrences").alias("records"), F.bool_or("spread").alias("spread"))
+    pieces = F.least(F.ceil(F.col("records") / PIECE_RECORDS), F.lit(MAX_PIECES))
+    recurring = anchors.where(F.col("records") > 1).withColumn("pieces", pieces)
+    candidates = join_groups(passages.drop("spread"), recurring, ["anchor"], F.col("document"))
 
     spread, first, windows = F.col("spread"), F.col("first"), F.col("windows")
     return candidates.select(
@@ -83,6 +91,7 @@ def _candidates(texts: DataFrame, window: int, spread_one_in: int) -> DataFrame:
         F.when(~spread, F.col("anchor")).alias("anchor"),
         F.explode(F.sequence(first, F.when(spread, first + windows - 1).otherwise(first))).alias("first"),
         F.when(spread, window).otherwise(windows + window - 1).alias("words"),
+        F.pmod(F.xxhash64("document"), F.col("pieces")).cast("int").alias("salt"),
     )
 
 
@@ -147,7 +156,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_words:
         # A passage always finds itself, so a match elsewhere is a second occurrence.
         passage, start, end = long_matches(index.matching_statistics(symbols, bounds, min_count=2), bounds, window)
         edges = {"start": start.astype(np.int32), "end": end.astype(np.int32)}
-        yield pa.record_batch({"digest": shard["digest"].take(passage), **edges})
+        yield pa.record_batch({name: shard[name].take(passage) for name in ("digest", "salts")} | edges)
 
 
 def _cut_shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.RecordBatch]:

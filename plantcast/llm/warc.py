@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from plantcast.llm.corpus import let, or_empty
 from plantcast.llm.warc_source import RECORD_SCHEMA, WarcDataSource
-from plantcast.storage.scratch import lookup_table, materialize
+from plantcast.operators.skew import join_groups
+from plantcast.storage.scratch import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -56,11 +57,11 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
     capture = F.struct("page_id", "target_uri")
     copies = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    originals = copies.agg(F.max(capture).alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    originals = copies.agg(F.max(capture).alias("original"), F.count("*").alias("records")).where("records > 1")
 
     revisit = F.coalesce(F.col("original") != capture, F.lit(False))
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    return captures.join(lookup_table(originals), "content", "left").select(
+    return join_groups(captures, originals, ["content"], capture, "left").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id(capture).alias("record_id"),
         date.alias("date"),
@@ -92,9 +93,9 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
 
     revisits = read_records(spark, path, "record_type = 'revisit'", headers)
     revisits = materialize(revisits.drop("record_id").withColumnRenamed("refers_to", "record_id"))
-    revisited = responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
-    originals = lookup_table(revisited.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct())
-    resolved = revisits.join(originals, "record_id", "left")
+    revisited = responses.join(revisits.groupBy("record_id").agg(F.count("*").alias("records")), "record_id")
+    originals = revisited.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    resolved = join_groups(revisits, originals, ["record_id"], F.col("page_id"), "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
 
