@@ -27,6 +27,8 @@ REPLAY_BYTES = 8 << 20
 
 _NONE = -1
 _SLICE = 1 << 18
+# A code point that Unicode will never make a character.
+_UNASSIGNED = 0xFFFF
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,7 @@ def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of a block of texts. Each distinct chunk is split once, and each distinct word is encoded once."""
     chunks_by_text, chunks = _numbered(_chunks(texts, vocabulary.pattern))
-    split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
-    matches = (list(map(split, block.to_pylist())) for block in text_blocks([chunks], _SLICE))
+    matches = (_split(block.to_pylist(), vocabulary.pattern) for block in text_blocks([chunks], _SLICE))
     words_by_chunk, words = _numbered(pa.concat_arrays([pa.array(found, pa.list_(pa.binary())) for found in matches]))
     replay = _Replay(words, vocabulary)
     if not replay.run(one_per_word=False):
@@ -131,6 +132,21 @@ def _chunks(texts: pa.Array, pattern: str) -> pa.ListArray:
     return as_lists(text_starts + np.arange(len(bounds)), parts)
 
 
+def _split(chunks: list[str], pattern: str) -> list[list[str]]:
+    """The matches in each chunk.
+
+    `regex` follows Unicode ahead of the tokenizer libraries. The letters and digits that it has and Arrow does not are
+    matched as unassigned code points, which they still are to those libraries.
+    """
+    compiled = regex.compile(pattern)
+    present = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(set("".join(chunks)))), pa.string())
+    too_new = present.filter(pc.invert(pc.utf8_is_alnum(present))).to_pylist()
+    if not too_new:
+        return [compiled.findall(chunk, concurrent=False) for chunk in chunks]
+    mask = dict.fromkeys(map(ord, too_new), _UNASSIGNED)
+    return [[chunk[slice(*match.span())] for match in compiled.finditer(chunk.translate(mask))] for chunk in chunks]
+
+
 def _numbered(lists: pa.ListArray) -> tuple[pa.ListArray, pa.Array]:
     """The lists with numbers in place of their values, and the distinct values that the numbers stand for."""
     coded = lists.values.dictionary_encode()

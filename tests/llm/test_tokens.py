@@ -41,6 +41,14 @@ def test_random_mixtures_of_spaces_scripts_and_runs(name):
     )
 
 
+def test_every_code_point_of_the_planes_with_letters_is_split_alike(vocabulary):
+    # A contraction is a token of its own after a letter, a digit or white space, and after nothing else.
+    probes = [f"{chr(code)}'s " for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
+    for text, ids in zip(texts, bpe.encode_texts(pa.array(texts), vocabulary).to_pylist(), strict=True):
+        assert ids == standard_encoding().encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_that_no_training_would_give_and_another_pattern(seed):
     random, pattern = Random(seed), r"[ab ]+|\."
