@@ -12,6 +12,7 @@ import operator
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ RECORD_SCHEMA = f"{HEADER_SCHEMA}, http_head string, payload binary"
 
 _BLOCK_COLUMNS = {"http_head", "payload"}
 _BATCH_BYTES = 4 << 20
+_MOVES_AT_ONCE = 32
 _COMPARISONS = {
     api.EqualTo: operator.eq,
     api.GreaterThan: operator.gt,
@@ -169,8 +171,10 @@ class WarcWriter(api.DataSourceArrowWriter):
     def commit(self, messages: list[ArchiveFiles]) -> None:
         store, root = locate(self._path)
         store.create_dir(root)
-        for path in (path for message in messages for path in message.paths):
-            store.move(f"{path}.draft", path)
+        paths = [path for message in messages for path in message.paths]
+        # An object store moves a file by copying it, so one move after another could outlast the writing itself.
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(store.move, (f"{path}.draft" for path in paths), paths))
 
     def _record(self, row: dict) -> bytes:
         head, payload = row.pop("http_head", None), row.pop("payload", None) or b""

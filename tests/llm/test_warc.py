@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from plantcast.llm import jobs, warc
 from plantcast.llm.warc_format import DamagedArchive, record_bytes
-from plantcast.llm.warc_source import HEADER_SCHEMA, RECORD_SCHEMA, WarcReader
+from plantcast.llm.warc_source import HEADER_SCHEMA, RECORD_SCHEMA, WarcReader, WarcWriter
 from tests.helpers import assert_same_rows, column, rows_of, table
 from tests.llm.samples import sample_rows
 
@@ -162,6 +162,24 @@ def test_odd_pages_come_back_whole(spark, tmp_path, level, min_revisit_bytes):
     assert stored.count("é😀".encode()) == 1
 
 
+def test_only_the_committed_attempt_of_a_task_becomes_archives(spark, tmp_path):
+    pages = [(number, f"https://example.com/{number}", f"page {number % 40}") for number in range(50)]
+    batches = warc.page_records(table(spark, pages, PAGES), CAPTURED).toArrow().to_batches(10)
+    writer = WarcWriter({"path": str(tmp_path), "file_bytes": "1"})
+
+    def lost_midway():
+        yield batches[0]
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        writer.write(lost_midway())
+    _, retried = writer.write(iter(batches)), writer.write(iter(batches))
+    assert read_here(tmp_path) == []
+    writer.commit([retried])
+    assert len(retried.paths) == len(pages)
+    assert_same_rows(warc.page_inventory(spark, str(tmp_path)), plain_inventory(pages))
+
+
 def test_empty_table_gives_an_empty_folder(spark, tmp_path):
     warc.write_records(warc.page_records(table(spark, [], PAGES), CAPTURED), str(tmp_path / "none"))
     assert rows_of(warc.page_inventory(spark, str(tmp_path / "none"))) == []
