@@ -49,7 +49,7 @@ def read_bucket(bucket: Folder, prefix: str = EXPORT_PREFIX, max_whole_bytes: in
 
 
 def list_exports(bucket: Folder, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """The `object_name` and `size` of every export under a prefix."""
+    """The `object_name`, `size` and `modified_ns` of every export under a prefix."""
     return list_objects(bucket, prefix).where(F.col("object_name").endswith(EXPORT_SUFFIX))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plantcast.storage.folders import Folder
 from plantcast.storage.task_files import locate
 
-LISTING_SCHEMA = "object_name string, size bigint"
+LISTING_SCHEMA = "object_name string, size bigint, modified_ns bigint"
 
 # One task walks the tree until it has found so many folders to hand out to the others.
 FOLDERS_TO_SHARE = 256
@@ -27,14 +27,14 @@ BYTES_PER_TASK = 32 << 20
 
 _OPEN_COST = 16 << 10
 _BATCH_BYTES = 8 << 20
-_ENTRY = pa.schema({"object_name": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()})
+_ENTRY = pa.schema({"object_name": pa.string(), "size": pa.int64(), "modified_ns": pa.int64(), "is_folder": pa.bool_()})
 _PART = pa.schema({"object_name": pa.string(), "start": pa.int64(), "content": pa.binary()})
 
 
 def list_objects(bucket: Folder, prefix: str) -> DataFrame:
-    """The `object_name` and `size` of everything under a prefix. The size is 0 where it cannot be learned."""
+    """The `object_name`, `size` and `modified_ns` of everything under a prefix. An unknown size or time is 0."""
     schema, walk = f"{LISTING_SCHEMA}, is_folder boolean", partial(_walk, bucket=bucket.uri)
-    top = F.lit(prefix.rpartition("/")[0]), F.col("id"), F.lit(True)
+    top = F.lit(prefix.rpartition("/")[0]), F.col("id"), F.col("id"), F.lit(True)
     start = bucket.spark.range(0, 1, numPartitions=1).select(*top).toDF(*_ENTRY.names)
     upper = start.mapInArrow(partial(walk, enough_folders=FOLDERS_TO_SHARE), schema)
     entries = upper.repartition(bucket.spark.sparkContext.defaultParallelism, "object_name").mapInArrow(walk, schema)
@@ -50,7 +50,8 @@ def fetch_parts(bucket: Folder, listing: DataFrame, part_bytes: int) -> DataFram
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(part_bytes))
     (cost,) = listing.agg(F.sum(F.greatest("size", F.lit(_OPEN_COST)))).first()
     tasks = max(bucket.spark.sparkContext.defaultParallelism, (cost or 0) // BYTES_PER_TASK)
-    parts = listing.withColumn("start", F.explode(starts)).repartition(tasks, "object_name", "start")
+    parts = listing.select("object_name", "size", F.explode(starts).alias("start"))
+    parts = parts.repartition(tasks, "object_name", "start")
     fetch = partial(_fetch, bucket=bucket.uri, part_bytes=part_bytes)
     return parts.mapInArrow(fetch, "object_name string, start bigint, content binary")
 
@@ -66,8 +67,8 @@ def _walk(batches: Iterator[pa.RecordBatch], bucket: str, enough_folders: float
                 if entry.type == fs.FileType.Directory:
                     folders.append(entry.path[len(root) + 1 :])
                 else:
-                    yield entry.path[len(root) + 1 :], entry.size or 0, False
-        yield from ((name, 0, True) for name in folders)
+                    yield entry.path[len(root) + 1 :], entry.size or 0, entry.mtime_ns or 0, False
+        yield from ((name, 0, 0, True) for name in folders)
 
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)

@@ -19,7 +19,8 @@ class ExtractIngestion(StreamJob):
     """Appends the valid records of arriving exports to a table. Bad files and records go to tables of their own.
 
     The stream has either whole objects, or the polls of `stream_bucket`. At a poll, the names that are new in the
-    bucket are stored first, so that each file is taken once and a restarted batch fetches the same ones.
+    bucket are stored first, so that each file is loaded once and a restarted batch fetches the same ones. A skipped
+    file, such as one caught during its upload, is tried again whenever its size or modification time has changed.
     """
 
     def __init__(
@@ -47,8 +48,11 @@ class ExtractIngestion(StreamJob):
 
     def _new_exports(self, location: str, change: str) -> Extracts:
         bucket = Folder(self.folder.spark, location)
-        listing = list_exports(bucket, self._prefix)
-        self._taken_files.append(change, listing.join(self._taken_files.read(), "object_name", "left_anti"))
+        taken = self._taken_files.read()
+        # A file was loaded if it was taken more often than it was skipped.
+        loaded = taken.select("object_name").exceptAll(self.skipped_files.read().select("object_name"))
+        untried = list_exports(bucket, self._prefix).join(taken, taken.columns, "left_anti")
+        self._taken_files.append(change, untried.join(loaded, "object_name", "left_anti"))
         return read_exports(bucket, self._taken_files.read(written_by=change), self._prefix, self._max_whole_bytes)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams that are stopped between two writes of a batch, restarted, and fed late and repeated rows."""
 
+import os
 from collections.abc import Callable
 from datetime import datetime
 
@@ -168,6 +169,33 @@ def test_hidden_large_and_unfetchable_files_never_stop_the_bucket_stream(folder,
     assert job.skipped_files.read().collect() == [("demand/gone.csv", "unreadable")]
 
 
+def test_a_skipped_export_is_tried_again_once_it_changes_and_a_loaded_one_is_not(folder, tmp_path):
+    exports, whole = tmp_path / "bucket" / "demand", f'{HEADER}\nEAST,"A",2024-01-01,1'.encode()
+    exports.mkdir(parents=True)
+
+    def poll(second: int, **files: bytes) -> ExtractIngestion:
+        for name, content in files.items():
+            (exports / f"{name}.csv").write_bytes(content)
+            os.utime(exports / f"{name}.csv", (second, second))
+        job = ExtractIngestion(folder / "job")
+        job.start(stream_bucket(folder / "bucket")).awaitTermination()
+        return job
+
+    # Made up for the test: an upload that is cut off inside a quoted field, and a byte that is not UTF-8.
+    cut, garbled = whole[: whole.rindex(b'"')], whole[:-1] + b"\xff"
+    poll(1, good=whole, slow=b"", mended=garbled, broken=garbled)
+    poll(1, slow=cut)
+    poll(2, slow=whole, mended=whole, good=whole)
+    job = poll(3, slow=whole + b"\n")
+    assert column(job.result(), "object_name") == [f"demand/{name}.csv" for name in ("good", "mended", "slow")]
+    assert sorted(job.skipped_files.read().collect()) == [
+        ("demand/broken.csv", "unreadable"),
+        ("demand/mended.csv", "unreadable"),
+        ("demand/slow.csv", "empty"),
+        ("demand/slow.csv", "malformed"),
+    ]
+
+
 def test_a_refresh_rescores_only_the_series_that_a_batch_affects(spark, folder, data_dir, run_with_a_stop):
     history = [row for item in "abc" for day in ("2024-01-01", "2024-05-20") for row in orders(5, item, day, org="Y9")]
     bundle = ModelBundle(read_table(spark, data_dir, "saved_models"))
