@@ -24,3 +24,9 @@ def test_holdout_and_tuning_agree_on_a_large_catalogue(histories, folder):
     (best,) = rows_of(evaluation.tune(histories, folder / "tuning", [BoostingSettings(1, 1), SHALLOW]).where("is_best"))
     assert (best["setting"], best["rmse"]) == pytest.approx((2, error))
     assert error < best["zero_rmse"] / 4
+
+
+def test_each_origin_of_a_large_catalogue_gets_its_own_model(histories, folder):
+    result = rows_of(evaluation.rolling_origin_validation(histories, folder, SHALLOW))
+    assert sorted(row["train_rows"] for row in result) == [600 * origin for origin in (8, 12, 16) for _ in range(4)]
+    assert all(row["rmse"] < row["zero_rmse"] / 4 for row in result)
