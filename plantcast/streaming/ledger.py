@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.dates import month_number
+from plantcast.operators.sizing import RECORD_PLACEMENT, deal_by, tasks_for
 from plantcast.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from plantcast.storage.folders import Folder
 from plantcast.storage.incremental import IncrementalTable
@@ -23,11 +24,11 @@ class RecordLedger(IncrementalTable):
     def admit(self, change: str, records: DataFrame) -> DataFrame:
         """Store the records that are not known yet and return them. The same change always returns the same ones."""
         if not self.has(change):
-            new = records.select(RECORD_COLUMNS).distinct()
+            seen = records.select(*RECORD_COLUMNS, F.lit(False).alias("known"))
             if self.partitions():
-                known = self._possible_originals(records)
-                new = new.join(known, [new[name].eqNullSafe(known[name]) for name in RECORD_COLUMNS], "left_anti")
-            self.append(change, new)
+                seen = seen.unionByName(self._possible_originals(records).withColumn("known", F.lit(True)))
+            copies = deal_by(seen, RECORD_PLACEMENT, tasks_for(seen)).groupBy(RECORD_COLUMNS)
+            self.append(change, copies.agg(F.bool_or("known").alias("known")).where("NOT known"))
         return self.read(written_by=change)
 
     def _possible_originals(self, records: DataFrame) -> DataFrame:
