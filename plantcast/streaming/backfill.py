@@ -22,7 +22,10 @@ def backfill(job: StreamJob, table: DataFrame, arrival: str, batches: int = 3) -
         passed = (F.when(F.col(arrival) > F.lit(edge).cast(arrival_type), 1).otherwise(0) for edge in edges or [])
         # A table without rows still gives the job one batch.
         if edges:
-            spread(table).withColumn("batch", sum(passed)).write.partitionBy("batch").parquet(path)
+            # One write per batch holds no rows, whereas a partitioned write would sort all that a task reads.
+            batch = sum(passed)
+            for (number,) in table.select(batch).distinct().collect():
+                spread(table.where(batch == number)).write.parquet(f"{path}/batch={number}")
         else:
             table.write.parquet(f"{path}/batch=0")
 
