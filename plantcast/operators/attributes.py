@@ -1,5 +1,6 @@
 """An item's category and description, which should agree across plants and over time but often do not."""
 
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -12,6 +13,7 @@ from plantcast.functions.text import normalize_code, or_missing, path_levels
 from plantcast.operators.cleaning import demand_records, series_records
 from plantcast.operators.eligibility import apply_rule, latest_time, lookback_counts, summed_counts
 from plantcast.operators.ordering import GroupOrder
+from plantcast.operators.sizing import deal_by, tasks_for
 from plantcast.operators.skew import salted_join
 from plantcast.schema import QUANTITY, SERIES_KEY, conform_records
 from plantcast.settings import EligibilityRule
@@ -85,14 +87,15 @@ def attribute_conflicts(records: DataFrame, rule: EligibilityRule = EligibilityR
 
 def attribute_history(records: DataFrame) -> DataFrame:
     """Each item's attributes over time: one version per unbroken run of equal states, valid until the next."""
-    timeline = GroupOrder(["item_code"], "valid_from")
-    states = (
-        demand_records(conform_records(records))
-        .groupBy("item_code", F.col("collection_date").alias("valid_from"))
-        .agg(F.min(attribute_state()).alias("state"))
+    timeline = GroupOrder(["item_code"], "valid_from", tasks_for(records))
+    moment = ["item_code", "valid_from"]
+    dated = demand_records(conform_records(records)).select(
+        "item_code", F.col("collection_date").alias("valid_from"), *ATTRIBUTES
     )
+    states = deal_by(dated, moment, timeline.tasks).groupBy(moment).agg(F.min(attribute_state()).alias("state"))
     compared = timeline.previous(timeline.split(states), "before", F.col("state"))
     changes = materialize(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
+    timeline = replace(timeline, tasks=tasks_for(changes))
     versions = timeline.following(timeline.number(changes, "version"), "valid_to", F.col("valid_from"))
     return versions.select("item_code", "version", *(f"state.{name}" for name in ATTRIBUTES), "valid_from", "valid_to")
 
