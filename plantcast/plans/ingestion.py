@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantcast.operators.attributes import first_attributes
 from plantcast.plans import inputs
+from plantcast.schema import RECORD_COLUMNS
 from plantcast.sources import extracts, inference
 from plantcast.sources.consolidation import consolidate
 from plantcast.sources.feed import feed_records
@@ -43,8 +44,8 @@ def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct records of the warehouse table, the exports and the feed, with where each was found."""
     records = consolidate(
         table=inputs.purchase_records(spark, data_dir),
-        files=extracts.valid_records(inputs.extracts(spark, data_dir).records()),
-        feed=feed_records(spread(read_table(spark, data_dir, "purchase_feed"))),
+        files=materialize(extracts.valid_records(inputs.extracts(spark, data_dir).records()).select(RECORD_COLUMNS)),
+        feed=materialize(feed_records(spread(read_table(spark, data_dir, "purchase_feed")))),
     )
     return VersionedFolder(job_folder(spark, "consolidate_sources") / "records").replace(records)
 

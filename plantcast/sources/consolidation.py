@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.numbers import finite_or_null
+from plantcast.operators.sizing import RECORD_PLACEMENT, deal_by, tasks_for
 from plantcast.schema import QUANTITY, RECORD_COLUMNS, conform_records
 
 
 def consolidate(**sources: DataFrame) -> DataFrame:
     """The distinct records of all sources, with a flag `in_<source>` for each.
 
-    Sources differ in how they carry NaN and infinite quantities, so these count as null.
+    Sources differ in how they carry NaN and infinite quantities, so these count as null. They are counted before they
+    are read, so one that is costly to compute should be stored first.
     """
     tagged = [
         conform_records(records).select(*RECORD_COLUMNS, F.lit(number).alias("source"))
         for number, records in enumerate(sources.values())
     ]
+    combined = reduce(DataFrame.unionByName, tagged)
     return (
-        reduce(DataFrame.unionByName, tagged)
+        deal_by(combined, RECORD_PLACEMENT, tasks_for(combined))
         .withColumn(QUANTITY, finite_or_null(F.col(QUANTITY)))
         .groupBy(RECORD_COLUMNS)
         .agg(*(F.bool_or(F.col("source") == number).alias(f"in_{name}") for number, name in enumerate(sources)))
