@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plantcast.functions.dates import month_number
 from plantcast.functions.numbers import finite_or_null
+from plantcast.operators.sizing import RECORD_PLACEMENT, deal_by, tasks_for
 from plantcast.schema import QUANTITY, RECORD_COLUMNS, RECORD_SCHEMA, conform_records
 from plantcast.sources.bucket import checked_exports
 from plantcast.sources.extracts import EXPORT_PREFIX, RECORD_ID, Extracts, store_validated
@@ -35,16 +36,21 @@ class PurchaseHistory(IncrementalTable):
         """
         if not self.has(change):
             records = _valid_records(checked_exports(bucket, reports, prefix), reports)
-            occurrence = F.row_number().over(Window.partitionBy(RECORD_COLUMNS).orderBy(RECORD_ID))
-            new = records.withColumn("occurrence", occurrence).where("occurrence = 1")
             (months,) = records.agg(F.collect_set(self._partition)).first()
             known = self.read(months).withColumn(QUANTITY, finite_or_null(F.col(QUANTITY)))
-            known = known.select(RECORD_COLUMNS).distinct()
-            same = [new[name].eqNullSafe(known[name]) for name in RECORD_COLUMNS]
-            self.append(change, new.join(known, same, "left_anti"))
+            self.append(change, unknown_records(records, known))
         return self.read(written_by=change)
 
 
+def unknown_records(exported: DataFrame, known: DataFrame) -> DataFrame:
+    """The first occurrence of each exported record that is not among the known ones. Both are shuffled only once."""
+    both = exported.unionByName(known.select(RECORD_COLUMNS), allowMissingColumns=True)
+    # A known record has no file here, so it sorts before all its exported copies.
+    occurrence = F.row_number().over(Window.partitionBy(RECORD_COLUMNS).orderBy(RECORD_ID))
+    numbered = deal_by(both, RECORD_PLACEMENT, tasks_for(both)).withColumn("occurrence", occurrence)
+    return numbered.where("occurrence = 1 AND object_name IS NOT NULL").drop("occurrence")
+
+
 def _valid_records(exports: Extracts, reports: Folder) -> DataFrame:
     guessed = guess_file_types(exports, columns=["collection_date"])
     formats = lookup_table(guessed.select("object_name", "date_format", "ambiguous"))
