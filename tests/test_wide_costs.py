@@ -46,3 +46,17 @@ def test_values_are_standardized_exactly_as_rows_are(spark):
     scaler = "array(named_struct('mean', 0.3D, 'scale', 1.7D)) AS scaler"
     scaled = scaling.standardize(table(spark, list(zip(values)), "x double").selectExpr("x", scaler), ["x"])
     assert scaling.standardize_values(np.array(values), 0.3, 1.7).tolist() == [row.z_x for row in scaled.collect()]
+
+
+@pytest.fixture
+def block(rows):
+    packed = binning.packed_blocks(rows, ["week"], ["item"], SCALERS)
+    (batch,) = binning.binned_blocks(packed, binning.choose_thresholds(packed)).toArrow().to_batches()
+    return binning.Block(batch, 0)
+
+
+def test_categories_are_held_and_summed_once_per_series(block):
+    assert block.places.tolist() == [[0, 1, 2, 3, 4, 5]]
+    cells = wide_boosting._cells(block, np.array([3, 49, 153, 299]), np.array([1.0, 2.0, 4.0, -8.0]))
+    by_week, by_item = [(0, 3, 2, 5.0), (0, 49, 2, -6.0)], [(1, 0, 2, 3.0), (1, 3, 1, 4.0), (1, 5, 1, -8.0)]
+    assert wide_boosting._merged([cells]).tolist() == by_week + by_item
