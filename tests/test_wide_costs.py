@@ -60,3 +60,19 @@ def test_categories_are_held_and_summed_once_per_series(block):
     cells = wide_boosting._cells(block, np.array([3, 49, 153, 299]), np.array([1.0, 2.0, 4.0, -8.0]))
     by_week, by_item = [(0, 3, 2, 5.0), (0, 49, 2, -6.0)], [(1, 0, 2, 3.0), (1, 3, 1, 4.0), (1, 5, 1, -8.0)]
     assert wide_boosting._merged([cells]).tolist() == by_week + by_item
+
+
+def test_only_small_nodes_are_split_by_lists_of_rows(block, monkeypatch):
+    goes_left, listed = wide_boosting._goes_left, []
+
+    def watched(block, split, rows=None):
+        listed.extend([] if rows is None else [len(rows)])
+        return goes_left(block, split, rows)
+
+    monkeypatch.setattr(wide_boosting, "_goes_left", watched)
+    by_item = {"feature": 1, "listed": np.array([1, 4], np.int32)}
+    tree = [{"feature": 0, "last_bin": 0, "left": 1}, by_item | {"left": 3}, by_item | {"left": 5}, {}, {}, {}, {}]
+    reached = {leaf: rows.tolist() for leaf, rows in wide_boosting._leaves(block, tree)}
+    leaves = [3 + 2 * (row % 50 > 0) + (row // 50 not in (1, 4)) for row in range(300)]
+    assert reached == {leaf: [row for row in range(300) if leaves[row] == leaf] for leaf in range(3, 7)}
+    assert listed == [6]
