@@ -76,3 +76,12 @@ def test_only_small_nodes_are_split_by_lists_of_rows(block, monkeypatch):
     leaves = [3 + 2 * (row % 50 > 0) + (row // 50 not in (1, 4)) for row in range(300)]
     assert reached == {leaf: [row for row in range(300) if leaves[row] == leaf] for leaf in range(3, 7)}
     assert listed == [6]
+
+
+def test_learning_rates_share_the_trees_that_they_cannot_change(rows):
+    fits = [("EAST", BoostingSettings(3, 1, rate)) for rate in (0.1, 0.3)]
+    slow, fast = wide_boosting.grow_ensembles(rows, ["week"], ["item"], SCALERS, fits)
+    assert [one is other for one, other in zip(slow, fast)] == [True, True, False]
+    (alone,) = wide_boosting.grow_ensembles(rows, ["week"], ["item"], SCALERS, fits[1:])
+    means, expected = ([node["mean"] for tree in trees for node in tree] for trees in (fast, alone))
+    assert means == pytest.approx(expected, abs=1e-9)
