@@ -1,13 +1,17 @@
 """Records are dealt so that series stay together and tasks stay small."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantcast.operators.cleaning import clean_records, series_records
 from plantcast.operators.sizing import TASK_ROWS_SETTING
-from tests.helpers import assert_same_rows, column, orders, records_table, settings
+from plantcast.operators.weekly import prepare_demand
+from plantcast.storage.scratch import LOOKUP_BYTES_SETTING
+from tests.helpers import AS_IF_LARGE, assert_same_rows, column, orders, records_table, settings
 from tests.test_task_sizes import shuffles
 
 RECORDS = orders(2000, "CATCH-ALL") + [row for item in [None, *map(str, range(99))] for row in orders(10, item)]
+NO_BROADCAST = AS_IF_LARGE | {LOOKUP_BYTES_SETTING: "0"}
 
 
 def test_ordinary_series_stay_in_one_task_and_a_catch_all_is_scattered(spark, capsys):
@@ -19,3 +23,13 @@ def test_ordinary_series_stay_in_one_task_and_a_catch_all_is_scattered(spark, ca
     tasks = clean.select("item_code", F.spark_partition_id()).distinct().groupBy("item_code").count()
     assert column(tasks.where("item_code = 'CATCH-ALL'"), "count") == [6]
     assert column(tasks, "count").count(1) >= 98
+
+
+@pytest.mark.parametrize("count, tasks", [(3000, 8), (15_000, 9), (21_000, 12)])
+def test_prepared_records_are_joined_in_more_tasks_as_they_grow(spark, capsys, count, tasks):
+    """A join never gets fewer tasks than the session has shuffle partitions."""
+    records = records_table(spark, RECORDS + orders(count, "HOT"))
+    with settings(spark, NO_BROADCAST | {TASK_ROWS_SETTING: "2000"}):
+        prepared = prepare_demand(records).records()
+        assert shuffles(prepared, capsys) == [tasks, tasks]
+        assert column(prepared.groupBy("item_code").count(), "count") == [10] * 100 + [2000, count]
