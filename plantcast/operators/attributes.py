@@ -14,7 +14,7 @@ from plantcast.operators.cleaning import demand_records, series_records
 from plantcast.operators.eligibility import apply_rule, latest_time, lookback_counts, summed_counts
 from plantcast.operators.ordering import GroupOrder
 from plantcast.operators.sizing import deal_by, tasks_for
-from plantcast.operators.skew import salted_join
+from plantcast.operators.skew import join_in_sized_tasks, salted_join
 from plantcast.schema import QUANTITY, SERIES_KEY, conform_records
 from plantcast.settings import EligibilityRule
 from plantcast.storage.scratch import materialize
@@ -58,7 +58,7 @@ def reconciled_records(records: DataFrame, rule: EligibilityRule = EligibilityRu
     )
     state = F.coalesce("correction", attribute_state())
     return (
-        salted_join(clean, materialize(corrections), SERIES_KEY)
+        join_in_sized_tasks(clean, materialize(corrections), SERIES_KEY)
         .withColumns({"changed": ~state.eqNullSafe(attribute_state()), **{name: state[name] for name in ATTRIBUTES}})
         .select(*kept, "changed")
     )

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from plantcast.operators.attributes import reconciled_records
 from plantcast.operators.cleaning import clean_records, series_records
 from plantcast.operators.sizing import TASK_ROWS_SETTING
 from plantcast.operators.weekly import prepare_demand
@@ -33,3 +34,12 @@ def test_prepared_records_are_joined_in_more_tasks_as_they_grow(spark, capsys, c
         prepared = prepare_demand(records).records()
         assert shuffles(prepared, capsys) == [tasks, tasks]
         assert column(prepared.groupBy("item_code").count(), "count") == [10] * 100 + [2000, count]
+
+
+def test_corrections_reach_their_records_in_tasks_of_a_fixed_size(spark, capsys):
+    records = records_table(spark, RECORDS + orders(600, "7", "2024-05-02", description="nut"))
+    with settings(spark, NO_BROADCAST | {TASK_ROWS_SETTING: "300"}):
+        reconciled = reconciled_records(records)
+        assert shuffles(reconciled, capsys) == [12, 12]
+        assert reconciled.count() == 3600
+        assert column(reconciled.where("changed AND item_code = '7'"), "description") == ["nut"] * 10
