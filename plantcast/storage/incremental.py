@@ -125,12 +125,15 @@ class IncrementalTable:
         self._manifests.create_text(f"{state['number']:010d}.json", json.dumps(state))
         self._state = state
 
+    def _gather(self, change: str, placed: DataFrame) -> DataFrame:
+        # Rebalancing gathers a partition into few files, and splits one that is too large for a task.
+        return placed.hint("rebalance", _PARTITION)
+
     def _write(self, change: str, rows: DataFrame, tier: int = 0) -> list[dict]:
         folder = self._root.new_child("rows")
         placed = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
         if self._is_partitioned:
-            # Rebalancing gathers a partition into few files, and splits one that is too large for a task.
-            placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._sort_by)
+            placed = self._gather(change, placed).sortWithinPartitions(_PARTITION, *self._sort_by)
         placed.write.partitionBy(_PARTITION).parquet(folder.path)
         parts = {int(name.partition("=")[2]): name for name in folder.names() if name.startswith(f"{_PARTITION}=")}
         origin = {"change": change, "tier": tier}

@@ -1,14 +1,17 @@
 """Telling new records from repeats, however late either arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.functions.dates import month_number
-from plantcast.operators.sizing import RECORD_PLACEMENT, deal_by, tasks_for
+from plantcast.operators.sizing import RECORD_PLACEMENT, deal_by, task_rows, tasks_for
 from plantcast.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from plantcast.storage.folders import Folder
 from plantcast.storage.incremental import IncrementalTable
 
+# Pieces of months reach the tasks by their hash. Several per task even out the load, and each becomes a file.
+_PIECES_PER_TASK = 3
+
 
 class RecordLedger(IncrementalTable):
     """Every distinct record seen so far, partitioned by the `month_number` of its date and sorted by its run.
@@ -20,6 +23,7 @@ class RecordLedger(IncrementalTable):
 
     def __init__(self, root: Folder) -> None:
         super().__init__(root, RECORD_SCHEMA, month_number("collection_date"), sort_by=["run_no"])
+        self._dealt_by_month: str | None = None
 
     def admit(self, change: str, records: DataFrame) -> DataFrame:
         """Store the records that are not known yet and return them. The same change always returns the same ones."""
@@ -27,10 +31,23 @@ class RecordLedger(IncrementalTable):
             seen = records.select(*RECORD_COLUMNS, F.lit(False).alias("known"))
             if self.partitions():
                 seen = seen.unionByName(self._possible_originals(records).withColumn("known", F.lit(True)))
-            copies = deal_by(seen, RECORD_PLACEMENT, tasks_for(seen)).groupBy(RECORD_COLUMNS)
+            if tasks := tasks_for(seen):
+                seen = deal_by(seen.withColumn("piece", self._month_piece(seen)), ["piece"], tasks)
+                self._dealt_by_month = change
+            copies = seen.groupBy(seen.drop("known").columns)
             self.append(change, copies.agg(F.bool_or("known").alias("known")).where("NOT known"))
         return self.read(written_by=change)
 
+    def _month_piece(self, records: DataFrame) -> Column:
+        """A key that equal records share, and that cuts each month into pieces of a fixed size."""
+        month = F.coalesce(self._partition, F.lit(0))
+        needed = F.ceil(F.count("*") * _PIECES_PER_TASK / task_rows(records))
+        pieces = F.create_map(*(F.lit(value) for row in records.groupBy(month).agg(needed).collect() for value in row))
+        return F.xxhash64(month, F.pmod(F.xxhash64(*RECORD_PLACEMENT), pieces[month]))
+
+    def _gather(self, change: str, placed: DataFrame) -> DataFrame:
+        return placed if change == self._dealt_by_month else super()._gather(change, placed)
+
     def _possible_originals(self, records: DataFrame) -> DataFrame:
         run = F.col("run_no")
         months, first, last = records.agg(F.collect_set(self._partition), F.min(run), F.max(run)).first()

@@ -33,3 +33,20 @@ def test_a_backfill_cuts_its_batches_without_a_sorting_write(spark, folder, monk
     monkeypatch.delattr(DataFrameWriter, "partitionBy")
     assert_same_rows(backfill(Recorder(folder), records_table(spark, records), "run_no"), records)
     assert list(map(len, batches)) == [11, 10, 10]
+
+
+def test_a_large_history_is_compared_and_filed_by_month_in_one_shuffle(spark, folder, monkeypatch, capsys):
+    records = [row for month in range(1, 7) for row in orders(20 * month, at=f"2024-0{month}-03")]
+    ledger, seen, write = RecordLedger(folder), [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        rows.explain("formatted")
+        seen.append(capsys.readouterr().out.count("Arguments: hashpartitioning"))
+        write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    with settings(spark, {TASK_ROWS_SETTING: "120"}):
+        assert_same_rows(ledger.admit("history", records_table(spark, records * 2)), records)
+    assert seen == [1]
+    assert len(ledger.read().inputFiles()) <= 21
+    assert_same_rows(ledger.read({2024 * 12 + 1}), records[:20])
