@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantcast.llm.arrays import scramble
-from plantcast.storage.folders import empty_table
 from plantcast.storage.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -21,11 +20,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     In each round a task contracts a bounded share of the links and gives their nodes a root. A node with roots from
     several tasks links those roots for the next round. Roots are drawn afresh each round, so that no order of the
-    nodes makes a long chain shrink slowly. Every round is stored, which cuts the lineage.
+    nodes makes a long chain shrink slowly. Every round and the result are stored, which cuts the lineage.
     """
     rounds = []
-    links = materialize(links.select("left", "right").distinct())
-    while count := links.count():
+    links = materialize(links.select("left", "right"))
+    while (count := links.count()) > links_per_task:
         contract = partial(_contract, draw=len(rounds), links_per_task=links_per_task)
         shares = links.repartitionByRange(math.ceil(count / links_per_task), "left", "right")
         roots = materialize(shares.mapInArrow(contract, "node long, root long"))
@@ -33,11 +32,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         disputed = roots.join(chosen, "node").where(F.col("root") != F.col("component"))
         links = materialize(disputed.select(F.col("component").alias("left"), F.col("root").alias("right")).distinct())
 
-    labels = rounds.pop() if rounds else empty_table(links.sparkSession, "node long, component long")
+    # What is left is one task's share, in which no root can be disputed.
+    contract = partial(_contract, draw=len(rounds), links_per_task=links_per_task)
+    labels = links.coalesce(1).mapInArrow(contract, "node long, root long").toDF("node", "component")
     for earlier in reversed(rounds):
         followed = earlier.join(labels.toDF("component", "later"), "component", "left")
         labels = followed.select("node", F.coalesce("later", "component").alias("component"))
-    return labels
+    return materialize(labels)
 
 
 def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from plantcast.llm.bk_trees import MAX_TREE_NODES, near_links
 from plantcast.llm.components import connected_components
 from plantcast.llm.corpus import document_key, map_texts, without_documents
 from plantcast.operators.skew import join_groups
-from plantcast.storage.scratch import lookup_table, materialize
+from plantcast.storage.scratch import broadcast_if_small, lookup_table, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -72,7 +72,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, max_tr
     # Copies are combined on the map side, so a group of any size enters the search as one fingerprint.
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(claim).alias("claim"), F.count("*").alias("copies")))
 
-    components = connected_components(near_links(distinct, max_distance, max_tree_nodes))
+    components = broadcast_if_small(connected_components(near_links(distinct, max_distance, max_tree_nodes)))
     members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))

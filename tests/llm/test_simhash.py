@@ -96,6 +96,19 @@ def test_components_of_chains_and_stars_that_no_task_holds_whole(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
+def test_links_that_fit_one_task_are_contracted_without_a_shuffle(spark):
+    context, links = spark.sparkContext, table(spark, [(1, 2), (2, 3), (2, 3), (8, 9)], "left long, right long")
+    context.setLocalProperty("spark.jobGroup.id", "few links")
+    try:
+        with settings(spark, AS_IF_LARGE):
+            found = dict(connected_components(links).collect())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 5 and found[1] == found[2] == found[3] != found[8] == found[9]
+    # Storing the links, counting them in two steps, contracting them and reading the result.
+    assert len(context.statusTracker().getJobIdsForGroup("few links")) <= 5
+
+
 def test_groups_of_sample_and_odd_documents(docs, corpus):
     found = [
         row | {"fingerprint": f"{row['fingerprint'] % 2**64:016x}"} for row in rows_of(near_duplicate_groups(docs))
